@@ -1,0 +1,41 @@
+"""Joining dated rows to date ranges."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BIN_DAYS = 32
+
+
+def _bin(day: str) -> Column:
+    return F.floor(F.unix_date(F.col(day)) / _BIN_DAYS)
+
+
+def join_date_ranges(
+    rows: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    between: tuple[str, str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join each row to the ranges of its key that include its ``day``, ends included.
+
+    A range is filed under every 32-day bin it touches, and the bin becomes part of the join
+    key. So a row is compared with the ranges near its day, not with its key's whole history,
+    and a busy key is spread over the bins. ``how`` is ``"inner"`` or ``"left"``.
+    """
+    first, last = between
+    renamed = {key: f"_range_{key}" for key in keys}
+    binned = (
+        ranges.where(F.col(first) <= F.col(last))
+        .withColumn("_bin", F.explode(F.sequence(_bin(first), _bin(last))))
+        .withColumnsRenamed(renamed)
+    )
+    condition = [
+        *(F.col(key) == F.col(other) for key, other in renamed.items()),
+        _bin(day) == F.col("_bin"),
+        F.col(day).between(F.col(first), F.col(last)),
+    ]
+    return rows.join(binned, condition, how).drop("_bin", *renamed.values())
