@@ -4,7 +4,7 @@ from pricedesk.loads.cost_history import cost_history_merge
 from pricedesk.loads.order_lines import order_lines_ingest
 from pricedesk.loads.report import report_refresh
 from pricedesk.loads.scrapes import competitor_scrapes_upsert
-from pricedesk.models.cannibalization import promo_cannibalization
+from pricedesk.models.cannibalization import campaign_net_uplift, promo_cannibalization
 from pricedesk.models.categories import category_classifier
 from pricedesk.models.elasticity import price_elasticity
 from pricedesk.models.forecast import weekly_demand_forecast
@@ -35,11 +35,13 @@ from pricedesk.plans.competitors.pages import (
 )
 from pricedesk.plans.competitors.response import competitor_price_response
 from pricedesk.plans.costs.margins import cost_pass_through, top_loss_makers
+from pricedesk.plans.costs.outliers import suspect_costs
 from pricedesk.plans.costs.validity import cost_validity_intervals, order_line_costs
 from pricedesk.plans.products.attributes import product_attributes
 from pricedesk.plans.products.bundles import combo_candidates, pack_savings
 from pricedesk.plans.products.nested_packs import nested_pack_costs, nested_pack_explosion
 from pricedesk.plans.promotions.calendar import daily_promotions, promo_feed_conflicts
+from pricedesk.plans.promotions.regular_prices import overstated_regular_prices
 from pricedesk.plans.promotions.spells import promo_spells, promo_uplift
 from pricedesk.plans.report.competition import (
     competitor_coverage,
@@ -127,12 +129,14 @@ SUBJECTS = {
         order_line_costs,
         top_loss_makers,
         cost_pass_through,
+        suspect_costs,
     ),
     "promotions": (
         daily_promotions,
         promo_spells,
         promo_uplift,
         promo_feed_conflicts,
+        overstated_regular_prices,
     ),
     "competitors": (
         curated_price_matrix,
@@ -195,6 +199,7 @@ SUBJECTS = {
         sku_pricing_segments,
         price_recommendation,
         promo_cannibalization,
+        campaign_net_uplift,
     ),
 }
 

@@ -2,11 +2,9 @@
 
 Spark drops decimals from a product whose type would need more than 38 digits, and rounds
 every quotient. Rounding such a result again to cents can be a cent off, so products are taken
-on operands narrowed to fit, and quotients are checked where a second rounding could matter.
+on operands narrowed to fit, and quotients are made to round at the wanted place directly.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +29,21 @@ def valued(price: Column, units: Column) -> Column:
     return cents(price.cast(PRICE) * units.cast(UNITS_FACTOR))
 
 
-def divide_to_cents(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient rounded to two places, or null if the divisor is zero.
+def divide_and_round(dividend: Column, divisor: Column, places: int) -> Column:
+    """The exact quotient rounded to ``places`` decimals, or null if the divisor is zero.
 
-    A quotient that Spark reports on a half cent may really lie just short of it. Only then is
-    the much slower truncating division used, which cannot cross that line.
+    Spark rounds the quotient of full-width decimals at its sixth place. The divisor is scaled
+    so that this is the wanted place, which leaves no second rounding to go wrong. The dividend
+    may have up to twelve decimals and the divisor up to six.
     """
-    quotient = F.try_divide(dividend, divisor)
-    on_half_cent = F.abs(quotient - cents(quotient)) == Decimal("0.005")
-    truncated = F.call_function("div", dividend * 1000, divisor) * Decimal("0.001")
-    return F.when(on_half_cent, cents(truncated)).otherwise(cents(quotient))
+    shift = 10 ** (6 - places)
+    scaled_divisor = (divisor * shift).cast("decimal(38,6)")
+    return F.try_divide(dividend.cast("decimal(38,12)"), scaled_divisor) * shift
+
+
+def divide_to_cents(dividend: Column, divisor: Column) -> Column:
+    """The exact quotient rounded to cents, or null if the divisor is zero."""
+    return cents(divide_and_round(dividend, divisor, 2))
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:
@@ -48,6 +51,11 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
+def clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    """``value`` moved into a range. A null bound does not bind."""
+    return F.least(F.greatest(value, lowest), highest)
+
+
 def sum_or_zero(value: Column | str, data_type: str = AMOUNT) -> Column:
     """Aggregate: the sum of the non-null values, 0 without any."""
     return F.coalesce(F.sum(value), F.lit(0)).cast(data_type)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import month_start
 from pricedesk.operators.copies import repeat_rows
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize, scratch_folder, scratch_scope
 from pricedesk.sources.stored_table import StoredTable
@@ -42,7 +42,7 @@ def classify_lines(sources: Sources) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    looked_up = join_summary(counted, known.distinct().withColumn("known", F.lit(True)), ["sku"])
+    looked_up = look_up(counted, known.distinct().withColumn("known", F.lit(True)), ["sku"])
     return looked_up.select(*counted.columns, outcome.alias("outcome"))
 
 

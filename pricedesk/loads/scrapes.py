@@ -1,8 +1,11 @@
 """A table of competitor prices with one reading per page and day, kept up by deliveries."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import week_start
 from pricedesk.plans.competitors.pages import PAGE
 from pricedesk.sources.reader import read_source
@@ -47,8 +50,12 @@ def upsert_delivery(delivery: DataFrame, output_dir: str) -> None:
     """Merge a delivery of scrapes, rewriting only the weeks it touches. Safe to repeat."""
     spark = delivery.sparkSession
     check_schema("competitor_scrapes", delivery.schema)
-    quarantine_table(spark, output_dir).merge(delivery.where(~has_price()), DataFrame.distinct)
-    price_table(spark, output_dir).merge(delivery.where(has_price()), winning_readings)
+    prices, quarantine = price_table(spark, output_dir), quarantine_table(spark, output_dir)
+    run_together(
+        spark,
+        partial(prices.merge, delivery.where(has_price()), winning_readings),
+        partial(quarantine.merge, delivery.where(~has_price()), lambda rows: rows.distinct()),
+    )
 
 
 def competitor_scrapes_upsert(

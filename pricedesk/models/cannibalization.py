@@ -1,17 +1,17 @@
 """How much of a promotion's extra sales would have been made anyway, elsewhere or later.
 
 Each spell is compared with the unpromoted days of its baseline, per order placed in the shop, so
-that growth and weekday patterns cancel. The same comparison is made for the product's family and
-for the packs that hold it, counting only members that are not on promotion themselves, and for
-the product's own following weeks. A negative amount taken means that sales rose there as well.
-Single spells of slow sellers are noisy; the estimates are meant to be summed, say per family.
+that growth and weekday patterns cancel. The same comparison is made for the single products of
+its family and for the packs that hold it, as far as they are not on promotion themselves, and for
+its own following weeks. A negative amount taken means that sales rose there as well.
+Single spells are noisy, so each comes with the standard error of its net effect.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import QUANTITY, ratio, sum_or_zero
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.promotions.calendar import promoted_days
 from pricedesk.plans.promotions.spells import SPELL, measurable_spells, product_days
 from pricedesk.plans.sales.lines import counted_lines
@@ -22,19 +22,23 @@ from pricedesk.sources.scratch import materialize
 # The days after a spell in which stocked-up customers may buy less.
 AFTERMATH_DAYS = 14
 
+_LOSSES = ("taken_from_family", "taken_from_packs", "taken_from_later_weeks")
+
 
 def _normal_rates(days: DataFrame, traffic: DataFrame) -> DataFrame:
     """Per product, the quantity it sells per shop order while it is not promoted."""
     all_orders = traffic.agg(F.sum("orders")).scalar()
     promoted = F.col("promoted")
+    # A decimal, so that a sum of rates less all of its terms is exactly zero.
+    rate = ratio(F.col("quantity"), all_orders - F.col("promo_orders")).cast("decimal(24,18)")
     return (
-        join_summary(days, traffic, ["day"])
+        look_up(days, traffic, ["day"])
         .groupBy("sku")
         .agg(
             sum_or_zero(F.when(~promoted, F.col("quantity")), QUANTITY).alias("quantity"),
             sum_or_zero(F.when(promoted, F.col("orders")), "long").alias("promo_orders"),
         )
-        .select("sku", ratio(F.col("quantity"), all_orders - F.col("promo_orders")).alias("rate"))
+        .select("sku", rate.alias("rate"))
     )
 
 
@@ -58,15 +62,31 @@ def _with_circle(
             F.count_if(promoted).alias(f"{circle}_promoted"),
         )
     )
-    resting_rate = F.round(F.col("whole_rate") - F.coalesce("promoted_rate", F.lit(0.0)), 15)
+    resting_rate = F.col("whole_rate") - F.coalesce("promoted_rate", F.lit(0))
     return (
-        spell_days.transform(join_summary, whole, [key])
-        .transform(join_summary, daily, [key, "day"])
+        spell_days.transform(look_up, whole, [key])
+        .transform(look_up, daily, [key, "day"])
         .withColumn(f"{circle}_normal", resting_rate * F.col("orders"))
         .drop("whole_rate", "promoted_rate")
     )
 
 
+def _without_own_share(spell_days: DataFrame, siblings: DataFrame) -> DataFrame:
+    """Take the product itself out of its family's figures, where it is counted in them."""
+    own_rates = siblings.select(F.col("member").alias("sku"), "rate")
+    counted = F.isnotnull("rate") & ~F.col("promoted")
+
+    def without(figure: str, own: Column) -> Column:
+        return F.col(figure) - F.coalesce(F.when(counted, own), F.lit(0))
+
+    return spell_days.join(own_rates, "sku", "left").withColumns(
+        {
+            "family_sold": without("family_sold", F.col("quantity")),
+            "family_normal": without("family_normal", F.col("rate") * F.col("orders")),
+        }
+    )
+
+
 def _excess(sold: str, normal: str, period: Column, baseline: Column) -> Column:
     """Aggregate: what was sold in ``period`` beyond the baseline's ratio of sold to normal."""
 
@@ -77,6 +97,13 @@ def _excess(sold: str, normal: str, period: Column, baseline: Column) -> Column:
     return total(sold, period) - usual_ratio * total(normal, period)
 
 
+def _variance(sold: str, period: Column, baseline: Column) -> Column:
+    """Aggregate: the variance of ``_excess``, going by how the baseline's days vary."""
+    days = F.count_if(period)
+    daily = F.var_samp(F.when(baseline, F.col(sold)))
+    return daily * days * (1 + F.try_divide(days, F.count_if(baseline)))
+
+
 def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
     """Per promotion spell, the extra quantity and the parts of it taken from other sales."""
     lines = counted_lines(sources.order_lines, settings).where(F.col("quantity") > 0)
@@ -87,12 +114,17 @@ def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
     rates = materialize(_normal_rates(days, traffic)).withColumnRenamed("sku", "member")
 
     families = sources.product_master.select("sku", "product_family")
-    siblings = families.dropna().toDF("member", "product_family").withColumn("units", F.lit(1))
     packs = sources.pack_components.select(
         F.col("pack_sku").alias("member"),
         F.col("component_sku").alias("sku"),
         F.coalesce("qty", F.lit(1)).alias("units"),
     )
+    siblings = (
+        families.dropna()
+        .select(F.col("sku").alias("member"), "product_family", F.lit(1).alias("units"))
+        .join(packs, "member", "left_anti")
+        .join(rates, "member")
+    )
     last_day = F.least(F.col("end_day") + AFTERMATH_DAYS, F.lit(settings.run_date))
     spell_days = (
         measurable_spells(promoted, settings)
@@ -100,8 +132,9 @@ def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
         .withColumn("day", F.explode(F.sequence("baseline_start", last_day)))
         .join(days, ["sku", "day"], "left")
         .fillna({"promoted": False})
-        .transform(join_summary, traffic, ["day"])
-        .transform(_with_circle, "family", "product_family", siblings.join(rates, "member"), days)
+        .transform(look_up, traffic, ["day"])
+        .transform(_with_circle, "family", "product_family", siblings, days)
+        .transform(_without_own_share, siblings)
         .transform(_with_circle, "packs", "sku", packs.join(rates, "member"), days)
     )
     return _effects(spell_days)
@@ -116,30 +149,68 @@ def _effects(spell_days: DataFrame) -> DataFrame:
         return F.coalesce(-_excess(sold, normal, period, before), F.lit(0.0))
 
     def promoted_in_family(period: Column) -> Column:
-        return F.avg(F.when(period, F.coalesce("family_promoted", F.lit(0))))
+        return F.avg(F.when(period, F.col("family_promoted")))
 
     # Products of a family that are promoted together share its loss instead of each claiming it.
     claimants = F.greatest(promoted_in_family(during) - promoted_in_family(before), F.lit(1.0))
-    losses = {
+    variance = (
+        _variance("quantity", during | after, before)
+        + _variance("family_sold", during, before) / F.pow(claimants, 2)
+        + _variance("packs_sold", during, before)
+    )
+    estimates = {
+        "extra_quantity": _excess("quantity", "orders", during, before),
         "taken_from_family": taken("family_sold", "family_normal", during) / claimants,
         "taken_from_packs": taken("packs_sold", "packs_normal", during),
         "taken_from_later_weeks": taken("quantity", "orders", after),
+        "standard_error": F.sqrt(variance),
     }
-    extra, lost = F.col("extra_quantity"), sum(map(F.col, losses))
     return (
-        spell_days.groupBy(*SPELL, "product_family")
+        spell_days.fillna(0, ["quantity", "family_sold", "family_promoted", "packs_sold"])
+        .groupBy(*SPELL, F.col("first_campaign").alias("campaign"), "product_family")
         .agg(
             sum_or_zero(F.when(during, F.col("quantity")), QUANTITY).alias("promo_quantity"),
-            F.round(_excess("quantity", "orders", during, before), 3).alias("extra_quantity"),
-            *(F.round(loss, 3).alias(name) for name, loss in losses.items()),
+            *(F.round(estimate, 3).alias(name) for name, estimate in estimates.items()),
         )
-        .withColumn("net_extra_quantity", F.round(extra - lost, 3))
-        .withColumn("cannibalized_share", F.when(extra > 0, lost / extra))
+        .transform(_with_net_effect)
+    )
+
+
+def _with_net_effect(effects: DataFrame) -> DataFrame:
+    """Add what is left of the extra quantity, and the share lost where noise does not drown it."""
+    extra, lost = F.col("extra_quantity"), sum(map(F.col, _LOSSES))
+    return effects.withColumns(
+        {
+            "net_extra_quantity": F.round(extra - lost, 3),
+            "cannibalized_share": F.when(extra > F.col("standard_error"), lost / extra),
+        }
+    )
+
+
+def by_campaign(effects: DataFrame) -> DataFrame:
+    """Pool the spells that have a baseline, treating their errors as independent."""
+    return (
+        effects.where(F.isnotnull("extra_quantity") & F.isnotnull("standard_error"))
+        .groupBy("campaign")
+        .agg(
+            F.count("*").alias("spell_count"),
+            F.sum("promo_quantity").cast(QUANTITY).alias("promo_quantity"),
+            *(F.round(F.sum(name), 3).alias(name) for name in ("extra_quantity", *_LOSSES)),
+            F.round(F.sqrt(F.sum(F.pow("standard_error", 2))), 3).alias("standard_error"),
+        )
+        .transform(_with_net_effect)
     )
 
 
 def promo_cannibalization(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much of each promotion's extra sales came from related products, packs and later weeks."""
+    """How much of a promotion's extra sales came from related products, packs and later weeks."""
     return cannibalization(Sources.from_folder(spark, data_dir), settings)
+
+
+def campaign_net_uplift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each campaign's extra quantity after cannibalization, with its standard error."""
+    return by_campaign(cannibalization(Sources.from_folder(spark, data_dir), settings))

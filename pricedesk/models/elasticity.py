@@ -46,7 +46,9 @@ def fit_elasticities(days: DataFrame) -> DataFrame:
     )
 
 
-def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def price_elasticity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per product, the percent change in daily demand for a one percent change in price."""
     lines = shelf_lines(read_source(spark, data_dir, "order_lines"), settings)
     return fit_elasticities(daily_demand(lines))

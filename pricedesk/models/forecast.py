@@ -3,11 +3,12 @@
 A week's expected quantity is ``level * (unpromoted days + lift * promoted days)``. The level is
 a recency-weighted daily rate. The lift is the product's own, drawn towards that of all products
 while it has seen few promotions. Everything is fitted by aggregation, for all products at once.
+The forecast is the median week, so forecasts of slow sellers add up to less than their total.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import QUANTITY, sum_or_zero
@@ -29,6 +30,11 @@ LIFT_PRIOR_UNITS = 50.0
 _DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 
 
+def days_on_offer(days_from_first_sale: Column, selling_days: Column) -> Column:
+    """A product is taken to have waited for its first sale as long as it does between sales."""
+    return days_from_first_sale + days_from_first_sale / selling_days - 1
+
+
 def _summarise(days: DataFrame, first_week: date) -> DataFrame:
     """One row per product sold before ``first_week``: its weighted past and its weeks around."""
     age = F.datediff(F.lit(first_week), "day") - 1
@@ -36,7 +42,7 @@ def _summarise(days: DataFrame, first_week: date) -> DataFrame:
     weight = F.when(age >= 0, F.pow(F.lit(_DECAY), age)).otherwise(0.0)
     promo_weight = F.when(promoted, weight).otherwise(0.0)
 
-    def week(number: int):
+    def week(number: int) -> Column:
         start = first_week + timedelta(weeks=number)
         inside = F.col("day").between(start, start + timedelta(6))
         return F.struct(
@@ -49,6 +55,7 @@ def _summarise(days: DataFrame, first_week: date) -> DataFrame:
         days.groupBy("sku")
         .agg(
             F.max(F.when(quantity > 0, age)).alias("first_sale_age"),
+            F.count_if((quantity > 0) & (age >= 0)).alias("selling_days"),
             F.sum(weight * quantity).alias("sold"),
             F.sum(weight * quantity * quantity).alias("sold_squared"),
             F.sum(promo_weight * quantity).alias("promo_sold"),
@@ -69,8 +76,8 @@ def forecast_weeks(lines: DataFrame, promoted: DataFrame, first_week: date) -> D
     products = materialize(_summarise(days, first_week))
 
     sold, promo_sold, promo_days = F.col("sold"), F.col("promo_sold"), F.col("promo_days")
-    # A product is taken to have been on offer for a week or so before its first sale.
-    on_offer = (1 - F.pow(F.lit(_DECAY), F.col("first_sale_age") + 8)) / (1 - _DECAY)
+    offered_for = days_on_offer(F.col("first_sale_age") + 1, F.col("selling_days"))
+    on_offer = (1 - F.pow(F.lit(_DECAY), offered_for)) / (1 - _DECAY)
     plain_sold, plain_days = sold - promo_sold, F.greatest(on_offer - promo_days, F.lit(0.0))
     # The Mantel-Haenszel ratio compares promoted with unpromoted days within each product only.
     all_days = plain_days + promo_days
@@ -78,7 +85,7 @@ def forecast_weeks(lines: DataFrame, promoted: DataFrame, first_week: date) -> D
         F.sum(plain_sold * promo_days / all_days) + 1
     )
 
-    def level(lift):
+    def level(lift: Column) -> Column:
         return sold / (plain_days + lift * promo_days)
 
     common, lift, mean = F.col("common_lift"), F.col("lift"), F.col("mean")
@@ -86,8 +93,10 @@ def forecast_weeks(lines: DataFrame, promoted: DataFrame, first_week: date) -> D
         level(common) * promo_days + LIFT_PRIOR_UNITS
     )
     # The absolute error is least at the median, which lumpy sales put below the mean by about
-    # a third of their dispersion, as in a gamma distribution.
-    median = F.greatest(mean - F.least(F.col("sold_squared") / sold, mean) / 3, F.lit(0.0))
+    # a third of their variance-to-mean ratio, as in a gamma distribution.
+    fitted_squared = F.pow(level(lift), 2) * (plain_days + lift * lift * promo_days)
+    dispersion = F.greatest((F.col("sold_squared") - fitted_squared) / sold, F.lit(0.0))
+    median = F.greatest(mean - dispersion / 3, F.lit(0.0))
     return (
         products.withColumn("common_lift", products.agg(pooled).scalar())
         .withColumn("lift", own_lift)

@@ -1,14 +1,15 @@
 """Learning from the hand-kept links which machine-proposed matches are right."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.text import bare_link, word_set
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.matches import complete_pairs
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
@@ -58,8 +59,8 @@ def pair_features(name_matches: DataFrame) -> DataFrame:
         F.col("overlap") - F.col("best_for_page"),
     ]
     return (
-        pairs.transform(join_summary, for_product, ["sku", "site"])
-        .transform(join_summary, for_page, ["product_link"])
+        pairs.transform(look_up, for_product, ["sku", "site"])
+        .transform(look_up, for_page, ["product_link"])
         .withColumn("features", F.array(*(F.coalesce(value, F.lit(0.0)) for value in features)))
         .select("sku", "product_link", "features")
     )
@@ -71,8 +72,8 @@ def with_labels(pairs: DataFrame, curated_links: DataFrame) -> DataFrame:
     links = complete_pairs(curated_links).select("sku", page.alias("page")).distinct()
     return (
         pairs.withColumn("page", page)
-        .transform(join_summary, links.withColumn("linked", F.lit(1)), ["sku", "page"])
-        .transform(join_summary, links.select("sku", F.lit(0).alias("unlinked")).distinct(), ["sku"])
+        .transform(look_up, links.withColumn("linked", F.lit(1)), ["sku", "page"])
+        .transform(look_up, links.select("sku", F.lit(0).alias("unlinked")).distinct(), ["sku"])
         .select(*pairs.columns, F.coalesce("linked", "unlinked").alias("is_curated"))
     )
 
@@ -102,8 +103,8 @@ def score_matches(name_matches: DataFrame, curated_links: DataFrame) -> DataFram
         learned = _fit(examples.where(fold != held_out)) if has_both else F.lit(UNDECIDED)
         return F.when(fold == held_out, learned)
 
-    with ThreadPoolExecutor(FOLDS) as pool:
-        by_fold = F.coalesce(*pool.map(probability, range(FOLDS)))
+    fits = (partial(probability, number) for number in range(FOLDS))
+    by_fold = F.coalesce(*run_together(pairs.sparkSession, *fits))
     return pairs.select("sku", "product_link", "is_curated", by_fold.alias("match_probability"))
 
 

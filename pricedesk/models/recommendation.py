@@ -11,36 +11,24 @@ each of which overrides the one before:
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.money import cents
-from pricedesk.models.elasticity import daily_demand
-from pricedesk.operators.totals import with_group_sums
+from pricedesk.concurrency import run_together
+from pricedesk.functions.money import cents, clamp
+from pricedesk.models.demand_response import OFFER, demand_models
 from pricedesk.plans.competitors.comparison import current_prices, too_high, too_low
 from pricedesk.plans.competitors.matrix import merged_matrix
 from pricedesk.plans.costs.validity import costs_on_run_date
-from pricedesk.plans.promotions.calendar import promoted_days
-from pricedesk.plans.sales.lines import shelf_lines, with_customer_cluster
 from pricedesk.plans.search.demand import searches_per_sku
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
-from pricedesk.sources.scratch import materialize
 
-# The days up to the run date that give today's price and volume, and a competitor's price.
-RECENT_DAYS = 28
+# A competitor's price counts if it was seen in this many days up to the run date.
 COMPETITOR_DAYS = 14
 
-# The elasticity assumed without any evidence, and the range in which an estimate is believed.
-DEFAULT_ELASTICITY = -1.5
-ELASTICITY_RANGE = (-6.0, -0.2)
-
-# A prior weighs as much as this sum of squared log-price deviations, some 25 days at 20% off.
-PRIOR_WEIGHT = 1.0
-
-_OFFER = ["sku", "customer_cluster"]
-
 
 @dataclass(frozen=True)
 class PricingRules:
@@ -54,49 +42,6 @@ class PricingRules:
 DEFAULT_RULES = PricingRules()
 
 
-def demand_models(sources: Sources, settings: Settings) -> DataFrame:
-    """``elasticity``, ``current_price`` and ``weekly_units`` of what sold unpromoted lately.
-
-    A product's own slope is drawn towards that of its category and cluster, the more so the
-    less its price has varied. Recent sales are restated at the current price for the volume.
-    """
-    lines = with_customer_cluster(shelf_lines(sources.order_lines, settings), sources.leader_tiers)
-    promotions = promoted_days(sources.promo_calendar).withColumnRenamed("promo_day", "order_day")
-    y, x = F.log("demand"), F.log("price")
-    recent = F.col("order_day") > settings.run_date - timedelta(RECENT_DAYS)
-    offers = materialize(
-        daily_demand(lines.where(F.col("order_day") <= settings.run_date), _OFFER)
-        .join(promotions, ["sku", "order_day"], "left")
-        .groupBy(*_OFFER)
-        .agg(
-            F.regr_sxy(y, x).alias("sxy"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.median(F.when(recent & F.isnull("campaign"), F.col("price"))).alias("usual_price"),
-            F.sort_array(F.collect_list(F.when(recent, F.struct("price", "demand")))).alias("days"),
-        )
-        .join(sources.product_master.select("sku", "category"), "sku", "left")
-    )
-
-    def shrunk(sxy: str, sxx: str, prior: Column) -> Column:
-        return (F.col(sxy) + PRIOR_WEIGHT * prior) / (F.col(sxx) + PRIOR_WEIGHT)
-
-    slope = shrunk("sxy", "sxx", shrunk("peer_sxy", "peer_sxx", F.lit(DEFAULT_ELASTICITY)))
-    price, elasticity = F.col("current_price"), F.col("elasticity")
-    restated = F.aggregate(
-        "days",
-        F.lit(0.0),
-        lambda total, day: total + day["demand"] * F.pow(price / day["price"], elasticity),
-    )
-    peers = ["category", "customer_cluster"]
-    return (
-        with_group_sums(offers, peers, {"peer_sxy": "sxy", "peer_sxx": "sxx"})
-        .where(F.isnotnull("usual_price"))
-        .withColumn("current_price", cents(F.col("usual_price")))
-        .withColumn("elasticity", F.round(_clamp(slope, *map(F.lit, ELASTICITY_RANGE)), 4))
-        .select(*_OFFER, elasticity, price, (restated * 7 / RECENT_DAYS).alias("weekly_units"))
-    )
-
-
 def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame:
     """Per product, the list ``competitor_prices`` with each competitor's latest recent price."""
     since = settings.run_date - timedelta(COMPETITOR_DAYS - 1)
@@ -113,8 +58,8 @@ def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame
 def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
     """Choose a price for demand models with ``unit_cost``, competitor prices and a search flag.
 
-    ``decided_by`` names the rule that set the price. Without a cost there is no margin to seek,
-    so the price only comes down if a competitor demands it.
+    ``decided_by`` names the rule that set the price. Without a believable cost there is no
+    margin to seek, so the price only comes down if a competitor demands it.
     """
     price, cost, elasticity = F.col("current_price"), F.col("unit_cost"), F.col("elasticity")
     plausible = F.filter("competitor_prices", lambda p: ~too_low(p, price) & ~too_high(p, price))
@@ -123,10 +68,11 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
     lowest, highest = price * (1 - rules.max_step), price * (1 + rules.max_step)
     stages = (
         offers.withColumn("competitor_price", F.array_min(plausible))
+        .withColumn("unit_cost", F.when((cost > 0) & ~too_high(cost, price), cost))
         .withColumn("ideal", F.when(cost.isNull(), price).otherwise(peak))
         .withColumn("competitive", F.least("ideal", F.col("competitor_price") * (1 + premium)))
         .withColumn("profitable", F.greatest("competitive", cost * (1 + rules.min_markup)))
-        .withColumn("stepped", _clamp(F.col("profitable"), lowest, highest))
+        .withColumn("stepped", clamp(F.col("profitable"), lowest, highest))
     )
     decided_by = (
         F.when(F.col("stepped") != F.col("profitable"), "max_step")
@@ -138,7 +84,7 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
     advised, units = F.col("recommended_price"), F.col("weekly_units")
     expected = units * F.pow(advised / price, elasticity)
     return stages.withColumn("recommended_price", cents(F.col("stepped"))).select(
-        *_OFFER,
+        *OFFER,
         price,
         cost,
         "competitor_price",
@@ -152,10 +98,6 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
-    return F.least(F.greatest(value, lowest), highest)
-
-
 def price_recommendation(
     spark: SparkSession,
     data_dir: str,
@@ -165,11 +107,15 @@ def price_recommendation(
     """Next week's price per product and cluster, from demand, costs, competitors and searches."""
     sources = Sources.from_folder(spark, data_dir)
     costs = costs_on_run_date(sources.cost_changes, settings).toDF("sku", "unit_cost")
+    models, searches = run_together(
+        spark,
+        partial(demand_models, sources, settings),
+        partial(searches_per_sku, sources, settings),
+    )
     offers = (
-        demand_models(sources, settings)
-        .join(costs.where(F.col("unit_cost") > 0), "sku", "left")
+        models.join(costs, "sku", "left")
         .join(latest_competitor_prices(merged_matrix(sources), settings), "sku", "left")
-        .join(searches_per_sku(sources, settings), "sku", "left")
+        .join(searches, "sku", "left")
         .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
     )
     return recommend(offers, rules)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
 # Baskets are cut into slices of about this many items, and a task pairs two slices at a time.
 SLICE_ITEMS = 500
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, slice_items: int = SLICE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, slice_items: int = SLICE_ITEMS
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
     ``members`` holds distinct, non-null ``basket`` and ``item`` and is read several times. The
@@ -32,7 +34,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, slice_items: int = SLIC
     for index, basket in enumerate(largest):
         bit = F.when(F.col("basket") == basket, 1 << index).otherwise(bit)
     masks = members.where(in_largest).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    listed = join_summary(members.where(~in_largest), masks, ["item"]).fillna({"mask": 0})
+    listed = look_up(members.where(~in_largest), masks, ["item"]).fillna({"mask": 0})
 
     pairs = (
         _pair_up(listed.join(sizes, "basket"), slice_items)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize_and_count
 
 
@@ -29,7 +29,7 @@ def linked_groups(ties: DataFrame, member: str, link: str) -> DataFrame:
     several times.
     """
     lowest = ties.groupBy(link).agg(F.min(member).alias("_lowest"))
-    roots = connected_components(join_summary(ties, lowest, [link]), member, "_lowest")
+    roots = connected_components(look_up(ties, lowest, [link]), member, "_lowest")
     grouped = ties.join(roots.withColumnRenamed("node", member), member, "left")
     return grouped.withColumn("root", F.coalesce("root", member))
 
@@ -40,7 +40,7 @@ def _lowest_neighbours(edges: DataFrame, as_end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's lowest neighbour."""
-    return join_summary(edges, _lowest_neighbours(edges, "low"), ["low"]).select(
+    return look_up(edges, _lowest_neighbours(edges, "low"), ["low"]).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -49,7 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie the lower neighbours of each node to the lowest of them."""
     moves = F.col("low") != F.col("lowest")
     return (
-        join_summary(edges, _lowest_neighbours(edges, "high"), ["high"])
+        look_up(edges, _lowest_neighbours(edges, "high"), ["high"])
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
 # Up to this many terms in a group, testing each against a text is cheaper than a lookup.
@@ -59,17 +60,19 @@ def contained_terms(
     )
     start = F.col("_start")
     heads = F.array(*(F.substring(text, start, size) for size in range(1, _HEAD_LENGTH + 1)))
-    # Spark underestimates exploded rows; the hints keep it from broadcasting them.
-    return (
+    positions = (
         texts.where(F.length(text) > 0)
         .select(*keys, text)
         .distinct()
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
         .withColumn("_head", F.explode(heads))
-        .join(lengths.hint("shuffle_hash"), [*keys, "_head"])
-        .withColumn("_length", F.explode("_lengths"))
+    )
+    # Spark underestimates exploded rows. As the outer side of both joins they are never broadcast.
+    return (
+        look_up(positions, lengths, [*keys, "_head"])
+        .withColumn("_length", F.explode_outer("_lengths"))
         .where(start + F.col("_length") - 1 <= F.length(text))
         .select(*keys, F.substring(text, start, F.col("_length")).alias(term), text)
-        .join(terms.select(*keys, term).distinct().hint("shuffle_hash"), [*keys, term], "left_semi")
+        .join(terms, [*keys, term], "left_semi")
         .distinct()
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
 # An assembly with more unresolved sub-assemblies than this is not yet copied into its parents.
@@ -35,7 +35,7 @@ def flatten(edges: DataFrame) -> Flattened:
     """
     assemblies = edges.select(F.col("parent").alias("child"), F.lit(True).alias("pending"))
     contents = materialize(
-        join_summary(edges, assemblies.distinct(), ["child"]).select(
+        look_up(edges, assemblies.distinct(), ["child"]).select(
             "parent",
             "child",
             F.col("pending").isNotNull().alias("pending"),
@@ -73,9 +73,10 @@ def _substitute(contents: DataFrame) -> DataFrame:
     unchanged = F.struct("child", "pending", "units", "paths", "depth")
     step = F.when(F.col("below").isNull(), unchanged).otherwise(extended)
     return (
-        contents.join(below, "child", "left")
+        look_up(contents.where("pending"), below, ["child"])
         .select("parent", step.alias("step"))
         .select("parent", "step.*")
+        .unionByName(contents.where(~F.col("pending")))
         .groupBy("parent", "child", "pending")
         .agg(
             F.sum("units").alias("units"),

@@ -1,4 +1,4 @@
-"""Joining dated rows to date ranges."""
+"""Joins in shapes that keep a hot key from ending up in one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 _BIN_DAYS = 32
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys``, for a ``table`` that was grouped by them and a key that may be hot.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle, and a plain
+    join would reuse the table's grouping instead. A null-safe one shuffles both sides. It also
+    lets null keys match each other, as they do in ``groupBy``.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+
+
 def _bin(day: str) -> Column:
     return F.floor(F.unix_date(F.col(day)) / _BIN_DAYS)
 

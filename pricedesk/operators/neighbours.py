@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 
 
 def with_nearest_values(
@@ -13,44 +13,51 @@ def with_nearest_values(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    *,
-    before: str | None = None,
-    after: str | None = None,
     split_by: str | None = None,
 ) -> DataFrame:
-    """Add the nearest non-null ``value`` before and after each row, under the given names.
+    """Add ``previous_<value>`` and ``next_<value>``, the nearest non-null ones in the group.
 
     ``split_by`` names a column that never decreases along ``order``, such as the hour. A group
     is then sorted one such block at a time, and only the first and last value of each block
     are passed between blocks. That reads ``rows`` twice and gives the same result.
     """
-    sides = {before: ("lag", F.max_by), after: ("lead", F.min_by)}
-    sides.pop(None, None)
-
-    def nearest(name: str, column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
-        shifted = F.expr(f"{sides[name][0]}(`{column}`) IGNORE NULLS")
-        return shifted.over(Window.partitionBy(*partition).orderBy(*by))
-
-    if split_by is None:
-        return rows.withColumns({name: nearest(name, value, keys, order) for name in sides})
+    previous, following = f"previous_{value}", f"next_{value}"
+    block = [*keys, split_by] if split_by else keys
+    in_block = Window.partitionBy(*block).orderBy(*order)
+    nearest = rows.withColumns(
+        {previous: _previous(value).over(in_block), following: _next(value).over(in_block)}
+    )
+    if not split_by:
+        return nearest
 
-    block = [*keys, split_by]
-    carried = {name: f"_carried_{name}" for name in sides}
-    position = F.when(F.col(value).isNotNull(), F.struct(*order))
-    from_other_blocks = (
+    position = F.when(F.isnotnull(value), F.struct(*order))
+    blocks = Window.partitionBy(*keys).orderBy(split_by)
+    carried = (
         rows.groupBy(*block)
-        .agg(*(edge(value, position).alias(name) for name, (_, edge) in sides.items()))
-        .select(*block, *(nearest(name, name, keys, [split_by]).alias(carried[name]) for name in sides))
-        .dropna(how="all", subset=list(carried.values()))
+        .agg(F.min_by(value, position).alias("_first"), F.max_by(value, position).alias("_last"))
+        .select(
+            *block,
+            _previous("_last").over(blocks).alias("_earlier"),
+            _next("_first").over(blocks).alias("_later"),
+        )
+        .dropna(how="all", subset=["_earlier", "_later"])
     )
-    in_block = rows.withColumns({name: nearest(name, value, block, order) for name in sides})
     return (
-        join_summary(in_block, from_other_blocks, block)
-        .withColumns({name: F.coalesce(name, carried[name]) for name in sides})
-        .drop(*carried.values())
+        look_up(nearest, carried, block)
+        .withColumn(previous, F.coalesce(previous, "_earlier"))
+        .withColumn(following, F.coalesce(following, "_later"))
+        .drop("_earlier", "_later")
     )
 
 
+def _previous(column: str) -> Column:
+    return F.expr(f"lag({column}) IGNORE NULLS")
+
+
+def _next(column: str) -> Column:
+    return F.expr(f"lead({column}) IGNORE NULLS")
+
+
 def with_earlier_values(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,21 +77,18 @@ def with_earlier_values(
     With ``split`` the history is first reduced to one row per day and the result joined back,
     for groups that may be too large for one task. That reads ``rows`` twice.
     """
-    stamped = {
-        source: F.when(F.col(source).isNotNull(), F.struct(day, position, source))
+    dated = {
+        f"_dated_{source}": F.when(F.isnotnull(source), F.struct(day, position, source))
         for source, _ in lookups.values()
     }
+    history = rows.withColumns(dated)
     if split:
-        history = rows.groupBy(*keys, day).agg(
-            *(F.max(stamp).alias(f"_stamped_{source}") for source, stamp in stamped.items())
-        )
-    else:
-        history = rows.withColumns({f"_stamped_{source}": stamp for source, stamp in stamped.items()})
+        history = history.groupBy(*keys, day).agg(*(F.max(name).alias(name) for name in dated))
 
     # Frames measured in months exist only in SQL, and cannot have their other end in days.
     latest = {
         name: F.expr(
-            f"max(_stamped_{source}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {day} "
+            f"max(_dated_{source}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {day} "
             f"RANGE BETWEEN UNBOUNDED PRECEDING AND {age} PRECEDING)"
         )
         for name, (source, age) in lookups.items()
@@ -93,6 +97,5 @@ def with_earlier_values(
         name: F.when(F.datediff(day, F.col(name)[day]) <= horizon_days, F.col(name)[source])
         for name, (source, _) in lookups.items()
     }
-    found = history.withColumns(latest).withColumns(recent)
-    found = found.drop(*(f"_stamped_{source}" for source in stamped))
-    return join_summary(rows, found, [*keys, day]) if split else found
+    found = history.withColumns(latest).withColumns(recent).drop(*dated)
+    return look_up(rows, found, [*keys, day]) if split else found

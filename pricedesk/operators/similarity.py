@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 
 # Sets of up to this many words are matched by their subsets, a few hundred at most per set.
 SHORT_SET_WORDS = 10
@@ -58,7 +58,8 @@ def _subset_choices(threshold: Fraction, short_limit: int) -> Column:
         ]
         for size in sizes
     ]
-    return F.from_json(F.lit(json.dumps(choices)), "array<array<struct<partner_size:int,mask:int>>>")
+    as_json = F.lit(json.dumps(choices))
+    return F.from_json(as_json, "array<array<struct<partner_size: int, mask: int>>>")
 
 
 def _meet_on_subsets(
@@ -91,7 +92,7 @@ def _meet_on_rare_words(
 
     def rarest(words: DataFrame) -> DataFrame:
         return (
-            join_summary(words, frequency, ["word"])
+            look_up(words, frequency, ["word"])
             .groupBy("words")
             .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
             .select("words", F.explode(F.slice("ranked.word", 1, may_miss + 1)).alias("word"))

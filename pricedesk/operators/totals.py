@@ -5,23 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
 BLOCK = "_block"
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every row the columns of its group's one row in ``summary``, or nulls.
-
-    Null keys match each other, as they do in ``groupBy``. The null-safe condition also puts a
-    plain shuffle on both sides, the only shape in which Spark splits a hot key of a join.
-    """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(summary.withColumnsRenamed(renamed), same_group, "left")
-    return joined.drop(*renamed.values())
-
-
 def with_group_sums(
     rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column | str], split: bool = True
 ) -> DataFrame:
@@ -34,7 +23,7 @@ def with_group_sums(
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: F.sum(value).over(group) for name, value in sums.items()})
     summary = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return join_summary(rows, summary, keys)
+    return look_up(rows, summary, keys)
 
 
 def in_ordered_blocks(
@@ -79,7 +68,7 @@ def with_running_sums(
         for name, value in sums.items()
     }
     return (
-        join_summary(blocks, offsets, [*keys, BLOCK])
+        look_up(blocks, offsets, [*keys, BLOCK])
         .withColumns(running)
         .drop(BLOCK, *(f"_before_{name}" for name in sums))
     )

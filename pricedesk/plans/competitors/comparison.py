@@ -34,7 +34,7 @@ def too_high(theirs: Column, ours: Column) -> Column:
 
 def current_prices(matrix: DataFrame) -> DataFrame:
     """The matrix as rows of ``sku``, ``order_day``, ``competitor`` and ``competitor_price``."""
-    prices = [F.col(competitor_column(name, "current", "price")).alias(name) for name in COMPETITORS]
+    prices = [F.col(competitor_column(who, "current", "price")).alias(who) for who in COMPETITORS]
     return (
         matrix.withColumnRenamed("effective_day", "order_day")
         .unpivot(["sku", "order_day"], prices, "competitor", "competitor_price")
@@ -97,7 +97,7 @@ def competitor_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Our daily prices against plausible competitor prices, with discount indices."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.from_folder(spark, data_dir).without_costs()
     compared = with_competitor_prices(allocated_sales(sources, settings), merged_matrix(sources))
     measures = [*PRICE_COLUMNS, *VALUED_COLUMNS, *DISCOUNT_COLUMNS, *INDEX_COLUMNS]
     return compared.select(*SALES_KEY, "unit_price", "discount", *measures)
@@ -107,5 +107,5 @@ def implausible_competitor_prices(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Products whose competitor prices fail the plausibility check: links worth repairing."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.from_folder(spark, data_dir).without_costs()
     return rejected_prices(allocated_sales(sources, settings), merged_matrix(sources))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import bare_link
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.matches import complete_pairs
 from pricedesk.plans.competitors.matrix import hand_kept_spelling
 from pricedesk.settings import COMPETITORS, DEFAULTS, Settings
@@ -33,8 +33,8 @@ def link_states(curated_links: DataFrame, scrapes: DataFrame, run_date: date) ->
         .when(F.col("known"), "mistyped")
         .otherwise("dead")
     )
-    with_prices = join_summary(links.distinct(), delivering, ["product_link"])
-    return join_summary(with_prices, known_pages.distinct(), ["page"]).select(
+    with_prices = look_up(links.distinct(), delivering, ["product_link"])
+    return look_up(with_prices, known_pages.distinct(), ["page"]).select(
         "sku",
         link,
         F.coalesce("days", F.lit(0)).alias("priced_days"),

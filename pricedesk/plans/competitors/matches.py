@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.text import bare_link, word_set
 from pricedesk.operators.components import linked_groups
+from pricedesk.operators.joins import look_up
 from pricedesk.operators.matching import greedy_matching
 from pricedesk.operators.ranking import first_per_group
 from pricedesk.operators.similarity import similar_sets
-from pricedesk.operators.totals import join_summary
 from pricedesk.sources.reader import Sources, read_source
 from pricedesk.sources.scratch import materialize
 
@@ -27,19 +27,26 @@ IDENTITY_SCORE = 0.8
 MIN_WORD_OVERLAP = Fraction(7, 10)
 
 
-def best_matches(sources: Sources) -> DataFrame:
-    """One proposed page per plain product: the one whose name is longest relative to ours."""
+def best_matches(sources: Sources, closest_length: bool = False) -> DataFrame:
+    """One proposed page per plain product.
+
+    It is the one whose name is longest relative to ours, as the report has it, or with
+    ``closest_length`` the one whose name is nearest to ours in length.
+    """
     name = F.col("description")
     # A DOYPACK is a kind of pouch, not a pack.
     names_a_bundle = (
-        name.contains("YAPA") | name.contains("+") | (name.contains("PACK") & ~name.contains("DOYPACK"))
+        name.contains("YAPA")
+        | name.contains("+")
+        | (name.contains("PACK") & ~name.contains("DOYPACK"))
     )
     candidates = sources.name_matches.where(F.isnotnull("similarity_score") & ~names_a_bundle)
     tie_breaks = ("competitor_sku", "product_link", "description", "competitor_description")
+    length_rank = F.abs("length_diff") if closest_length else F.col("length_diff")
     best = first_per_group(
         candidates.withColumn("length_diff", F.length(name) - F.length("competitor_description")),
         ["sku"],
-        [*map(F.asc_nulls_last, ("length_diff", *tie_breaks)), F.desc("similarity_score")],
+        [*map(F.asc_nulls_last, (length_rank, *tie_breaks)), F.desc("similarity_score")],
     )
     plain = sources.product_master.where(~F.col("sku_status").isin(*BUNDLE_STATUSES))
     packed = sources.pack_components.where(F.isnotnull("qty"))
@@ -91,7 +98,7 @@ def identity_groups(curated_links: DataFrame, name_matches: DataFrame) -> DataFr
     sizes = ties.groupBy("group_sku").agg(
         F.count_distinct("sku").alias("sku_count"), F.count_distinct("page").alias("page_count")
     )
-    return join_summary(ties.select("sku", "group_sku").distinct(), sizes, ["group_sku"])
+    return look_up(ties.select("sku", "group_sku").distinct(), sizes, ["group_sku"])
 
 
 def name_candidates(product_master: DataFrame, name_matches: DataFrame) -> DataFrame:
@@ -101,8 +108,9 @@ def name_candidates(product_master: DataFrame, name_matches: DataFrame) -> DataF
         .groupBy("product_link")
         .agg(F.max("competitor_description").alias("description"))
     )
+    words = word_set("description").alias("words")
     ours, theirs = (
-        materialize(names.select(key, word_set("description").alias("words"))).where("size(words) > 0")
+        materialize(names.select(key, words)).where(F.array_size("words") > 0)
         for names, key in ((product_master, "sku"), (page_names, "product_link"))
     )
     proposed = name_matches.select("sku", "product_link", F.lit(True).alias("proposed")).distinct()
@@ -120,9 +128,9 @@ def name_candidates(product_master: DataFrame, name_matches: DataFrame) -> DataF
     )
 
 
-def best_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_name_match(spark: SparkSession, data_dir: str, closest_length: bool = False) -> DataFrame:
     """One machine-proposed competitor page per product, leaving out packs, gifts and components."""
-    return best_matches(Sources.from_folder(spark, data_dir))
+    return best_matches(Sources.from_folder(spark, data_dir), closest_length)
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import week_start
 from pricedesk.functions.money import ratio
-from pricedesk.operators.totals import exact_medians, join_summary
+from pricedesk.operators.joins import look_up
+from pricedesk.operators.totals import exact_medians
 from pricedesk.settings import DEFAULTS, PRICE_KINDS, Settings
 from pricedesk.sources.reader import read_source
 from pricedesk.sources.scratch import materialize
@@ -117,7 +118,7 @@ def price_outliers(scrapes: DataFrame, min_readings: int = 5) -> DataFrame:
         price * OUTLIER_FACTOR < median, "low"
     )
     return (
-        join_summary(readings, usual, PAGE)
+        look_up(readings, usual, PAGE)
         .select(
             *readings.columns,
             median,

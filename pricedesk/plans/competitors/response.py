@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricedesk.functions.money import divide_to_cents
+from pricedesk.functions.money import cents
 from pricedesk.plans.competitors.comparison import current_prices
 from pricedesk.plans.competitors.matrix import curated_matrix
-from pricedesk.plans.sales.lines import shelf_lines
+from pricedesk.plans.sales.lines import shelf_lines, shelf_prices
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
@@ -24,51 +24,47 @@ def _move(before: Column, after: Column) -> Column:
 
 
 def competitor_moves(matrix: DataFrame) -> DataFrame:
-    """``sku``, ``competitor``, ``move_day`` and ``direction`` of every move."""
+    """``sku``, ``order_day``, ``competitor`` and ``direction`` of every move."""
     price = F.col("competitor_price")
     previous = F.lag(price).over(Window.partitionBy("sku", "competitor").orderBy("order_day"))
     return (
         current_prices(matrix)
         .where(price > 0)
-        .withColumn("direction", _move(previous, price))
+        .withColumn("previous_price", previous)
+        .withColumn("direction", _move(F.col("previous_price"), price))
         .where(F.isnotnull("direction"))
-        .select("sku", "competitor", F.col("order_day").alias("move_day"), "direction")
+        .select("sku", "order_day", "competitor", "direction")
     )
 
 
 def price_responses(lines: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each competitor move with our shelf price before it and our first like move after it."""
-    line_price = divide_to_cents(F.col("gross_value"), F.col("quantity"))
-    # At most one entry per calendar day, however many lines the product has.
-    shelf_prices = (
-        lines.select("sku", F.col("order_day").alias("day"), line_price.alias("price"))
-        .groupBy("sku", "day")
-        .agg(F.max("price").alias("price"))
-        .groupBy("sku")
-        .agg(F.collect_list(F.struct("day", "price")).alias("shelf"))
-    )
-    move_day, before = F.col("move_day"), F.col("own_price_before")
+    """Each competitor move with our shelf price before it and our first like move after it.
+
+    Moves and shelf prices are laid on one timeline per product, of a few rows a day.
+    """
+    timeline = shelf_prices(lines).unionByName(competitor_moves(matrix), allowMissingColumns=True)
+    days = Window.partitionBy("sku").orderBy(F.unix_date(F.col("order_day")))
+    earlier = days.rangeBetween(Window.unboundedPreceding, -1)
+    upcoming = days.rangeBetween(0, RESPONSE_DAYS)
+    shelf_entry = F.when(F.isnotnull("price"), F.struct("order_day", "price"))
 
-    def follows(shelf: Column) -> Column:
-        in_time = shelf["day"].between(move_day, move_day + RESPONSE_DAYS)
-        return in_time & (_move(before, shelf["price"]) == F.col("direction"))
+    def follows(entry: Column) -> Column:
+        return _move(F.col("before"), entry["price"]) == F.col("direction")
 
-    latest_before = F.array_max(F.filter("shelf", lambda shelf: shelf["day"] < move_day))
     return (
-        competitor_moves(matrix)
-        .join(shelf_prices, "sku")
-        .withColumn("own_price_before", latest_before["price"])
-        .where(before.isNotNull())
-        .withColumn("response", F.array_min(F.filter("shelf", follows)))
+        timeline.withColumn("before", F.last("price", ignorenulls=True).over(earlier))
+        .withColumn("upcoming", F.collect_list(shelf_entry).over(upcoming))
+        .where(F.isnotnull("direction") & F.isnotnull("before"))
+        .withColumn("response", F.array_min(F.filter("upcoming", follows)))
         .select(
             "sku",
             "competitor",
-            move_day,
+            F.col("order_day").alias("move_day"),
             "direction",
-            before,
-            F.col("response.day").alias("response_day"),
-            F.col("response.price").alias("own_price_after"),
-            F.datediff("response.day", move_day).alias("lag_days"),
+            cents(F.col("before")).alias("own_price_before"),
+            F.col("response.order_day").alias("response_day"),
+            cents(F.col("response.price")).alias("own_price_after"),
+            F.datediff("response.order_day", "order_day").alias("lag_days"),
         )
     )
 

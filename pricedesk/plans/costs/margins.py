@@ -1,10 +1,10 @@
 """Where costs hurt: sales below cost, and cost changes that prices did not follow."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import COST, divide_to_cents, ratio
-from pricedesk.operators.ranges import join_date_ranges
+from pricedesk.operators.joins import join_date_ranges
 from pricedesk.operators.ranking import top_per_group
 from pricedesk.plans.costs.validity import cost_periods, costed_lines
 from pricedesk.plans.sales.lines import shelf_lines
@@ -51,7 +51,7 @@ def pass_through(lines: DataFrame, periods: DataFrame) -> DataFrame:
         F.sum("gross_value").alias("paid"), F.sum("quantity").alias("quantity")
     )
 
-    def price_where(in_period):
+    def price_where(in_period: Column) -> Column:
         paid, quantity = (F.sum(F.when(in_period, F.col(name))) for name in ("paid", "quantity"))
         return divide_to_cents(paid, quantity)
 

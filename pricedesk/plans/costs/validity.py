@@ -7,12 +7,12 @@ the one that stays. A product's first record also covers all earlier days back t
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import COST, QUANTITY_FACTOR
 from pricedesk.operators.copies import repeat_rows
-from pricedesk.operators.ranges import join_date_ranges
+from pricedesk.operators.joins import join_date_ranges
 from pricedesk.plans.sales.lines import counted_lines
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources, read_source
@@ -37,7 +37,7 @@ def _deciding_records(records: DataFrame, run_date: date) -> DataFrame:
     days = Window.partitionBy("sku").orderBy(day)
     start, end = F.lit(HISTORY_START), F.col("end")
 
-    def interval(which, valid_from, valid_to):
+    def interval(which: str, valid_from: Column, valid_to: Column) -> Column:
         return F.struct(
             valid_from.alias("valid_from"),
             valid_to.alias("valid_to"),
@@ -123,7 +123,9 @@ def cost_validity_intervals(
     return cost_intervals(read_source(spark, data_dir, "cost_changes"), settings)
 
 
-def order_line_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_line_costs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every counted order line with the unit cost that applied on its order day."""
     return costed_lines(Sources.from_folder(spark, data_dir), settings).select(
         "line_id", "order_day", "sku", "quantity", "net_value", "sku_cost", "line_cost"

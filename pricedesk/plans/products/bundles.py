@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.money import cents, divide_to_cents
 from pricedesk.operators.baskets import frequent_pairs
-from pricedesk.operators.totals import join_summary
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.sales.lines import counted_lines, shelf_lines
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
@@ -19,11 +19,12 @@ def savings(lines: DataFrame, pack_components: DataFrame) -> DataFrame:
     prices = lines.groupBy("sku", "order_month").agg(
         divide_to_cents(F.sum("gross_value"), F.sum("quantity"))
     )
-    priced_packs = pack_components.join(prices.toDF("pack_sku", "order_month", "pack_price"), "pack_sku")
+    pack_prices = prices.toDF("pack_sku", "order_month", "pack_price")
+    priced_packs = pack_components.join(pack_prices, "pack_sku")
     component_prices = prices.toDF("component_sku", "order_month", "price")
     separately = cents(F.sum(F.col("price") * F.coalesce("qty", F.lit(1))))
     return (
-        join_summary(priced_packs, component_prices, ["component_sku", "order_month"])
+        look_up(priced_packs, component_prices, ["component_sku", "order_month"])
         .groupBy("pack_sku", "order_month", "pack_price")
         .agg(
             F.count("*").alias("component_count"),
@@ -45,13 +46,14 @@ def combo_proposals(
         .distinct()
     )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
+    by_chance = F.col("a_baskets") / all_baskets * F.col("b_baskets")
     pairs = frequent_pairs(members, min_baskets).select(
         F.col("item_a").alias("sku_a"),
         F.col("item_b").alias("sku_b"),
         "pair_baskets",
         "a_baskets",
         "b_baskets",
-        (F.col("pair_baskets") / F.col("a_baskets") * all_baskets / F.col("b_baskets")).alias("lift"),
+        (F.col("pair_baskets") / by_chance).alias("lift"),
     )
     return _without_packed_pairs(materialize(pairs), pack_components)
 
@@ -63,9 +65,11 @@ def _without_packed_pairs(pairs: DataFrame, pack_components: DataFrame) -> DataF
     from_a = F.col("a_packs") <= F.col("b_packs")
     a, b = F.col("sku_a"), F.col("sku_b")
     packed = (
-        pairs.join(pack_counts.toDF("sku_a", "a_packs"), "sku_a")
-        .join(pack_counts.toDF("sku_b", "b_packs"), "sku_b")
-        .withColumns({"one": F.when(from_a, a).otherwise(b), "other": F.when(from_a, b).otherwise(a)})
+        pairs.transform(look_up, pack_counts.toDF("sku_a", "a_packs"), ["sku_a"])
+        .transform(look_up, pack_counts.toDF("sku_b", "b_packs"), ["sku_b"])
+        .where(from_a.isNotNull())
+        .withColumn("one", F.when(from_a, a).otherwise(b))
+        .withColumn("other", F.when(from_a, b).otherwise(a))
         .join(contents.toDF("pack_sku", "one"), "one")
         .join(contents.toDF("pack_sku", "other"), ["pack_sku", "other"], "left_semi")
     )
@@ -78,7 +82,9 @@ def pack_savings(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return savings(shelf_lines(sources.order_lines, settings), sources.pack_components)
 
 
-def combo_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def combo_candidates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Proposals for new combos: products that are often ordered together and share no pack."""
     sources = Sources.from_folder(spark, data_dir)
     return combo_proposals(counted_lines(sources.order_lines, settings), sources.pack_components)

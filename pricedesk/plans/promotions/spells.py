@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import QUANTITY, ratio, sum_or_zero
-from pricedesk.operators.ranges import join_date_ranges
+from pricedesk.operators.joins import join_date_ranges
 from pricedesk.plans.promotions.calendar import promoted_days
 from pricedesk.plans.sales.lines import counted_lines
 from pricedesk.settings import DEFAULTS, Settings
@@ -44,7 +44,7 @@ def measurable_spells(promoted: DataFrame, settings: Settings) -> DataFrame:
     return (
         spells(promoted)
         .where((F.col("start_day") >= earliest_start) & (F.col("end_day") <= settings.run_date))
-        .select(*SPELL, (F.col("start_day") - BASELINE_DAYS).alias("baseline_start"))
+        .withColumn("baseline_start", F.col("start_day") - BASELINE_DAYS)
     )
 
 

@@ -1,10 +1,13 @@
 """Assembling the price comparison report from the sales, competitor and search plans."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.comparison import (
     DISCOUNT_COLUMNS,
     INDEX_COLUMNS,
@@ -14,7 +17,7 @@ from pricedesk.plans.competitors.comparison import (
 )
 from pricedesk.plans.competitors.matrix import curated_matrix, merged_matrix
 from pricedesk.plans.products.attributes import completed_master, sku_label
-from pricedesk.plans.sales.allocation import allocate
+from pricedesk.plans.sales.allocation import allocate, allocated_sales
 from pricedesk.plans.sales.daily import SALES_KEY, daily_sales, has_widely_packed_product
 from pricedesk.plans.sales.history import LOOKBACK_COLUMNS, sales_with_history, with_price_history
 from pricedesk.plans.search.demand import searches_per_sku
@@ -70,21 +73,40 @@ def reported(sales: DataFrame, settings: Settings) -> DataFrame:
     return sales.where(F.col("order_day") >= settings.report_start)
 
 
+def reported_allocation(sources: Sources, settings: Settings) -> DataFrame:
+    """The report's rows with the columns that depend on their own month only.
+
+    These need no warm-up, so the months before the report start are not even read.
+    """
+    first_needed = max(settings.input_start, settings.report_start.replace(day=1))
+    return reported(allocated_sales(sources, replace(settings, input_start=first_needed)), settings)
+
+
 def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS) -> DataFrame:
     """The report with all ``REPORT_COLUMNS``, one row per row of daily sales."""
+    sources.require(*SCHEMAS)
+    compared, searches = run_together(
+        sources.spark,
+        partial(compared_history, sources, settings, quirks),
+        partial(searches_per_sku, sources, settings),
+    )
+    return (
+        look_up(compared, searches, ["sku"])
+        .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
+        .transform(_with_labels)
+        .select(*REPORT_COLUMNS)
+    )
+
+
+def compared_history(sources: Sources, settings: Settings, quirks: Quirks) -> DataFrame:
+    """The report's rows with everything but labels and search columns."""
     split = has_widely_packed_product(sources, settings)
     sales = daily_sales(sources, settings, split, quirks.whole_offer_prices)
     sales = with_price_history(allocate(sales, quirks.discounts_from_net_price), split)
     matrix = merged_matrix(sources)
     if quirks.b_card_from_a:
         matrix = matrix.withColumn("b_card_price", F.col("a_card_price"))
-    return (
-        with_competitor_prices(reported(sales, settings), matrix)
-        .join(searches_per_sku(sources, settings), "sku", "left")
-        .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
-        .transform(_with_labels)
-        .select(*REPORT_COLUMNS)
-    )
+    return with_competitor_prices(reported(sales, settings), matrix)
 
 
 def basic_report(sources: Sources, settings: Settings) -> DataFrame:
@@ -94,8 +116,7 @@ def basic_report(sources: Sources, settings: Settings) -> DataFrame:
     system, and shows the prices of hand-kept links however implausible they are.
     """
     master = completed_master(sources.product_master, sources.logistics_skus)
-    no_costs = master.sparkSession.createDataFrame([], SCHEMAS["cost_changes"]).limit(0)
-    sources = sources.replace(product_master=master, cost_changes=no_costs)
+    sources = sources.replace(product_master=master).without_costs()
     sales = reported(sales_with_history(sources, settings), settings)
     compared = with_competitor_prices(sales, curated_matrix(sources), plausible_only=False)
     return _with_labels(compared).select(*BASIC_REPORT_COLUMNS)

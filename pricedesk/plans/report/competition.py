@@ -4,15 +4,18 @@ Each summary works on the published report as well. The jobs build just the part
 that theirs needs.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import month_start, week_start
 from pricedesk.functions.money import PRICE, UNITS_FACTOR, cents, ratio, sum_or_zero
 from pricedesk.plans.competitors.comparison import with_competitor_prices
 from pricedesk.plans.competitors.matrix import competitor_column, competitor_columns, merged_matrix
-from pricedesk.plans.report.build import reported
-from pricedesk.plans.sales.allocation import allocated_sales
+from pricedesk.plans.report.build import reported_allocation
 from pricedesk.plans.search.demand import searches_per_sku
 from pricedesk.settings import COMPETITORS, DEFAULTS, PRICE_KINDS, Settings
 from pricedesk.sources.reader import Sources
@@ -21,8 +24,8 @@ CURRENT_PRICES = competitor_columns("price", ("current",))
 
 
 def compared_sales(sources: Sources, settings: Settings) -> DataFrame:
-    """The report's rows with its sales and competitor columns."""
-    sales = reported(allocated_sales(sources, settings), settings)
+    """The report's rows with its sales and competitor columns, but no costs."""
+    sales = reported_allocation(sources.without_costs(), settings)
     return with_competitor_prices(sales, merged_matrix(sources))
 
 
@@ -41,7 +44,8 @@ def price_index(report: DataFrame) -> DataFrame:
         report.where((F.col("units") > 0) & F.isnotnull("allocated_revenue"))
         .select("*", F.inline(F.array(*comparisons)))
         .where(F.isnotnull("at_their_price"))
-        .groupBy(week_start("order_day").alias("week_start"), "category", "competitor", "price_kind")
+        .withColumn("week_start", week_start("order_day"))
+        .groupBy("week_start", "category", "competitor", "price_kind")
         .agg(
             F.count_distinct("sku").alias("sku_count"),
             sum_or_zero("allocated_revenue").alias("own_revenue"),
@@ -106,5 +110,10 @@ def overpriced_top_searched(
 ) -> DataFrame:
     """The most searched products that we sold above the cheapest competitor, and by how much."""
     sources = Sources.from_folder(spark, data_dir)
-    searched = compared_sales(sources, settings).join(searches_per_sku(sources, settings), "sku")
-    return overpriced(searched, settings)
+    recent = replace(settings, report_start=max(settings.report_start, settings.search_window[0]))
+    compared, searches = run_together(
+        spark,
+        partial(compared_sales, sources, recent),
+        partial(searches_per_sku, sources, settings),
+    )
+    return overpriced(compared.join(searches, "sku"), settings)

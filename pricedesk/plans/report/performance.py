@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions.dates import month_start, week_start
 from pricedesk.functions.money import UNITS, cents, ratio, sum_or_zero
 from pricedesk.operators.totals import in_ordered_blocks, with_running_sums
-from pricedesk.plans.report.build import reported
-from pricedesk.plans.sales.allocation import allocated_sales
+from pricedesk.plans.report.build import reported, reported_allocation
 from pricedesk.plans.sales.history import sales_with_history
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources
@@ -135,8 +134,7 @@ def campaigns(report: DataFrame) -> DataFrame:
 
 def margin_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly revenue, cost and margin with subtotals by category, family and brand."""
-    sales = allocated_sales(Sources.from_folder(spark, data_dir), settings)
-    return margins(reported(sales, settings))
+    return margins(reported_allocation(Sources.from_folder(spark, data_dir), settings))
 
 
 def weekly_price_cost_inflation(
@@ -147,10 +145,12 @@ def weekly_price_cost_inflation(
     return inflation(reported(sales, settings))
 
 
-def abc_class_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def abc_class_review(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Products regraded A, B or C by unpromoted revenue, beside the supply team's latest grade."""
-    sources = Sources.from_folder(spark, data_dir)
-    return abc_classes(reported(allocated_sales(sources, settings), settings), sources.supply_stock)
+    sources = Sources.from_folder(spark, data_dir).without_costs()
+    return abc_classes(reported_allocation(sources, settings), sources.supply_stock)
 
 
 def campaign_performance(

@@ -25,8 +25,13 @@ DASHBOARD_COLUMNS = ["sku_label", "month_number", "week_number", "list_revenue",
 
 def report_table(spark: SparkSession, output_dir: str, name: str = REPORT) -> StoredTable:
     """A stored edition: split by month for date ranges, sorted by product for lookups."""
-    path, by_product = f"{output_dir}/{name}", ["sku", "order_day"]
-    return StoredTable(spark, path, partition_by=month_start("order_day"), sort_by=by_product)
+    return StoredTable(
+        spark,
+        f"{output_dir}/{name}",
+        partition_by=month_start("order_day"),
+        sort_by=["sku", "order_day"],
+        rebalance=False,
+    )
 
 
 def open_report(spark: SparkSession, output_dir: str, name: str = REPORT) -> DataFrame:

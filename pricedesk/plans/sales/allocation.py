@@ -60,7 +60,8 @@ def allocate(sales: DataFrame, discounts_from_net_price: bool = False) -> DataFr
 
 
 def _with_shares(sales: DataFrame) -> DataFrame:
-    weights = {basis: F.col(f"month_avg_{basis}") * F.col("pack_qty") for basis in ("price", "cost")}
+    pack_qty = F.col("pack_qty")
+    weights = {basis: F.col(f"month_avg_{basis}") * pack_qty for basis in ("price", "cost")}
     # One pack's sales of one day in one cluster: as many rows as it has components.
     summed = with_group_sums(
         sales,
@@ -141,7 +142,7 @@ def allocation_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The days and sold products for which splitting packs loses or invents revenue."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.from_folder(spark, data_dir).without_costs()
     booked = (
         sold_lines(sources.order_lines, settings)
         .groupBy("order_day", F.col("sku").alias("sold_sku"))

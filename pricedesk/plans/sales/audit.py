@@ -1,10 +1,10 @@
 """How often the lookups behind the report come up empty."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.plans.costs.validity import cost_periods, with_unit_costs
-from pricedesk.plans.sales.lines import counted_lines
+from pricedesk.plans.sales.lines import counted_lines, with_offered_sku
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources
 
@@ -23,19 +23,18 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
     stocked = sources.supply_stock.where(F.col("facility") == FACILITY).select(
         "sku", F.col("calendar_date").alias("order_day"), "facility", found.alias("in_stock")
     )
-    mixed_packs = sources.pack_components.groupBy("pack_sku").count().where(F.col("count") > 1)
-    from_mixed_pack = F.col("item_pack_sku").isNotNull() & (
-        F.coalesce("item_pack_sku", "sku") == F.col("pack_sku")
-    )
+    pack_sizes = sources.pack_components.groupBy("pack_sku").count().toDF("offered_sku", "parts")
+    from_mixed_pack = F.isnotnull("item_pack_sku") & (F.col("parts") > 1)
 
-    def lines_where(gap):
+    def lines_where(gap: Column) -> Column:
         return F.sum(F.when(gap, F.col("lines")).otherwise(0))
 
     return (
         with_unit_costs(lines, cost_periods(sources.cost_changes, settings), settings)
         .join(mastered, "sku", "left")
         .join(stocked, ["sku", "order_day", "facility"], "left")
-        .join(mixed_packs, from_mixed_pack, "left")
+        .transform(with_offered_sku)
+        .join(pack_sizes, "offered_sku", "left")
         .groupBy("order_month")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -44,11 +43,13 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
             lines_where(F.isnull("in_stock")).alias("no_stock"),
             lines_where(F.isnull("sku_cost")).alias("no_cost"),
             lines_where(F.isnull("facility")).alias("no_facility"),
-            lines_where(F.isnotnull("pack_sku")).alias("ambiguous_pack"),
+            lines_where(from_mixed_pack).alias("ambiguous_pack"),
         )
     )
 
 
-def source_gap_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Monthly counts of lines that silently lack a master row, tier, stock row, cost or facility."""
+def source_gap_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly counts of lines that silently lack a master row, tier, stock, cost or facility."""
     return source_gaps(Sources.from_folder(spark, data_dir), settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.money import AMOUNT, COST, UNITS, cents, divide_to_cents
 from pricedesk.operators.totals import with_group_sums
-from pricedesk.plans.sales.enrichment import enrich_lines, sold_lines
+from pricedesk.plans.sales.enrichment import SALES_SOURCES, enrich_lines, sold_lines
 from pricedesk.plans.sales.lines import with_customer_cluster
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
@@ -46,20 +46,21 @@ def daily_sales(
     Lines are summed before the lookups, so a best seller reaches every join by product with a
     few rows a day. ``split`` is the answer of ``has_widely_packed_product``.
     """
+    sources.require(*SALES_SOURCES)
     lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
     summed = lines.groupBy(*_LOOKUP_INPUTS).agg(
         *(F.sum(name).alias(name) for name in ("quantity", "revenue", "gross_value", "net_value"))
     )
-    sales = (
-        enrich_lines(summed, sources, settings, whole_offer_prices)
-        .groupBy(*SALES_KEY, "order_month", "product_family", "brand")
-        .agg(
-            F.sum("units").cast(UNITS).alias("units"),
-            F.sum("revenue").cast(AMOUNT).alias("revenue"),
-            F.sum("line_cost").cast(COST).alias("total_cost"),
-            F.sum("gross_value").cast(AMOUNT).alias("gross_revenue"),
-            F.sum("net_value").cast(AMOUNT).alias("net_revenue"),
-        )
+    enriched = enrich_lines(summed, sources, settings, whole_offer_prices)
+    if not split:
+        # The rows are summed already, so one shuffle can serve the last sum and the averages.
+        enriched = enriched.repartition("sku", "order_month")
+    sales = enriched.groupBy(*SALES_KEY, "order_month", "product_family", "brand").agg(
+        F.sum("units").cast(UNITS).alias("units"),
+        F.sum("revenue").cast(AMOUNT).alias("revenue"),
+        F.sum("line_cost").cast(COST).alias("total_cost"),
+        F.sum("gross_value").cast(AMOUNT).alias("gross_revenue"),
+        F.sum("net_value").cast(AMOUNT).alias("net_revenue"),
     )
     return (
         _with_month_averages(materialize(sales) if split else sales, split)

@@ -4,19 +4,31 @@ Every lookup is unique on its join key, so only the pack expansion adds rows. Th
 nothing but sums from a line, so they work on single lines and on pre-aggregated ones alike.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.dates import midnight
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.costs.validity import cost_periods, with_line_costs
 from pricedesk.plans.promotions.calendar import effective_promotions
-from pricedesk.plans.sales.lines import counted_lines, reported_revenue, with_customer_cluster
+from pricedesk.plans.sales.lines import (
+    counted_lines,
+    reported_revenue,
+    with_customer_cluster,
+    with_offered_sku,
+)
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources
 
 # The campaign shown for sales outside any promotion.
 NO_CAMPAIGN = "sin_promo"
 
+SALES_SOURCES = (
+    "order_lines pack_components product_master leader_tiers promo_calendar supply_stock "
+    "cost_changes"
+).split()
+
 EXPANDED_COLUMNS = (
     "line_id order_day sold_sku sku is_pack is_combo pack_qty units revenue gross_value net_value"
 ).split()
@@ -41,23 +53,25 @@ def expand_packs(lines: DataFrame, pack_components: DataFrame) -> DataFrame:
     components = pack_components.select(
         F.col("pack_sku").alias("sold_sku"), "component_sku", "qty", "is_combo"
     )
-    booking_packs = pack_components.groupBy(F.col("pack_sku").alias("booking_pack")).agg(
+    booking_packs = pack_components.groupBy(F.col("pack_sku").alias("offered_sku")).agg(
         F.max("qty").alias("booking_qty"), F.max("is_combo").alias("booking_is_combo")
     )
-    # Nearly every line lacks an item pack; keyed by their own sku, they spread over all tasks.
-    booked = F.col("item_pack_sku").isNotNull()
-    from_booking_pack = booked & (F.coalesce("item_pack_sku", "sold_sku") == F.col("booking_pack"))
+    booked = F.isnotnull("item_pack_sku")
+
+    def pack_value(name: str, default: int) -> Column:
+        return F.coalesce(name, F.when(booked, F.col(f"booking_{name}")), F.lit(default))
+
     units = F.col("quantity").cast(QUANTITY_FACTOR) * F.coalesce("qty", F.lit(1))
     return (
-        lines.withColumnRenamed("sku", "sold_sku")
-        .join(booking_packs, from_booking_pack, "left")
+        look_up(with_offered_sku(lines), booking_packs, ["offered_sku"])
+        .withColumnRenamed("sku", "sold_sku")
         .join(components, "sold_sku", "left")
         .withColumns(
             {
                 "sku": F.coalesce("component_sku", "sold_sku"),
-                "is_pack": (F.col("component_sku").isNotNull() | booked).cast("int"),
-                "is_combo": F.coalesce("is_combo", "booking_is_combo", F.lit(0)),
-                "pack_qty": F.coalesce("qty", "booking_qty", F.lit(1)),
+                "is_pack": (F.isnotnull("component_sku") | booked).cast("int"),
+                "is_combo": pack_value("is_combo", 0),
+                "pack_qty": pack_value("qty", 1),
                 "units": units.cast(UNITS),
                 "revenue": F.col("revenue").cast(AMOUNT),
             }
@@ -73,22 +87,20 @@ def enrich_lines(
     Cost and promotion belong to what was sold; product and stock attributes to the component.
     """
     costed = with_line_costs(lines, cost_periods(sources.cost_changes, settings), settings)
-    promotions = effective_promotions(sources.promo_calendar, whole_offer_prices)
-    expanded = expand_packs(_with_promotion(costed, promotions), sources.pack_components)
-    return _with_stock(_with_product(expanded, sources.product_master), sources.supply_stock)
+    calendar = sources.promo_calendar.where(F.col("effective_at") >= midnight(settings.input_start))
+    stock = sources.supply_stock.where(F.col("calendar_date") >= settings.input_start)
+    promoted = _with_promotion(costed, effective_promotions(calendar, whole_offer_prices))
+    expanded = expand_packs(promoted, sources.pack_components)
+    return _with_stock(_with_product(expanded, sources.product_master), stock)
 
 
 def _with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
-    applies = (
-        (F.coalesce("item_pack_sku", "sku") == F.col("promo_sku"))
-        & (F.col("order_day") == F.col("promo_day"))
-        & (F.col("facility") == FACILITY)
-    )
-    return lines.join(promotions.withColumnRenamed("sku", "promo_sku"), applies, "left").withColumns(
-        {
-            "in_promo": F.col("campaign").isNotNull().cast("int"),
-            "campaign": F.coalesce("campaign", F.lit(NO_CAMPAIGN)),
-        }
+    ours = promotions.withColumnsRenamed({"sku": "offered_sku", "promo_day": "order_day"})
+    ours = ours.withColumn("facility", F.lit(FACILITY))
+    return (
+        look_up(with_offered_sku(lines), ours, ["offered_sku", "order_day", "facility"])
+        .withColumn("in_promo", F.isnotnull("campaign").cast("int"))
+        .fillna({"campaign": NO_CAMPAIGN})
     )
 
 
@@ -124,5 +136,6 @@ def enriched_order_lines(
 ) -> DataFrame:
     """Expanded order lines with product, customer cluster, promotion, stock and cost data."""
     sources = Sources.from_folder(spark, data_dir)
+    sources.require(*SALES_SOURCES)
     lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
     return enrich_lines(lines, sources, settings).select(*EXPANDED_COLUMNS, *LOOKUP_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import midnight, month_start
+from pricedesk.functions.money import PRICE, divide_to_cents
 from pricedesk.settings import COUNTRY, FACILITY, Settings
 from pricedesk.sources.reader import read_source
 
@@ -38,6 +39,12 @@ def shelf_lines(order_lines: DataFrame, settings: Settings, paid: str = "gross_v
     )
 
 
+def shelf_prices(lines: DataFrame) -> DataFrame:
+    """Per product and day, the highest ``price`` among ``shelf_lines``."""
+    line_price = divide_to_cents(F.col("gross_value"), F.col("quantity"))
+    return lines.groupBy("sku", "order_day").agg(F.max(line_price.cast(PRICE)).alias("price"))
+
+
 def net_coupon_family() -> Column:
     """The one of ``NET_COUPON_FAMILIES`` that the line's coupon belongs to, or null."""
     coupon = F.col("coupon")
@@ -50,6 +57,14 @@ def reported_revenue() -> Column:
     return F.when(is_net, F.col("net_value")).otherwise(F.col("gross_value"))
 
 
+def with_offered_sku(lines: DataFrame) -> DataFrame:
+    """Add ``offered_sku``, what the customer chose: the pack a line was booked out of, or its sku.
+
+    As a join key it also spreads the lines evenly, which the mostly null item pack would not.
+    """
+    return lines.withColumn("offered_sku", F.coalesce("item_pack_sku", "sku"))
+
+
 def with_customer_cluster(rows: DataFrame, leader_tiers: DataFrame) -> DataFrame:
     """Add ``customer_cluster`` from the tier that ``leader_id`` had in ``order_month``."""
     wholesalers = leader_tiers.where(F.col("tier").startswith(WHOLESALE_TIER)).select(

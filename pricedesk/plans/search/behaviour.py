@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pricedesk.functions.money import ratio
 from pricedesk.operators.containment import contained_terms
 from pricedesk.operators.ranking import top_per_group
-from pricedesk.operators.totals import join_summary
 from pricedesk.plans.search.demand import match_searches, product_names
 from pricedesk.plans.search.events import (
     SEARCH_COLUMNS,
@@ -91,7 +90,8 @@ def term_completions(searches: DataFrame) -> DataFrame:
     term, refined = F.col("search_term"), F.col("refined")
     marked = materialize(mark_refined(searches)).withColumn("kept_term", F.when(~refined, term))
     counts = (
-        with_next_in_session(marked, "kept_term", "final_term")
+        with_next_in_session(marked, "kept_term")
+        .withColumnRenamed("next_kept_term", "final_term")
         .where(refined & (term != F.col("final_term")))
         .groupBy(term.alias("typed_term"), "final_term")
         .agg(F.count("*").alias("search_count"))

@@ -10,15 +10,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.money import AMOUNT, QUANTITY, cents, divide_to_cents
+from pricedesk.functions.money import AMOUNT, QUANTITY, cents, divide_and_round, divide_to_cents
 from pricedesk.functions.text import clean_text
 from pricedesk.operators.containment import join_containing
-from pricedesk.operators.totals import (
-    in_ordered_blocks,
-    join_summary,
-    with_group_sums,
-    with_running_sums,
-)
+from pricedesk.operators.joins import look_up
+from pricedesk.operators.totals import in_ordered_blocks, with_group_sums, with_running_sums
 from pricedesk.plans.promotions.calendar import NORTH_STATE, first_entries
 from pricedesk.plans.search.events import (
     NORTH_FACILITY_ID,
@@ -38,9 +34,9 @@ _SHARE = "decimal(18,4)"
 
 
 def product_names(logistics_skus: DataFrame) -> DataFrame:
-    """The distinct ``sku`` and cleaned name, ``product``, of our articles. Renamed ones have two."""
+    """Our articles' distinct ``sku`` and cleaned name, ``product``. Renamed ones have two rows."""
     ours = logistics_skus.where((F.col("company_id") == COMPANY_ID) & F.isnotnull("external_id"))
-    named = ours.select(F.col("external_id").alias("sku"), clean_text("description").alias("product"))
+    named = ours.select("external_id", clean_text("description")).toDF("sku", "product")
     return named.distinct()
 
 
@@ -69,7 +65,7 @@ def with_promotion(matches: DataFrame, promo_calendar: DataFrame) -> DataFrame:
         "state_code": F.when(in_north, NORTH_STATE["offers"]).otherwise(FACILITY),
     }
     return (
-        join_summary(matches.withColumns(place), offers, ["sku", *place])
+        look_up(matches.withColumns(place), offers, ["sku", *place])
         .withColumn("is_promo", F.when(F.isnotnull("campaign"), "Yes").otherwise("No"))
         .select(*matches.columns, "campaign", "is_promo")
     )
@@ -94,11 +90,12 @@ def demand_estimates(matches: DataFrame, within: Sequence[str] = ()) -> DataFram
         .transform(with_group_sums, term, {"term_quantity": "at_facility"}, split=False)
     )
     quantities = {name: F.col(name).cast(QUANTITY) for name in ("sku_quantity", "term_quantity")}
+    share = divide_to_cents(F.col("sku_quantity"), F.col("term_quantity"))
     return (
-        join_summary(weighted, term_totals, [*term, "facility_id"])
+        look_up(weighted, term_totals, [*term, "facility_id"])
         .withColumns(quantities)
         .select(*term, "facility_id", "sku", "product", "term_matches", *quantities)
-        .withColumn("quantity_share", divide_to_cents(F.col("sku_quantity"), F.col("term_quantity")))
+        .withColumn("quantity_share", share)
         .withColumn("estimated_searches", cents(F.col("term_matches") * F.col("quantity_share")))
     )
 
@@ -115,10 +112,9 @@ def leading_products(estimates: DataFrame, within: Sequence[str], cut: Decimal)
         .agg(F.sum(searches).cast(AMOUNT).alias("estimated_searches"))
         .where(searches.isNotNull())
     )
-    percent = divide_to_cents(searches * 100, F.col("all_searches"))
-    shares = (
-        with_group_sums(in_ordered_blocks(totals, within, order), within, {"all_searches": searches})
-        .withColumn("search_share", (percent * Decimal("0.01")).cast(_SHARE))
+    blocks = in_ordered_blocks(totals, within, order)
+    shares = with_group_sums(blocks, within, {"all_searches": searches}).withColumn(
+        "search_share", divide_and_round(searches, F.col("all_searches"), 4).cast(_SHARE)
     )
     return (
         with_running_sums(shares, within, order, {"cumulative": "search_share"})

@@ -37,10 +37,12 @@ def frequent_terms(searches: DataFrame) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", "search_term", tracked)
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     leading = F.call_function("approx_top_k_estimate", "sketch", most_that_qualify)
+    # The last merge is grouped too, because an ungrouped one fails when there is no sketch.
     return (
         searches.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
+        .groupBy(F.lit("all").alias("scope"))
         .agg(merged.alias("sketch"), F.sum("searches").alias("total_searches"))
         .select(F.inline(leading), "total_searches")
         .toDF("search_term", "count_estimate", "total_searches")

@@ -20,7 +20,7 @@ MAIN_FACILITY_ID = 2
 SEARCH_COLUMNS = ["session_id", "search_term", "event_ts", "facility_id"]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CART_QUANTITY = r"\A-?[0-9]{1,15}(\.[0-9]{1,3})?\z"
+_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,3})?\z"
 
 
 def is_event(name: str) -> Column:
@@ -87,8 +87,8 @@ def latest_searches(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_next_in_session(searches: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the next non-null ``value`` among the session's later searches as ``name``.
+def with_next_in_session(searches: DataFrame, value: str) -> DataFrame:
+    """Add ``next_<value>``, the nearest non-null one among the session's later searches.
 
     Sessions are sorted hour by hour, because many users share one fallback session.
     """
@@ -97,17 +97,16 @@ def with_next_in_session(searches: DataFrame, value: str, name: str) -> DataFram
         ["session_id"],
         ["event_ts", "search_term", "facility_id"],
         value,
-        after=name,
         split_by="hour",
-    ).drop("hour")
+    ).drop("hour", f"previous_{value}")
 
 
 def mark_refined(searches: DataFrame) -> DataFrame:
     """Add ``refined``: whether the session's next search extends or shortens this one."""
-    term, following = F.col("search_term"), F.col("next_term")
+    term, following = F.col("search_term"), F.col("next_search_term")
     refined = following.isNotNull() & (term.contains(following) | following.contains(term))
-    followed = with_next_in_session(searches, "search_term", "next_term")
-    return followed.withColumn("refined", refined).drop("next_term")
+    followed = with_next_in_session(searches, "search_term")
+    return followed.withColumn("refined", refined).drop("next_search_term")
 
 
 def final_searches(events: DataFrame, settings: Settings) -> DataFrame:
@@ -132,7 +131,7 @@ def cart_lines(events: DataFrame, settings: Settings) -> DataFrame:
             "event_ts",
             F.trim("item_id").alias("sku"),
             F.upper(F.trim("item_name")).alias("item_name"),
-            F.when(quantity.rlike(_CART_QUANTITY), quantity.cast("decimal(18,3)")).alias("quantity"),
+            F.when(quantity.rlike(_NUMBER), quantity).cast("decimal(18,3)").alias("quantity"),
         )
     )
 

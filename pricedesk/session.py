@@ -10,10 +10,13 @@ RECOMMENDED = {
     # Split a hot join key over many tasks even where that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The report alone compiles more classes than the default cache of 100 holds.
+    # Let jobs share compiled stages. The report alone has more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each column expression slows down planning wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan again after every stage; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import midnight
 from pricedesk.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, check_schema
 
@@ -17,6 +20,11 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source with its declared schema.
 
@@ -42,7 +50,8 @@ def stream_source(
 class Sources:
     """The source tables of one run as attributes, each opened and checked on first use."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+        self.spark = spark
         self._load = load
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -55,17 +64,27 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
         """Sources stored as ``<data_dir>/<name>.parquet``."""
-        return cls(lambda name: read_source(spark, data_dir, name))
+        return cls(spark, lambda name: read_source(spark, data_dir, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
         """Sources that are tables or views of a database in Spark's catalog."""
-        return cls(lambda name: _conformed(name, spark.table(f"{database}.{name}")))
+        return cls(spark, lambda name: _conformed(name, spark.table(f"{database}.{name}")))
+
+    def require(self, *names: str) -> None:
+        """Open and check these sources now and all at once, before any work depends on them."""
+        run_together(self.spark, *(partial(getattr, self, name) for name in names))
 
     def replace(self, **tables: DataFrame) -> Sources:
         """These sources with some of them swapped, say for cleaned or what-if tables."""
         swapped = {name: _conformed(name, table) for name, table in tables.items()}
-        return Sources(lambda name: swapped[name] if name in swapped else getattr(self, name))
+        return Sources(
+            self.spark, lambda name: swapped[name] if name in swapped else getattr(self, name)
+        )
+
+    def without_costs(self) -> Sources:
+        """These sources with an empty cost log, so that Spark plans no cost lookup at all."""
+        return self.replace(cost_changes=empty_table(self.spark, SCHEMAS["cost_changes"]))
 
     def arrived_before(self, day: date) -> Sources:
         """The sources as they stood when ``day`` began, as far as they record arrival times."""
@@ -76,7 +95,7 @@ class Sources:
                 return table
             return table.where(F.col(ARRIVAL_COLUMNS[name]) < midnight(day))
 
-        return Sources(load)
+        return Sources(self.spark, load)
 
 
 def _conformed(name: str, table: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.sources import files
+from pricedesk.sources.reader import empty_table
 
 _PARTITION = "part"
 
@@ -40,6 +41,8 @@ class StoredTable:
         partition_by: A non-null date or number with a bounded set of values, such as a row's
             week or hash bucket. Partitions are named by its text. Without it there is just one.
         sort_by: Columns to sort each file by, so that filters on them skip most of it.
+        rebalance: Whether to shuffle rows into files of even size. It can be spared where there
+            are few partitions and every task holds a good share of each.
     """
 
     def __init__(
@@ -49,12 +52,14 @@ class StoredTable:
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = F.lit("all") if partition_by is None else partition_by.cast("string")
         self.sort_by = sort_by
+        self.rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -135,20 +140,19 @@ class StoredTable:
             for partition in sorted(partitions)
             for folder in manifest.folders.get(partition, [])
         ]
+        if not paths:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(
         self, base: _Manifest, rows: DataFrame, replaced: Collection[str], change_id: str | None
     ) -> None:
         rows, written = self._conform(rows), f"data/{uuid4().hex}"
-        # Rebalancing merges small partitions and splits large ones into files of even size.
-        (
-            rows.withColumn(_PARTITION, self.partition)
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *self.sort_by)
-            .write.partitionBy(_PARTITION)
-            .parquet(f"{self.path}/{written}")
-        )
+        placed = rows.withColumn(_PARTITION, self.partition)
+        if self.rebalance:
+            placed = placed.hint("rebalance", _PARTITION)
+        in_order = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
+        in_order.write.partitionBy(_PARTITION).parquet(f"{self.path}/{written}")
         folders = {name: list(kept) for name, kept in base.folders.items() if name not in replaced}
         for name in files.matching_names(self.spark, f"{self.path}/{written}/{_PARTITION}=*"):
             folders.setdefault(name.partition("=")[2], []).append(f"{written}/{name}")

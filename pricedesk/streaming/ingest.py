@@ -1,11 +1,12 @@
 """Splitting raw app events into one table per kind."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import week_start
 from pricedesk.plans.search.events import is_event, with_event_params
 from pricedesk.sources.reader import stream_source
@@ -51,9 +52,12 @@ def stream_app_events_ingest(
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         events = materialize(route_events(batch.distinct()))
-        for name, table in tables.items():
+
+        def append_to(name: str) -> None:
             routed = events.where(F.col("route").isin(*ROUTES[name]))
-            table.append(table.unseen(routed, ["event_id"]), batch_id)
+            tables[name].append(tables[name].unseen(routed, ["event_id"]), batch_id)
+
+        run_together(spark, *(partial(append_to, name) for name in ROUTES))
 
     arriving = stream_source(spark, data_dir, "app_events", pace.files_per_batch)
     run_stream(arriving, apply_batch, f"{output_dir}/events", pace)

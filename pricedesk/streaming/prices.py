@@ -29,9 +29,10 @@ def two_latest_days(readings: DataFrame) -> DataFrame:
 def price_board(latest_days: DataFrame) -> DataFrame:
     """One row per page with its newest prices, and the day and price observed before."""
     reading = F.struct("effective_day", *READING)
+    older = F.when(F.count("*") > 1, F.min(reading))
     return (
         latest_days.groupBy(*PAGE)
-        .agg(F.max(reading).alias("newest"), F.when(F.count("*") > 1, F.min(reading)).alias("older"))
+        .agg(F.max(reading).alias("newest"), older.alias("older"))
         .select(
             *PAGE,
             "newest.effective_day",

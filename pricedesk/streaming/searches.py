@@ -82,7 +82,9 @@ def attribute_carts(activity: DataFrame) -> DataFrame:
         "search_term",
         event.alias("search"),
     )
-    items = activity.select("session_id", slot.alias("slot"), F.inline("items"), event.alias("cart"))
+    items = activity.select(
+        "session_id", slot.alias("slot"), F.inline("items"), event.alias("cart")
+    )
     searched_at, added_at = F.col("search.event_ts"), F.col("cart.event_ts")
     return (
         join_containing(searches, items, ["session_id", "slot"], "search_term", "name")

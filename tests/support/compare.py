@@ -1,6 +1,8 @@
 """Comparing a job's result with another, regardless of row order."""
 
 import math
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plain_rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """``rows_of`` with decimals as floats and dates as text, to compare with short literals."""
+
+    def plain(value):
+        if isinstance(value, Decimal):
+            return float(value)
+        return str(value) if isinstance(value, date) else value
+
+    return [tuple(map(plain, row)) for row in rows_of(result, *columns)]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's sources as views."""
     with duckdb.connect() as database:
@@ -23,7 +36,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -11,11 +11,12 @@ from tests.support import tables as t
 
 PRODUCTS = ["2880", "2881", "10", "010", "11", "12", "13", "14", "15", "16", "Z", "ñ", " 2880"]
 PACKS = ["K1", "K2", "K3", "K4", "K5", "K6", "K7"]
-NAMES = [
-    "LECHE ENTERA 1L", " Léche light", "PAN LECHE", "Piña 1.5l!", "PIÑA", "PAN PACK X2",
-    "SALSA DOYPACK", "YAPA PAN", "PAN + LECHE", 'Tv 8"', "leche entera 1l caja", "", None,
-]
-TERMS = ["l", "le", "LECHE", "leche e", "pan", " Pán ", "piña", "a", "zz", "! ", "🍌", "", None, "! !"]
+NAMES = ["LECHE ENTERA 1L", " Léche light", "PAN LECHE", "Piña 1.5l!", "PIÑA", "PAN PACK X2"]
+NAMES += ["SALSA DOYPACK", "YAPA PAN", "PAN + LECHE", 'Tv 8"', "leche entera 1l caja", "", None]
+TERMS = ["l", "le", "LECHE", "leche e", "pan", " Pán ", "piña", "a", "zz"]
+TERMS += ["! ", "🍌", "", None, "! !"]
+COUPONS = [None, None, "", "MAY-1", "POC-FAV-2", "POC-MAY-", "FAV-", "may-1", "XMAY-"]
+EVENTS = ["search", "search", "search", "add_to_cart", "add_to_cart", "begin_checkout", "x"]
 PAGES = [f"https://{host}.example/{n}" for host in ("rival-a", "rival-b") for n in range(5)]
 PRICES = [None, 0, -1, "2.50", "4.99", 5, 5, "5.25", 8, 10, 10, "10.01", "12.50", 20, 500]
 
@@ -70,7 +71,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             item_pack_sku=mostly(None, *PACKS, "K0"),
             category=pick(["Shop", None]),
             description=pick(["a", "B", None]),
-            coupon=pick([None, None, "", "MAY-1", "POC-FAV-2", "POC-MAY-", "FAV-", "may-1", "XMAY-"]),
+            coupon=pick(COUPONS),
         )
 
     def app_event() -> dict:
@@ -78,7 +79,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         time = datetime.fromisoformat(f"{day} 20:00") + timedelta(
             minutes=15 * rng.randrange(30), microseconds=mostly(0, 1)
         )
-        session = pick([0, "0", rng.randrange(40), str(rng.randrange(40)), rng.randrange(300), None])
+        others = [rng.randrange(40), str(rng.randrange(40)), rng.randrange(300)]
+        session = pick([0, "0", *others, None])
         params = json.dumps({"session_id": session, "search_term": pick(TERMS)})
         quantities = ["1", "2", " 1", "1.0", "-1", "1,5", "", "0", "1\n", "1.2345", None]
         item_ids = [*PRODUCTS, "10 ", None]
@@ -87,7 +89,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(pick([0, 1, 2, 4]))
         ]
         return t.event(
-            pick(["search", "search", "search", "add_to_cart", "add_to_cart", "begin_checkout", "x"]),
+            pick(EVENTS),
             session,
             time,
             items=items,
@@ -101,7 +103,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     # A pack holds products and earlier packs; the last two also hold each other.
     contents = {
-        (pack, sku) for n, pack in enumerate(PACKS) for sku in rng.sample(PRODUCTS[:5] + PACKS[:n], 3)
+        (pack, sku)
+        for number, pack in enumerate(PACKS)
+        for sku in rng.sample(PRODUCTS[:5] + PACKS[:number], 3)
     }
     contents |= {("K6", "K7"), ("K7", "K6")}
     months = sorted({day.replace(day=1) for day in days})

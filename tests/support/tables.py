@@ -8,13 +8,22 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricedesk.sources.schemas import SCHEMAS
 
 _ids = count(1)
 
 
+def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every later read a Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
+
+
 def write_sources(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder with the given rows, and with every other source empty."""
     assert set(tables) <= set(SCHEMAS)
@@ -27,7 +36,9 @@ def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one more file to a source. Decimals, dates and times may be given as text."""
     schema = to_arrow_schema(SCHEMAS[name])
     assert all(set(row) <= set(schema.names) for row in rows)
-    columns = {field.name: [_typed(row.get(field.name), field.type) for row in rows] for field in schema}
+    columns = {
+        field.name: [_typed(row.get(field.name), field.type) for row in rows] for field in schema
+    }
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns, schema), table_folder / f"part-{next(_ids):06d}.parquet")
