@@ -3,15 +3,13 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
-
-def run_together(spark: SparkSession, *parts: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *parts: Callable[[], Any]) -> list:
     """Call all ``parts`` at once and return their results, or raise the first one's error.
 
     They stay in the caller's job group and scratch scope, and all have ended on return.

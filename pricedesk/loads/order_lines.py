@@ -1,8 +1,11 @@
 """Validating raw order lines into a clean table and a quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import month_start
 from pricedesk.operators.copies import repeat_rows
 from pricedesk.operators.joins import look_up
@@ -14,18 +17,16 @@ ACCEPTED = "accepted"
 REPEAT = "repeat"
 
 
-def _line_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by=month_start("created_at"))
-
-
 def clean_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The accepted order lines, each once."""
-    return _line_table(spark, f"{output_dir}/clean_order_lines")
+    path = f"{output_dir}/clean_order_lines"
+    return StoredTable(spark, path, partition_by=month_start("created_at"), rebalance=False)
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """All other rows, with the ``outcome`` that kept them out."""
-    return _line_table(spark, f"{output_dir}/quarantined_order_lines")
+    path = f"{output_dir}/quarantined_order_lines"
+    return StoredTable(spark, path, partition_by=month_start("created_at"))
 
 
 def classify_lines(sources: Sources) -> DataFrame:
@@ -48,18 +49,21 @@ def classify_lines(sources: Sources) -> DataFrame:
 
 def load_order_lines(sources: Sources, output_dir: str) -> None:
     """Replace the clean table and the quarantine with the outcome of the whole raw table."""
-    spark = sources.order_lines.sparkSession
+    spark, columns = sources.spark, sources.order_lines.columns
+    clean, quarantine = clean_table(spark, output_dir), quarantine_table(spark, output_dir)
     accepted = F.col("outcome") == ACCEPTED
     refused = F.array(
         F.struct("outcome", F.when(accepted, 0).otherwise(1).cast("long").alias("copies")),
         F.struct(F.lit(REPEAT).alias("outcome"), (F.col("copies") - 1).alias("copies")),
     )
-    columns = sources.order_lines.columns
     with scratch_scope(spark):
         lines = materialize(classify_lines(sources))
-        clean_table(spark, output_dir).replace(lines.where(accepted).select(*columns))
         quarantined = repeat_rows(lines.select(*columns, F.inline(refused)), "copies")
-        quarantine_table(spark, output_dir).replace(quarantined)
+        run_together(
+            spark,
+            partial(clean.replace, lines.where(accepted).select(*columns)),
+            partial(quarantine.replace, quarantined),
+        )
 
 
 def account_for_lines(spark: SparkSession, output_dir: str) -> DataFrame:

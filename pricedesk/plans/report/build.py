@@ -18,7 +18,7 @@ from pricedesk.plans.competitors.comparison import (
 from pricedesk.plans.competitors.matrix import curated_matrix, merged_matrix
 from pricedesk.plans.products.attributes import completed_master, sku_label
 from pricedesk.plans.sales.allocation import allocate, allocated_sales
-from pricedesk.plans.sales.daily import SALES_KEY, daily_sales, has_widely_packed_product
+from pricedesk.plans.sales.daily import SALES_KEY, daily_sales
 from pricedesk.plans.sales.history import LOOKBACK_COLUMNS, sales_with_history, with_price_history
 from pricedesk.plans.search.demand import searches_per_sku
 from pricedesk.settings import Settings
@@ -87,7 +87,7 @@ def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS
     sources.require(*SCHEMAS)
     compared, searches = run_together(
         sources.spark,
-        partial(compared_history, sources, settings, quirks),
+        partial(_compared_history, sources, settings, quirks),
         partial(searches_per_sku, sources, settings),
     )
     return (
@@ -98,10 +98,9 @@ def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS
     )
 
 
-def compared_history(sources: Sources, settings: Settings, quirks: Quirks) -> DataFrame:
+def _compared_history(sources: Sources, settings: Settings, quirks: Quirks) -> DataFrame:
     """The report's rows with everything but labels and search columns."""
-    split = has_widely_packed_product(sources, settings)
-    sales = daily_sales(sources, settings, split, quirks.whole_offer_prices)
+    sales, split = daily_sales(sources, settings, quirks.whole_offer_prices)
     sales = with_price_history(allocate(sales, quirks.discounts_from_net_price), split)
     matrix = merged_matrix(sources)
     if quirks.b_card_from_a:

@@ -19,7 +19,7 @@ from pricedesk.functions.money import (
     valued,
 )
 from pricedesk.operators.totals import with_group_sums
-from pricedesk.plans.sales.daily import SALES_KEY, daily_sales, has_widely_packed_product
+from pricedesk.plans.sales.daily import SALES_KEY, daily_sales
 from pricedesk.plans.sales.enrichment import sold_lines
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
@@ -27,7 +27,8 @@ from pricedesk.sources.reader import Sources
 # The difference per day and sold product that rounding the components' amounts can explain.
 RECONCILIATION_TOLERANCE = Decimal("0.05")
 
-# Narrow enough for the products below to keep all of their decimals.
+# Narrow enough for the products below to keep all of their decimals, and wide enough for unit
+# prices up to 10^10 and daily amounts up to 10^15.
 _WEIGHT = "decimal(15,5)"
 _WEIGHT_SUM = "decimal(18,5)"
 _SHARED_AMOUNT = "decimal(22,7)"
@@ -123,7 +124,7 @@ def _with_list_price_and_discount(allocated: DataFrame, from_net_price: bool) ->
 
 def allocated_sales(sources: Sources, settings: Settings) -> DataFrame:
     """Daily sales with the columns of ``allocate``."""
-    return allocate(daily_sales(sources, settings, has_widely_packed_product(sources, settings)))
+    return allocate(daily_sales(sources, settings).rows)
 
 
 def pack_revenue_allocation(

@@ -1,14 +1,17 @@
 """Daily sales: the grain on which the report and everything behind it is computed."""
 
 from decimal import Decimal
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.concurrency import run_together
 from pricedesk.functions.money import AMOUNT, COST, UNITS, cents, divide_to_cents
 from pricedesk.operators.totals import with_group_sums
-from pricedesk.plans.sales.enrichment import SALES_SOURCES, enrich_lines, sold_lines
-from pricedesk.plans.sales.lines import with_customer_cluster
+from pricedesk.plans.sales.enrichment import SALES_SOURCES, enrich_lines, sold_lines, with_product
+from pricedesk.plans.sales.lines import counted_lines, with_customer_cluster
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
@@ -22,38 +25,35 @@ SALES_KEY = (
 # The implied price as a share of the net unit price.
 IMPLIED_PRICE_FACTOR = Decimal("0.92")
 
-# The columns of a line that any lookup depends on.
-_LOOKUP_INPUTS = (
-    "order_day order_month sku item_pack_sku facility customer_cluster category description"
-).split()
+# What tells apart the variants in which something is sold: how it was booked and spelled.
+_VARIANT = ["sku", "item_pack_sku", "category", "description"]
 
 
-def has_widely_packed_product(sources: Sources, settings: Settings) -> bool:
-    """Whether some product's daily rows may be too many for one task.
+class DailySales(NamedTuple):
+    """The outcome of ``daily_sales``.
 
-    However often a product sells, it has a few rows per day for itself and for each pack that
-    holds it. So the number of those packs decides whether its history can be windowed whole.
+    Attributes:
+        rows: One row per ``SALES_KEY`` with its sums, unit prices and month averages.
+        split: Whether some product has too many rows to handle its history in one task.
     """
-    packs = sources.pack_components.groupBy("component_sku").count()
-    return not packs.where(F.col("count") > settings.max_packs_per_window).isEmpty()
 
+    rows: DataFrame
+    split: bool
 
-def daily_sales(
-    sources: Sources, settings: Settings, split: bool, whole_offer_prices: bool = False
-) -> DataFrame:
-    """One row per ``SALES_KEY`` with its sums, unit prices and the product's month averages.
 
-    Lines are summed before the lookups, so a best seller reaches every join by product with a
-    few rows a day. ``split`` is the answer of ``has_widely_packed_product``.
-    """
+def daily_sales(
+    sources: Sources, settings: Settings, whole_offer_prices: bool = False
+) -> DailySales:
+    """Sum the enriched order lines per day."""
     sources.require(*SALES_SOURCES)
-    lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
-    summed = lines.groupBy(*_LOOKUP_INPUTS).agg(
-        *(F.sum(name).alias(name) for name in ("quantity", "revenue", "gross_value", "net_value"))
+    enriched, (sold_variants, reported_variants) = run_together(
+        sources.spark,
+        partial(_enriched_sums, sources, settings, whole_offer_prices),
+        partial(_most_variants, sources, settings),
     )
-    enriched = enrich_lines(summed, sources, settings, whole_offer_prices)
-    if not split:
-        # The rows are summed already, so one shuffle can serve the last sum and the averages.
+    split = reported_variants > settings.max_variants_per_window
+    if sold_variants <= settings.max_variants_per_window:
+        # Few rows are left to merge, so one shuffle can serve both the sum and the averages.
         enriched = enriched.repartition("sku", "order_month")
     sales = enriched.groupBy(*SALES_KEY, "order_month", "product_family", "brand").agg(
         F.sum("units").cast(UNITS).alias("units"),
@@ -62,11 +62,44 @@ def daily_sales(
         F.sum("gross_value").cast(AMOUNT).alias("gross_revenue"),
         F.sum("net_value").cast(AMOUNT).alias("net_revenue"),
     )
-    return (
+    priced = (
         _with_month_averages(materialize(sales) if split else sales, split)
         .withColumn("net_unit_price", divide_to_cents(F.col("net_revenue"), F.col("units")))
         .withColumn("implied_price", cents(F.col("net_unit_price") * IMPLIED_PRICE_FACTOR))
     )
+    return DailySales(priced, split)
+
+
+def _enriched_sums(sources: Sources, settings: Settings, whole_offer_prices: bool) -> DataFrame:
+    """Lines are summed before the lookups, so a best seller reaches them with a few rows a day."""
+    lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
+    keys = [*_VARIANT, "order_day", "order_month", "facility", "customer_cluster"]
+    summed = lines.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("quantity", "revenue", "gross_value", "net_value"))
+    )
+    return enrich_lines(summed, sources, settings, whole_offer_prices)
+
+
+def _most_variants(sources: Sources, settings: Settings) -> tuple[int, int]:
+    """The most variants of any product and its packs: as sold, and with the master's spelling.
+
+    However often a variant sells, it gives a product at most four rows a day: one per cluster,
+    with and without a facility. So these counts bound the size of a task that holds a product.
+    """
+    components = sources.pack_components.select(F.col("pack_sku").alias("sku"), "component_sku")
+    reported_variant = F.struct("sold_sku", *_VARIANT)
+    return (
+        counted_lines(sources.order_lines, settings)
+        .select(*_VARIANT)
+        .distinct()
+        .join(components, "sku", "left")
+        .withColumns({"sold_sku": F.col("sku"), "sku": F.coalesce("component_sku", "sku")})
+        .transform(with_product, sources.product_master)
+        .groupBy("sku")
+        .agg(F.count("*").alias("sold"), F.count_distinct(reported_variant).alias("reported"))
+        .agg(*(F.coalesce(F.max(name), F.lit(0)) for name in ("sold", "reported")))
+        .first()
+    )
 
 
 def _with_month_averages(sales: DataFrame, split: bool) -> DataFrame:
@@ -90,10 +123,9 @@ def _with_month_averages(sales: DataFrame, split: bool) -> DataFrame:
 
 def daily_sku_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily units, revenue and cost per product, sold pack and customer cluster."""
-    sources = Sources.from_folder(spark, data_dir)
     measures = (
         "units revenue total_cost gross_revenue net_revenue net_unit_price implied_price "
         "month_avg_price month_avg_cost"
     ).split()
-    sales = daily_sales(sources, settings, has_widely_packed_product(sources, settings))
+    sales = daily_sales(Sources.from_folder(spark, data_dir), settings).rows
     return sales.select(*SALES_KEY, "product_family", "brand", *measures)

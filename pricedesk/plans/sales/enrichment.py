@@ -91,7 +91,7 @@ def enrich_lines(
     stock = sources.supply_stock.where(F.col("calendar_date") >= settings.input_start)
     promoted = _with_promotion(costed, effective_promotions(calendar, whole_offer_prices))
     expanded = expand_packs(promoted, sources.pack_components)
-    return _with_stock(_with_product(expanded, sources.product_master), stock)
+    return _with_stock(with_product(expanded, sources.product_master), stock)
 
 
 def _with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def _with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
-def _with_product(lines: DataFrame, product_master: DataFrame) -> DataFrame:
+def with_product(lines: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Add the master's attributes; the line's own category and description fill its gaps."""
     shown_by_shop = {"category": "master_category", "description": "master_description"}
     return lines.join(product_master.withColumnsRenamed(shown_by_shop), "sku", "left").withColumns(
         {name: F.coalesce(master, name) for name, master in shown_by_shop.items()}

@@ -24,8 +24,8 @@ class Settings:
             one only warm up simulated prices and look-backs.
         search_days: Length of the search window, which ends the day before ``run_date``.
         demand_cut: The share of estimated searches that counts as "most searched".
-        max_packs_per_window: If a product is in more packs than this, product histories are
-            processed day by day instead of in one window each. Results are the same.
+        max_variants_per_window: If a product is sold in more packs and spellings than this,
+            histories are processed day by day instead of in one window each. Results are the same.
     """
 
     run_date: date = date(2022, 5, 1)
@@ -33,7 +33,7 @@ class Settings:
     report_start: date = date(2022, 1, 1)
     search_days: int = 31
     demand_cut: Decimal = Decimal("0.8")
-    max_packs_per_window: int = 2000
+    max_variants_per_window: int = 2000
 
     def __post_init__(self) -> None:
         if self.input_start > self.report_start:

@@ -24,7 +24,7 @@ def test_job_matches_its_sql_on_sample_tables(spark, sample_dir, name):
 
 def test_report_is_the_same_when_histories_are_split_by_day(spark, messy_dir):
     name = "price_comparison_report"
-    split = JOBS[name](spark, messy_dir, Settings(max_packs_per_window=1))
+    split = JOBS[name](spark, messy_dir, Settings(max_variants_per_window=1))
     assert_same_table(split.toArrow(), run_sql(messy_dir, spec_sql(name)))
 
 
