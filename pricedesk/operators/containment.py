@@ -11,7 +11,7 @@ from pricedesk.sources.scratch import materialize
 # Up to this many terms in a group, testing each against a text is cheaper than a lookup.
 DIRECT_LIMIT = 1000
 
-_HEAD_LENGTH = 3
+_HEAD_BYTES = 3
 
 
 def join_containing(
@@ -25,7 +25,7 @@ def join_containing(
     """Inner join on equal ``keys`` and on ``text`` containing the non-empty ``term``.
 
     Groups with few terms are joined directly. Crowded groups, where that would compare every
-    term with every text, go through ``contained_terms``. Nothing is capped either way.
+    term with every text, go through ``find_terms``. Nothing is capped either way.
     ``terms`` is read several times.
     """
     keys = list(keys)
@@ -37,42 +37,45 @@ def join_containing(
     crowded, texts = materialize(crowded), materialize(texts)
     few_terms, few_texts = (side.join(crowded, keys, "left_anti") for side in (terms, texts))
     many_terms, many_texts = (side.join(crowded, keys, "left_semi") for side in (terms, texts))
-    looked_up = (
-        materialize(contained_terms(many_terms, many_texts, keys, term, text))
-        .join(many_texts, [*keys, text])
-        .join(many_terms, [*keys, term])
-    )
+    looked_up = find_terms(many_terms, many_texts, keys, term, text).join(many_terms, [*keys, term])
     return few_terms.join(few_texts, keys).where(contains).unionByName(looked_up)
 
 
-def contained_terms(
+def find_terms(
     terms: DataFrame, texts: DataFrame, keys: Sequence[str], term: str, text: str
 ) -> DataFrame:
-    """The distinct ``keys``, ``term`` and ``text`` where the text contains the non-empty term.
+    """Each row of ``texts`` once for every distinct non-empty ``term`` of its group in it.
 
-    Terms are indexed by their first few characters, keeping only the lengths that occur. Each
-    position of a text that starts like some term yields the pieces of those lengths, and the
-    pieces are matched to the terms by equality. The work per text is thus bounded by its own
-    length, not by the number of terms. ``terms`` is read twice.
+    Terms are indexed by their first few bytes, keeping only the lengths that occur. Each place
+    in a text that starts like some term yields the pieces of those lengths, and the pieces are
+    matched to the terms by equality. The work per text thus depends on its length, not on the
+    number of terms. Texts go through the shuffles as a digest. Both inputs are read repeatedly.
     """
-    lengths = terms.groupBy(*keys, F.substring(term, 1, _HEAD_LENGTH).alias("_head")).agg(
-        F.collect_set(F.length(term)).alias("_lengths")
-    )
-    start = F.col("_start")
-    heads = F.array(*(F.substring(text, start, size) for size in range(1, _HEAD_LENGTH + 1)))
-    positions = (
-        texts.where(F.length(text) > 0)
-        .select(*keys, text)
-        .distinct()
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .withColumn("_head", F.explode(heads))
+    term_bytes, start, length = F.col(term).cast("binary"), F.col("_start"), F.col("_length")
+    index = terms.groupBy(*keys, F.substring(term_bytes, 1, _HEAD_BYTES).alias("_head")).agg(
+        F.collect_set(F.length(term_bytes)).alias("_lengths")
     )
-    # Spark underestimates exploded rows. As the outer side of both joins they are never broadcast.
-    return (
-        look_up(positions, lengths, [*keys, "_head"])
+    text_key = [*keys, "_digest"]
+    texts = texts.where(F.length(text) > 0).withColumn("_digest", F.unhex(F.sha2(text, 224)))
+    distinct_texts = texts.select(*text_key, F.col(text).cast("binary").alias("_bytes")).distinct()
+
+    heads = F.array(*(F.substring("_bytes", start, size + 1) for size in range(_HEAD_BYTES)))
+    # Spark underestimates exploded rows. The outer explode and the hint rule out their broadcast.
+    places = (
+        distinct_texts.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_bytes"))))
+        .select(*text_key, start, F.explode(heads).alias("_head"))
+        .transform(look_up, index, [*keys, "_head"])
         .withColumn("_length", F.explode_outer("_lengths"))
-        .where(start + F.col("_length") - 1 <= F.length(text))
-        .select(*keys, F.substring(text, start, F.col("_length")).alias(term), text)
-        .join(terms, [*keys, term], "left_semi")
+        .where(length.isNotNull())
+        .groupBy(*text_key)
+        .agg(F.collect_list(F.struct(start, length)).alias("_places"))
+    )
+    found = (
+        distinct_texts.join(places.hint("merge"), text_key)
+        .select("*", F.inline("_places"))
+        .select(*text_key, F.substring("_bytes", start, length).alias("_piece"))
+        .join(terms.select(*keys, term_bytes.alias("_piece")), [*keys, "_piece"], "left_semi")
+        .select(*text_key, F.col("_piece").cast("string").alias(term))
         .distinct()
     )
+    return texts.join(materialize(found), text_key).drop("_digest")

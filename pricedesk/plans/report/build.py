@@ -82,14 +82,11 @@ def reported_allocation(sources: Sources, settings: Settings) -> DataFrame:
     return reported(allocated_sales(sources, replace(settings, input_start=first_needed)), settings)
 
 
-def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS) -> DataFrame:
-    """The report with all ``REPORT_COLUMNS``, one row per row of daily sales."""
-    sources.require(*SCHEMAS)
-    compared, searches = run_together(
-        sources.spark,
-        partial(_compared_history, sources, settings, quirks),
-        partial(searches_per_sku, sources, settings),
-    )
+def assemble_report(
+    sales: DataFrame, matrix: DataFrame, searches: DataFrame, settings: Settings
+) -> DataFrame:
+    """Put sales with their history, competitor prices and searches per sku side by side."""
+    compared = with_competitor_prices(reported(sales, settings), matrix)
     return (
         look_up(compared, searches, ["sku"])
         .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
@@ -98,14 +95,20 @@ def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS
     )
 
 
-def _compared_history(sources: Sources, settings: Settings, quirks: Quirks) -> DataFrame:
-    """The report's rows with everything but labels and search columns."""
-    sales, split = daily_sales(sources, settings, quirks.whole_offer_prices)
-    sales = with_price_history(allocate(sales, quirks.discounts_from_net_price), split)
-    matrix = merged_matrix(sources)
-    if quirks.b_card_from_a:
-        matrix = matrix.withColumn("b_card_price", F.col("a_card_price"))
-    return with_competitor_prices(reported(sales, settings), matrix)
+def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS) -> DataFrame:
+    """The report with all ``REPORT_COLUMNS``, one row per row of daily sales."""
+
+    def sales() -> DataFrame:
+        rows, split = daily_sales(sources, settings, quirks.whole_offer_prices)
+        return with_price_history(allocate(rows, quirks.discounts_from_net_price), split)
+
+    def matrix() -> DataFrame:
+        shown_for_b = "a_card_price" if quirks.b_card_from_a else "b_card_price"
+        return merged_matrix(sources).withColumn("b_card_price", F.col(shown_for_b))
+
+    sources.require(*SCHEMAS)
+    searches = partial(searches_per_sku, sources, settings)
+    return assemble_report(*run_together(sources.spark, sales, matrix, searches), settings)
 
 
 def basic_report(sources: Sources, settings: Settings) -> DataFrame:

@@ -30,7 +30,7 @@ _VARIANT = ["sku", "item_pack_sku", "category", "description"]
 
 
 class DailySales(NamedTuple):
-    """The outcome of ``daily_sales``.
+    """Daily sales, and how they may be processed further.
 
     Attributes:
         rows: One row per ``SALES_KEY`` with its sums, unit prices and month averages.

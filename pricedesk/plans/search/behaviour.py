@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import ratio
-from pricedesk.operators.containment import contained_terms
+from pricedesk.operators.containment import find_terms
 from pricedesk.operators.ranking import top_per_group
 from pricedesk.plans.search.demand import match_searches, product_names
 from pricedesk.plans.search.events import (
@@ -41,10 +41,9 @@ def unmet_terms(sources: Sources, settings: Settings) -> DataFrame:
         .where(F.col("unmet_count") >= MIN_UNMET_SEARCHES)
         .withColumn("unmet_rate", ratio(F.col("unmet_count"), F.col("search_count")))
     )
-    names = product_names(sources.logistics_skus)
+    names = materialize(product_names(sources.logistics_skus))
     in_catalog = (
-        contained_terms(terms, names, [], "search_term", "product")
-        .join(names, "product")
+        find_terms(terms, names, [], "search_term", "product")
         .groupBy("search_term")
         .agg(F.count_distinct("sku").alias("catalog_skus"))
     )

@@ -40,7 +40,8 @@ def stream_source(
 ) -> DataFrame:
     """Read one source as a stream of the files that arrive in it, with its declared schema."""
     check_schema(name, spark.read.parquet(source_path(data_dir, name)).schema)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a late file that is dated a week before the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder for the file source; a glob may match a single file too.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricedesk.functions.hashing import row_checksum
 from pricedesk.sources import files
 from pricedesk.sources.reader import empty_table
 
@@ -26,10 +27,10 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 @dataclass(frozen=True)
 class _Manifest:
+    schema: str | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
     version: int = 0
     change_id: str | None = None
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -90,7 +91,8 @@ class StoredTable:
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
         base = self._manifest()
-        self._commit(base, rows, base.folders if partitions is None else partitions, change_id)
+        replaced = base.folders if partitions is None else partitions
+        self._commit(base, self._write(rows), replaced, change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add ``rows``, and gather the partitions that earlier appends left in many pieces."""
@@ -102,7 +104,7 @@ class StoredTable:
         ]
         if scattered:
             rows = self._conform(rows).unionByName(self._read(base, scattered))
-        self._commit(base, rows, scattered, change_id)
+        self._commit(base, self._write(rows), scattered, change_id)
 
     def merge(
         self,
@@ -114,7 +116,16 @@ class StoredTable:
         base = self._manifest()
         touched = self.partitions_of(rows) if base.folders else set()
         merged = combine(self._conform(rows).unionByName(self._read(base, touched)))
-        self._commit(base, merged, touched, change_id)
+        self._commit(base, self._write(merged), touched, change_id)
+
+    def merge_differences(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Make the table equal to ``rows``, keeping the partitions in which no row differs."""
+        base, written = self._manifest(), self._write(rows)
+        changed = {*base.folders, *written.folders}
+        if base.schema == written.schema:
+            changed = {name for name, _ in self._checksums(base) ^ self._checksums(written)}
+        taken = {name: folders for name, folders in written.folders.items() if name in changed}
+        self._commit(base, _Manifest(written.schema, taken), changed, change_id)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall into one partition."""
@@ -134,7 +145,7 @@ class StoredTable:
     def _read(self, manifest: _Manifest, partitions: Collection[str]) -> DataFrame:
         if self.schema is None and manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = self.schema or StructType.fromJson(manifest.schema)
+        schema = self.schema or StructType.fromDDL(manifest.schema)
         paths = [
             f"{self.path}/{folder}"
             for partition in sorted(partitions)
@@ -144,21 +155,28 @@ class StoredTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _commit(
-        self, base: _Manifest, rows: DataFrame, replaced: Collection[str], change_id: str | None
-    ) -> None:
-        rows, written = self._conform(rows), f"data/{uuid4().hex}"
+    def _checksums(self, manifest: _Manifest) -> set[tuple]:
+        rows = self._read(manifest, manifest.folders)
+        return set(rows.groupBy(self.partition).agg(F.sum(row_checksum(*rows.columns))).collect())
+
+    def _write(self, rows: DataFrame) -> _Manifest:
+        """Write new files, which no reader sees yet, and list them."""
+        rows, folder = self._conform(rows), f"data/{uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self.partition)
         if self.rebalance:
             placed = placed.hint("rebalance", _PARTITION)
         in_order = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
-        in_order.write.partitionBy(_PARTITION).parquet(f"{self.path}/{written}")
-        folders = {name: list(kept) for name, kept in base.folders.items() if name not in replaced}
-        for name in files.matching_names(self.spark, f"{self.path}/{written}/{_PARTITION}=*"):
-            folders.setdefault(name.partition("=")[2], []).append(f"{written}/{name}")
-        manifest = _Manifest(base.version + 1, change_id, rows.schema.jsonValue(), folders)
-        files.create_text(
-            self.spark,
-            f"{self.path}/versions/{manifest.version:010d}.json",
-            json.dumps(asdict(manifest)),
-        )
+        in_order.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        names = files.matching_names(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
+        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+        return _Manifest(rows.schema.simpleString(), folders)
+
+    def _commit(
+        self, base: _Manifest, written: _Manifest, replaced: Collection[str], change_id: str | None
+    ) -> None:
+        folders = {name: kept for name, kept in base.folders.items() if name not in replaced}
+        for name, added in written.folders.items():
+            folders[name] = folders.get(name, []) + added
+        manifest = _Manifest(written.schema, folders, base.version + 1, change_id)
+        path = f"{self.path}/versions/{manifest.version:010d}.json"
+        files.create_text(self.spark, path, json.dumps(asdict(manifest)))

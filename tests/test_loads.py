@@ -4,15 +4,17 @@ from datetime import date
 
 import pytest
 
+from pricedesk import Sources
 from pricedesk.loads import order_lines, scrapes
 from pricedesk.loads.cost_history import cost_history_merge
-from pricedesk.loads.report import changed_partitions, report_refresh
+from pricedesk.loads.report import report_refresh
+from pricedesk.loads.sales import month_checksums, sales_table
 from pricedesk.plans.report.build import REPORT_COLUMNS
 from pricedesk.plans.report.publish import report_table
 from pricedesk.settings import Settings
 from tests.support.compare import plain_rows, rows_of
 from tests.support.failures import Stopped, stop_before_commit
-from tests.support.tables import cost, deliver, frame, line, scrape
+from tests.support.tables import component, cost, deliver, line, promotion, scrape
 
 
 def test_ingest_keeps_each_line_once_and_can_be_repeated(spark, folder_with, tmp_path):
@@ -67,15 +69,26 @@ def test_backdated_costs_split_and_remove_versions(spark, folder_with, tmp_path)
     assert merge(cost("a", "2022-01-10", 4)) == unbroken
 
 
-def test_new_changed_and_vanished_months_are_found(spark, tmp_path):
-    def report(*rows: tuple):
-        dated = [(date(2022, month, 1), "sku", *values) for month, *values in rows]
-        return frame(spark, dated, "order_day date, sku string, a int, b int")
+CHANGES = {
+    "order_lines": (line("a", "2022-02-10", 1, 1), {"02"}),
+    "promo_calendar": (promotion("a", "2022-03-31 23:00"), {"03"}),
+    "leader_tiers": ({"leader_id": 1, "calendar_month": "2022-01-01"}, {"01"}),
+    "supply_stock": ({"sku": "a", "calendar_date": "2022-04-01", "facility": "LIMA"}, {"04"}),
+    "cost_changes": (cost("a", "2022-02-15", 9), {"02", "03"}),
+    "product_master": ({"sku": "a"}, {"11", "12", "01", "02", "03", "04", "05"}),
+    "pack_components": (component("a", "b"), {"11", "12", "01", "02", "03", "04", "05"}),
+    "competitor_scrapes": (scrape("p", "2022-01-01", 1), set()),
+}
 
-    table = report_table(spark, str(tmp_path))
-    table.replace(report((1, 1, 1), (2, 5, None), (3, 1, 1)))
-    changed = changed_partitions(table, report((1, 1, 1), (2, None, 5), (4, 1, 1)))
-    assert changed == {"2022-02-01", "2022-03-01", "2022-04-01"}
+
+def test_a_new_source_row_marks_exactly_the_months_it_can_affect(spark, folder_with):
+    data_dir = folder_with(cost_changes=[cost("a", "2021-01-01", 1), cost("a", "2022-03-10", 2)])
+    before = month_checksums(Sources.from_folder(spark, data_dir), Settings())
+    for source, (row, months) in CHANGES.items():
+        deliver(data_dir, source, [row])
+        after = month_checksums(Sources.from_folder(spark, data_dir), Settings())
+        assert {month[5:7] for month, _ in before.items() ^ after.items()} == months, source
+        before = after
 
 
 def test_a_stopped_refresh_is_finished_by_the_next_and_not_redone(spark, folder_with, tmp_path):
@@ -84,11 +97,15 @@ def test_a_stopped_refresh_is_finished_by_the_next_and_not_redone(spark, folder_
     data_dir, output_dir = folder_with(order_lines=lines), str(tmp_path)
     table = report_table(spark, output_dir)
 
+    def january_files() -> list[list[str]]:
+        tables = (table, sales_table(spark, output_dir))
+        return [stored_table.read(["2022-01-01"]).inputFiles() for stored_table in tables]
+
     def stored() -> list[tuple]:
         return plain_rows(table.read(), "order_day", "month_avg_price")
 
     report_refresh(spark, data_dir, Settings(date(2022, 4, 24)), output_dir, as_of_run_date=True)
-    january_files = table.read(["2022-01-01"]).inputFiles()
+    first_files = january_files()
     deliver(data_dir, "order_lines", [line("a", "2022-04-30", 1, 7)])
     with stop_before_commit(1), pytest.raises(Stopped):
         report_refresh(spark, data_dir, output_dir=output_dir)
@@ -98,7 +115,7 @@ def test_a_stopped_refresh_is_finished_by_the_next_and_not_redone(spark, folder_
     with stop_before_commit(1):
         report_refresh(spark, data_dir, output_dir=output_dir)
     assert stored()[1:] == [("2022-03-01", 15), ("2022-03-20", 15), ("2022-04-30", 7)]
-    assert table.read(["2022-01-01"]).inputFiles() == january_files
+    assert january_files() == first_files
     assert table.read().columns == REPORT_COLUMNS
 
     deliver(data_dir, "order_lines", [line("a", "2022-04-30", 1, 9)])

@@ -112,6 +112,7 @@ def test_containment_is_the_same_on_both_paths(spark, rng, direct_limit):
 
     terms = [(key(), word(6)) for _ in range(120)] + [(0, "A" * 1100 + "END")]
     texts = [(key(), word(25)) for _ in range(60)] + [(0, ""), (0, None), (0, "A" * 1200 + "END")]
+    texts.append((0, "xyz" * 100_000 + "B ÑAB"))
     joined = join_containing(
         frame(spark, terms, "key int, term string"),
         frame(spark, texts, "key int, text string"),

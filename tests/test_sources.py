@@ -16,7 +16,7 @@ from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import materialize, scratch_scope, shared_folder
 from pricedesk.sources.stored_table import StoredTable
 from tests.support.compare import rows_of
-from tests.support.tables import line
+from tests.support.tables import frame, line
 
 
 @pytest.mark.parametrize("read", [read_source, stream_source])
@@ -103,6 +103,16 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.last_change_id() == "evens"
 
 
+def test_merging_differences_finds_new_changed_and_vanished_partitions(spark, tmp_path):
+    table, columns = StoredTable(spark, str(tmp_path), None, F.col("p")), "p int, a int, b int"
+    table.merge_differences(frame(spark, [(1, 1, 1), (2, 5, None), (3, 1, 1)], columns))
+    unchanged_files = table.read(["1"]).inputFiles()
+    rows = [(1, 1, 1), (2, None, 5), (4, 1, 1)]
+    table.merge_differences(frame(spark, rows, columns))
+    assert rows_of(table.read()) == rows
+    assert table.read(["1"]).inputFiles() == unchanged_files
+
+
 def test_a_reader_keeps_the_version_it_opened(spark, table):
     table.replace(spark.range(2))
     opened = table.read()
