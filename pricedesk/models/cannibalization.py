@@ -122,7 +122,7 @@ def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
     siblings = (
         families.dropna()
         .select(F.col("sku").alias("member"), "product_family", F.lit(1).alias("units"))
-        .join(packs, "member", "left_anti")
+        .join(packs.select("member").distinct(), "member", "left_anti")
         .join(rates, "member")
     )
     last_day = F.least(F.col("end_day") + AFTERMATH_DAYS, F.lit(settings.run_date))
@@ -135,7 +135,7 @@ def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
         .transform(look_up, traffic, ["day"])
         .transform(_with_circle, "family", "product_family", siblings, days)
         .transform(_without_own_share, siblings)
-        .transform(_with_circle, "packs", "sku", packs.join(rates, "member"), days)
+        .transform(_with_circle, "packs", "sku", look_up(packs, rates, ["member"]), days)
     )
     return _effects(spell_days)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import word_set
+from pricedesk.operators.joins import look_up
 from pricedesk.sources.reader import read_source
 from pricedesk.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def predict_categories(product_master: DataFrame) -> DataFrame:
     others = F.col("count") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     is_size = F.col("word") == _ANY_PRODUCT
     evidence = (
-        words.join(counts, "word")
+        look_up(words, counts, ["word"])
         .where(others > 0)
         .groupBy("sku", "category")
         .agg(

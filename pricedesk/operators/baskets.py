@@ -37,7 +37,7 @@ def frequent_pairs(
     listed = look_up(members.where(~in_largest), masks, ["item"]).fillna({"mask": 0})
 
     pairs = (
-        _pair_up(listed.join(sizes, "basket"), slice_items)
+        _pair_up(look_up(listed, sizes, ["basket"]).where(F.isnotnull("size")), slice_items)
         .groupBy(
             F.col("a.item").alias("item_a"),
             F.col("b.item").alias("item_b"),

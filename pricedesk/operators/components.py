@@ -30,7 +30,7 @@ def linked_groups(ties: DataFrame, member: str, link: str) -> DataFrame:
     """
     lowest = ties.groupBy(link).agg(F.min(member).alias("_lowest"))
     roots = connected_components(look_up(ties, lowest, [link]), member, "_lowest")
-    grouped = ties.join(roots.withColumnRenamed("node", member), member, "left")
+    grouped = look_up(ties, roots.withColumnRenamed("node", member), [member])
     return grouped.withColumn("root", F.coalesce("root", member))
 
 

@@ -30,15 +30,20 @@ def join_containing(
     """
     keys = list(keys)
     contains = F.col(text).contains(F.col(term))
-    crowded = terms.groupBy(*keys).count().where(F.col("count") > direct_limit).select(*keys)
-    if crowded.isEmpty():
+    is_crowded = F.col("_crowded")
+    sizes = terms.groupBy(*keys).agg((F.count("*") > direct_limit).alias("_crowded"))
+    if sizes.where(is_crowded).isEmpty():
         return terms.join(texts, keys).where(contains)
 
-    crowded, texts = materialize(crowded), materialize(texts)
-    few_terms, few_texts = (side.join(crowded, keys, "left_anti") for side in (terms, texts))
-    many_terms, many_texts = (side.join(crowded, keys, "left_semi") for side in (terms, texts))
-    looked_up = find_terms(many_terms, many_texts, keys, term, text).join(many_terms, [*keys, term])
-    return few_terms.join(few_texts, keys).where(contains).unionByName(looked_up)
+    terms, texts = (
+        materialize(look_up(side.dropna(subset=keys), sizes.where(is_crowded), keys))
+        for side in (terms, texts)
+    )
+    few_terms, few_texts = (side.where(is_crowded.isNull()) for side in (terms, texts))
+    many_terms, many_texts = (side.where(is_crowded) for side in (terms, texts))
+    direct = few_terms.join(few_texts, keys).where(contains)
+    found = look_up(find_terms(many_terms, many_texts, keys, term, text), many_terms, [*keys, term])
+    return direct.drop("_crowded").unionByName(found.drop("_crowded"))
 
 
 def find_terms(
@@ -78,4 +83,4 @@ def find_terms(
         .select(*text_key, F.col("_piece").cast("string").alias(term))
         .distinct()
     )
-    return texts.join(materialize(found), text_key).drop("_digest")
+    return look_up(texts, materialize(found), text_key).where(F.isnotnull(term)).drop("_digest")

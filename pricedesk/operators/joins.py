@@ -9,11 +9,12 @@ _BIN_DAYS = 32
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on ``keys``, for a ``table`` that was grouped by them and a key that may be hot.
+    """Left join on ``keys`` that may be hot in ``rows``.
 
-    Spark splits a hot key of a join only if both sides come straight from a shuffle, and a plain
-    join would reuse the table's grouping instead. A null-safe one shuffles both sides. It also
-    lets null keys match each other, as they do in ``groupBy``.
+    Spark splits a hot key of a join only if both sides come straight from a shuffle and no later
+    step counts on the join's partitioning. A plain join often fails both, by sharing its shuffle
+    with a grouping before or after it. A null-safe join shares none. It also lets null keys match
+    each other, as they do in ``groupBy``.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,7 +1,9 @@
 """One-to-one assignment of scored candidate pairs."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +52,21 @@ def _accept_mutual_best(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _walk_small_groups(pairs: DataFrame, group_limit: int) -> tuple[DataFrame, DataFrame]:
-    def walk(batches):
+    # Defined here so that it travels with the job and needs no package on the executors.
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, used = None, set()
         for batch in batches:
-            keep = []
-            for root, left, right in zip(*(batch[name].to_pylist() for name in ends)):
-                if root != group:
-                    group, used = root, set()
-                pair = {("left", repr(left)), ("right", repr(right))}
-                keep.append(used.isdisjoint(pair))
-                if keep[-1]:
-                    used |= pair
-            yield batch.filter(keep)
+            accepted = []
+            for pair in batch.to_pylist():
+                if pair["root"] != group:
+                    group, used = pair["root"], set()
+                ends = {(side, repr(pair[side])) for side in ("left", "right")}
+                is_free = used.isdisjoint(ends)
+                accepted.append(is_free)
+                if is_free:
+                    used |= ends
+            yield batch.filter(accepted)
 
-    ends = ("root", "left", "right")
     grouped = materialize(linked_groups(pairs, "left", "right"))
     sized = with_group_sums(grouped, ["root"], {"size": F.lit(1)})
     small = F.col("size") <= group_limit

@@ -53,7 +53,7 @@ def best_matches(sources: Sources, closest_length: bool = False) -> DataFrame:
     competitor = F.when(F.col("product_link").contains(COMPETITOR_A_MARK), "A").otherwise("B")
     return (
         best.join(plain, "sku", "left_semi")
-        .join(packed, F.col("sku") == F.col("component_sku"), "left_anti")
+        .join(packed.select(F.col("component_sku").alias("sku")).distinct(), "sku", "left_anti")
         .select(
             "sku",
             "description",

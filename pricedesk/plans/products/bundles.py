@@ -39,11 +39,14 @@ def combo_proposals(
     lines: DataFrame, pack_components: DataFrame, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Pairs of single products that share many baskets but no pack, with their lift."""
+    packs = pack_components.groupBy("pack_sku").count().toDF("item", "components")
     members = materialize(
         lines.where((F.col("quantity") > 0) & F.isnull("item_pack_sku"))
-        .join(pack_components, F.col("sku") == F.col("pack_sku"), "left_anti")
         .select(F.col("order_id").alias("basket"), F.col("sku").alias("item"))
         .distinct()
+        .transform(look_up, packs, ["item"])
+        .where(F.isnull("components"))
+        .drop("components")
     )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("a_baskets") / all_baskets * F.col("b_baskets")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import month_start, week_start
 from pricedesk.functions.money import PRICE, UNITS_FACTOR, cents, ratio, sum_or_zero
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.comparison import with_competitor_prices
 from pricedesk.plans.competitors.matrix import competitor_column, competitor_columns, merged_matrix
 from pricedesk.plans.report.build import reported_allocation
@@ -116,4 +117,4 @@ def overpriced_top_searched(
         partial(compared_sales, sources, recent),
         partial(searches_per_sku, sources, settings),
     )
-    return overpriced(compared.join(searches, "sku"), settings)
+    return overpriced(look_up(compared, searches, ["sku"]), settings)

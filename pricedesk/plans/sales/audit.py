@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.costs.validity import cost_periods, with_unit_costs
 from pricedesk.plans.sales.lines import counted_lines, with_offered_sku
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
@@ -34,7 +35,7 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
         .join(mastered, "sku", "left")
         .join(stocked, ["sku", "order_day", "facility"], "left")
         .transform(with_offered_sku)
-        .join(pack_sizes, "offered_sku", "left")
+        .transform(look_up, pack_sizes, ["offered_sku"])
         .groupBy("order_month")
         .agg(
             F.sum("lines").alias("line_count"),

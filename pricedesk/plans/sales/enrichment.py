@@ -107,7 +107,7 @@ def _with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
 def with_product(lines: DataFrame, product_master: DataFrame) -> DataFrame:
     """Add the master's attributes; the line's own category and description fill its gaps."""
     shown_by_shop = {"category": "master_category", "description": "master_description"}
-    return lines.join(product_master.withColumnsRenamed(shown_by_shop), "sku", "left").withColumns(
+    return look_up(lines, product_master.withColumnsRenamed(shown_by_shop), ["sku"]).withColumns(
         {name: F.coalesce(master, name) for name, master in shown_by_shop.items()}
     )
 

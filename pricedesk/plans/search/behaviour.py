@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.money import ratio
 from pricedesk.operators.containment import find_terms
+from pricedesk.operators.joins import look_up
 from pricedesk.operators.ranking import top_per_group
 from pricedesk.plans.search.demand import match_searches, product_names
 from pricedesk.plans.search.events import (
@@ -67,7 +68,7 @@ def search_funnel(events: DataFrame) -> DataFrame:
     )
     first_carts = (
         session_events(events.where(is_event("add_to_cart")))
-        .join(sessions, "session_id")
+        .transform(look_up, sessions, ["session_id"])
         .where(time > F.col("first_search"))
         .groupBy("session_id")
         .agg(F.min(time).alias("first_cart"))

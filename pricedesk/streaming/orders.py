@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import week_start
 from pricedesk.functions.money import divide_to_cents
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.comparison import current_prices, too_low
 from pricedesk.plans.competitors.matrix import hand_kept_links, price_matrix
 from pricedesk.plans.sales.lines import counted_lines, reported_revenue, shelf_lines
@@ -52,7 +53,7 @@ def undercut_lines(lines: DataFrame, matrix: DataFrame) -> DataFrame:
     """Each distinct line and competitor whose plausible price of that day is well below ours."""
     ours, theirs = F.col("own_price"), F.col("competitor_price")
     return (
-        lines.join(current_prices(matrix), ["sku", "order_day"])
+        look_up(lines, current_prices(matrix), ["sku", "order_day"])
         .withColumn("own_price", divide_to_cents(F.col("gross_value"), F.col("quantity")))
         .where((ours > theirs * ALERT_FACTOR) & ~too_low(theirs, ours))
         .select("line_id", "competitor", "order_day", "sku", ours, theirs)

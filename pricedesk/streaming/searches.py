@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions.dates import seconds_between, time_slot, week_start
 from pricedesk.functions.text import clean_text
 from pricedesk.operators.containment import join_containing
+from pricedesk.operators.joins import look_up
 from pricedesk.plans.search.events import is_event, on_app, search_events, session_events
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.scratch import scratch_folder
@@ -110,9 +111,9 @@ def _with_stored_neighbours(new_events: DataFrame, activity: StoredTable) -> Dat
         return marked
     time, reach = F.col("event_ts"), timedelta(minutes=ATTRIBUTION_MINUTES)
     edges = new_events.select(F.explode(F.array(time - reach, time + reach)).alias("event_ts"))
-    sessions = new_events.select("session_id").distinct()
-    nearby = activity.read(activity.partitions_of(edges)).join(sessions, "session_id", "left_semi")
-    return marked.unionByName(nearby.withColumn("is_new", F.lit(False)))
+    sessions = new_events.select("session_id", F.lit(False).alias("is_new")).distinct()
+    nearby = look_up(activity.read(activity.partitions_of(edges)), sessions, ["session_id"])
+    return marked.unionByName(nearby.where(F.isnotnull("is_new")))
 
 
 def stream_trending_search_terms(
