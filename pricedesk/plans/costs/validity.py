@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions.money import COST, QUANTITY_FACTOR
 from pricedesk.operators.copies import repeat_rows
 from pricedesk.operators.joins import join_date_ranges
-from pricedesk.plans.sales.lines import counted_lines
+from pricedesk.plans.sales.lines import sold_lines
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources, read_source
 
@@ -91,29 +91,29 @@ def costs_on_run_date(cost_changes: DataFrame, settings: Settings) -> DataFrame:
     return periods.where(applies & F.isnotnull("sku_cost")).select("sku", "sku_cost")
 
 
-def with_unit_costs(lines: DataFrame, periods: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``sku_cost`` that applied to ``sku`` on ``order_day``, null if none did."""
-    since_input_start = periods.select(
-        "sku",
+def with_unit_costs(lines: DataFrame, cost_changes: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``sku_cost`` that applied to ``sold_sku`` on ``order_day``, null if none did."""
+    periods = cost_periods(cost_changes, settings).select(
+        F.col("sku").alias("sold_sku"),
         F.greatest("valid_from", F.lit(settings.input_start)).alias("valid_from"),
         "valid_to",
         "sku_cost",
     )
     validity = ("valid_from", "valid_to")
-    joined = join_date_ranges(lines, since_input_start, ["sku"], "order_day", validity, "left")
+    joined = join_date_ranges(lines, periods, ["sold_sku"], "order_day", validity, "left")
     return joined.drop(*validity)
 
 
-def with_line_costs(lines: DataFrame, periods: DataFrame, settings: Settings) -> DataFrame:
-    """``with_unit_costs``, and the unrounded ``line_cost`` of the line's quantity."""
-    line_cost = F.col("sku_cost") * F.col("quantity").cast(QUANTITY_FACTOR)
-    return with_unit_costs(lines, periods, settings).withColumn("line_cost", line_cost.cast(COST))
+def line_cost() -> Column:
+    """The unrounded cost of a line's quantity."""
+    return (F.col("sku_cost") * F.col("quantity").cast(QUANTITY_FACTOR)).cast(COST)
 
 
 def costed_lines(sources: Sources, settings: Settings) -> DataFrame:
     """Counted order lines with their costs. A pack has its own cost or none."""
-    lines = counted_lines(sources.order_lines, settings)
-    return with_line_costs(lines, cost_periods(sources.cost_changes, settings), settings)
+    lines = sold_lines(sources.order_lines, settings)
+    costed = with_unit_costs(lines, sources.cost_changes, settings)
+    return costed.withColumn("line_cost", line_cost()).withColumnRenamed("sold_sku", "sku")
 
 
 def cost_validity_intervals(

@@ -20,7 +20,7 @@ from pricedesk.functions.money import (
 )
 from pricedesk.operators.totals import with_group_sums
 from pricedesk.plans.sales.daily import SALES_KEY, daily_sales
-from pricedesk.plans.sales.enrichment import sold_lines
+from pricedesk.plans.sales.lines import sold_lines
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
@@ -146,7 +146,7 @@ def allocation_reconciliation(
     sources = Sources.from_folder(spark, data_dir).without_costs()
     booked = (
         sold_lines(sources.order_lines, settings)
-        .groupBy("order_day", F.col("sku").alias("sold_sku"))
+        .groupBy("order_day", "sold_sku")
         .agg(sum_or_zero("revenue").alias("booked_revenue"))
     )
     return (

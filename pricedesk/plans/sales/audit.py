@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.joins import look_up
-from pricedesk.plans.costs.validity import cost_periods, with_unit_costs
-from pricedesk.plans.sales.lines import counted_lines, with_offered_sku
+from pricedesk.plans.costs.validity import with_unit_costs
+from pricedesk.plans.sales.lines import offered_sku, sold_lines
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources
 
@@ -14,9 +14,9 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
     """Per month, the counted lines and how many of them have each kind of gap."""
     tiers = sources.leader_tiers.withColumnRenamed("calendar_month", "order_month")
     lines = (
-        counted_lines(sources.order_lines, settings)
+        sold_lines(sources.order_lines, settings)
         .join(tiers, ["leader_id", "order_month"], "left")
-        .groupBy("order_month", "order_day", "sku", "item_pack_sku", "facility")
+        .groupBy("order_month", "order_day", "sold_sku", "item_pack_sku", "facility")
         .agg(F.count("*").alias("lines"), F.count_if(F.col("tier").isNull()).alias("no_tier"))
     )
     found = F.lit(True)
@@ -31,10 +31,10 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
         return F.sum(F.when(gap, F.col("lines")).otherwise(0))
 
     return (
-        with_unit_costs(lines, cost_periods(sources.cost_changes, settings), settings)
+        with_unit_costs(lines, sources.cost_changes, settings)
+        .withColumns({"sku": F.col("sold_sku"), "offered_sku": offered_sku()})
         .join(mastered, "sku", "left")
         .join(stocked, ["sku", "order_day", "facility"], "left")
-        .transform(with_offered_sku)
         .transform(look_up, pack_sizes, ["offered_sku"])
         .groupBy("order_month")
         .agg(

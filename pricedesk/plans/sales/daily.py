@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from pricedesk.concurrency import run_together
 from pricedesk.functions.money import AMOUNT, COST, UNITS, cents, divide_to_cents
+from pricedesk.operators.joins import look_up
 from pricedesk.operators.totals import with_group_sums
-from pricedesk.plans.sales.enrichment import SALES_SOURCES, enrich_lines, sold_lines, with_product
-from pricedesk.plans.sales.lines import counted_lines, with_customer_cluster
+from pricedesk.plans.sales.enrichment import (
+    SALES_SOURCES,
+    VARIANT,
+    with_cost_and_promotion,
+    with_products,
+    with_stock,
+    with_units,
+)
+from pricedesk.plans.sales.lines import sold_lines, with_customer_cluster
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
@@ -25,9 +33,6 @@ SALES_KEY = (
 # The implied price as a share of the net unit price.
 IMPLIED_PRICE_FACTOR = Decimal("0.92")
 
-# What tells apart the variants in which something is sold: how it was booked and spelled.
-_VARIANT = ["sku", "item_pack_sku", "category", "description"]
-
 
 class DailySales(NamedTuple):
     """Daily sales, and how they may be processed further.
@@ -44,17 +49,26 @@ class DailySales(NamedTuple):
 def daily_sales(
     sources: Sources, settings: Settings, whole_offer_prices: bool = False
 ) -> DailySales:
-    """Sum the enriched order lines per day."""
+    """Sum the enriched order lines per day.
+
+    Lines are summed before the lookups, so a best seller reaches them with a few rows a day. Packs
+    and attributes are resolved once per variant, which leaves the sales a single join for them.
+    """
     sources.require(*SALES_SOURCES)
-    enriched, (sold_variants, reported_variants) = run_together(
+    lines = sold_lines(sources.order_lines, settings)
+    summed, variants = run_together(
         sources.spark,
-        partial(_enriched_sums, sources, settings, whole_offer_prices),
-        partial(_most_variants, sources, settings),
+        partial(_summed_lines, lines, sources, settings, whole_offer_prices),
+        lambda: materialize(with_products(lines.select(*VARIANT).distinct(), sources)),
     )
-    split = reported_variants > settings.max_variants_per_window
-    if sold_variants <= settings.max_variants_per_window:
+    expanded = with_units(look_up(summed, variants, VARIANT))
+    enriched = with_stock(expanded, sources.supply_stock, settings)
+    if _sprawls(variants, settings):
+        # The master's spelling replaces the shop's, which may merge most of the variants.
+        split = _sprawls(variants.drop("shop_category", "shop_description").distinct(), settings)
+    else:
         # Few rows are left to merge, so one shuffle can serve both the sum and the averages.
-        enriched = enriched.repartition("sku", "order_month")
+        split, enriched = False, enriched.repartition("sku", "order_month")
     sales = enriched.groupBy(*SALES_KEY, "order_month", "product_family", "brand").agg(
         F.sum("units").cast(UNITS).alias("units"),
         F.sum("revenue").cast(AMOUNT).alias("revenue"),
@@ -70,36 +84,26 @@ def daily_sales(
     return DailySales(priced, split)
 
 
-def _enriched_sums(sources: Sources, settings: Settings, whole_offer_prices: bool) -> DataFrame:
-    """Lines are summed before the lookups, so a best seller reaches them with a few rows a day."""
-    lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
-    keys = [*_VARIANT, "order_day", "order_month", "facility", "customer_cluster"]
-    summed = lines.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in ("quantity", "revenue", "gross_value", "net_value"))
+def _summed_lines(
+    lines: DataFrame, sources: Sources, settings: Settings, whole_offer_prices: bool
+) -> DataFrame:
+    amounts = ("quantity", "revenue", "gross_value", "net_value")
+    return (
+        with_customer_cluster(lines, sources.leader_tiers)
+        .groupBy(*VARIANT, "order_day", "order_month", "facility", "customer_cluster")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .transform(with_cost_and_promotion, sources, settings, whole_offer_prices)
     )
-    return enrich_lines(summed, sources, settings, whole_offer_prices)
 
 
-def _most_variants(sources: Sources, settings: Settings) -> tuple[int, int]:
-    """The most variants of any product and its packs: as sold, and with the master's spelling.
+def _sprawls(variants: DataFrame, settings: Settings) -> bool:
+    """Whether too many variants, its own and those of its packs, lead to one product.
 
     However often a variant sells, it gives a product at most four rows a day: one per cluster,
-    with and without a facility. So these counts bound the size of a task that holds a product.
+    with and without a facility. So this count bounds the size of a task that holds a product.
     """
-    components = sources.pack_components.select(F.col("pack_sku").alias("sku"), "component_sku")
-    reported_variant = F.struct("sold_sku", *_VARIANT)
-    return (
-        counted_lines(sources.order_lines, settings)
-        .select(*_VARIANT)
-        .distinct()
-        .join(components, "sku", "left")
-        .withColumns({"sold_sku": F.col("sku"), "sku": F.coalesce("component_sku", "sku")})
-        .transform(with_product, sources.product_master)
-        .groupBy("sku")
-        .agg(F.count("*").alias("sold"), F.count_distinct(reported_variant).alias("reported"))
-        .agg(*(F.coalesce(F.max(name), F.lit(0)) for name in ("sold", "reported")))
-        .first()
-    )
+    counts = variants.groupBy("sku").count()
+    return not counts.where(F.col("count") > settings.max_variants_per_window).isEmpty()
 
 
 def _with_month_averages(sales: DataFrame, split: bool) -> DataFrame:

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from pricedesk.functions.dates import midnight
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
 from pricedesk.operators.joins import look_up
-from pricedesk.plans.costs.validity import cost_periods, with_line_costs
+from pricedesk.plans.costs.validity import line_cost, with_unit_costs
 from pricedesk.plans.promotions.calendar import effective_promotions
-from pricedesk.plans.sales.lines import (
-    counted_lines,
-    reported_revenue,
-    with_customer_cluster,
-    with_offered_sku,
-)
+from pricedesk.plans.sales.lines import offered_sku, sold_lines, with_customer_cluster
 from pricedesk.settings import DEFAULTS, FACILITY, Settings
 from pricedesk.sources.reader import Sources
 
@@ -29,30 +24,25 @@ SALES_SOURCES = (
     "cost_changes"
 ).split()
 
-EXPANDED_COLUMNS = (
+# A variant is a way in which something was booked and spelled: all that ``with_products`` reads.
+VARIANT = ["sold_sku", "item_pack_sku", "shop_category", "shop_description"]
+
+_EXPANDED_COLUMNS = (
     "line_id order_day sold_sku sku is_pack is_combo pack_qty units revenue gross_value net_value"
 ).split()
-LOOKUP_COLUMNS = (
+_LOOKUP_COLUMNS = (
     "category description product_family brand customer_cluster in_promo campaign regular_price "
     "is_nbo abc_class line_cost"
 ).split()
 
 
-def sold_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
-    """Counted lines with their ``revenue``."""
-    return counted_lines(order_lines, settings).withColumn("revenue", reported_revenue())
-
-
 def expand_packs(lines: DataFrame, pack_components: DataFrame) -> DataFrame:
-    """Turn a sold pack into one row per component, each with the line's full amounts.
+    """Turn a sold pack into one row per component ``sku``, each with the line's full amounts.
 
-    What was sold becomes ``sold_sku`` and the component ``sku``. A line that was booked out of
-    a pack (``item_pack_sku``) already is a component: it takes that pack's largest quantity and
-    combo mark as attributes, but its units are not scaled.
+    A line that was booked out of a pack (``item_pack_sku``) already is a component: it takes that
+    pack's largest quantity and combo mark as attributes, but its ``units_each`` stays 1.
     """
-    components = pack_components.select(
-        F.col("pack_sku").alias("sold_sku"), "component_sku", "qty", "is_combo"
-    )
+    components = pack_components.withColumnRenamed("pack_sku", "sold_sku")
     booking_packs = pack_components.groupBy(F.col("pack_sku").alias("offered_sku")).agg(
         F.max("qty").alias("booking_qty"), F.max("is_combo").alias("booking_is_combo")
     )
@@ -61,66 +51,78 @@ def expand_packs(lines: DataFrame, pack_components: DataFrame) -> DataFrame:
     def pack_value(name: str, default: int) -> Column:
         return F.coalesce(name, F.when(booked, F.col(f"booking_{name}")), F.lit(default))
 
-    units = F.col("quantity").cast(QUANTITY_FACTOR) * F.coalesce("qty", F.lit(1))
     return (
-        look_up(with_offered_sku(lines), booking_packs, ["offered_sku"])
-        .withColumnRenamed("sku", "sold_sku")
+        look_up(lines.withColumn("offered_sku", offered_sku()), booking_packs, ["offered_sku"])
         .join(components, "sold_sku", "left")
-        .withColumns(
-            {
-                "sku": F.coalesce("component_sku", "sold_sku"),
-                "is_pack": (F.isnotnull("component_sku") | booked).cast("int"),
-                "is_combo": pack_value("is_combo", 0),
-                "pack_qty": pack_value("qty", 1),
-                "units": units.cast(UNITS),
-                "revenue": F.col("revenue").cast(AMOUNT),
-            }
+        .select(
+            *lines.columns,
+            F.coalesce("component_sku", "sold_sku").alias("sku"),
+            (F.isnotnull("component_sku") | booked).cast("int").alias("is_pack"),
+            pack_value("is_combo", 0).alias("is_combo"),
+            pack_value("qty", 1).alias("pack_qty"),
+            F.coalesce("qty", F.lit(1)).alias("units_each"),
         )
     )
 
 
-def enrich_lines(
-    lines: DataFrame, sources: Sources, settings: Settings, whole_offer_prices: bool = False
-) -> DataFrame:
-    """Expand ``lines`` and add all lookups.
+def with_products(lines: DataFrame, sources: Sources) -> DataFrame:
+    """Expand packs and add the master's attributes; what the shop showed fills the gaps."""
+    expanded = expand_packs(lines, sources.pack_components)
+    return look_up(expanded, sources.product_master, ["sku"]).withColumns(
+        {name: F.coalesce(name, f"shop_{name}") for name in ("category", "description")}
+    )
 
-    Cost and promotion belong to what was sold; product and stock attributes to the component.
-    """
-    costed = with_line_costs(lines, cost_periods(sources.cost_changes, settings), settings)
-    calendar = sources.promo_calendar.where(F.col("effective_at") >= midnight(settings.input_start))
-    stock = sources.supply_stock.where(F.col("calendar_date") >= settings.input_start)
-    promoted = _with_promotion(costed, effective_promotions(calendar, whole_offer_prices))
-    expanded = expand_packs(promoted, sources.pack_components)
-    return _with_stock(with_product(expanded, sources.product_master), stock)
 
+def with_units(expanded: DataFrame) -> DataFrame:
+    """Add the component's ``units``, and give ``revenue`` the type of an amount."""
+    units = F.col("quantity").cast(QUANTITY_FACTOR) * F.col("units_each")
+    revenue = F.col("revenue")
+    return expanded.withColumns({"units": units.cast(UNITS), "revenue": revenue.cast(AMOUNT)})
 
-def _with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
-    ours = promotions.withColumnsRenamed({"sku": "offered_sku", "promo_day": "order_day"})
-    ours = ours.withColumn("facility", F.lit(FACILITY))
+
+def with_cost_and_promotion(
+    lines: DataFrame, sources: Sources, settings: Settings, whole_offer_prices: bool = False
+) -> DataFrame:
+    """Add the cost and the promotion that applied that day to what was sold."""
+    calendar = sources.promo_calendar.where(F.col("effective_at") >= midnight(settings.input_start))
+    promotions = (
+        effective_promotions(calendar, whole_offer_prices)
+        .withColumnsRenamed({"sku": "offered_sku", "promo_day": "order_day"})
+        .withColumn("facility", F.lit(FACILITY))
+    )
     return (
-        look_up(with_offered_sku(lines), ours, ["offered_sku", "order_day", "facility"])
+        with_unit_costs(lines, sources.cost_changes, settings)
+        .withColumns({"line_cost": line_cost(), "offered_sku": offered_sku()})
+        .transform(look_up, promotions, ["offered_sku", "order_day", "facility"])
         .withColumn("in_promo", F.isnotnull("campaign").cast("int"))
         .fillna({"campaign": NO_CAMPAIGN})
     )
 
 
-def with_product(lines: DataFrame, product_master: DataFrame) -> DataFrame:
-    """Add the master's attributes; the line's own category and description fill its gaps."""
-    shown_by_shop = {"category": "master_category", "description": "master_description"}
-    return look_up(lines, product_master.withColumnsRenamed(shown_by_shop), ["sku"]).withColumns(
-        {name: F.coalesce(master, name) for name, master in shown_by_shop.items()}
-    )
-
-
-def _with_stock(lines: DataFrame, supply_stock: DataFrame) -> DataFrame:
-    stock = supply_stock.where(F.col("facility") == FACILITY).select(
+def with_stock(expanded: DataFrame, supply_stock: DataFrame, settings: Settings) -> DataFrame:
+    """Add the component's key-assortment mark and ABC class of that day."""
+    relevant = (F.col("facility") == FACILITY) & (F.col("calendar_date") >= settings.input_start)
+    stock = supply_stock.where(relevant).select(
         "sku",
         F.col("calendar_date").alias("order_day"),
         "facility",
-        F.col("nbo").isNotNull().cast("int").alias("is_nbo"),
+        F.isnotnull("nbo").cast("int").alias("is_nbo"),
         "abc_class",
     )
-    return lines.join(stock, ["sku", "order_day", "facility"], "left").fillna({"is_nbo": 0})
+    return expanded.join(stock, ["sku", "order_day", "facility"], "left").fillna({"is_nbo": 0})
+
+
+def enriched_lines(sources: Sources, settings: Settings) -> DataFrame:
+    """Every counted line, expanded and with all lookups."""
+    sources.require(*SALES_SOURCES)
+    return (
+        sold_lines(sources.order_lines, settings)
+        .transform(with_customer_cluster, sources.leader_tiers)
+        .transform(with_cost_and_promotion, sources, settings)
+        .transform(with_products, sources)
+        .transform(with_stock, sources.supply_stock, settings)
+        .transform(with_units)
+    )
 
 
 def pack_expanded_lines(
@@ -128,15 +130,13 @@ def pack_expanded_lines(
 ) -> DataFrame:
     """Counted order lines with sold packs opened into components and the coupon rule applied."""
     sources = Sources.from_folder(spark, data_dir)
-    lines = sold_lines(sources.order_lines, settings)
-    return expand_packs(lines, sources.pack_components).select(*EXPANDED_COLUMNS)
+    expanded = expand_packs(sold_lines(sources.order_lines, settings), sources.pack_components)
+    return with_units(expanded).select(*_EXPANDED_COLUMNS)
 
 
 def enriched_order_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Expanded order lines with product, customer cluster, promotion, stock and cost data."""
-    sources = Sources.from_folder(spark, data_dir)
-    sources.require(*SALES_SOURCES)
-    lines = with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
-    return enrich_lines(lines, sources, settings).select(*EXPANDED_COLUMNS, *LOOKUP_COLUMNS)
+    lines = enriched_lines(Sources.from_folder(spark, data_dir), settings)
+    return lines.select(*_EXPANDED_COLUMNS, *_LOOKUP_COLUMNS)

@@ -57,12 +57,19 @@ def reported_revenue() -> Column:
     return F.when(is_net, F.col("net_value")).otherwise(F.col("gross_value"))
 
 
-def with_offered_sku(lines: DataFrame) -> DataFrame:
-    """Add ``offered_sku``, what the customer chose: the pack a line was booked out of, or its sku.
+def sold_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
+    """Counted lines with their ``revenue``, and with names that set them apart from components."""
+    names = {"sku": "sold_sku", "category": "shop_category", "description": "shop_description"}
+    lines = counted_lines(order_lines, settings).withColumnsRenamed(names)
+    return lines.withColumn("revenue", reported_revenue())
+
+
+def offered_sku() -> Column:
+    """What the customer chose: the pack that a sold line was booked out of, or else its sku.
 
     As a join key it also spreads the lines evenly, which the mostly null item pack would not.
     """
-    return lines.withColumn("offered_sku", F.coalesce("item_pack_sku", "sku"))
+    return F.coalesce("item_pack_sku", "sold_sku")
 
 
 def with_customer_cluster(rows: DataFrame, leader_tiers: DataFrame) -> DataFrame:

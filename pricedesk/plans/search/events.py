@@ -19,6 +19,7 @@ MAIN_FACILITY_ID = 2
 
 SEARCH_COLUMNS = ["session_id", "search_term", "event_ts", "facility_id"]
 
+_ENVELOPE = "params struct<session_id: string, search_term: string>, whole boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,3})?\z"
 
@@ -41,13 +42,16 @@ def platform_group() -> Column:
 def with_event_params(events: DataFrame) -> DataFrame:
     """Add ``session_id`` and the cleaned ``search_term``; null if missing, broken or left empty."""
 
-    def cleaned(params: Column) -> Column:
+    def cleaned(envelope: Column) -> Column:
+        params = F.when(envelope["whole"], envelope["params"])
         return F.struct(
             params["session_id"].alias("session_id"),
             clean_text(params["search_term"]).alias("search_term"),
         )
 
-    parsed = F.from_json("event_params", "session_id string, search_term string", _STRICT_JSON)
+    # The parser ignores whatever follows a JSON value. In an envelope that is an error too.
+    wrapped = F.concat(F.lit('{"params":'), "event_params", F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
     # Coming from a generator, the columns are computed once. As plain expressions they would be
     # copied into every later filter, which would parse and clean each event again.
     members = events.select("*", F.inline(F.transform(F.array(parsed), cleaned)))

@@ -16,15 +16,15 @@ def _matches(spark: SparkSession, pattern: str):
     return file_system.globStatus(glob) or []
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob, in order."""
-    return [status.getPath().getName() for status in _matches(spark, pattern)]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob, in order."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``matching_names``, without fetching the others."""
+def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching_paths``, without fetching the others."""
     found = _matches(spark, pattern)
-    return found[len(found) - 1].getPath().getName() if found else None
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -133,11 +133,17 @@ class StoredTable:
             return rows
         return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that the current version does not use, for housekeeping between runs."""
+        used = {folder for folders in self._manifest().folders.values() for folder in folders}
+        written = files.matching_paths(self.spark, f"{self.path}/data/*/{_PARTITION}=*")
+        return [path for path in written if path[path.rindex("data/") :] not in used]
+
     def _manifest(self) -> _Manifest:
-        name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
-        if name is None:
+        newest = files.last_matching_path(self.spark, f"{self.path}/versions/*.json")
+        if newest is None:
             return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{name}")))
+        return _Manifest(**json.loads(files.read_text(self.spark, newest)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
@@ -167,8 +173,9 @@ class StoredTable:
             placed = placed.hint("rebalance", _PARTITION)
         in_order = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
         in_order.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        names = files.matching_names(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
-        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+        paths = files.matching_paths(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
+        names = [path.rpartition("=")[2] for path in paths]
+        folders = {name: [f"{folder}/{_PARTITION}={name}"] for name in names}
         return _Manifest(rows.schema.simpleString(), folders)
 
     def _commit(

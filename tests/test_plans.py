@@ -117,8 +117,10 @@ def test_a_cycle_breaks_an_explosion_but_not_a_registered_cost(spark, folder_wit
 
 
 def test_a_session_is_the_same_as_number_and_text_and_broken_json_has_none(spark, folder_with):
-    # The cut-off and single-quoted parameters are made up for the test.
-    broken = ['{"session_id":1,"search_term":"pan"', "{'session_id':1,'search_term':'pan'}"]
+    # The cut-off, overlong and single-quoted parameters are made up for the test.
+    whole = '{"session_id":1,"search_term":"pan","more":{"a":[1]}}'
+    broken = [whole[:length] for length in range(len(whole))]
+    broken += [whole + " x", whole + "}", whole * 2, f"[{whole}]", whole.replace('"', "'")]
     events = [event("search", 17, NOON, "Piña"), event("search", "17", "2022-04-10 13:00", "PINA")]
     events += [event("search", None, NOON, event_params=text) for text in broken]
     searches = latest_app_searches(spark, folder_with(app_events=events))

@@ -101,6 +101,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert ids(table.read()) == [0, 1, 2, 3, 4, 6]
     assert table.read(["1"]).inputFiles() == odd_files
     assert table.last_change_id() == "evens"
+    [obsolete] = table.obsolete_folders()
+    assert ids(spark.read.parquet(obsolete)) == [0, 2]
 
 
 def test_merging_differences_finds_new_changed_and_vanished_partitions(spark, tmp_path):
