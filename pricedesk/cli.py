@@ -3,13 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from pricedesk.catalog import JOBS
 from pricedesk.session import build_session
+from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import scratch_scope
 
 _FORMATS = ("parquet", "orc", "csv", "json")
@@ -44,6 +45,13 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got '{text}'")
+    return key, value
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:
     flag, text = "--" + name.replace("_", "-"), _HELP[name]
     value_type = getattr(annotation, "__args__", [annotation])[0]
@@ -66,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="new folder for the result; else some rows are shown")
         command.add_argument("--format", default="parquet", choices=_FORMATS, help="of the result")
         command.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
         )
         for parameter in _parameters(job):
             if is_dataclass(parameter.default):
@@ -77,26 +85,38 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse_command(words: Sequence[str] | None = None) -> argparse.Namespace:
+    """The options, with the job's keyword ``arguments``. Exits with a message if they are wrong."""
+    parser = build_parser()
+    options = parser.parse_args(words)
+    given, options.arguments = vars(options), {}
+    for parameter in _parameters(JOBS[options.job]):
+        if not is_dataclass(parameter.default):
+            options.arguments[parameter.name] = given[parameter.name]
+            continue
+        values = {field.name: given[field.name] for field in fields(parameter.default)}
+        try:
+            options.arguments[parameter.name] = replace(parameter.default, **values)
+        except ValueError as error:
+            parser.error(str(error))
+    return options
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, write or show its result, and clear away its intermediate tables."""
-    job, given, arguments = JOBS[options.job], vars(options), {}
-    for parameter in _parameters(job):
-        if is_dataclass(parameter.default):
-            values = {field.name: given[field.name] for field in fields(parameter.default)}
-            arguments[parameter.name] = type(parameter.default)(**values)
-        else:
-            arguments[parameter.name] = given[parameter.name]
     with scratch_scope(spark):
-        result = job(spark, options.data_dir, **arguments)
+        result = JOBS[options.job](spark, options.data_dir, **options.arguments)
         if options.result:
             result.write.format(options.format).option("header", True).save(options.result)
         else:
             result.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(words: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job in a session of its own."""
-    options = build_parser().parse_args(arguments)
-    overrides = dict(setting.split("=", 1) for setting in options.conf)
-    with build_session(f"pricedesk {options.job}", overrides) as spark:
-        run_job(spark, options)
+    options = parse_command(words)
+    with build_session(f"pricedesk {options.job}", dict(options.conf)) as spark:
+        try:
+            run_job(spark, options)
+        except SchemaError as error:
+            raise SystemExit(f"pricedesk: error: {error}") from None

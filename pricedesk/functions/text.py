@@ -33,11 +33,11 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(F.split(clean_text(text), " "), "")))
 
 
-def without_trailing_slashes(link: Column | str) -> Column:
-    """The link with every closing slash removed."""
-    return F.rtrim(link, F.lit("/"))
+def without_trailing_slashes(column: str) -> Column:
+    """The link in ``column`` with every closing slash removed."""
+    return F.expr(f"trim(TRAILING '/' FROM {column})")
 
 
-def bare_link(link: Column | str) -> Column:
-    """The link without the slips of hand typing: outer spaces, then trailing slashes."""
-    return without_trailing_slashes(F.trim(link))
+def bare_link(column: str) -> Column:
+    """The link in ``column`` without slips of hand typing: outer spaces, then trailing slashes."""
+    return F.expr(f"trim(TRAILING '/' FROM trim({column}))")

@@ -18,15 +18,15 @@ FRESH_DAYS = 7
 
 def link_states(curated_links: DataFrame, scrapes: DataFrame, run_date: date) -> DataFrame:
     """Grade each link as fresh, stale, mistyped (a slip away from a scraped page) or dead."""
-    link = F.col("product_link")
+    link, page = F.col("product_link"), bare_link("product_link").alias("page")
     priced_day = F.when(F.col("current_price") > 0, F.col("effective_day"))
     delivering = (
         scrapes.where(F.col("site").isin(*COMPETITORS))
         .groupBy(hand_kept_spelling(link).alias("product_link"))
         .agg(F.count_distinct(priced_day).alias("days"), F.max(priced_day).alias("last_priced_day"))
     )
-    known_pages = scrapes.select(bare_link(link).alias("page"), F.lit(True).alias("known"))
-    links = complete_pairs(curated_links).select("sku", link, bare_link(link).alias("page"))
+    known_pages = scrapes.select(page, F.lit(True).alias("known"))
+    links = complete_pairs(curated_links).select("sku", link, page)
     state = (
         F.when(F.col("last_priced_day") >= run_date - timedelta(FRESH_DAYS), "fresh")
         .when(F.isnotnull("days"), "stale")

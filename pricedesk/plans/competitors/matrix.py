@@ -54,9 +54,10 @@ def price_matrix(links: DataFrame, scrapes: DataFrame) -> DataFrame:
         .agg(*(F.max(price).alias(price) for price in prices))
     )
     # Both spellings share one join key; the second condition picks the exact one.
-    leads_to_page = (without_trailing_slashes(link) == without_trailing_slashes(page)) & (
-        link == F.when(F.col("hand_kept"), hand_kept_spelling(page)).otherwise(page)
-    )
+    leads_to_page = [
+        without_trailing_slashes("product_link") == without_trailing_slashes("page"),
+        link == F.when(F.col("hand_kept"), hand_kept_spelling(page)).otherwise(page),
+    ]
     cells = [
         F.max(F.when(F.col("competitor") == competitor, F.col(price)))
         for competitor in COMPETITORS

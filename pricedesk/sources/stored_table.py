@@ -21,6 +21,9 @@ from pricedesk.sources.reader import empty_table
 
 _PARTITION = "part"
 
+# Spark writes to a path with these literally, but reads it as a pattern and finds nothing.
+_GLOB_CHARACTERS = "*?[]{}"
+
 # Appending to a partition that is spread over this many folders rewrites it as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -55,6 +58,8 @@ class StoredTable:
         sort_by: Sequence[str] = (),
         rebalance: bool = True,
     ):
+        if set(path) & set(_GLOB_CHARACTERS):
+            raise ValueError(f"a table's path may hold none of {_GLOB_CHARACTERS}, got {path}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

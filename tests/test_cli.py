@@ -1,7 +1,7 @@
 import pytest
 
 from pricedesk.catalog import JOBS
-from pricedesk.cli import build_parser, run_job
+from pricedesk.cli import build_parser, parse_command, run_job
 from tests.support.compare import rows_of
 from tests.support.tables import cost, line
 
@@ -16,15 +16,24 @@ def test_every_job_is_a_command_with_help(capsys):
         assert "--data-dir" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("wrong", "message"), [("--conf nonsense", "KEY=VALUE"), ("--search-days 0", "at least 1")]
+)
+def test_wrong_options_are_refused_before_spark_starts(capsys, wrong, message):
+    with pytest.raises(SystemExit):
+        parse_command(f"cart_add_lines --data-dir anywhere {wrong}".split())
+    assert message in capsys.readouterr().err
+
+
 def test_options_reach_the_job_and_the_result_is_written(spark, folder_with, tmp_path):
     data_dir, result = folder_with(cost_changes=[cost("a", "2022-01-01", 4)]), f"{tmp_path}/result"
     command = f"cost_validity_intervals --data-dir {data_dir} --run-date 2023-02-03"
-    run_job(spark, build_parser().parse_args(f"{command} --result {result} --format csv".split()))
+    run_job(spark, parse_command(f"{command} --result {result} --format csv".split()))
     assert rows_of(spark.read.csv(result, header=True), "sku", "valid_to") == [("a", "2023-02-03")]
 
 
 def test_without_a_result_folder_rows_are_shown(spark, folder_with, capsys):
     data_dir = folder_with(order_lines=[line("shown", "2022-01-01", 1, 1)] * 3)
     command = f"order_lines_preview --data-dir {data_dir} --rows 2"
-    run_job(spark, build_parser().parse_args(command.split()))
+    run_job(spark, parse_command(command.split()))
     assert capsys.readouterr().out.count("shown") == 2

@@ -94,6 +94,11 @@ def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, table):
         StoredTable(spark, table.path).read()
 
 
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="path"):
+        StoredTable(spark, "tables [old]/prices")
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     table.replace(spark.range(4))
     odd_files = table.read(["1"]).inputFiles()
