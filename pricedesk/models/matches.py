@@ -19,8 +19,7 @@ REGULARIZATION = 0.01
 UNDECIDED = 0.5
 
 
-def pair_features(name_matches: DataFrame) -> DataFrame:
-    """``features`` per proposed pair: how alike the names are, and how its rivals compare."""
+def _name_likeness(name_matches: DataFrame) -> DataFrame:
     score = F.when(F.col("similarity_score").between(0, 1), F.col("similarity_score"))
     ours, theirs = F.col("ours"), F.col("theirs")
     shared = F.array_size(F.array_intersect(ours, theirs))
@@ -28,7 +27,7 @@ def pair_features(name_matches: DataFrame) -> DataFrame:
     def with_digits(words: Column) -> Column:
         return F.filter(words, lambda word: word.rlike("[0-9]"))
 
-    pairs = materialize(
+    return (
         complete_pairs(name_matches)
         .groupBy("sku", "product_link")
         .agg(
@@ -46,6 +45,11 @@ def pair_features(name_matches: DataFrame) -> DataFrame:
         )
         .drop("ours", "theirs")
     )
+
+
+def pair_features(name_matches: DataFrame) -> DataFrame:
+    """``features`` per proposed pair: how alike the names are, and how its rivals compare."""
+    pairs = materialize(_name_likeness(name_matches))
     for_product = pairs.groupBy("sku", "site").agg(F.max("overlap").alias("best_for_product"))
     for_page = pairs.groupBy("product_link").agg(F.max("overlap").alias("best_for_page"))
     features = [

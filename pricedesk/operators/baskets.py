@@ -6,76 +6,87 @@ from pyspark.sql import functions as F
 from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
+# How many of the largest baskets are counted from masks: the bits of a positive bigint.
+MASKED_BASKETS = 63
+
 # Baskets are cut into slices of about this many items, and a task pairs two slices at a time.
 SLICE_ITEMS = 500
 
 
 def frequent_pairs(
-    members: DataFrame, min_baskets: int, slice_items: int = SLICE_ITEMS
+    members: DataFrame,
+    min_baskets: int,
+    masked_baskets: int = MASKED_BASKETS,
+    slice_items: int = SLICE_ITEMS,
 ) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
     ``members`` holds distinct, non-null ``basket`` and ``item`` and is read several times. The
     result has ``pair_baskets`` and each item's own count, ``a_baskets`` and ``b_baskets``.
 
-    Baskets of any size count in full, but the pairs of the very largest are never listed: a
-    pair in ``min_baskets`` baskets must show up outside the ``min_baskets - 1`` largest, whose
-    contents travel with each item as a bit mask. Items too rare for any pair leave first.
+    Baskets of any size count in full. Items too rare for any pair leave first, and the largest
+    baskets are counted from bit masks instead of by pairing up their items.
     """
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
     counts = materialize(counts.where(F.col("baskets") >= min_baskets))
-    members = members.join(counts, "item", "left_semi")
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
-
-    by_size = sizes.orderBy(F.desc("size"), "basket")
-    largest = [row.basket for row in by_size.head(min(min_baskets - 1, 63))]
-    in_largest = F.col("basket").isin(largest)
-    bit = F.lit(0).cast("long")
-    for index, basket in enumerate(largest):
-        bit = F.when(F.col("basket") == basket, 1 << index).otherwise(bit)
-    masks = members.where(in_largest).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    listed = look_up(members.where(~in_largest), masks, ["item"]).fillna({"mask": 0})
-
-    pairs = (
-        _pair_up(look_up(listed, sizes, ["basket"]).where(F.isnotnull("size")), slice_items)
-        .groupBy(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("in_largest"),
-        )
-        .count()
-        .select("item_a", "item_b", (F.col("count") + F.col("in_largest")).alias("pair_baskets"))
+    listed = _mask_largest(members.join(counts, "item", "left_semi"), masked_baskets, min_baskets)
+    in_masked = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    return (
+        _pair_up(listed, slice_items)
+        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .agg((F.count_if(~F.col("masked")) + F.max(in_masked)).alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
+        .join(counts.toDF("item_a", "a_baskets"), "item_a")
+        .join(counts.toDF("item_b", "b_baskets"), "item_b")
     )
-    return pairs.join(counts.toDF("item_a", "a_baskets"), "item_a").join(
-        counts.toDF("item_b", "b_baskets"), "item_b"
+
+
+def _mask_largest(members: DataFrame, masked_baskets: int, min_baskets: int) -> DataFrame:
+    """Give each item a ``mask`` of the largest baskets it is in, and thin those baskets out.
+
+    They are needed only to bring up pairs that share no other basket. Such a pair is in
+    ``min_baskets`` of them, so it is found in the smallest even if a basket lists an item only
+    when ``min_baskets - 1`` larger ones hold it too.
+    """
+    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
+    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").head(masked_baskets)]
+    rank = F.array_position(F.lit(largest), F.col("basket")).cast("int")
+    bit = F.when(rank > 0, F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1))
+    members = members.withColumn("bit", bit).withColumn("masked", F.isnotnull("bit"))
+    masks = members.where("masked").groupBy("item").agg(F.bit_or("bit").alias("mask"))
+    in_larger = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    return (
+        look_up(members, masks, ["item"])
+        .fillna({"mask": 0})
+        .where(~F.col("masked") | (in_larger >= min_baskets - 1))
+        .transform(look_up, sizes, ["basket"])
+        .where(F.isnotnull("size"))
     )
 
 
 def _pair_up(members: DataFrame, slice_items: int) -> DataFrame:
     """Items ``a`` < ``b`` of one basket, with large baskets spread over tasks slice by slice."""
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own, partner = F.col("slice"), F.col("partner")
     slices = (
         members.withColumn("slices", F.ceil(F.col("size") / slice_items))
-        .groupBy("basket", "slices", F.pmod(F.xxhash64("item"), F.col("slices")).alias("slice"))
+        .withColumn("slice", F.pmod(F.xxhash64("item"), F.col("slices")))
+        .groupBy("basket", "masked", "slices", own)
         .agg(F.collect_list(F.struct("item", "mask")).alias("items"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("tile", F.struct("basket", F.least(own, partner), F.greatest(own, partner)))
     )
-    tile = ["basket", F.least("slice", "partner"), F.greatest("slice", "partner")]
-    own, partner = F.col("slice"), F.col("partner")
     one, other = F.col("one"), F.col("other")
     # Tiles are small in bytes and large in work, so their tasks must not be merged by size.
     return (
-        slices.withColumn("tile", F.struct(*tile))
-        .repartition(tasks, "tile")
-        .groupBy("tile")
+        slices.repartition(tasks, "tile")
+        .groupBy("tile", "masked", (own != partner).alias("two_slices"))
         .agg(
             F.first(F.when(own <= partner, F.col("items")), ignorenulls=True).alias("ones"),
             F.first(F.when(own >= partner, F.col("items")), ignorenulls=True).alias("others"),
-            F.first(own != partner).alias("two_slices"),
         )
-        .select("two_slices", F.explode("ones").alias("one"), "others")
-        .select("two_slices", one, F.explode("others").alias("other"))
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
         .where(F.col("two_slices") | (one["item"] < other["item"]))
-        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+        .select("masked", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     )

@@ -3,11 +3,12 @@ WITH names AS (
     UNION ALL
     SELECT false, product_link, max(competitor_description)
     FROM name_matches WHERE product_link IS NOT NULL GROUP BY product_link
+), cleaned AS (
+    SELECT *, upper(regexp_replace(strip_accents(description), '[^A-Za-z0-9 "]', '', 'g')) AS name
+    FROM names
 ), words AS (
     SELECT *, count(*) OVER (PARTITION BY ours, id) AS size
-    FROM (SELECT DISTINCT ours, id, unnest(string_split(upper(
-                     regexp_replace(strip_accents(description), '[^A-Za-z0-9 "]', '', 'g')), ' ')) AS word
-          FROM names)
+    FROM (SELECT DISTINCT ours, id, unnest(string_split(name, ' ')) AS word FROM cleaned)
     WHERE word <> ''
 )
 SELECT a.id AS sku, b.id AS product_link, count(*) / (a.size + b.size - count(*)) AS word_overlap,

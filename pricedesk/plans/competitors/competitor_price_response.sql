@@ -4,7 +4,8 @@ WITH shelf AS (
     GROUP BY ALL
 ), moves AS (
     SELECT sku, competitor, effective_day AS move_day, competitor_price,
-           lag(competitor_price) OVER (PARTITION BY sku, competitor ORDER BY effective_day) AS earlier
+           lag(competitor_price) OVER (PARTITION BY sku, competitor ORDER BY effective_day)
+               AS earlier
     FROM curated_current_prices
     WHERE competitor_price > 0
     QUALIFY 20 * abs(competitor_price - earlier) >= earlier

@@ -4,7 +4,8 @@ SELECT sku, l.product_link,
        CASE WHEN last_priced_day >= DATE '2022-04-24' THEN 'fresh'
             WHEN count(s.site) > 0 THEN 'stale'
             WHEN rtrim(trim(l.product_link, ' '), '/') IN
-                 (SELECT rtrim(trim(product_link, ' '), '/') FROM competitor_scrapes) THEN 'mistyped'
+                 (SELECT rtrim(trim(product_link, ' '), '/') FROM competitor_scrapes)
+                THEN 'mistyped'
             ELSE 'dead' END AS link_state
 FROM curated_links l
 LEFT JOIN competitor_scrapes s

@@ -6,7 +6,8 @@ WITH spell_days AS (
 ), measured AS (
     SELECT *,
            NOT EXISTS (SELECT 1 FROM promo_spells s
-                       WHERE s.sku = d.sku AND d.order_day BETWEEN s.start_day AND s.end_day) AS plain,
+                       WHERE s.sku = d.sku AND d.order_day BETWEEN s.start_day AND s.end_day)
+               AS plain,
            coalesce((SELECT sum(quantity) FROM counted_lines l
                      WHERE l.sku = d.sku AND l.order_day = d.order_day AND item_pack_sku IS NULL),
                     0) AS quantity

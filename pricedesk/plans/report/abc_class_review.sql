@@ -5,8 +5,8 @@ WITH products AS (
     GROUP BY sku
     HAVING regular_revenue > 0
 ), ranked AS (
-    SELECT *, row_number() OVER ranking AS revenue_rank, sum(regular_revenue) OVER ranking AS so_far,
-           sum(regular_revenue) OVER () AS total
+    SELECT *, row_number() OVER ranking AS revenue_rank,
+           sum(regular_revenue) OVER ranking AS so_far, sum(regular_revenue) OVER () AS total
     FROM products
     WINDOW ranking AS (ORDER BY regular_revenue DESC, sku)
 )

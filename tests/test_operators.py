@@ -188,14 +188,15 @@ def test_similar_sets_are_exactly_those_over_the_threshold(spark, rng, threshold
     assert [(tuple(a), tuple(b), overlap) for a, b, overlap in found] == sorted(expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "slice_items"), [(1, 500), (5, 4)])
-def test_frequent_pairs_count_huge_baskets_in_full(spark, rng, min_baskets, slice_items):
+@pytest.mark.parametrize(("min_baskets", "masked", "sliced"), [(1, 3, 500), (5, 2, 4), (5, 9, 7)])
+def test_frequent_pairs_count_huge_baskets_in_full(spark, rng, min_baskets, masked, sliced):
     baskets = [rng.sample(range(15), rng.randint(1, 9)) for _ in range(40)]
     baskets += [rng.sample(range(60), 50) for _ in range(6)]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     items = Counter(item for _, item in members)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    found = frequent_pairs(frame(spark, members, "basket long, item int"), min_baskets, slice_items)
+    table = frame(spark, members, "basket long, item int")
+    found = frequent_pairs(table, min_baskets, masked, sliced)
     assert rows_of(found, "item_a", "item_b", "pair_baskets", "a_baskets", "b_baskets") == sorted(
         (a, b, count, items[a], items[b]) for (a, b), count in pairs.items() if count >= min_baskets
     )
