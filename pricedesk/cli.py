@@ -21,6 +21,7 @@ _HELP = {
     "report_start": "first day that is reported",
     "search_days": "length of the search window",
     "demand_cut": "share of searches that counts as most searched",
+    "exact_shares": "add up searches, not rounded shares; needed for a large assortment",
     "max_variants_per_window": "packs and spellings of a product beyond which histories are split",
     "output_dir": "folder of the job's stored tables; without it they go to scratch space",
     "b_card_from_a": "legacy quirk: show competitor A's card price as B's",

@@ -5,9 +5,8 @@ Each term's volume is spread over those products, and the leading ones are the m
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import AMOUNT, QUANTITY, cents, divide_and_round, divide_to_cents
@@ -100,26 +99,32 @@ def demand_estimates(matches: DataFrame, within: Sequence[str] = ()) -> DataFram
     )
 
 
-def leading_products(estimates: DataFrame, within: Sequence[str], cut: Decimal) -> DataFrame:
-    """The products with most estimated searches, while their rounded shares stay within ``cut``.
+def leading_products(estimates: DataFrame, within: Sequence[str], settings: Settings) -> DataFrame:
+    """The products with most estimated searches, while their shares stay within the demand cut.
 
     The product that crosses the cut is left out, even if it is the first.
     """
-    searches = F.col("estimated_searches")
+    searches, all_searches = F.col("estimated_searches"), F.col("all_searches")
     order = [searches.desc(), "sku", "product"]
     totals = (
         estimates.groupBy(*within, "sku", "product")
         .agg(F.sum(searches).cast(AMOUNT).alias("estimated_searches"))
         .where(searches.isNotNull())
     )
-    blocks = in_ordered_blocks(totals, within, order)
-    shares = with_group_sums(blocks, within, {"all_searches": searches}).withColumn(
-        "search_share", divide_and_round(searches, F.col("all_searches"), 4).cast(_SHARE)
-    )
+
+    def share_of(amount: Column) -> Column:
+        return divide_and_round(amount, all_searches, 4).cast(_SHARE)
+
+    if settings.exact_shares:
+        added_up, cumulative_share = searches, share_of(F.col("so_far"))
+    else:
+        added_up, cumulative_share = share_of(searches), F.col("so_far").cast(_SHARE)
     return (
-        with_running_sums(shares, within, order, {"cumulative": "search_share"})
-        .where(F.col("cumulative") <= cut)
-        .withColumn("cumulative_share", F.col("cumulative").cast(_SHARE))
+        in_ordered_blocks(totals, within, order)
+        .transform(with_group_sums, within, {"all_searches": searches})
+        .transform(with_running_sums, within, order, {"so_far": added_up})
+        .withColumns({"search_share": share_of(searches), "cumulative_share": cumulative_share})
+        .where(F.col("cumulative_share") <= settings.demand_cut)
         .select(*within, "sku", "product", searches, "search_share", "cumulative_share")
     )
 
@@ -138,7 +143,7 @@ def most_searched(
         F.col("promo_filter").isin(*promo_filters)
     )
     within = ["promo_filter"]
-    return leading_products(demand_estimates(filtered, within), within, settings.demand_cut)
+    return leading_products(demand_estimates(filtered, within), within, settings)
 
 
 def searches_per_sku(sources: Sources, settings: Settings) -> DataFrame:

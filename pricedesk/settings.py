@@ -24,6 +24,9 @@ class Settings:
             one only warm up simulated prices and look-backs.
         search_days: Length of the search window, which ends the day before ``run_date``.
         demand_cut: The share of estimated searches that counts as "most searched".
+        exact_shares: Add searches up first and round the running share, instead of adding up
+            shares rounded to four places. With tens of thousands of searched products most of
+            those are zero, so their sum never reaches the cut and every product counts.
         max_variants_per_window: If a product is sold in more packs and spellings than this,
             histories are processed day by day instead of in one window each. Results are the same.
     """
@@ -33,6 +36,7 @@ class Settings:
     report_start: date = date(2022, 1, 1)
     search_days: int = 31
     demand_cut: Decimal = Decimal("0.8")
+    exact_shares: bool = False
     max_variants_per_window: int = 2000
 
     def __post_init__(self) -> None:

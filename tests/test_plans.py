@@ -14,7 +14,11 @@ from pricedesk.plans.products.nested_packs import (
 )
 from pricedesk.plans.promotions.spells import promo_spells
 from pricedesk.plans.sales.lines import order_lines_preview
-from pricedesk.plans.search.demand import search_demand_estimates, top_searched_products
+from pricedesk.plans.search.demand import (
+    leading_products,
+    search_demand_estimates,
+    top_searched_products,
+)
 from pricedesk.plans.search.events import cart_add_lines, final_app_searches, latest_app_searches
 from pricedesk.settings import Settings
 from pricedesk.sources.reader import read_source
@@ -175,6 +179,15 @@ def test_cut_and_promotion_filter_are_parameters(spark, one_search, cut, promo_f
     assert rows_of(top, "sku", "cumulative_share") == expected
 
 
+@pytest.mark.parametrize(("exact_shares", "kept"), [(False, 25_000), (True, 20_001)])
+def test_only_exact_shares_reach_the_cut_in_a_large_assortment(spark, exact_shares, kept):
+    estimates = spark.range(25_000).selectExpr(
+        "'all' AS scope", "string(id) AS sku", "'name' AS product", "1.00 AS estimated_searches"
+    )
+    leading = leading_products(estimates, ["scope"], Settings(exact_shares=exact_shares))
+    assert leading.count() == kept
+
+
 def test_an_unknown_promotion_filter_is_refused(spark, one_search):
     with pytest.raises(ValueError, match="promotion filters"):
         top_searched_products(spark, one_search, promo_filter="yes")
