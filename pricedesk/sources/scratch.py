@@ -6,9 +6,9 @@ size to decide broadcasts by. All of a Spark application's scratch data lies in
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,3 +65,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in written:
             file_system, folder = files.locate(spark, path)
             file_system.delete(folder, True)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the tables it wrote on the way."""
+    caller = copy_context()
+    with scratch_scope(spark):
+        return caller.run(materialize, build())
