@@ -42,7 +42,8 @@ class Bm25Index:
         documents, terms, frequencies = term_counts(terms, offsets, len(statistics.idf))
         frequencies = frequencies.astype(np.float32)
         damping = (K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)).astype(np.float32)
-        weights = statistics.idf[terms] * frequencies * (K1 + 1) / (frequencies + damping[documents])
+        saturation = frequencies * (K1 + 1) / (frequencies + damping[documents])
+        weights = statistics.idf[terms] * saturation
         self._terms, self._weights = terms, weights
         self._document_starts = np.searchsorted(documents, np.arange(self.size + 1, dtype=np.int32))
         self._posting_counts = np.bincount(terms, minlength=len(statistics.idf))

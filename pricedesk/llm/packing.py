@@ -96,11 +96,11 @@ def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -
     )
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Where each piece comes from and goes to, with a checksum in place of its ids."""
+def piece_manifest(pieces: DataFrame, *further: str) -> DataFrame:
+    """Where each piece comes from and goes to, a checksum of its ids, and ``further`` columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *further
     )
 
 

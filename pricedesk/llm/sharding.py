@@ -139,7 +139,9 @@ def balanced(
     return [owner[slot] for slot in range(len(loads))]
 
 
-def shard_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shard_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each document's shard among 16 of nearly equal bytes, and as ``slot`` its place in there."""
     map_dir = f"{output_dir or scratch_folder(spark)}/slot_maps"
     return assign_shards(read_documents(spark, data_dir), map_dir).select(
@@ -203,7 +205,7 @@ def _best_move(
     for giver in sorted(range(len(held)), key=lambda shard: -totals[shard]):
         wanted = min(totals[giver] - mean, mean - totals[taker])
         gap = totals[giver] - totals[taker]
-        fitting = [(abs(loads[slot] - wanted), slot) for slot in held[giver] if 0 < loads[slot] < gap]
+        fitting = sorted(slot for slot in held[giver] if 0 < loads[slot] < gap)
         if fitting:
-            return giver, min(fitting)[1]
+            return giver, min(fitting, key=lambda slot: abs(loads[slot] - wanted))
     return None

@@ -1,5 +1,7 @@
 """The corpus tables of a data folder, and ways of bringing small decisions back to large rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,17 @@ def measured(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_and_count(rows))
 
 
-def apply_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+def apply_copies(
+    docs: DataFrame, key: Column, decisions: DataFrame, combine: Callable[[str], Column] = F.sum
+) -> DataFrame:
     """Each row of ``docs`` as many times as was decided, be that never.
 
     ``decisions`` has one row for each row of ``docs``: its ``key``, as ``row_key``, and ``copies``.
-    Rows with equal keys cannot be told apart, so together they yield the sum of their copies.
+    Rows with equal keys cannot be told apart, so ``combine`` says how many they yield together.
     """
     changed = measured(
         decisions.groupBy("row_key")
-        .agg(F.count("*").alias("present"), F.sum("copies").alias("wanted"))
+        .agg(F.count("*").alias("present"), combine("copies").alias("wanted"))
         .where(F.col("present") != F.col("wanted"))
         .selectExpr("row_key", "wanted div present AS each", "wanted % present AS rest")
     )
