@@ -29,8 +29,8 @@ def find_licenses(
     Each template is indexed under the two words of its first key phrase that are rarest in the
     corpus. Wherever a document has an indexed word, its postings vote for the place at which their
     template would begin. Places on which both postings agree are verified: the first key phrase
-    must stand exactly there, and the others within ``slack`` words of their positions. Since a match
-    needs its key phrases, the index loses none.
+    must stand exactly there, and the others within ``slack`` words of their positions. Since a
+    match needs its key phrases, the index loses none.
 
     A match has the template's ``label``, the ``template``'s number, the ``start`` of its first key
     phrase in words from 0, and a ``score``: the share of the template's words, weighted by inverse

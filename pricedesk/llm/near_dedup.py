@@ -283,7 +283,7 @@ def _with_likely_partner(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Re
 
 
 def _verified(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordBatch:
-    """Intersect whole sets, and link each component to the lowest one that it joins in its tile."""
+    """Intersect whole sets, and link each component to the lowest that it joins in its tile."""
     hashes, offsets = shingle_sets(tiles["text"], similarity.shingle_words)
     sizes, t = np.diff(offsets), similarity.threshold
     shingles = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.intp)

@@ -24,7 +24,8 @@ def shingles(text: str | None) -> set[tuple]:
 def by_all_pairs(rows: list[tuple]) -> Counter:
     sets = [(row[0], shingles(row[1])) for row in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 4 * len(a & b) >= 3 * len(a | b)]
+    pairs = combinations(linkable, 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
     lowest = lowest_ids((doc_id for doc_id, _ in sets if doc_id is not None), links)
     return Counter((doc_id, len(own), lowest.get(doc_id)) for doc_id, own in sets)
 
@@ -55,10 +56,11 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(2), 50)
-    docs = documents(spark, [*odd_rows(), (20, text, "a"), (21, text + " more", "b"), (22, text, "c")])
+    originals = [*odd_rows(), (20, text, "a")]
+    docs = documents(spark, [*originals, (21, text + " more", "b"), (22, text, "c")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows_of(kept, "doc_id", "text", "source")) == Counter({*odd_rows(), (20, text, "a")})
+    assert Counter(rows_of(kept, "doc_id", "text", "source")) == Counter(set(originals))
 
 
 def test_no_documents_give_no_rows(spark):
