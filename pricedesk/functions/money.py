@@ -29,16 +29,27 @@ def valued(price: Column, units: Column) -> Column:
     return cents(price.cast(PRICE) * units.cast(UNITS_FACTOR))
 
 
-def divide_and_round(dividend: Column, divisor: Column, places: int) -> Column:
+def divide_and_round(dividend: Column, divisor: Column, places: int, decimals: int = 12) -> Column:
     """The exact quotient rounded to ``places`` decimals, or null if the divisor is zero.
 
     Spark rounds the quotient of full-width decimals at its sixth place. The divisor is scaled
     so that this is the wanted place, which leaves no second rounding to go wrong. The dividend
-    may have up to twelve decimals and the divisor up to six.
+    may have up to ``decimals`` decimals, twelve at most, and the divisor up to six.
     """
     shift = 10 ** (6 - places)
     scaled_divisor = (divisor * shift).cast("decimal(38,6)")
-    return F.try_divide(dividend.cast("decimal(38,12)"), scaled_divisor) * shift
+    return F.try_divide(dividend.cast(f"decimal(38,{decimals})"), scaled_divisor) * shift
+
+
+def prorate(amount: Column, decimals: int, part: Column, whole: Column) -> Column:
+    """``amount`` times ``part`` over ``whole``, rounded to cents, without narrowing any of them.
+
+    A product keeps six decimals however wide it is. ``part`` may have five, so all but one of the
+    amount's ``decimals`` are moved over to the divisor.
+    """
+    shift = 10 ** (decimals - 1)
+    product = (amount * shift).cast("decimal(38,1)") * part
+    return cents(divide_and_round(product, whole * shift, 2, decimals=6))
 
 
 def divide_to_cents(dividend: Column, divisor: Column) -> Column:

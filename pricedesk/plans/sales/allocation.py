@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.money import (
     PRICE,
-    UNITS_FACTOR,
     cents,
+    divide_and_round,
     divide_to_cents,
+    prorate,
     ratio,
     sum_or_zero,
     valued,
@@ -27,12 +28,7 @@ from pricedesk.sources.reader import Sources
 # The difference per day and sold product that rounding the components' amounts can explain.
 RECONCILIATION_TOLERANCE = Decimal("0.05")
 
-# Narrow enough for the products below to keep all of their decimals, and wide enough for unit
-# prices up to 10^10 and daily amounts up to 10^15.
-_WEIGHT = "decimal(15,5)"
-_WEIGHT_SUM = "decimal(18,5)"
-_SHARED_AMOUNT = "decimal(22,7)"
-_LIST_PART = "decimal(18,4)"
+_WEIGHT = "decimal(28,5)"
 
 
 def allocate(sales: DataFrame, discounts_from_net_price: bool = False) -> DataFrame:
@@ -48,8 +44,8 @@ def allocate(sales: DataFrame, discounts_from_net_price: bool = False) -> DataFr
         {
             "revenue_share": ratio(F.col("price_part"), F.col("price_whole")),
             "cost_share": ratio(F.col("cost_part"), F.col("cost_whole")),
-            "allocated_revenue": _share_of("revenue", "price"),
-            "allocated_cost": _share_of("total_cost", "cost"),
+            "allocated_revenue": _share_of("revenue", 2, "price"),
+            "allocated_cost": _share_of("total_cost", 7, "cost"),
         }
     ).withColumns(
         {
@@ -75,15 +71,12 @@ def _with_shares(sales: DataFrame) -> DataFrame:
         whole, not_combo = F.col(f"{basis}_whole"), F.col("is_combo") != 1
         part = F.when(not_combo, 1).when(whole == 0, 0).otherwise(weight)
         fractions[f"{basis}_part"] = part.cast(_WEIGHT)
-        fractions[f"{basis}_whole"] = (
-            F.when(not_combo | (whole == 0), 1).otherwise(whole).cast(_WEIGHT_SUM)
-        )
+        fractions[f"{basis}_whole"] = F.when(not_combo | (whole == 0), 1).otherwise(whole)
     return summed.withColumns(fractions)
 
 
-def _share_of(amount: str, basis: str) -> Column:
-    scaled = F.col(amount).cast(_SHARED_AMOUNT) * F.col(f"{basis}_part")
-    share = divide_to_cents(scaled, F.col(f"{basis}_whole"))
+def _share_of(amount: str, decimals: int, basis: str) -> Column:
+    share = prorate(F.col(amount), decimals, F.col(f"{basis}_part"), F.col(f"{basis}_whole"))
     return F.when(F.col("is_combo") == 1, share).otherwise(cents(F.col(amount)))
 
 
@@ -106,15 +99,17 @@ def _with_list_price_and_discount(allocated: DataFrame, from_net_price: bool) ->
     part, whole = F.col("list_part"), F.col("list_whole")
     paid = F.col("net_unit_price" if from_net_price else "unit_price").cast(PRICE)
     discount_per_unit = regular - paid if from_net_price else F.col("discount")
+    # In tenths, a price times a weight has the six decimals that a product of any width keeps.
+    unpaid_tenths = part * 10 - (paid * 10).cast("decimal(19,1)") * whole
+    discount = cents(divide_and_round(unpaid_tenths, whole * 10, 2, decimals=6))
+    plain_revenue, list_revenue = valued(F.col("unit_price"), units), prorate(units, 6, part, whole)
     return (
-        allocated.withColumns(
-            {"list_part": list_part.cast(_LIST_PART), "list_whole": list_whole.cast(_WEIGHT_SUM)}
-        )
+        allocated.withColumns({"list_part": list_part, "list_whole": list_whole})
         .withColumns(
             {
                 "list_price": ratio(part, whole),
-                "list_revenue": divide_to_cents(part * units.cast(UNITS_FACTOR), whole),
-                "discount": divide_to_cents(part - paid * whole, whole),
+                "list_revenue": F.when(unpromoted, plain_revenue).otherwise(list_revenue),
+                "discount": F.when(whole == 1, cents(part - paid)).otherwise(discount),
             }
         )
         .withColumn("discount_valued", valued(discount_per_unit, units))
