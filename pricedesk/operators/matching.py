@@ -4,76 +4,80 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators.components import linked_groups
 from pricedesk.operators.ranking import first_per_group
-from pricedesk.operators.totals import with_group_sums
+from pricedesk.operators.totals import in_ordered_blocks, with_running_sums
 from pricedesk.sources.scratch import materialize, materialize_and_count
 
-# The most candidates of one connected group that a single task will walk through.
-GROUP_LIMIT = 200_000
+# The most candidates of one connected group that a task walks through in one round.
+WALK_LENGTH = 2_000_000
 
-# Passes that may leave over half of the candidates undecided before groups are split off.
+# Passes that may leave over half of the candidates undecided before the walking begins.
 _SLOW_PASSES = 2
 
+_PAIR = ["left", "right", "score"]
 
-def greedy_matching(candidates: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+
+def greedy_matching(candidates: DataFrame, walk_length: int = WALK_LENGTH) -> DataFrame:
     """The pairs accepted by going down the ranking and skipping those with an end in use.
 
     ``candidates`` has distinct ``left`` and ``right`` and a ``score``; they rank by score
     descending, then by both ends. A pair that is the best at both of its ends is accepted by
-    any such walk, so each pass accepts all of these at once and drops their rivals. Long chains
-    of displacement give up one pair a pass; when that shows, connected groups of at most
-    ``group_limit`` pairs are walked directly, in parallel, and larger ones go on with passes.
+    any such walk, so a pass accepts all of these at once and drops their rivals. That soon leaves
+    only chains of displacement. Each further round walks the ``walk_length`` best remaining pairs
+    of every connected group, so the number of rounds does not follow the length of a chain.
     """
-    remaining, count = materialize_and_count(candidates.select("left", "right", "score"))
-    accepted = [remaining.limit(0)]
-    slow_passes, patience = 0, _SLOW_PASSES
+    remaining, count = materialize_and_count(candidates.select(*_PAIR))
+    accepted, slow_passes = [remaining.limit(0)], 0
     while count:
-        if slow_passes < patience:
-            won, rest = _accept_mutual_best(remaining)
+        if slow_passes < _SLOW_PASSES:
+            won = materialize(_mutual_best(remaining))
         else:
-            won, rest = _walk_small_groups(remaining, group_limit)
-            slow_passes, patience = 0, 2 * patience
+            if "root" not in remaining.columns:
+                remaining = materialize(linked_groups(remaining, "left", "right"))
+            won = materialize(_walk_best(remaining, walk_length))
         accepted.append(won)
+        rest = remaining.join(won, "left", "left_anti").join(won, "right", "left_anti")
         previous = count
         remaining, count = materialize_and_count(rest)
         slow_passes += 2 * count > previous
     return reduce(DataFrame.unionByName, accepted)
 
 
-def _accept_mutual_best(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _mutual_best(pairs: DataFrame) -> DataFrame:
     best_of_left = first_per_group(pairs, ["left"], [F.desc("score"), "right"])
     best_of_right = first_per_group(pairs, ["right"], [F.desc("score"), "left"])
-    won = materialize(best_of_left.join(best_of_right, ["left", "right"], "left_semi"))
-    return won, pairs.join(won, "left", "left_anti").join(won, "right", "left_anti")
+    return best_of_left.join(best_of_right, ["left", "right"], "left_semi")
+
 
+def _walk_best(grouped: DataFrame, walk_length: int) -> DataFrame:
+    """Walk the top of each group's ranking. An end is numbered by the best rank it occurs in."""
 
-def _walk_small_groups(pairs: DataFrame, group_limit: int) -> tuple[DataFrame, DataFrame]:
     # Defined here so that it travels with the job and needs no package on the executors.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, used = None, set()
+        used: set[int] = set()
         for batch in batches:
             accepted = []
-            for pair in batch.to_pylist():
-                if pair["root"] != group:
-                    group, used = pair["root"], set()
-                ends = {(side, repr(pair[side])) for side in ("left", "right")}
-                is_free = used.isdisjoint(ends)
-                accepted.append(is_free)
-                if is_free:
-                    used |= ends
+            numbers = (batch[name].to_numpy().tolist() for name in ("rank", "left_id", "right_id"))
+            for rank, left, right in zip(*numbers, strict=True):
+                if rank == 1:
+                    used.clear()
+                accepted.append(left not in used and right not in used)
+                if accepted[-1]:
+                    used.update((left, right))
             yield batch.filter(accepted)
 
-    grouped = materialize(linked_groups(pairs, "left", "right"))
-    sized = with_group_sums(grouped, ["root"], {"size": F.lit(1)})
-    small = F.col("size") <= group_limit
-    won = (
-        sized.where(small)
+    order = [F.desc("score"), "left", "right"]
+    numbered = (
+        in_ordered_blocks(grouped, ["root"], order)
+        .transform(with_running_sums, ["root"], order, {"rank": F.lit(1)})
+        .where(F.col("rank") <= walk_length)
         .repartition("root")
-        .sortWithinPartitions("root", F.desc("score"), "left", "right")
-        .mapInArrow(walk, sized.schema)
+        .withColumn("left_id", F.min("rank").over(Window.partitionBy("root", "left")))
+        .withColumn("right_id", -F.min("rank").over(Window.partitionBy("root", "right")))
+        .sortWithinPartitions("root", "rank")
     )
-    return materialize(won.select(*pairs.columns)), sized.where(~small).select(*pairs.columns)
+    return numbered.mapInArrow(walk, numbered.schema).select(*_PAIR)

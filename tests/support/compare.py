@@ -40,9 +40,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal column names and rows: doubles up to rounding error, everything else exactly."""
+    """Equal names, kinds of type and rows: doubles up to rounding error, all else exactly."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
+    for got, wanted in zip(actual.schema, expected.schema, strict=True):
+        assert _kind(got.type) == _kind(wanted.type), f"{got} should be like {wanted.type}"
     inexact = {field.name for field in actual.schema if pa.types.is_floating(field.type)}
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -54,5 +56,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
                 raise AssertionError(f"{name} is {got!r}, expected {wanted!r}, in {row}")
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """The type without its width, which the two engines choose differently."""
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return "exact number"
+    return "float" if pa.types.is_floating(data_type) else str(data_type).removeprefix("large_")
+
+
 def _is_close(got: float | None, wanted: float | None) -> bool:
     return None not in (got, wanted) and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -1,5 +1,6 @@
 """The generic operators against brute force, with limits set low enough to reach every path."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -27,6 +28,7 @@ from pricedesk.operators.totals import (
     with_running_sums,
 )
 from tests.support.compare import rows_of
+from tests.support.effort import plans_written
 from tests.support.tables import frame
 
 
@@ -140,8 +142,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, rng):
     assert rows_of(roots) == [(node, node // 1000 * 1000) for node in members]
 
 
-@pytest.mark.parametrize(("chain_length", "group_limit"), [(150, 1000), (5, 2)])
-def test_greedy_matching_with_a_chain_of_displacement(spark, rng, chain_length, group_limit):
+@pytest.mark.parametrize(("chain_length", "walk_length"), [(150, 1000), (150, 100)])
+def test_greedy_matching_with_a_chain_of_displacement(spark, rng, chain_length, walk_length):
     pairs = [(f"s{rng.randrange(6)}", f"p{rng.randrange(6)}") for _ in range(9)]
     chain = [(f"c{n:03d}", f"c{n + step:03d}") for n in range(chain_length) for step in (0, 1)]
     scores = {pair: rng.choice([0.5, 0.9]) for pair in pairs} | dict.fromkeys(chain, 0.7)
@@ -151,7 +153,9 @@ def test_greedy_matching_with_a_chain_of_displacement(spark, rng, chain_length,
         if all(left != won[0] and right != won[1] for won in expected):
             expected.append((left, right, score))
     table = frame(spark, candidates, "left string, right string, score double")
-    accepted = greedy_matching(table, group_limit)
+    with plans_written() as steps:
+        accepted = greedy_matching(table, walk_length)
+    assert sum("MapInArrow" in step for step in steps) == math.ceil(len(chain) / walk_length)
     assert rows_of(accepted, "left", "right", "score") == sorted(expected)
 
 
