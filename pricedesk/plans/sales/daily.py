@@ -51,17 +51,17 @@ def daily_sales(
 ) -> DailySales:
     """Sum the enriched order lines per day.
 
-    Lines are summed before the lookups, so a best seller reaches them with a few rows a day. Packs
-    and attributes are resolved once per variant, which leaves the sales a single join for them.
+    Lines are read once and summed before the lookups, so a best seller reaches those with a few
+    rows a day. Packs and attributes are resolved once per variant, and joined to the sums once.
     """
     sources.require(*SALES_SOURCES)
-    lines = sold_lines(sources.order_lines, settings)
-    summed, variants = run_together(
+    summed = materialize(_summed_lines(sources, settings))
+    promoted, variants = run_together(
         sources.spark,
-        partial(_summed_lines, lines, sources, settings, whole_offer_prices),
-        lambda: materialize(with_products(lines.select(*VARIANT).distinct(), sources)),
+        partial(with_cost_and_promotion, summed, sources, settings, whole_offer_prices),
+        lambda: materialize(with_products(summed.select(*VARIANT).distinct(), sources)),
     )
-    expanded = with_units(look_up(summed, variants, VARIANT))
+    expanded = with_units(look_up(promoted, variants, VARIANT))
     enriched = with_stock(expanded, sources.supply_stock, settings)
     if _sprawls(variants, settings):
         # The master's spelling replaces the shop's, which may merge most of the variants.
@@ -84,15 +84,12 @@ def daily_sales(
     return DailySales(priced, split)
 
 
-def _summed_lines(
-    lines: DataFrame, sources: Sources, settings: Settings, whole_offer_prices: bool
-) -> DataFrame:
+def _summed_lines(sources: Sources, settings: Settings) -> DataFrame:
     amounts = ("quantity", "revenue", "gross_value", "net_value")
     return (
-        with_customer_cluster(lines, sources.leader_tiers)
+        with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
         .groupBy(*VARIANT, "order_day", "order_month", "facility", "customer_cluster")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .transform(with_cost_and_promotion, sources, settings, whole_offer_prices)
     )
 
 
