@@ -11,25 +11,24 @@ from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
 
-# A cost further than this factor from its product's usual cost is suspect.
+# Beyond this factor from the usual cost, a slipped decimal point is likelier than a real change.
 OUTLIER_FACTOR = 3
-MIN_COSTS = 3
 
 
 def suspect_periods(periods: DataFrame) -> DataFrame:
-    """The periods whose cost is far from ``usual_cost``, the lower median of the positive ones.
+    """The periods whose cost is not positive, or is far from the product's ``usual_cost``.
 
-    A product has at most one period per calendar day, so its costs fit in a list.
+    That is the lower median of its positive costs, and null without any. A product has at most one
+    period per calendar day, so its costs fit in a list.
     """
     cost, usual, known = F.col("sku_cost"), F.col("usual_cost"), F.array_size("costs")
     costs = F.sort_array(F.collect_list(F.when(cost > 0, cost))).alias("costs")
     return (
         periods.groupBy("sku")
         .agg(costs, F.collect_list(F.struct("valid_from", "valid_to", cost)).alias("periods"))
-        .where(known >= MIN_COSTS)
         .withColumn("usual_cost", F.get("costs", ((known - 1) / 2).cast("int")))
         .select("sku", F.inline("periods"), usual)
-        .where((cost > usual * OUTLIER_FACTOR) | (cost * OUTLIER_FACTOR < usual))
+        .where((cost <= 0) | (cost > usual * OUTLIER_FACTOR) | (cost * OUTLIER_FACTOR < usual))
     )
 
 
@@ -47,7 +46,7 @@ def with_misstated_cost(suspects: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def suspect_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Zero and tenfold cost entries that took effect, and how much cost each has misstated."""
+    """Costs in effect that are zero or over three times off the usual, and what they misstated."""
     sources = Sources.from_folder(spark, data_dir)
     suspects = materialize(suspect_periods(cost_periods(sources.cost_changes, settings)))
     return with_misstated_cost(suspects, counted_lines(sources.order_lines, settings))

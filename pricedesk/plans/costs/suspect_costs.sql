@@ -7,13 +7,12 @@ WITH periods AS (
     FROM periods
     WHERE sku_cost > 0
     GROUP BY sku
-    HAVING count(*) >= 3
 )
 SELECT p.*, usual_cost, coalesce(sum(l.quantity), 0) AS quantity,
-       coalesce(round(sum((sku_cost - usual_cost) * l.quantity::DECIMAL(19, 3)), 2), 0)
+       round(sum((sku_cost - usual_cost) * coalesce(l.quantity, 0)::DECIMAL(19, 3)), 2)
            AS misstated_cost
 FROM periods p
-JOIN usual USING (sku)
+LEFT JOIN usual USING (sku)
 LEFT JOIN counted_lines l ON l.sku = p.sku AND order_day BETWEEN valid_from AND valid_to
-WHERE sku_cost > 3 * usual_cost OR 3 * sku_cost < usual_cost
+WHERE sku_cost <= 0 OR sku_cost > 3 * usual_cost OR 3 * sku_cost < usual_cost
 GROUP BY ALL
