@@ -7,13 +7,13 @@ its own following weeks. A negative amount taken means that sales rose there as
 Single spells are noisy, so each comes with the standard error of its net effect.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import QUANTITY, ratio, sum_or_zero
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.promotions.calendar import promoted_days
-from pricedesk.plans.promotions.spells import SPELL, measurable_spells, product_days
+from pricedesk.plans.promotions.spells import BASELINE_DAYS, SPELL, product_days, spells
 from pricedesk.plans.sales.lines import counted_lines
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
@@ -97,20 +97,20 @@ def _excess(sold: str, normal: str, period: Column, baseline: Column) -> Column:
     return total(sold, period) - usual_ratio * total(normal, period)
 
 
-def _variance(sold: str, period: Column, baseline: Column) -> Column:
-    """Aggregate: the variance of ``_excess``, going by how the baseline's days vary."""
-    days = F.count_if(period)
-    daily = F.var_samp(F.when(baseline, F.col(sold)))
-    return daily * days * (1 + F.try_divide(days, F.count_if(baseline)))
+def _daily_variance(sold: str, baseline: Column) -> Column:
+    """Aggregate: how much the baseline's days vary."""
+    return F.var_samp(F.when(baseline, F.col(sold)))
 
 
-def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
-    """Per promotion spell, the extra quantity and the parts of it taken from other sales."""
-    lines = counted_lines(sources.order_lines, settings).where(F.col("quantity") > 0)
-    promoted = materialize(promoted_days(sources.promo_calendar))
-    days = materialize(product_days(lines.where(F.isnull("item_pack_sku")), promoted))
-    orders = F.count_distinct("order_id").alias("orders")
-    traffic = materialize(lines.groupBy(F.col("order_day").alias("day")).agg(orders))
+def _spell_days(
+    sales: DataFrame, traffic: DataFrame, sources: Sources, settings: Settings
+) -> DataFrame:
+    """Each spell's days with its baseline and aftermath, as far as they lie within the input.
+
+    ``traffic`` has the ``orders`` of each ``day``, or another measure of how busy it was.
+    """
+    promoted = materialize(promoted_days(sources.promo_calendar, settings))
+    days, traffic = materialize(product_days(sales, promoted)), materialize(traffic)
     rates = materialize(_normal_rates(days, traffic)).withColumnRenamed("sku", "member")
 
     families = sources.product_master.select("sku", "product_family")
@@ -126,23 +126,54 @@ def cannibalization(sources: Sources, settings: Settings) -> DataFrame:
         .join(rates, "member")
     )
     last_day = F.least(F.col("end_day") + AFTERMATH_DAYS, F.lit(settings.run_date))
-    spell_days = (
-        measurable_spells(promoted, settings)
+    first_day = F.greatest(F.col("start_day") - BASELINE_DAYS, F.lit(settings.input_start))
+    campaigns = promoted.select("sku", "promo_day", "campaign").toDF("sku", "day", "day_campaign")
+    return (
+        spells(promoted)
+        .where(F.col("start_day") <= settings.run_date)
+        .where(F.col("end_day") >= settings.input_start)
         .join(families, "sku", "left")
-        .withColumn("day", F.explode(F.sequence("baseline_start", last_day)))
-        .join(days, ["sku", "day"], "left")
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .join(days.join(campaigns, ["sku", "day"], "left"), ["sku", "day"], "left")
         .fillna({"promoted": False})
         .transform(look_up, traffic, ["day"])
         .transform(_with_circle, "family", "product_family", siblings, days)
         .transform(_without_own_share, siblings)
         .transform(_with_circle, "packs", "sku", look_up(packs, rates, ["member"]), days)
     )
-    return _effects(spell_days)
 
 
-def _effects(spell_days: DataFrame) -> DataFrame:
+def _online_spell_days(sources: Sources, settings: Settings) -> DataFrame:
+    lines = counted_lines(sources.order_lines, settings).where(F.col("quantity") > 0)
+    orders = F.count_distinct("order_id").alias("orders")
+    traffic = lines.groupBy(F.col("order_day").alias("day")).agg(orders)
+    return _spell_days(lines.where(F.isnull("item_pack_sku")), traffic, sources, settings)
+
+
+def _in_spell() -> Column:
+    return F.col("day").between(F.col("start_day"), F.col("end_day"))
+
+
+def _spell_effects(spell_days: DataFrame) -> DataFrame:
+    """One row per spell, under the ``campaign`` that opened it."""
+    return _effects(spell_days.withColumn("campaign", F.col("first_campaign")), _in_spell())
+
+
+def _campaign_effects(spell_days: DataFrame) -> DataFrame:
+    """One row per spell and ``campaign`` in it, each credited with its own days."""
+    own_campaign = F.when(_in_spell(), F.col("day_campaign"))
+    listed = spell_days.withColumn("campaigns", F.collect_set(own_campaign).over(_spell()))
+    each = listed.withColumn("campaign", F.explode("campaigns"))
+    return _effects(each, own_campaign.eqNullSafe(F.col("campaign")))
+
+
+def _spell() -> WindowSpec:
+    return Window.partitionBy("sku", "start_day")
+
+
+def _effects(spell_days: DataFrame, during: Column) -> DataFrame:
+    """A spell's campaigns have the same baseline, and share its aftermath by their extra sales."""
     day, unpromoted = F.col("day"), ~F.col("promoted")
-    during = day.between(F.col("start_day"), F.col("end_day"))
     before, after = unpromoted & (day < F.col("start_day")), unpromoted & (day > F.col("end_day"))
 
     def taken(sold: str, normal: str, period: Column) -> Column:
@@ -153,29 +184,50 @@ def _effects(spell_days: DataFrame) -> DataFrame:
 
     # Products of a family that are promoted together share its loss instead of each claiming it.
     claimants = F.greatest(promoted_in_family(during) - promoted_in_family(before), F.lit(1.0))
-    variance = (
-        _variance("quantity", during | after, before)
-        + _variance("family_sold", during, before) / F.pow(claimants, 2)
-        + _variance("packs_sold", during, before)
-    )
     estimates = {
+        "promo_quantity": sum_or_zero(F.when(during, F.col("quantity")), QUANTITY),
         "extra_quantity": _excess("quantity", "orders", during, before),
         "taken_from_family": taken("family_sold", "family_normal", during) / claimants,
         "taken_from_packs": taken("packs_sold", "packs_normal", during),
         "taken_from_later_weeks": taken("quantity", "orders", after),
-        "standard_error": F.sqrt(variance),
+        "own_variance": _daily_variance("quantity", before),
+        "other_variance": _daily_variance("family_sold", before) / F.pow(claimants, 2)
+        + _daily_variance("packs_sold", before),
+        "usual_quantity": F.avg(F.when(before, F.col("quantity"))),
+        "days": F.count_if(during),
+        "days_before": F.count_if(before),
+        "days_after": F.count_if(after),
     }
+    gain = F.greatest("extra_quantity", F.lit(0.0))
+    by_days = F.col("days") / F.sum("days").over(_spell())
+    figures = ("extra_quantity", *_LOSSES, "standard_error")
+    keys = [*SPELL, "campaign", "product_family"]
     return (
         spell_days.fillna(0, ["quantity", "family_sold", "family_promoted", "packs_sold"])
-        .groupBy(*SPELL, F.col("first_campaign").alias("campaign"), "product_family")
-        .agg(
-            sum_or_zero(F.when(during, F.col("quantity")), QUANTITY).alias("promo_quantity"),
-            *(F.round(estimate, 3).alias(name) for name, estimate in estimates.items()),
-        )
+        .groupBy(keys)
+        .agg(*(estimate.alias(name) for name, estimate in estimates.items()))
+        .withColumn("share", F.coalesce(ratio(gain, F.sum(gain).over(_spell())), by_days))
+        .withColumn("taken_from_later_weeks", F.col("taken_from_later_weeks") * F.col("share"))
+        .withColumn("standard_error", _standard_error())
+        .select(*keys, "promo_quantity", *(F.round(name, 3).alias(name) for name in figures))
         .transform(_with_net_effect)
     )
 
 
+def _standard_error() -> Column:
+    """Of the net effect: the noise of the compared days, and that of the baseline's mean.
+
+    A day's variance is taken to grow with its sales, as that of a count does.
+    """
+    days, later, share = F.col("days"), F.col("days_after"), F.col("share")
+    as_usual_days = F.greatest(ratio(F.col("promo_quantity"), F.col("usual_quantity")), days)
+    baseline = F.col("days_before")
+    own = as_usual_days + share**2 * later + ratio((days + share * later) ** 2, baseline)
+    others = days + ratio(days**2, baseline)
+    never_sold = F.when(F.col("usual_quantity") == 0, F.col("promo_quantity")).otherwise(0)
+    return F.sqrt(F.col("own_variance") * own + F.col("other_variance") * others + never_sold)
+
+
 def _with_net_effect(effects: DataFrame) -> DataFrame:
     """Add what is left of the extra quantity, and the share lost where noise does not drown it."""
     extra, lost = F.col("extra_quantity"), sum(map(F.col, _LOSSES))
@@ -188,15 +240,23 @@ def _with_net_effect(effects: DataFrame) -> DataFrame:
 
 
 def by_campaign(effects: DataFrame) -> DataFrame:
-    """Pool the spells that have a baseline, treating their errors as independent."""
+    """Pool each campaign's spells, treating their errors as independent.
+
+    The effects are those of its ``measured_spells``, which had unpromoted days to compare with.
+    """
+    measured = F.isnotnull("extra_quantity") & F.isnotnull("standard_error")
+
+    def pooled(value: Column) -> Column:
+        return F.sum(F.when(measured, value))
+
     return (
-        effects.where(F.isnotnull("extra_quantity") & F.isnotnull("standard_error"))
-        .groupBy("campaign")
+        effects.groupBy("campaign")
         .agg(
             F.count("*").alias("spell_count"),
+            F.count_if(measured).alias("measured_spells"),
             F.sum("promo_quantity").cast(QUANTITY).alias("promo_quantity"),
-            *(F.round(F.sum(name), 3).alias(name) for name in ("extra_quantity", *_LOSSES)),
-            F.round(F.sqrt(F.sum(F.pow("standard_error", 2))), 3).alias("standard_error"),
+            *(F.round(pooled(F.col(name)), 3).alias(name) for name in ("extra_quantity", *_LOSSES)),
+            F.round(F.sqrt(pooled(F.pow("standard_error", 2))), 3).alias("standard_error"),
         )
         .transform(_with_net_effect)
     )
@@ -206,11 +266,31 @@ def promo_cannibalization(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How much of a promotion's extra sales came from related products, packs and later weeks."""
-    return cannibalization(Sources.from_folder(spark, data_dir), settings)
+    return _spell_effects(_online_spell_days(Sources.from_folder(spark, data_dir), settings))
 
 
 def campaign_net_uplift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each campaign's extra quantity after cannibalization, with its standard error."""
-    return by_campaign(cannibalization(Sources.from_folder(spark, data_dir), settings))
+    spell_days = _online_spell_days(Sources.from_folder(spark, data_dir), settings)
+    return by_campaign(_campaign_effects(spell_days))
+
+
+def store_campaign_net_uplift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each campaign's extra quantity in the walk-in stores, and what it displaced there.
+
+    On a shelf, the related products are those of the same family and brand. Tills record no
+    orders, so a day's traffic is the number of products that sold, summed over the stores.
+    """
+    sources = Sources.from_folder(spark, data_dir)
+    sales = sources.store_sales.withColumnRenamed("sale_day", "order_day").where(
+        (F.col("order_day") >= settings.input_start) & (F.col("quantity") > 0)
+    )
+    traffic = sales.groupBy("order_day").count().toDF("day", "orders")
+    shelf = F.concat("product_family", F.lit("\n"), "brand")
+    shelved = sources.product_master.withColumn("product_family", shelf)
+    spell_days = _spell_days(sales, traffic, sources.replace(product_master=shelved), settings)
+    return by_campaign(_campaign_effects(spell_days))

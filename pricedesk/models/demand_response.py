@@ -43,8 +43,8 @@ def _sales_by_promotion(sources: Sources, settings: Settings) -> DataFrame:
     """Per product and cluster, its days, quantities and prices with and without promotion."""
     in_input = F.col("order_day").between(settings.input_start, settings.run_date)
     lines = shelf_lines(sources.order_lines, settings).where(in_input)
-    calendar = promoted_days(sources.promo_calendar).withColumnRenamed("promo_day", "order_day")
-    calendar = calendar.where(in_input)
+    calendar = promoted_days(sources.promo_calendar, settings)
+    calendar = calendar.withColumnRenamed("promo_day", "order_day").where(in_input)
     promoted, demand = F.isnotnull("campaign"), F.col("demand")
     recent = F.col("order_day") > settings.run_date - timedelta(RECENT_DAYS)
 
@@ -57,6 +57,17 @@ def _sales_by_promotion(sources: Sources, settings: Settings) -> DataFrame:
     def days_since(day: Column) -> Column:
         return F.datediff(F.lit(settings.run_date), day) + 1
 
+    def latest(price: str, days: Column) -> Column:
+        return F.max_by(price, F.when(days, F.col("order_day")))
+
+    # What stands for today's shelf price: the first of these that there is.
+    prices = {
+        "recent": F.median(F.when(recent & ~promoted, F.col("price"))),
+        "last_unpromoted": latest("price", ~promoted),
+        "declared_regular": latest("regular_price", F.col("regular_price") > 0),
+        "last_promoted": latest("price", promoted),
+    }
+    basis = F.coalesce(*(F.when(price.isNotNull(), name) for name, price in prices.items()))
     promotions = calendar.groupBy("sku").agg(
         F.count("*").alias("promo_days"), F.min("order_day").alias("first_promo")
     )
@@ -74,7 +85,8 @@ def _sales_by_promotion(sources: Sources, settings: Settings) -> DataFrame:
             sold(recent & promoted).alias("recent_promo_sold"),
             sold(recent & ~promoted).alias("recent_plain_sold"),
             F.log(mean_price(promoted) / mean_price(~promoted)).alias("log_price_ratio"),
-            cents(F.median(F.when(recent & ~promoted, F.col("price")))).alias("current_price"),
+            F.coalesce(*map(cents, prices.values())).alias("current_price"),
+            basis.alias("price_basis"),
         )
         .join(promotions, "sku", "left")
         .join(sources.product_master.select("sku", "category"), "sku", "left")
@@ -118,14 +130,16 @@ def _with_peer_elasticity(offers: DataFrame) -> DataFrame:
 
 
 def demand_models(sources: Sources, settings: Settings) -> DataFrame:
-    """``elasticity``, ``current_price`` and ``weekly_units`` of what sold unpromoted lately."""
+    """``elasticity``, ``current_price`` and ``weekly_units`` of every offer that ever sold.
+
+    ``price_basis`` tells where the current price comes from: recent unpromoted sales, if any.
+    """
     slope, curvature = _evidence()
     promo_lift = F.exp(F.col("elasticity") * F.col("log_price_ratio"))
     unpromoted_sold = F.col("recent_plain_sold") + F.col("recent_promo_sold") / promo_lift
     return (
         _with_peer_elasticity(materialize(_sales_by_promotion(sources, settings)))
-        .where(F.isnotnull("current_price"))
         .withColumn("elasticity", F.round(_newton_step(slope, curvature + PEER_WEIGHT), 4))
         .withColumn("weekly_units", unpromoted_sold * 7 / RECENT_DAYS)
-        .select(*OFFER, "elasticity", "current_price", "weekly_units")
+        .select(*OFFER, "elasticity", "current_price", "price_basis", "weekly_units")
     )

@@ -123,4 +123,4 @@ def weekly_demand_forecast(
         first_week = tomorrow - timedelta(days=tomorrow.weekday(), weeks=HORIZON_WEEKS)
     sources = Sources.from_folder(spark, data_dir)
     lines = counted_lines(sources.order_lines, settings)
-    return forecast_weeks(lines, promoted_days(sources.promo_calendar), first_week)
+    return forecast_weeks(lines, promoted_days(sources.promo_calendar, settings), first_week)

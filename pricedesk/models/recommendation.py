@@ -11,6 +11,7 @@ each of which overrides the one before:
 
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,10 @@ def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame
     )
 
 
+def _exactly(fraction: float) -> Decimal:
+    return Decimal(str(fraction))
+
+
 def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
     """Choose a price for demand models with ``unit_cost``, competitor prices and a search flag.
 
@@ -63,16 +68,19 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
     """
     price, cost, elasticity = F.col("current_price"), F.col("unit_cost"), F.col("elasticity")
     plausible = F.filter("competitor_prices", lambda p: ~too_low(p, price) & ~too_high(p, price))
-    premium = F.when(F.col("most_searched") == 1, 0.0).otherwise(rules.competitor_premium)
+    premium = F.when(F.col("most_searched") == 1, 0).otherwise(_exactly(rules.competitor_premium))
     peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(float("inf"))
-    lowest, highest = price * (1 - rules.max_step), price * (1 + rules.max_step)
+    # Each limit is rounded towards the side that it allows, so a price in cents can keep it.
+    step = F.floor(price * _exactly(rules.max_step), 2)
+    ceiling = F.floor(F.col("competitor_price") * (1 + premium), 2)
+    floor = F.ceil(cost * (1 + _exactly(rules.min_markup)), 2)
     stages = (
         offers.withColumn("competitor_price", F.array_min(plausible))
         .withColumn("unit_cost", F.when((cost > 0) & ~too_high(cost, price), cost))
         .withColumn("ideal", F.when(cost.isNull(), price).otherwise(peak))
-        .withColumn("competitive", F.least("ideal", F.col("competitor_price") * (1 + premium)))
-        .withColumn("profitable", F.greatest("competitive", cost * (1 + rules.min_markup)))
-        .withColumn("stepped", clamp(F.col("profitable"), lowest, highest))
+        .withColumn("competitive", F.least("ideal", ceiling))
+        .withColumn("profitable", F.greatest("competitive", floor))
+        .withColumn("stepped", clamp(F.col("profitable"), price - step, price + step))
     )
     decided_by = (
         F.when(F.col("stepped") != F.col("profitable"), "max_step")
@@ -86,6 +94,7 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
     return stages.withColumn("recommended_price", cents(F.col("stepped"))).select(
         *OFFER,
         price,
+        "price_basis",
         cost,
         "competitor_price",
         "most_searched",

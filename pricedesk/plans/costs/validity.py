@@ -14,7 +14,7 @@ from pricedesk.functions.money import COST, QUANTITY_FACTOR
 from pricedesk.operators.copies import repeat_rows
 from pricedesk.operators.joins import join_date_ranges
 from pricedesk.plans.sales.lines import sold_lines
-from pricedesk.settings import DEFAULTS, FACILITY, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources, read_source
 
 HISTORY_START = date(2021, 1, 1)
@@ -22,8 +22,8 @@ HISTORY_START = date(2021, 1, 1)
 _RECORD = ["sku", "registered_day", "sku_cost", "tax"]
 
 
-def _records(cost_changes: DataFrame) -> DataFrame:
-    usable = (F.col("facility") == FACILITY) & F.isnotnull("sku") & F.isnotnull("registered_at")
+def _records(cost_changes: DataFrame, facility: str) -> DataFrame:
+    usable = (F.col("facility") == facility) & F.isnotnull("sku") & F.isnotnull("registered_at")
     dated = cost_changes.where(usable).withColumn("registered_day", F.to_date("registered_at"))
     return dated.select(*_RECORD)
 
@@ -65,13 +65,13 @@ def _deciding_records(records: DataFrame, run_date: date) -> DataFrame:
 
 def cost_periods(cost_changes: DataFrame, settings: Settings) -> DataFrame:
     """The intervals that cover at least one day. Those of one product never overlap."""
-    deciding = _deciding_records(_records(cost_changes), settings.run_date)
+    deciding = _deciding_records(_records(cost_changes, settings.home_facility), settings.run_date)
     return deciding.where(F.col("valid_from") <= F.col("valid_to"))
 
 
 def cost_intervals(cost_changes: DataFrame, settings: Settings) -> DataFrame:
     """Every record with its interval. Those overtaken on their own day end before they start."""
-    records = _records(cost_changes)
+    records = _records(cost_changes, settings.home_facility)
     deciding = _deciding_records(records, settings.run_date)
     overtaken = (
         records.withColumn("copies", F.lit(1))

@@ -7,23 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import PRICE
-from pricedesk.settings import COUNTRY, FACILITY
+from pricedesk.settings import COUNTRY, DEFAULTS, Settings
 from pricedesk.sources.reader import read_source
 
 FEEDS = ("tracking", "offers")
 
-# The states of the hand-kept calendar, and the words that mark its placeholder products.
-TRACKED_STATES = ("LIMA", "TJL")
+# The words that mark placeholder products in the hand-kept calendar.
 PLACEHOLDER_SKU = "(?i)nuevo|crear"
 
-# Each feed has its own code for the north.
-NORTH_STATE = {"tracking": "TJL", "offers": "TRJ"}
 
-
-def usable_entries(promo_calendar: DataFrame) -> DataFrame:
+def usable_entries(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     """Our country's complete entries, with ``promo_day`` and the state in upper case."""
     feed, state = F.col("feed"), F.col("state_code")
-    tracked = state.isin(*TRACKED_STATES) & ~F.col("sku").rlike(PLACEHOLDER_SKU)
+    tracked_states = [facility.tracking_state for facility in settings.facilities]
+    tracked = state.isin(tracked_states) & ~F.col("sku").rlike(PLACEHOLDER_SKU)
     return promo_calendar.where(
         (F.col("country") == COUNTRY)
         & (F.isnotnull("sku") & F.isnotnull("effective_at") & state.isNotNull())
@@ -45,24 +42,28 @@ def _feeds_side_by_side(entries: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def first_entries(promo_calendar: DataFrame) -> DataFrame:
+def first_entries(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     """Per feed, day, state and product, the campaign and price of the day's first entry."""
     keys = ["feed", "promo_day", "state_code", "sku"]
     return (
-        usable_entries(promo_calendar)
+        usable_entries(promo_calendar, settings)
         .groupBy(*keys)
         .agg(F.min(_entry_in_order()).alias("first"))
         .select(*keys, "first.campaign", "first.regular_price")
     )
 
 
-def effective_promotions(promo_calendar: DataFrame, whole_offer_prices: bool = False) -> DataFrame:
-    """Per day and product, the campaign and regular price that hold at our facility.
+def effective_promotions(
+    promo_calendar: DataFrame, settings: Settings, whole_offer_prices: bool = False
+) -> DataFrame:
+    """Per day and product, the campaign and regular price that hold at the home facility.
 
     Each is the hand-kept value if there is one, else the shop's. ``whole_offer_prices`` rounds
     the shop's prices to whole amounts.
     """
-    entries = usable_entries(promo_calendar).where(F.col("state_code") == FACILITY)
+    home = settings.home
+    state = F.when(F.col("feed") == "tracking", home.tracking_state).otherwise(home.offers_state)
+    entries = usable_entries(promo_calendar, settings).where(F.col("state_code") == state)
     offer_price = F.col("offers.regular_price")
     if whole_offer_prices:
         offer_price = F.round(offer_price).cast(PRICE)
@@ -74,16 +75,19 @@ def effective_promotions(promo_calendar: DataFrame, whole_offer_prices: bool = F
     )
 
 
-def promoted_days(promo_calendar: DataFrame) -> DataFrame:
+def promoted_days(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     """The ``effective_promotions`` that name a campaign."""
-    return effective_promotions(promo_calendar).where(F.isnotnull("campaign"))
+    return effective_promotions(promo_calendar, settings).where(F.isnotnull("campaign"))
 
 
-def feed_conflicts(promo_calendar: DataFrame) -> DataFrame:
+def feed_conflicts(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     """The days, states and products on which the feeds' first entries are not the same."""
-    state = F.col("state_code")
-    tracked_north = (F.col("feed") == "tracking") & (state == NORTH_STATE["tracking"])
-    common_state = F.when(tracked_north, NORTH_STATE["offers"]).otherwise(state).alias("state_code")
+    state, tracked = F.col("state_code"), F.col("feed") == "tracking"
+    as_in_offers = (
+        F.when(tracked & (state == facility.tracking_state), facility.offers_state)
+        for facility in settings.facilities
+    )
+    common_state = F.coalesce(*as_in_offers, state).alias("state_code")
     tracking, offers = F.col("tracking"), F.col("offers")
     kind = (
         F.when(offers.isNull(), "tracking_only")
@@ -92,7 +96,8 @@ def feed_conflicts(promo_calendar: DataFrame) -> DataFrame:
         .when(~tracking["regular_price"].eqNullSafe(offers["regular_price"]), "price")
     )
     return (
-        _feeds_side_by_side(usable_entries(promo_calendar), "promo_day", common_state, "sku")
+        usable_entries(promo_calendar, settings)
+        .transform(_feeds_side_by_side, "promo_day", common_state, "sku")
         .select(
             "promo_day",
             "state_code",
@@ -105,11 +110,15 @@ def feed_conflicts(promo_calendar: DataFrame) -> DataFrame:
     )
 
 
-def daily_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_promotions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both promotion calendars, reduced to the day's first entry per product and state."""
-    return first_entries(read_source(spark, data_dir, "promo_calendar"))
+    return first_entries(read_source(spark, data_dir, "promo_calendar"), settings)
 
 
-def promo_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_feed_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Entries that only one promotion calendar has, and entries on which the two disagree."""
-    return feed_conflicts(read_source(spark, data_dir, "promo_calendar"))
+    return feed_conflicts(read_source(spark, data_dir, "promo_calendar"), settings)

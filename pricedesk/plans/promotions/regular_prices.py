@@ -14,15 +14,15 @@ from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
 
-# How far a declared price may exceed the highest one charged, and the selling days to show it.
+# How far a declared price may exceed the highest one charged.
 TOLERANCE = Decimal("0.05")
-MIN_SELLING_DAYS = 3
 
 
-def overstated_prices(lines: DataFrame, promoted: DataFrame) -> DataFrame:
+def overstated_prices(lines: DataFrame, promoted: DataFrame, settings: Settings) -> DataFrame:
     """Spells that open with a regular price above any charged unpromoted in the weeks before.
 
-    ``promoted`` is read several times.
+    ``selling_days`` tells how much evidence there is, and ``full_baseline`` whether all of those
+    weeks lie within the input. ``promoted`` is read several times.
     """
     start = F.col("start_day")
     opening_prices = promoted.select(
@@ -41,8 +41,9 @@ def overstated_prices(lines: DataFrame, promoted: DataFrame) -> DataFrame:
         join_date_ranges(unpromoted, openings, ["sku"], "order_day", ("first", "last"))
         .groupBy("sku", start, "end_day", F.col("first_campaign").alias("campaign"), declared)
         .agg(cents(F.max("price")).alias("highest_charged"), F.count("*").alias("selling_days"))
-        .where((F.col("selling_days") >= MIN_SELLING_DAYS) & (declared > charged * (1 + TOLERANCE)))
+        .where(declared > charged * (1 + TOLERANCE))
         .withColumn("overstatement", ratio(declared - charged, charged))
+        .withColumn("full_baseline", start - BASELINE_DAYS >= settings.input_start)
     )
 
 
@@ -51,5 +52,5 @@ def overstated_regular_prices(
 ) -> DataFrame:
     """Promotions whose "regular" price we never charged lately, so their discount misleads."""
     sources = Sources.from_folder(spark, data_dir)
-    promoted = materialize(promoted_days(sources.promo_calendar))
-    return overstated_prices(shelf_lines(sources.order_lines, settings), promoted)
+    promoted = materialize(promoted_days(sources.promo_calendar, settings))
+    return overstated_prices(shelf_lines(sources.order_lines, settings), promoted, settings)

@@ -82,13 +82,13 @@ def uplift(lines: DataFrame, promoted: DataFrame, settings: Settings) -> DataFra
     )
 
 
-def promo_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily promotion entries merged into unbroken promotion periods per product."""
-    return spells(promoted_days(read_source(spark, data_dir, "promo_calendar")))
+    return spells(promoted_days(read_source(spark, data_dir, "promo_calendar"), settings))
 
 
 def promo_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily quantity in each promotion period against the unpromoted days of four weeks before."""
     sources = Sources.from_folder(spark, data_dir)
     lines = counted_lines(sources.order_lines, settings)
-    return uplift(lines, promoted_days(sources.promo_calendar), settings)
+    return uplift(lines, promoted_days(sources.promo_calendar, settings), settings)

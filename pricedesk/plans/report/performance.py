@@ -14,7 +14,7 @@ from pricedesk.functions.money import UNITS, cents, ratio, sum_or_zero
 from pricedesk.operators.totals import in_ordered_blocks, with_running_sums
 from pricedesk.plans.report.build import reported, reported_allocation
 from pricedesk.plans.sales.history import sales_with_history
-from pricedesk.settings import DEFAULTS, FACILITY, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 HIERARCHY = ("category", "product_family", "brand")
@@ -77,12 +77,12 @@ def inflation(report: DataFrame) -> DataFrame:
     )
 
 
-def abc_classes(report: DataFrame, supply_stock: DataFrame) -> DataFrame:
-    """Grade products by their cumulative share of unpromoted revenue at our facility."""
+def abc_classes(report: DataFrame, supply_stock: DataFrame, facility: str) -> DataFrame:
+    """Grade products by their cumulative share of unpromoted revenue at a facility."""
     revenue, order = F.col("regular_revenue"), [F.desc("regular_revenue"), "sku"]
     products = (
         report.where(F.col("in_promo") == 0)
-        .groupBy(F.lit(FACILITY).alias("facility"), "sku")
+        .groupBy(F.lit(facility).alias("facility"), "sku")
         .agg(sum_or_zero("allocated_revenue").alias("regular_revenue"))
         .where(revenue > 0)
     )
@@ -93,7 +93,7 @@ def abc_classes(report: DataFrame, supply_stock: DataFrame) -> DataFrame:
         {"revenue_rank": F.lit(1), "cumulative": revenue},
     )
     latest_grades = (
-        supply_stock.where(F.col("facility") == FACILITY)
+        supply_stock.where(F.col("facility") == facility)
         .groupBy("sku")
         .agg(F.max_by("abc_class", "calendar_date").alias("stock_class"))
     )
@@ -150,7 +150,8 @@ def abc_class_review(
 ) -> DataFrame:
     """Products regraded A, B or C by unpromoted revenue, beside the supply team's latest grade."""
     sources = Sources.from_folder(spark, data_dir).without_costs()
-    return abc_classes(reported_allocation(sources, settings), sources.supply_stock)
+    report = reported_allocation(sources, settings)
+    return abc_classes(report, sources.supply_stock, settings.home_facility)
 
 
 def campaign_performance(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.costs.validity import with_unit_costs
 from pricedesk.plans.sales.lines import offered_sku, sold_lines
-from pricedesk.settings import DEFAULTS, FACILITY, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 
@@ -21,7 +21,7 @@ def source_gaps(sources: Sources, settings: Settings) -> DataFrame:
     )
     found = F.lit(True)
     mastered = sources.product_master.select("sku", found.alias("in_master"))
-    stocked = sources.supply_stock.where(F.col("facility") == FACILITY).select(
+    stocked = sources.supply_stock.where(F.col("facility") == settings.home_facility).select(
         "sku", F.col("calendar_date").alias("order_day"), "facility", found.alias("in_stock")
     )
     pack_sizes = sources.pack_components.groupBy("pack_sku").count().toDF("offered_sku", "parts")

@@ -13,7 +13,7 @@ from pricedesk.operators.joins import look_up
 from pricedesk.plans.costs.validity import line_cost, with_unit_costs
 from pricedesk.plans.promotions.calendar import effective_promotions
 from pricedesk.plans.sales.lines import offered_sku, sold_lines, with_customer_cluster
-from pricedesk.settings import DEFAULTS, FACILITY, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 # The campaign shown for sales outside any promotion.
@@ -86,9 +86,9 @@ def with_cost_and_promotion(
     """Add the cost and the promotion that applied that day to what was sold."""
     calendar = sources.promo_calendar.where(F.col("effective_at") >= midnight(settings.input_start))
     promotions = (
-        effective_promotions(calendar, whole_offer_prices)
+        effective_promotions(calendar, settings, whole_offer_prices)
         .withColumnsRenamed({"sku": "offered_sku", "promo_day": "order_day"})
-        .withColumn("facility", F.lit(FACILITY))
+        .withColumn("facility", F.lit(settings.home_facility))
     )
     return (
         with_unit_costs(lines, sources.cost_changes, settings)
@@ -101,8 +101,8 @@ def with_cost_and_promotion(
 
 def with_stock(expanded: DataFrame, supply_stock: DataFrame, settings: Settings) -> DataFrame:
     """Add the component's key-assortment mark and ABC class of that day."""
-    relevant = (F.col("facility") == FACILITY) & (F.col("calendar_date") >= settings.input_start)
-    stock = supply_stock.where(relevant).select(
+    at_home = F.col("facility") == settings.home_facility
+    stock = supply_stock.where(at_home & (F.col("calendar_date") >= settings.input_start)).select(
         "sku",
         F.col("calendar_date").alias("order_day"),
         "facility",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import midnight, month_start
 from pricedesk.functions.money import PRICE, divide_to_cents
-from pricedesk.settings import COUNTRY, FACILITY, Settings
+from pricedesk.settings import COUNTRY, Settings
 from pricedesk.sources.reader import read_source
 
 # Coupon prefixes whose lines are reported at their net value; all others are reported gross.
@@ -17,26 +17,32 @@ WHOLESALE = "Mayorista"
 RETAIL = "No Mayorista"
 
 
-def counted_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
+def market_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
     """Our market's uncancelled lines from the input start on, with their day and month.
 
-    A line without a facility is taken to be ours. Lines delivered twice count twice.
+    Lines delivered twice count twice.
     """
     return order_lines.where(
         (F.col("country") == COUNTRY)
-        & (F.col("facility").isNull() | (F.col("facility") == FACILITY))
         & (F.col("order_status") != "CANCEL")
         & (F.col("created_at") >= midnight(settings.input_start))
-    ).withColumns(
-        {"order_day": F.to_date("created_at"), "order_month": month_start("created_at")}
-    )
+    ).withColumns({"order_day": F.to_date("created_at"), "order_month": month_start("created_at")})
+
+
+def counted_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
+    """The ``market_lines`` of the home facility, and those without a facility."""
+    at_home = F.col("facility").isNull() | (F.col("facility") == settings.home_facility)
+    return market_lines(order_lines, settings).where(at_home)
+
+
+def reveals_price(paid: str = "gross_value") -> Column:
+    """Whether a line was bought on its own, and neither returned nor given away."""
+    return (F.col("quantity") > 0) & (F.col(paid) > 0) & F.col("item_pack_sku").isNull()
 
 
 def shelf_lines(order_lines: DataFrame, settings: Settings, paid: str = "gross_value") -> DataFrame:
-    """Counted lines that reveal a price: bought on their own, not returned and not given away."""
-    return counted_lines(order_lines, settings).where(
-        (F.col("quantity") > 0) & (F.col(paid) > 0) & F.col("item_pack_sku").isNull()
-    )
+    """The counted lines that reveal a price."""
+    return counted_lines(order_lines, settings).where(reveals_price(paid))
 
 
 def shelf_prices(lines: DataFrame) -> DataFrame:

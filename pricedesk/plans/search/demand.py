@@ -5,23 +5,26 @@ Each term's volume is spread over those products, and the leading ones are the m
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.money import AMOUNT, QUANTITY, cents, divide_and_round, divide_to_cents
+from pricedesk.functions.money import (
+    AMOUNT,
+    QUANTITY,
+    cents,
+    divide_and_round,
+    divide_to_cents,
+    ratio,
+)
 from pricedesk.functions.text import clean_text
 from pricedesk.operators.containment import join_containing
 from pricedesk.operators.joins import look_up
 from pricedesk.operators.totals import in_ordered_blocks, with_group_sums, with_running_sums
-from pricedesk.plans.promotions.calendar import NORTH_STATE, first_entries
-from pricedesk.plans.search.events import (
-    NORTH_FACILITY_ID,
-    SEARCH_COLUMNS,
-    cart_lines,
-    final_searches,
-)
-from pricedesk.settings import COMPANY_ID, DEFAULTS, FACILITY, Settings
+from pricedesk.plans.promotions.calendar import first_entries
+from pricedesk.plans.search.events import SEARCH_COLUMNS, cart_lines, final_searches
+from pricedesk.settings import COMPANY_ID, DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
 
@@ -55,14 +58,14 @@ def search_matches(sources: Sources, settings: Settings) -> DataFrame:
     return match_searches(searches, sources, settings)
 
 
-def with_promotion(matches: DataFrame, promo_calendar: DataFrame) -> DataFrame:
+def with_promotion(matches: DataFrame, promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     """Add the ``campaign`` the shop ran for the product where and when it was searched for."""
-    offers = first_entries(promo_calendar).where(F.col("feed") == "offers")
-    in_north = F.col("facility_id") == NORTH_FACILITY_ID
-    place = {
-        "promo_day": F.to_date("event_ts"),
-        "state_code": F.when(in_north, NORTH_STATE["offers"]).otherwise(FACILITY),
-    }
+    offers = first_entries(promo_calendar, settings).where(F.col("feed") == "offers")
+    states = (
+        F.when(F.col("facility_id") == facility.app_id, facility.offers_state)
+        for facility in settings.facilities
+    )
+    place = {"promo_day": F.to_date("event_ts"), "state_code": F.coalesce(*states)}
     return (
         look_up(matches.withColumns(place), offers, ["sku", *place])
         .withColumn("is_promo", F.when(F.isnotnull("campaign"), "Yes").otherwise("No"))
@@ -111,20 +114,23 @@ def leading_products(estimates: DataFrame, within: Sequence[str], settings: Sett
         .agg(F.sum(searches).cast(AMOUNT).alias("estimated_searches"))
         .where(searches.isNotNull())
     )
-
-    def share_of(amount: Column) -> Column:
-        return divide_and_round(amount, all_searches, 4).cast(_SHARE)
-
+    so_far = F.col("so_far")
     if settings.exact_shares:
-        added_up, cumulative_share = searches, share_of(F.col("so_far"))
+        added_up, share = searches, ratio(searches, all_searches)
+        cumulative_share = ratio(so_far, all_searches)
+        above, below = settings.demand_cut.as_integer_ratio()
+        room = all_searches * above - so_far * below
+        within_cut = F.when(all_searches > 0, room >= 0).when(all_searches < 0, room <= 0)
     else:
-        added_up, cumulative_share = share_of(searches), F.col("so_far").cast(_SHARE)
+        added_up = share = divide_and_round(searches, all_searches, 4).cast(_SHARE)
+        cumulative_share = so_far.cast(_SHARE)
+        within_cut = cumulative_share <= settings.demand_cut
     return (
         in_ordered_blocks(totals, within, order)
         .transform(with_group_sums, within, {"all_searches": searches})
         .transform(with_running_sums, within, order, {"so_far": added_up})
-        .withColumns({"search_share": share_of(searches), "cumulative_share": cumulative_share})
-        .where(F.col("cumulative_share") <= settings.demand_cut)
+        .where(within_cut)
+        .withColumns({"search_share": share, "cumulative_share": cumulative_share})
         .select(*within, "sku", "product", searches, "search_share", "cumulative_share")
     )
 
@@ -137,7 +143,7 @@ def most_searched(
         raise ValueError(f"promotion filters must be among {PROMO_FILTERS}, got {promo_filters}")
     matches, applicable = search_matches(sources, settings), [F.lit(ALL_MATCHES)]
     if set(promo_filters) != {ALL_MATCHES}:
-        matches = with_promotion(matches, sources.promo_calendar)
+        matches = with_promotion(matches, sources.promo_calendar, settings)
         applicable.append(F.col("is_promo"))
     filtered = matches.withColumn("promo_filter", F.explode(F.array(*applicable))).where(
         F.col("promo_filter").isin(*promo_filters)
@@ -157,7 +163,7 @@ def search_cart_matches(
 ) -> DataFrame:
     """Each final search with the matching products put in the cart, marking promoted ones."""
     sources = Sources.from_folder(spark, data_dir)
-    matches = with_promotion(search_matches(sources, settings), sources.promo_calendar)
+    matches = with_promotion(search_matches(sources, settings), sources.promo_calendar, settings)
     return matches.select(*SEARCH_COLUMNS, "sku", "product", "quantity", "campaign", "is_promo")
 
 
@@ -179,6 +185,13 @@ def top_searched_products(
     return most_searched(sources, settings, [promo_filter]).drop("promo_filter")
 
 
+def top_searched_products_exact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The most searched products by unrounded shares, which suits an assortment of any size."""
+    return top_searched_products(spark, data_dir, replace(settings, exact_shares=True))
+
+
 def top_searched_by_promo(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -11,15 +11,12 @@ from pricedesk.sources.reader import read_source
 
 APP_PLATFORMS = ("IOS", "ANDROID")
 
-# Where searches count, the region that the northern facility serves, and the facilities' ids.
+# Where searches count.
 SERVED_COUNTRY = "Peru"
-NORTH_REGION = "La Libertad"
-NORTH_FACILITY_ID = 6
-MAIN_FACILITY_ID = 2
 
 SEARCH_COLUMNS = ["session_id", "search_term", "event_ts", "facility_id"]
 
-_ENVELOPE = "params struct<session_id: string, search_term: string>, whole boolean"
+_ENVELOPE = "params struct<session_id: string, search_term: string>, seal long"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,3})?\z"
 
@@ -41,16 +38,20 @@ def platform_group() -> Column:
 
 def with_event_params(events: DataFrame) -> DataFrame:
     """Add ``session_id`` and the cleaned ``search_term``; null if missing, broken or left empty."""
+    text, seal = F.col("event_params"), F.xxhash64("event_params")
 
     def cleaned(envelope: Column) -> Column:
-        params = F.when(envelope["whole"], envelope["params"])
+        params = F.when(envelope["seal"] == seal, envelope["params"])
         return F.struct(
             params["session_id"].alias("session_id"),
             clean_text(params["search_term"]).alias("search_term"),
         )
 
-    # The parser ignores whatever follows a JSON value. In an envelope that is an error too.
-    wrapped = F.concat(F.lit('{"params":'), "event_params", F.lit(',"whole":true}'))
+    # The parser ignores whatever follows a JSON value. Only a single whole value is valid both in
+    # a list and as a member, and lets the parser reach the seal, which no text can forge.
+    wrapped = F.concat(
+        F.lit('{"listed":['), text, F.lit('],"params":'), text, F.lit(',"seal":'), seal, F.lit("}")
+    )
     parsed = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
     # Coming from a generator, the columns are computed once. As plain expressions they would be
     # copied into every later filter, which would parse and clean each event again.
@@ -72,12 +73,17 @@ def _in_search_window(events: DataFrame, settings: Settings) -> DataFrame:
     return events.where(F.col("event_date").between(*settings.search_window))
 
 
+def _serving_facility(settings: Settings) -> Column:
+    ids = {facility.app_region: facility.app_id for facility in settings.facilities}
+    elsewhere = F.lit(ids.pop(None, settings.home.app_id))
+    regional = (F.when(F.col("geo_region") == region, id_) for region, id_ in ids.items())
+    return F.coalesce(*regional, elsewhere)
+
+
 def latest_searches(events: DataFrame, settings: Settings) -> DataFrame:
     """The search window's app searches, keeping the latest per session, platform and term."""
     served = (F.col("geo_country") == SERVED_COUNTRY) & F.isnotnull("geo_region")
-    in_north = F.col("geo_region") == NORTH_REGION
-    facility = F.when(in_north, NORTH_FACILITY_ID).otherwise(MAIN_FACILITY_ID)
-    recency = F.struct("event_ts", (-facility).alias("minus_facility_id"))
+    recency = F.struct("event_ts", (-_serving_facility(settings)).alias("minus_facility_id"))
     latest = [F.max(F.when(F.col("platform") == name, recency)) for name in APP_PLATFORMS]
     return (
         search_events(_in_search_window(events, settings).where(on_app() & served))

@@ -6,13 +6,37 @@ from decimal import Decimal
 
 # The market the pricing desk works on, and our company in the warehouse system.
 COUNTRY = "PE"
-FACILITY = "LIMA"
 COMPANY_ID = "STOREPE"
 
 COMPETITORS = ("A", "B")
 PRICE_KINDS = ("regular", "current", "card")
 
 
+@dataclass(frozen=True)
+class Facility:
+    """A distribution centre, under the codes that each source has for it.
+
+    Attributes:
+        name: As in order lines, stock and costs.
+        tracking_state: Its state in the hand-kept promotion calendar.
+        offers_state: Its state in the shop's promotion calendar.
+        app_id: Its number in search figures.
+        app_region: The region whose app users it serves. The facility without one serves the rest.
+    """
+
+    name: str
+    tracking_state: str
+    offers_state: str
+    app_id: int
+    app_region: str | None = None
+
+
+FACILITIES = (
+    Facility("LIMA", "LIMA", "LIMA", 2),
+    Facility("TRUJILLO", "TJL", "TRJ", 6, "La Libertad"),
+)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What may differ from one run to the next. No job reads the clock.
@@ -24,11 +48,13 @@ class Settings:
             one only warm up simulated prices and look-backs.
         search_days: Length of the search window, which ends the day before ``run_date``.
         demand_cut: The share of estimated searches that counts as "most searched".
-        exact_shares: Add searches up first and round the running share, instead of adding up
-            shares rounded to four places. With tens of thousands of searched products most of
-            those are zero, so their sum never reaches the cut and every product counts.
+        exact_shares: Cut on unrounded shares, instead of adding up shares rounded to four places.
+            With tens of thousands of searched products most of those are zero, so their sum
+            never reaches the cut and every product counts.
         max_variants_per_window: If a product is sold in more packs and spellings than this,
             histories are processed day by day instead of in one window each. Results are the same.
+        facilities: The distribution centres of our market.
+        home_facility: The name of the one that is reported on. Lines without a facility are its.
     """
 
     run_date: date = date(2022, 5, 1)
@@ -38,6 +64,8 @@ class Settings:
     demand_cut: Decimal = Decimal("0.8")
     exact_shares: bool = False
     max_variants_per_window: int = 2000
+    facilities: tuple[Facility, ...] = FACILITIES
+    home_facility: str = "LIMA"
 
     def __post_init__(self) -> None:
         if self.input_start > self.report_start:
@@ -46,6 +74,13 @@ class Settings:
             raise ValueError("search_days must be at least 1")
         if not 0 <= self.demand_cut <= 1:
             raise ValueError("demand_cut must lie between 0 and 1")
+        if [facility.name for facility in self.facilities].count(self.home_facility) != 1:
+            raise ValueError("home_facility must name exactly one of the facilities")
+
+    @property
+    def home(self) -> Facility:
+        """The facility that is reported on."""
+        return next(each for each in self.facilities if each.name == self.home_facility)
 
     @property
     def search_window(self) -> tuple[date, date]:

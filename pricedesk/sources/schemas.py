@@ -134,6 +134,9 @@ SCHEMAS = {
         event_params=_TEXT,
         cart_items=ArrayType(_columns(item_id=_TEXT, item_name=_TEXT, quantity=_TEXT)),
     ),
+    "store_sales": _columns(
+        store_id=_ID, sale_day=_DAY, sku=_TEXT, quantity=_QUANTITY, gross_value=_MONEY
+    ),
 }
 
 # The column that tells when a row reached the warehouse, for the tables that record it.

@@ -8,13 +8,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricedesk import Sources
-from pricedesk.models.cannibalization import by_campaign, promo_cannibalization
+from pricedesk import Settings, Sources
+from pricedesk.models.cannibalization import (
+    by_campaign,
+    campaign_net_uplift,
+    promo_cannibalization,
+    store_campaign_net_uplift,
+)
 from pricedesk.models.categories import category_classifier
+from pricedesk.models.demand_response import demand_models
 from pricedesk.models.forecast import weekly_demand_forecast
 from pricedesk.models.matches import match_classifier, score_matches
 from pricedesk.models.recommendation import PricingRules, price_recommendation, recommend
 from pricedesk.models.segments import sku_pricing_segments
+from pricedesk.plans.promotions.calendar import promoted_days
+from pricedesk.plans.sales.lines import shelf_lines, with_customer_cluster
 from tests.support.compare import plain_rows, rows_of
 from tests.support.tables import component, cost, curated, frame, line, match, promotion
 
@@ -142,17 +150,80 @@ def test_pricing_rules_override_each_other_in_order(spark):
         "uncosted": ((-2, None, None, 0), (10, "no_cost")),
     }
     rows = [
-        (sku, "any", Decimal(10), 100.0, elasticity, cost_, rivals, searched)
+        (sku, "any", Decimal(10), "recent", 100.0, elasticity, cost_, rivals, searched)
         for sku, ((elasticity, cost_, rivals, searched), _) in cases.items()
     ]
     columns = """sku string, customer_cluster string, current_price decimal(28,2),
-        weekly_units double, elasticity double, unit_cost decimal(18,4),
+        price_basis string, weekly_units double, elasticity double, unit_cost decimal(18,4),
         competitor_prices array<decimal(18,2)>, most_searched int"""
     advice = recommend(frame(spark, rows, columns), PricingRules(max_step=0.1))
     expected = sorted((sku, *outcome) for sku, (_, outcome) in cases.items())
     assert plain_rows(advice, "sku", "recommended_price", "decided_by") == expected
 
 
+def test_products_without_a_recent_plain_sale_get_a_price_too(spark, folder_with):
+    sales = [("old", "2022-01-05", 7), ("old", "2022-02-05", "0.91"), ("old", "2022-04-20", 5)]
+    sales += [("declared", "2022-04-20", 8), ("bare", "2022-04-20", 6)]
+    regular_prices = {"old": 9, "declared": 10, "bare": None}
+    data_dir = folder_with(
+        order_lines=[line(sku, day, 1, paid) for sku, day, paid in sales],
+        promo_calendar=[promotion(sku, "2022-04-20", p) for sku, p in regular_prices.items()],
+        cost_changes=[cost("old", "2022-01-01", "0.9")],
+    )
+    advice = price_recommendation(spark, data_dir)
+    assert plain_rows(advice, "sku", "price_basis", "current_price", "recommended_price") == [
+        ("bare", "last_promoted", 6, 6),
+        ("declared", "declared_regular", 10, 10),
+        ("old", "last_unpromoted", 0.91, 0.95),
+    ]
+
+
+def test_every_offer_of_the_sample_gets_a_price_within_the_rules(spark, sample_dir):
+    sources = Sources.from_folder(spark, sample_dir)
+    sold = with_customer_cluster(shelf_lines(sources.order_lines, Settings()), sources.leader_tiers)
+    advice = price_recommendation(spark, sample_dir).collect()
+    offers = sold.select("sku", "customer_cluster").distinct()
+    assert sorted(row[:2] for row in advice) == rows_of(offers)
+    for row in advice:
+        assert abs(row.recommended_price - row.current_price) <= row.current_price / 20
+        if row.decided_by != "max_step" and row.unit_cost:
+            assert row.recommended_price >= row.unit_cost * Decimal("1.05")
+        if row.decided_by not in ("max_step", "min_markup") and row.competitor_price:
+            premium = 1 if row.most_searched else Decimal("1.05")
+            assert row.recommended_price <= row.competitor_price * premium
+
+
+def test_the_demand_model_beats_no_response_on_held_out_weeks(spark, sample_dir):
+    """How the next four weeks' sales split over promoted and other days, by log-likelihood."""
+    sources, settings = Sources.from_folder(spark, sample_dir), Settings(date(2022, 4, 3))
+    later = F.col("order_day").between(date(2022, 4, 4), date(2022, 5, 1))
+    calendar = promoted_days(sources.promo_calendar, settings)
+    calendar = calendar.withColumnRenamed("promo_day", "order_day").where(later)
+    lines = shelf_lines(sources.order_lines, settings).where(later)
+    promoted = F.isnotnull("campaign")
+    offers = (
+        with_customer_cluster(lines, sources.leader_tiers)
+        .join(calendar, ["sku", "order_day"], "left")
+        .groupBy("sku", "customer_cluster")
+        .agg(
+            F.count_if(promoted).alias("on_offer"),
+            F.count_if(~promoted).alias("plain"),
+            F.avg(F.when(promoted, F.col("gross_value") / F.col("quantity"))).alias("offer_price"),
+        )
+        .join(calendar.groupBy("sku").agg(F.count("*").alias("days")).where("days < 28"), "sku")
+        .join(demand_models(sources, settings), ["sku", "customer_cluster"])
+        .withColumn("depth", (F.col("offer_price") / F.col("current_price")).cast("double"))
+        .toPandas()
+    )
+
+    def log_likelihood(lift) -> float:
+        share = offers.days * lift / (offers.days * lift + 28 - offers.days)
+        return (offers.on_offer * np.log(share) + offers.plain * np.log(1 - share)).sum()
+
+    depth = offers.depth.fillna(offers.depth.median())
+    assert log_likelihood(depth**offers.elasticity) > log_likelihood(1) + 5
+
+
 def test_cannibalization_recovers_planted_losses(spark, folder_with):
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(80)]
     spell, aftermath = days[40:45], days[45:48]
@@ -178,6 +249,45 @@ def test_cannibalization_recovers_planted_losses(spark, folder_with):
     assert (effect.net_extra_quantity, effect.cannibalized_share) == (55, 0.45)
 
 
+def test_each_campaign_of_a_spell_is_credited_with_its_own_days(spark, folder_with):
+    days = [date(2022, 1, 1) + timedelta(offset) for offset in range(80)]
+    sold = {day: 10 for day in days} | dict.fromkeys(days[41:45], 100) | {days[45]: 4}
+    data_dir = folder_with(
+        order_lines=[line("a", day, quantity, 1) for day, quantity in sold.items()],
+        promo_calendar=[promotion("a", days[40 + n], campaign=c) for n, c in enumerate("XYYYY")],
+    )
+    figures = ("campaign", "promo_quantity", "extra_quantity", "taken_from_later_weeks")
+    uplift = campaign_net_uplift(spark, data_dir)
+    assert rows_of(uplift, *figures) == [("X", 10, 0, 0), ("Y", 400, 360, 6)]
+
+
+def test_standard_errors_cover_an_effect_planted_in_noisy_sales(spark, folder_with):
+    rng = np.random.default_rng(1)
+    days = [date(2022, 1, 1) + timedelta(offset) for offset in range(50)]
+    means = [20] * 30 + [50] * 5 + [15] * 4 + [20] * 11
+    products = [str(number) for number in range(200)]
+    data_dir = folder_with(
+        order_lines=[
+            line(sku, day, rng.poisson(mean), 1, order_id=day.toordinal())
+            for sku in products
+            for day, mean in zip(days, means, strict=True)
+        ],
+        promo_calendar=[promotion(sku, day) for sku in products for day in days[30:35]],
+    )
+    spells = promo_cannibalization(spark, data_dir).collect()
+    misses = [abs(row.net_extra_quantity - 130) / row.standard_error for row in spells]
+    assert 0.9 <= np.mean(np.less(misses, 2)) <= 0.99
+    [campaign] = campaign_net_uplift(spark, data_dir).collect()
+    assert abs(campaign.net_extra_quantity - 200 * 130) < 3 * campaign.standard_error < 2000
+
+
+def test_store_promotions_displace_related_and_later_sales(spark, sample_dir):
+    campaigns = store_campaign_net_uplift(spark, sample_dir).toPandas().sum(numeric_only=True)
+    assert 0.05 < campaigns.taken_from_family / campaigns.extra_quantity < 0.5
+    assert 0 < campaigns.taken_from_packs / campaigns.extra_quantity < 0.3
+    assert 0.05 < campaigns.taken_from_later_weeks / campaigns.extra_quantity < 0.35
+
+
 def test_campaigns_pool_the_spells_that_have_a_baseline(spark):
     spells = [
         ("Sale", Decimal(9), 4.0, 2.0, 0.0, 1.0, 3.0),
@@ -189,5 +299,5 @@ def test_campaigns_pool_the_spells_that_have_a_baseline(spark):
         taken_from_family double, taken_from_packs double, taken_from_later_weeks double,
         standard_error double"""
     pooled = by_campaign(frame(spark, spells, columns))
-    figures = ("spell_count", "net_extra_quantity", "standard_error", "cannibalized_share")
+    figures = ("measured_spells", "net_extra_quantity", "standard_error", "cannibalized_share")
     assert rows_of(pooled, *figures) == [(1, -8, 20, None), (2, 6, 5, 0.25)]

@@ -131,6 +131,16 @@ def test_a_session_is_the_same_as_number_and_text_and_broken_json_has_none(spark
     assert plain_rows(searches) == [("17", "PINA", "2022-04-10 13:00:00", 2)]
 
 
+def test_text_around_a_json_object_makes_it_unparsable(spark, folder_with):
+    whole = '{"session_id":1,"search_term":"pan"}'
+    broken = [whole + tail for tail in (',"x":1', "}", "]", ",1", '],"x":[1', ',"seal":0}', whole)]
+    broken.append(f'1],"params":{whole},"seal":0}}')
+    texts = [*broken, f" {whole.replace('pan', 'sal')}\n"]
+    events = [event("search", 1, NOON, event_params=text) for text in texts]
+    searches = latest_app_searches(spark, folder_with(app_events=events))
+    assert rows_of(searches, "search_term") == [("SAL",)]
+
+
 def test_refined_searches_are_dropped_however_much_time_lies_between(spark, folder_with):
     sessions = {1: ["LE", "LECHE", "PAN"], 2: ["LECHE ENTERA", "LECHE"]}
     events = [
@@ -179,7 +189,7 @@ def test_cut_and_promotion_filter_are_parameters(spark, one_search, cut, promo_f
     assert rows_of(top, "sku", "cumulative_share") == expected
 
 
-@pytest.mark.parametrize(("exact_shares", "kept"), [(False, 25_000), (True, 20_001)])
+@pytest.mark.parametrize(("exact_shares", "kept"), [(False, 25_000), (True, 20_000)])
 def test_only_exact_shares_reach_the_cut_in_a_large_assortment(spark, exact_shares, kept):
     estimates = spark.range(25_000).selectExpr(
         "'all' AS scope", "string(id) AS sku", "'name' AS product", "1.00 AS estimated_searches"
