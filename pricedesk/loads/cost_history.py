@@ -8,34 +8,32 @@ merge needs the stored history and the new records only, never the old log.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricedesk.settings import DEFAULTS, Settings
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import read_source
 from pricedesk.sources.schemas import check_schema
 from pricedesk.sources.scratch import scratch_folder
-from pricedesk.sources.stored_table import StoredTable
 
-FACILITIES = ("LIMA", "TRUJILLO")
-
-_PRODUCT = ["facility", "sku"]
-_BUCKETS = 16
+_PRODUCT = ["sku", "facility"]
 _VERSIONS = """
     facility string, sku string, valid_from date, valid_to date, sku_cost decimal(18,4),
     version_number int, registered_days array<date>
 """
 
 
-def history_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The cost versions. All versions of a product lie in one partition."""
-    bucket = F.pmod(F.xxhash64("sku"), F.lit(_BUCKETS))
-    return StoredTable(spark, f"{output_dir}/cost_history", _VERSIONS, bucket, sort_by=["sku"])
+def history_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The cost versions. Those of a product at a facility are replaced together."""
+    return KeyedTable(spark, f"{output_dir}/cost_history", _PRODUCT, _VERSIONS)
 
 
 def cost_versions(costs: DataFrame) -> DataFrame:
-    """Versions from costs with a ``day``: one for each run of days with the same highest cost."""
+    """Versions from costs with ``registered_days``: one per run of days with one highest cost."""
     days = Window.partitionBy(*_PRODUCT).orderBy("day")
     versions = Window.partitionBy(*_PRODUCT).orderBy("valid_from")
     changed = ~F.col("sku_cost").eqNullSafe(F.lag("sku_cost").over(days))
     return (
-        costs.groupBy(*_PRODUCT, "day")
+        costs.withColumn("day", F.explode("registered_days"))
+        .groupBy(*_PRODUCT, "day")
         .agg(F.max("sku_cost").alias("sku_cost"))
         .withColumn("changed", changed)
         .withColumn("version_number", F.count_if("changed").over(days).cast("int"))
@@ -48,22 +46,17 @@ def cost_versions(costs: DataFrame) -> DataFrame:
     )
 
 
-def merge_cost_changes(cost_changes: DataFrame, output_dir: str) -> None:
+def merge_cost_changes(
+    cost_changes: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+) -> None:
     """Merge records into the history, redoing only the products they name. Safe to repeat."""
     check_schema("cost_changes", cost_changes.schema)
-    table = history_table(cost_changes.sparkSession, output_dir)
     new = (
-        cost_changes.where(F.col("facility").isin(*FACILITIES))
-        .select(*_PRODUCT, F.to_date("registered_at").alias("day"), "sku_cost")
-        .dropna()
-    )
-    touched = table.partitions_of(new)
-    stored, products = table.read(touched), new.select(*_PRODUCT).distinct()
-    known = stored.join(products, _PRODUCT, "left_semi").select(
-        *_PRODUCT, F.explode("registered_days").alias("day"), "sku_cost"
+        cost_changes.where(F.col("facility").isin([each.name for each in settings.facilities]))
+        .dropna(subset=["sku", "registered_at", "sku_cost"])
+        .withColumn("registered_days", F.array(F.to_date("registered_at")))
     )
-    unaffected = stored.join(products, _PRODUCT, "left_anti")
-    table.replace(cost_versions(new.unionByName(known)).unionByName(unaffected), touched)
+    history_table(cost_changes.sparkSession, output_dir).merge(new, cost_versions)
 
 
 def read_cost_history(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -72,9 +65,9 @@ def read_cost_history(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def cost_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the cost records in ``data_dir`` into the versioned history, and return all of it."""
     output_dir = output_dir or scratch_folder(spark)
-    merge_cost_changes(read_source(spark, data_dir, "cost_changes"), output_dir)
+    merge_cost_changes(read_source(spark, data_dir, "cost_changes"), output_dir, settings)
     return read_cost_history(spark, output_dir)

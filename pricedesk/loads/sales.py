@@ -1,85 +1,44 @@
-"""A stored table of allocated daily sales, in which only the months that changed are redone.
+"""A stored table of allocated daily sales, in which single products and months can be redone."""
 
-A month's sales depend on that month's order lines, tiers, promotions, stock and costs, and on
-the product master and the packs. Most of these do not record when a row changed, so changes are
-found by checksums, which take a scan but no shuffle of the large tables.
-"""
-
-import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk import __version__
-from pricedesk.functions.dates import month_start
-from pricedesk.functions.hashing import row_checksum
-from pricedesk.plans.costs.validity import cost_periods
+from pricedesk.functions.dates import midnight, month_start
+from pricedesk.loads.changes import CELL, sales_behind
 from pricedesk.plans.sales.allocation import allocated_sales
-from pricedesk.plans.sales.daily import DailySales
-from pricedesk.plans.sales.lines import counted_lines
 from pricedesk.settings import Settings
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import Sources
-from pricedesk.sources.stored_table import StoredTable
-
-
-def sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """Allocated daily sales. The id of its last change holds the checksum of each month."""
-    path = f"{output_dir}/allocated_sales"
-    return StoredTable(spark, path, partition_by=F.col("order_month"), rebalance=False)
-
-
-def month_checksums(sources: Sources, settings: Settings) -> dict[str, str]:
-    """For each month from the input start on, a checksum of all that its sales depend on."""
-
-    def checksums(rows: DataFrame, month: Column) -> DataFrame:
-        return rows.select(month.alias("month"), row_checksum(*rows.columns).alias("checksum"))
+from pricedesk.sources.scratch import materialize
 
-    def by_month(rows: DataFrame, day: str) -> DataFrame:
-        relevant = rows.where(month_start(day) >= settings.input_start.replace(day=1))
-        return checksums(relevant, month_start(day).cast("string"))
 
-    parts = [
-        by_month(counted_lines(sources.order_lines, settings), "order_day"),
-        by_month(sources.leader_tiers, "calendar_month"),
-        by_month(sources.promo_calendar, "effective_at"),
-        by_month(sources.supply_stock, "calendar_date"),
-        by_month(_cut_at_month_ends(cost_periods(sources.cost_changes, settings)), "valid_from"),
-        checksums(sources.product_master, F.lit("all")),
-        checksums(sources.pack_components, F.lit("all")),
-    ]
-    sums = dict(reduce(DataFrame.union, parts).groupBy("month").sum("checksum").collect())
-    common = f"{__version__} {settings.input_start} {sums.pop('all', 0)}"
-    return {month: f"{common} {checksum}" for month, checksum in sums.items()}
+def sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Allocated daily sales by month and product."""
+    return KeyedTable(spark, f"{output_dir}/allocated_sales", ["sku"], None, F.col("order_month"))
 
 
-def _cut_at_month_ends(periods: DataFrame) -> DataFrame:
-    months = F.sequence(month_start("valid_from"), "valid_to", F.expr("INTERVAL 1 MONTH"))
-    return periods.withColumn("month", F.explode(months)).select(
-        "sku",
-        "sku_cost",
-        F.greatest("valid_from", "month").alias("valid_from"),
-        F.least("valid_to", F.last_day("month")).alias("valid_to"),
+def sales_of_cells(
+    cells: DataFrame, routes: DataFrame, sources: Sources, settings: Settings
+) -> DataFrame:
+    """The allocated sales of some products and months, from only the lines that bear on them."""
+    months = sorted(row[0] for row in cells.select("order_month").distinct().collect())
+    needed = materialize(sales_behind(cells, routes)).toDF("sku", "month")
+    lines = (
+        sources.order_lines.where(reduce(or_, map(_ordered_in, months), F.lit(False)))
+        .withColumn("month", month_start("created_at"))
+        .join(needed, ["sku", "month"], "left_semi")
     )
+    start = max([settings.input_start, *months[:1]])
+    from_start = replace(settings, input_start=start, report_start=start)
+    sales = allocated_sales(sources.replace(order_lines=lines), from_start)
+    return sales.join(cells, CELL, "left_semi").select(sales.columns)
 
 
-def refresh_sales(sources: Sources, settings: Settings, output_dir: str) -> DailySales:
-    """Recompute the months whose inputs differ from those stored, and return all months."""
-    table = sales_table(sources.spark, output_dir)
-    stored, current = json.loads(table.last_change_id() or "{}"), month_checksums(sources, settings)
-    changed = {month for month, _ in stored.items() ^ current.items()}
-    if changed or not table.exists():
-        months = sorted(map(date.fromisoformat, changed))
-        start = max([settings.input_start, *months[:1]])
-        lines = sources.order_lines.where(month_start("created_at").isin(*months))
-        redone = allocated_sales(
-            sources.replace(order_lines=lines),
-            replace(settings, input_start=start, report_start=start),
-        )
-        table.replace(redone, changed, json.dumps(current))
-    sales = table.read()
-    rows_per_day = sales.groupBy("sku", "order_day").count()
-    crowded = rows_per_day.where(F.col("count") > settings.max_variants_per_window)
-    return DailySales(sales, split=not crowded.isEmpty())
+def _ordered_in(month: date) -> Column:
+    following = (month + timedelta(31)).replace(day=1)
+    return (F.col("created_at") >= midnight(month)) & (F.col("created_at") < midnight(following))

@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import week_start
 from pricedesk.plans.competitors.pages import PAGE
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import read_source
 from pricedesk.sources.schemas import SCHEMAS, check_schema
 from pricedesk.sources.scratch import scratch_folder
-from pricedesk.sources.stored_table import StoredTable
 
 # Of a day's readings the greatest in these columns wins, with null as the lowest value.
 READING = ["scraped_at", "current_price", "regular_price", "card_price"]
 
+_KEY = ["product_link", "site", "effective_day"]
 _PRICES = """
     site string, product_link string, effective_day date, scraped_at timestamp_ntz,
     regular_price decimal(18,2), current_price decimal(18,2), card_price decimal(18,2)
 """
 
 
-def price_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def price_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The winning valid reading of every page and day."""
     path = f"{output_dir}/competitor_prices"
-    return StoredTable(spark, path, _PRICES, week_start("effective_day"))
+    return KeyedTable(spark, path, _KEY, _PRICES, week_start("effective_day"))
 
 
-def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def quarantine_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The distinct readings without a positive current price."""
     path = f"{output_dir}/quarantined_scrapes"
-    return StoredTable(spark, path, SCHEMAS["competitor_scrapes"], week_start("effective_day"))
+    return KeyedTable(spark, path, _KEY, SCHEMAS["competitor_scrapes"], week_start("effective_day"))
 
 
 def has_price() -> Column:
@@ -47,7 +48,7 @@ def winning_readings(readings: DataFrame) -> DataFrame:
 
 
 def upsert_delivery(delivery: DataFrame, output_dir: str) -> None:
-    """Merge a delivery of scrapes, rewriting only the weeks it touches. Safe to repeat."""
+    """Merge a delivery of scrapes, writing only the pages and days it names. Safe to repeat."""
     spark = delivery.sparkSession
     check_schema("competitor_scrapes", delivery.schema)
     prices, quarantine = price_table(spark, output_dir), quarantine_table(spark, output_dir)

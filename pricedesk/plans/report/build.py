@@ -19,18 +19,23 @@ from pricedesk.plans.competitors.matrix import curated_matrix, merged_matrix
 from pricedesk.plans.products.attributes import completed_master, sku_label
 from pricedesk.plans.sales.allocation import allocate, allocated_sales
 from pricedesk.plans.sales.daily import SALES_KEY, daily_sales
+from pricedesk.plans.sales.enrichment import SALES_SOURCES
 from pricedesk.plans.sales.history import LOOKBACK_COLUMNS, sales_with_history, with_price_history
 from pricedesk.plans.search.demand import searches_per_sku
 from pricedesk.settings import Settings
 from pricedesk.sources.reader import Sources
-from pricedesk.sources.schemas import SCHEMAS
+
+REPORT_SOURCES = [
+    *SALES_SOURCES,
+    *"curated_links name_matches competitor_scrapes app_events logistics_skus".split(),
+]
 
 _SALES_COLUMNS = (
     "sku_label product_family brand units revenue month_avg_price revenue_share allocated_revenue "
     "allocated_cost simulated_list_revenue unit_price list_price unit_cost simulated_list_price "
     "list_revenue discount discount_valued"
 ).split()
-_SEARCH_COLUMNS = ["most_searched", "estimated_searches"]
+SEARCH_COLUMNS = ["most_searched", "estimated_searches"]
 
 REPORT_COLUMNS = [
     *SALES_KEY,
@@ -42,10 +47,10 @@ REPORT_COLUMNS = [
     *LOOKBACK_COLUMNS,
     "month_number",
     "week_number",
-    *_SEARCH_COLUMNS,
+    *SEARCH_COLUMNS,
 ]
 BASIC_REPORT_COLUMNS = [
-    name for name in REPORT_COLUMNS if "cost" not in name and name not in _SEARCH_COLUMNS
+    name for name in REPORT_COLUMNS if "cost" not in name and name not in SEARCH_COLUMNS
 ]
 
 
@@ -106,7 +111,7 @@ def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS
         shown_for_b = "a_card_price" if quirks.b_card_from_a else "b_card_price"
         return merged_matrix(sources).withColumn("b_card_price", F.col(shown_for_b))
 
-    sources.require(*SCHEMAS)
+    sources.require(*REPORT_SOURCES)
     searches = partial(searches_per_sku, sources, settings)
     return assemble_report(*run_together(sources.spark, sales, matrix, searches), settings)
 

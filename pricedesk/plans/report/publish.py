@@ -1,19 +1,34 @@
 """Publishing the report, and answering from what was published.
 
-An edition is stored under ``<output_dir>/<name>`` and offered to SQL as the view ``<name>``.
-Without an ``output_dir`` it goes to scratch space and lasts as long as that does.
+A report is stored under ``<output_dir>/<name>`` and offered to SQL as the view ``<name>``.
+Without an ``output_dir`` it goes to scratch space, in a folder that follows from its sources and
+settings, and lasts as long as that space does.
 """
 
+import hashlib
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk import __version__
+from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import month_start
+from pricedesk.functions.hashing import row_checksum
 from pricedesk.plans.competitors.comparison import DISCOUNT_COLUMNS
-from pricedesk.plans.report.build import ALL_QUIRKS, NO_QUIRKS, Quirks, basic_report, full_report
+from pricedesk.plans.report.build import (
+    ALL_QUIRKS,
+    NO_QUIRKS,
+    REPORT_SOURCES,
+    Quirks,
+    basic_report,
+    full_report,
+)
 from pricedesk.settings import DEFAULTS, Settings
-from pricedesk.sources.reader import Sources
-from pricedesk.sources.scratch import scratch_folder
-from pricedesk.sources.stored_table import StoredTable
+from pricedesk.sources.keyed_table import KeyedTable
+from pricedesk.sources.reader import CATALOG, Sources, source_path
+from pricedesk.sources.scratch import scratch_folder, scratch_scope
 
 REPORT = "price_comparison_report"
 BASIC_REPORT = "price_comparison_report_basic"
@@ -23,26 +38,38 @@ LEGACY_REPORT = "price_comparison_report_legacy"
 DASHBOARD_COLUMNS = ["sku_label", "month_number", "week_number", "list_revenue", *DISCOUNT_COLUMNS]
 
 
-def report_table(spark: SparkSession, output_dir: str, name: str = REPORT) -> StoredTable:
-    """A stored edition: split by month for date ranges, sorted by product for lookups."""
-    return StoredTable(
-        spark,
-        f"{output_dir}/{name}",
-        partition_by=month_start("order_day"),
-        sort_by=["sku", "order_day"],
-        rebalance=False,
-    )
+def report_table(spark: SparkSession, output_dir: str, name: str = REPORT) -> KeyedTable:
+    """A stored report: split by month for date ranges, and filed by product for lookups."""
+    month = month_start("order_day")
+    return KeyedTable(spark, f"{output_dir}/{name}", ["sku"], None, month, sort_by=["order_day"])
+
+
+def run_id(spark: SparkSession, data_dir: str, *parameters: object) -> str:
+    """The same for two runs only if they have the same parameters and the same source files.
+
+    Catalog tables may change without a trace, so no two runs over them are the same.
+    """
+    if data_dir.startswith(CATALOG):
+        return uuid4().hex
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([source_path(data_dir, name) for name in REPORT_SOURCES])
+    checksum = files.agg(F.sum(row_checksum("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(repr((__version__, checksum, parameters)).encode()).hexdigest()
+
+
+def _folder(spark: SparkSession, data_dir: str, settings: Settings, given: str | None) -> str:
+    return given or scratch_folder(spark, run_id(spark, data_dir, settings))
 
 
 def open_report(spark: SparkSession, output_dir: str, name: str = REPORT) -> DataFrame:
-    """Register the newest version of a stored edition as a view, in order of day and product."""
+    """Register the newest version of a stored report as a view, in order of day and product."""
     rows = report_table(spark, output_dir, name).read().orderBy("order_day", "sku")
     rows.createOrReplaceTempView(name)
     return rows
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str = REPORT) -> DataFrame:
-    """Replace an edition with ``rows`` in one step, and open it."""
+    """Replace a stored report with ``rows`` in one step, and open it."""
     spark = rows.sparkSession
     output_dir = output_dir or scratch_folder(spark)
     report_table(spark, output_dir, name).replace(rows)
@@ -61,9 +88,14 @@ def price_comparison_report(
     ``settings`` holds the run date, the input start and the report start. With any of the
     ``quirks`` on, the result is published as the legacy edition and leaves the real one alone.
     """
-    rows = full_report(Sources.from_folder(spark, data_dir), settings, quirks)
     name = REPORT if quirks == NO_QUIRKS else LEGACY_REPORT
-    return publish(rows, output_dir, name).drop(*DASHBOARD_COLUMNS)
+    with scratch_scope(spark):
+        rows, folder = run_together(
+            spark,
+            partial(full_report, Sources.from_folder(spark, data_dir), settings, quirks),
+            partial(_folder, spark, data_dir, settings, output_dir),
+        )
+        return publish(rows, folder, name).drop(*DASHBOARD_COLUMNS)
 
 
 def price_comparison_report_legacy(
@@ -77,8 +109,9 @@ def price_comparison_report_basic(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the lean report: hand-kept links only, no costs, plausibility check or searches."""
-    rows = basic_report(Sources.from_folder(spark, data_dir), settings)
-    return publish(rows, output_dir, BASIC_REPORT)
+    with scratch_scope(spark):
+        rows = basic_report(Sources.from_folder(spark, data_dir), settings)
+        return publish(rows, output_dir, BASIC_REPORT)
 
 
 def report_sku_lookup(
@@ -93,7 +126,7 @@ def report_sku_lookup(
     A product's rows depend on the other components of its packs and on all products' searches,
     so they cannot be computed from that product's inputs alone.
     """
-    output_dir = output_dir or scratch_folder(spark)
+    output_dir = _folder(spark, data_dir, settings, output_dir)
     if not report_table(spark, output_dir).exists():
         price_comparison_report(spark, data_dir, settings, output_dir)
     return open_report(spark, output_dir).where(F.col("sku") == sku).drop(*DASHBOARD_COLUMNS)

@@ -48,3 +48,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(file) or not file_system.rename(draft, file):
         raise FileExistsError(path)
+
+
+def swap_in(spark: SparkSession, draft: str, path: str, archive: str) -> str:
+    """Move ``draft`` to ``path``, keeping what was there as ``archive``. Returns the full path."""
+    file_system, target = locate(spark, path)
+    moves = [(path, archive), (draft, path)] if file_system.exists(target) else [(draft, path)]
+    for old, new in moves:
+        if not file_system.rename(locate(spark, old)[1], locate(spark, new)[1]):
+            raise OSError(f"could not move {old} to {new}")
+    return file_system.makeQualified(target).toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run has written."""
+    file_system, file = locate(spark, path)
+    file_system.delete(file, True)

@@ -1,4 +1,8 @@
-"""Schema-checked access to the source tables, as batches or as streams."""
+"""Schema-checked access to the source tables, as batches or as streams.
+
+Wherever a job takes a ``data_dir``, that is a folder, or ``catalog:<database>`` for the tables of a
+database in Spark's catalog. Other names follow a pattern, as in ``catalog:lake.raw_{}_v2``.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,8 @@ from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import midnight
 from pricedesk.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, check_schema
 
+CATALOG = "catalog:"
+
 
 def source_path(data_dir: str, name: str) -> str:
     """Where a source lies in a data folder: a Parquet file, or a folder of them."""
@@ -30,6 +36,8 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The stored schema is checked first, because Parquet would read a missing column as nulls.
     """
+    if data_dir.startswith(CATALOG):
+        return _conformed(name, spark.table(_catalog_name(data_dir, name)))
     path = source_path(data_dir, name)
     check_schema(name, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -39,13 +47,15 @@ def stream_source(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one source as a stream of the files that arrive in it, with its declared schema."""
-    check_schema(name, spark.read.parquet(source_path(data_dir, name)).schema)
+    read_source(spark, data_dir, name)
     # By default Spark would skip a late file that is dated a week before the newest it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if data_dir.startswith(CATALOG):
+        return _conformed(name, reader.table(_catalog_name(data_dir, name)))
     # A plain path must be a folder for the file source; a glob may match a single file too.
-    return reader.parquet(source_path(data_dir, "{" + name + "}"))
+    return reader.schema(SCHEMAS[name]).parquet(source_path(data_dir, "{" + name + "}"))
 
 
 class Sources:
@@ -64,13 +74,13 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        """Sources stored as ``<data_dir>/<name>.parquet``."""
+        """Sources stored as ``<data_dir>/<name>.parquet``, or where else ``data_dir`` says."""
         return cls(spark, lambda name: read_source(spark, data_dir, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
         """Sources that are tables or views of a database in Spark's catalog."""
-        return cls(spark, lambda name: _conformed(name, spark.table(f"{database}.{name}")))
+        return cls.from_folder(spark, CATALOG + database)
 
     def require(self, *names: str) -> None:
         """Open and check these sources now and all at once, before any work depends on them."""
@@ -99,6 +109,11 @@ class Sources:
         return Sources(self.spark, load)
 
 
+def _catalog_name(data_dir: str, name: str) -> str:
+    pattern = data_dir.removeprefix(CATALOG)
+    return pattern.replace("{}", name) if "{}" in pattern else f"{pattern}.{name}"
+
+
 def _conformed(name: str, table: DataFrame) -> DataFrame:
     check_schema(name, table.schema)
     return table.select(*SCHEMAS[name].names)

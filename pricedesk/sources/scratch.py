@@ -31,9 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new, unused folder in this application's scratch space."""
-    return f"{shared_folder(spark)}/pricedesk/{spark.sparkContext.applicationId}/{uuid4().hex}"
+def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
+    """The path of a folder in this application's scratch space; without a name, an unused one."""
+    space = f"{shared_folder(spark)}/pricedesk/{spark.sparkContext.applicationId}"
+    return f"{space}/{name or uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            file_system, folder = files.locate(spark, path)
-            file_system.delete(folder, True)
+            files.remove(spark, path)
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -2,39 +2,53 @@
 
 Every change writes new files, then a small numbered manifest listing the folders that make up
 each partition. Readers follow the newest manifest, so a writer that stops half way leaves the
-previous version intact, and a DataFrame keeps reading the version it was opened on. Nothing is
-overwritten or deleted. A table has one writer at a time.
+previous version intact, and a DataFrame keeps reading the version it was opened on. A table has
+one writer at a time. A long-running writer removes what it wrote itself once that has been
+superseded for ``KEPT_VERSIONS`` versions; nothing else is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections import deque
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricedesk.functions.hashing import row_checksum
 from pricedesk.sources import files
 from pricedesk.sources.reader import empty_table
 
-_PARTITION = "part"
+PARTITION = "part"
 
 # Spark writes to a path with these literally, but reads it as a pattern and finds nothing.
 _GLOB_CHARACTERS = "*?[]{}"
 
-# Appending to a partition that is spread over this many folders rewrites it as one.
-MAX_FOLDERS_PER_PARTITION = 32
+# This many folders of a partition that were gathered equally often are gathered into one. A row is
+# thus rewritten a number of times that is logarithmic in the number of changes.
+FOLDERS_PER_LEVEL = 8
+
+KEPT_VERSIONS = 24
+
+_LISTED_VALUES = 500
 
 
 @dataclass(frozen=True)
-class _Manifest:
+class Manifest:
+    """One version of a table. Each partition's folders are listed from old to new."""
+
     schema: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     version: int = 0
     change_id: str | None = None
 
+    def listed(self, partitions: Iterable[str] | None = None) -> list[list[str]]:
+        """The folders of all partitions, or of the given ones."""
+        names = self.folders if partitions is None else partitions
+        return [self.folders[name] for name in sorted(names) if name in self.folders]
+
 
 class StoredTable:
     """A table at ``path``.
@@ -43,10 +57,10 @@ class StoredTable:
         schema: The columns that written rows are cast to. Without it rows are stored as they
             come, and the table cannot be read before it is first written.
         partition_by: A non-null date or number with a bounded set of values, such as a row's
-            week or hash bucket. Partitions are named by its text. Without it there is just one.
-        sort_by: Columns to sort each file by, so that filters on them skip most of it.
-        rebalance: Whether to shuffle rows into files of even size. It can be spared where there
-            are few partitions and every task holds a good share of each.
+            day. Partitions are named by its text. Without it there is just one.
+        sort_by: Columns by whose ranges rows are filed, so that filters on them skip most files.
+        rebalance: Whether to shuffle unsorted rows into files of even size. It can be spared where
+            there are few partitions and every task holds a good share of each.
     """
 
     def __init__(
@@ -66,6 +80,8 @@ class StoredTable:
         self.partition = F.lit("all") if partition_by is None else partition_by.cast("string")
         self.sort_by = sort_by
         self.rebalance = rebalance
+        self._written_here: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -79,116 +95,116 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._manifest().folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
         manifest = self._manifest()
-        return self._read(manifest, manifest.folders if partitions is None else partitions)
+        return self._read(manifest, manifest.listed(partitions))
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """Few stored rows beyond those that match one of ``rows`` in partition and sort column.
+
+        The values of the first sort column, or else their range, are pushed into the scan, so the
+        rows read follow the batch and not the table.
+        """
+        column = F.col(self.sort_by[0])
+        extent = F.collect_set(self.partition), F.min(column), F.max(column)
+        partitions, lowest, highest = rows.agg(*extent).first()
+        values = [row[0] for row in rows.select(column).distinct().take(_LISTED_VALUES + 1)]
+        listed = len(values) <= _LISTED_VALUES
+        wanted = column.isin(values) if listed else column.between(lowest, highest)
+        return self.read(partitions).where(wanted)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose values in the sort columns are not stored yet in their partition."""
+        if not self.partitions():
+            return rows
+        return rows.join(self.around(rows), list(self.sort_by), "left_anti")
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        change_id: str | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given partitions."""
+    def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Put ``rows`` in the place of the whole table."""
         base = self._manifest()
-        replaced = base.folders if partitions is None else partitions
-        self._commit(base, self._write(rows), replaced, change_id)
+        self._commit(base, self._write(self._as_stored(rows, base)), base.listed(), change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Add ``rows``, and gather the partitions that earlier appends left in many pieces."""
-        base = self._manifest()
-        scattered = [
-            partition
-            for partition, folders in base.folders.items()
-            if len(folders) >= MAX_FOLDERS_PER_PARTITION
-        ]
-        if scattered:
-            rows = self._conform(rows).unionByName(self._read(base, scattered))
-        self._commit(base, self._write(rows), scattered, change_id)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-    ) -> None:
-        """Upsert: rewrite the partitions ``rows`` fall into as ``combine(stored and new rows)``."""
-        base = self._manifest()
-        touched = self.partitions_of(rows) if base.folders else set()
-        merged = combine(self._conform(rows).unionByName(self._read(base, touched)))
-        self._commit(base, self._write(merged), touched, change_id)
-
-    def merge_differences(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Make the table equal to ``rows``, keeping the partitions in which no row differs."""
-        base, written = self._manifest(), self._write(rows)
-        changed = {*base.folders, *written.folders}
-        if base.schema == written.schema:
-            changed = {name for name, _ in self._checksums(base) ^ self._checksums(written)}
-        taken = {name: folders for name, folders in written.folders.items() if name in changed}
-        self._commit(base, _Manifest(written.schema, taken), changed, change_id)
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. A key must always fall into one partition."""
-        if not self.partitions():
-            return rows
-        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+        """Add ``rows``, after gathering the pieces that earlier changes have left."""
+        base = self._compacted()
+        self._commit(base, self._write(self._as_stored(rows, base)), [], change_id)
 
     def obsolete_folders(self) -> list[str]:
         """The data folders that the current version does not use, for housekeeping between runs."""
-        used = {folder for folders in self._manifest().folders.values() for folder in folders}
-        written = files.matching_paths(self.spark, f"{self.path}/data/*/{_PARTITION}=*")
+        used = set().union(*self._manifest().listed())
+        written = files.matching_paths(self.spark, f"{self.path}/data/*/{PARTITION}=*")
         return [path for path in written if path[path.rindex("data/") :] not in used]
 
-    def _manifest(self) -> _Manifest:
+    def _manifest(self) -> Manifest:
         newest = files.last_matching_path(self.spark, f"{self.path}/versions/*.json")
         if newest is None:
-            return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, newest)))
+            return Manifest()
+        return Manifest(**json.loads(files.read_text(self.spark, newest)))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, base: Manifest) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
 
-    def _read(self, manifest: _Manifest, partitions: Collection[str]) -> DataFrame:
-        if self.schema is None and manifest.schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = self.schema or StructType.fromDDL(manifest.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for partition in sorted(partitions)
-            for folder in manifest.folders.get(partition, [])
-        ]
+    def _read(self, manifest: Manifest, listed: Sequence[Sequence[str]]) -> DataFrame:
+        if manifest.schema is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been stored at {self.path}")
+            return self._as_stored(empty_table(self.spark, self.schema), manifest)
+        schema = StructType.fromDDL(manifest.schema)
+        paths = [f"{self.path}/{folder}" for folders in listed for folder in folders]
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _checksums(self, manifest: _Manifest) -> set[tuple]:
-        rows = self._read(manifest, manifest.folders)
-        return set(rows.groupBy(self.partition).agg(F.sum(row_checksum(*rows.columns))).collect())
-
-    def _write(self, rows: DataFrame) -> _Manifest:
+    def _compacted(self) -> Manifest:
+        base = self._manifest()
+        for level in count():
+            prefix = f"data/{level}-"
+            runs = [[each for each in own if each.startswith(prefix)] for own in base.listed()]
+            full = [run for run in runs if len(run) >= FOLDERS_PER_LEVEL]
+            if not full:
+                return base
+            gathered = self._write(self._read(base, full), level + 1)
+            base = self._commit(base, gathered, full, base.change_id)
+
+    def _write(self, rows: DataFrame, level: int = 0) -> Manifest:
         """Write new files, which no reader sees yet, and list them."""
-        rows, folder = self._conform(rows), f"data/{uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, self.partition)
-        if self.rebalance:
-            placed = placed.hint("rebalance", _PARTITION)
-        in_order = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
-        in_order.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        paths = files.matching_paths(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
+        folder = f"data/{level}-{uuid4().hex}"
+        placed = rows.withColumn(PARTITION, self.partition)
+        if self.sort_by:
+            placed = placed.repartitionByRange(PARTITION, *self.sort_by)
+        elif self.rebalance:
+            placed = placed.hint("rebalance", PARTITION)
+        in_order = placed.sortWithinPartitions(PARTITION, *self.sort_by)
+        in_order.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        paths = files.matching_paths(self.spark, f"{self.path}/{folder}/{PARTITION}=*")
         names = [path.rpartition("=")[2] for path in paths]
-        folders = {name: [f"{folder}/{_PARTITION}={name}"] for name in names}
-        return _Manifest(rows.schema.simpleString(), folders)
+        folders = {name: [f"{folder}/{PARTITION}={name}"] for name in names}
+        self._written_here.update(*folders.values())
+        return Manifest(rows.schema.simpleString(), folders)
 
     def _commit(
-        self, base: _Manifest, written: _Manifest, replaced: Collection[str], change_id: str | None
-    ) -> None:
-        folders = {name: kept for name, kept in base.folders.items() if name not in replaced}
-        for name, added in written.folders.items():
-            folders[name] = folders.get(name, []) + added
-        manifest = _Manifest(written.schema, folders, base.version + 1, change_id)
-        path = f"{self.path}/versions/{manifest.version:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        self, base: Manifest, written: Manifest, replaced: list[list[str]], change_id: str | None
+    ) -> Manifest:
+        dropped = set().union(*replaced)
+        folders = {}
+        for name in {**base.folders, **written.folders}:
+            kept = [each for each in base.folders.get(name, []) if each not in dropped]
+            if own := kept + written.folders.get(name, []):
+                folders[name] = own
+        manifest = Manifest(written.schema, folders, base.version + 1, change_id)
+        previous, newest = (f"versions/{each.version:010d}.json" for each in (base, manifest))
+        files.create_text(self.spark, f"{self.path}/{newest}", json.dumps(asdict(manifest)))
+        self._written_here.add(newest)
+        self._superseded.append({*dropped, previous} & self._written_here)
+        if len(self._superseded) > KEPT_VERSIONS:
+            self._remove(self._superseded.popleft())
+        return manifest
+
+    def _remove(self, own: set[str]) -> None:
+        """Remove files that this object wrote, and the folders of writes with nothing left."""
+        self._written_here -= own
+        writes = {each.rpartition("/")[0] for each in own if each.startswith("data/")}
+        emptied = writes - {each.rpartition("/")[0] for each in self._written_here}
+        for each in own | emptied:
+            files.remove(self.spark, f"{self.path}/{each}")

@@ -2,5 +2,5 @@
 
 Rows may be late without limit and must still count, which rules out watermarks; and without a
 watermark Spark's state store would have to hold every key forever. So the stored tables are the
-state: each micro-batch is reduced first and then merged into just the partitions it touches.
+state: each micro-batch is reduced first and then merged into just the keys it touches.
 """

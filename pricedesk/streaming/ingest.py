@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.concurrency import run_together
-from pricedesk.functions.dates import week_start
 from pricedesk.plans.search.events import is_event, with_event_params
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.schemas import SCHEMAS
 from pricedesk.sources.scratch import materialize, scratch_folder
 from pricedesk.sources.stored_table import StoredTable
-from pricedesk.streaming.runner import CATCH_UP, Pace, run_stream
+from pricedesk.streaming.runner import CATCH_UP, Pace, event_log, run_stream
 
 # Each table and the routes that lead to it.
 ROUTES = {
@@ -28,7 +27,7 @@ def event_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
     """One of the tables in ``ROUTES``: whole events with their session, term and route."""
     added = StructType.fromDDL("session_id string, search_term string, route string")
     schema = StructType([*SCHEMAS["app_events"], *added])
-    return StoredTable(spark, f"{output_dir}/events/{name}", schema, week_start("event_date"))
+    return event_log(spark, f"{output_dir}/events/{name}", schema, "event_date")
 
 
 def route_events(events: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def stream_app_events_ingest(
 
         def append_to(name: str) -> None:
             routed = events.where(F.col("route").isin(*ROUTES[name]))
-            tables[name].append(tables[name].unseen(routed, ["event_id"]), batch_id)
+            tables[name].append(tables[name].unseen(routed), batch_id)
 
         run_together(spark, *(partial(append_to, name) for name in ROUTES))
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import week_start
 from pricedesk.functions.money import divide_to_cents
+from pricedesk.functions.text import without_trailing_slashes
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.comparison import current_prices, too_low
 from pricedesk.plans.competitors.matrix import hand_kept_links, price_matrix
 from pricedesk.plans.sales.lines import counted_lines, reported_revenue, shelf_lines
 from pricedesk.settings import DEFAULTS, Settings
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import Sources, stream_source
 from pricedesk.sources.scratch import materialize, scratch_folder
 from pricedesk.sources.stored_table import StoredTable
@@ -30,14 +32,16 @@ _ALERTS = """
 """
 
 
-def revenue_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def revenue_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The running totals per order day and sold product."""
-    return StoredTable(spark, f"{output_dir}/daily_revenue", _TOTALS, week_start("order_day"))
+    path = f"{output_dir}/daily_revenue"
+    return KeyedTable(spark, path, ["sku", "order_day"], _TOTALS, week_start("order_day"))
 
 
 def alert_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """One alert per line and competitor that undercut it."""
-    return StoredTable(spark, f"{output_dir}/undercut_alerts", _ALERTS, week_start("order_day"))
+    path = f"{output_dir}/undercut_alerts"
+    return StoredTable(spark, path, _ALERTS, F.col("order_day"), ["line_id", "competitor"])
 
 
 def add_up_totals(totals: DataFrame) -> DataFrame:
@@ -62,6 +66,15 @@ def undercut_lines(lines: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
+def prices_for_lines(lines: DataFrame, sources: Sources) -> DataFrame:
+    """The curated price matrix of just the products and days that occur in ``lines``."""
+    days = lines.agg(F.collect_set("order_day")).first()[0]
+    links = hand_kept_links(sources).join(lines.select("sku").distinct(), "sku", "left_semi")
+    stem = without_trailing_slashes("product_link").alias("stem")
+    scrapes = sources.competitor_scrapes.where(F.col("effective_day").isin(days)).select("*", stem)
+    return price_matrix(links, scrapes.join(links.select(stem), "stem", "left_semi"))
+
+
 def stream_daily_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -104,12 +117,8 @@ def stream_undercut_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         # Opened anew for every batch, so that a long-running stream sees today's scrapes.
-        sources = Sources.from_folder(spark, data_dir)
-        first_day, last_day = batch.agg(F.min("order_day"), F.max("order_day")).first()
-        on_order_days = F.col("effective_day").between(first_day, last_day)
-        scrapes = sources.competitor_scrapes.where(on_order_days)
-        raised = materialize(undercut_lines(batch, price_matrix(hand_kept_links(sources), scrapes)))
-        alerts.append(alerts.unseen(raised, ["line_id", "competitor"]), batch_id)
+        matrix = prices_for_lines(batch, Sources.from_folder(spark, data_dir))
+        alerts.append(alerts.unseen(materialize(undercut_lines(batch, matrix))), batch_id)
 
     run_stream(lines, apply_batch, alerts.path, pace)
     return alerts.read()

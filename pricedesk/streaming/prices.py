@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from pricedesk.loads.scrapes import READING, has_price, winning_readings
 from pricedesk.operators.ranking import top_per_group
 from pricedesk.plans.competitors.pages import PAGE
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.schemas import SCHEMAS
 from pricedesk.sources.scratch import scratch_folder
-from pricedesk.sources.stored_table import StoredTable
 from pricedesk.streaming.runner import CATCH_UP, Pace, run_stream
 
-_BUCKETS = 16
 
-
-def board_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def board_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The winning readings of each page's two latest days: all that a later one can displace."""
-    bucket = F.pmod(F.xxhash64("product_link"), F.lit(_BUCKETS))
-    return StoredTable(spark, f"{output_dir}/price_board", SCHEMAS["competitor_scrapes"], bucket)
+    page = ["product_link", "site"]
+    return KeyedTable(spark, f"{output_dir}/price_board", page, SCHEMAS["competitor_scrapes"])
 
 
 def two_latest_days(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricedesk.sources.scratch import materialize, scratch_scope
 from pricedesk.sources.stored_table import StoredTable
@@ -49,6 +51,13 @@ def run_stream(
         query.stop()
 
 
+def event_log(
+    spark: SparkSession, path: str, schema: StructType | str, day: str = "event_ts"
+) -> StoredTable:
+    """A table of events, filed by ``day`` and id so that a batch finds its repeats cheaply."""
+    return StoredTable(spark, path, schema, F.to_date(day), sort_by=["event_id"])
+
+
 def apply_new_events(
     batch: DataFrame,
     batch_id: str,
@@ -63,7 +72,9 @@ def apply_new_events(
     """
     if seen.last_change_id() == batch_id:
         return
-    new_events = materialize(seen.unseen(batch.distinct(), ["event_id"]))
+    new_events = materialize(batch.distinct())
+    if seen.partitions():
+        new_events = materialize(seen.unseen(new_events))
     if result.last_change_id() != batch_id:
         update(new_events)
     seen.append(new_events, batch_id)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pricedesk.functions.dates import seconds_between, time_slot, week_start
 from pricedesk.functions.text import clean_text
 from pricedesk.operators.containment import join_containing
-from pricedesk.operators.joins import look_up
 from pricedesk.plans.search.events import is_event, on_app, search_events, session_events
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.scratch import scratch_folder
 from pricedesk.sources.stored_table import StoredTable
-from pricedesk.streaming.runner import CATCH_UP, Pace, apply_new_events, run_stream
+from pricedesk.streaming.runner import CATCH_UP, Pace, apply_new_events, event_log, run_stream
 
 # The length of the periods in which searches are counted, and the time between their starts.
 TREND_PERIOD = "6 hours"
@@ -74,23 +74,25 @@ def attribute_carts(activity: DataFrame) -> DataFrame:
     """Link searches to the matching items added soon after, where either event ``is_new``.
 
     A search meets the carts of its own time slot and of the next, not those of a whole session.
+    New searches meet all of these carts, and old ones only the new carts.
     """
-    slot = time_slot(F.col("event_ts"), ATTRIBUTION_MINUTES)
-    event = F.struct("event_id", "event_ts", "is_new")
+    event, is_new = F.struct("event_id", "event_ts"), F.col("is_new")
     searches = activity.where(F.isnotnull("search_term")).select(
         "session_id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.explode(F.array(_slot(), _slot() + 1)).alias("slot"),
+        is_new.alias("new_search"),
         "search_term",
         event.alias("search"),
     )
     items = activity.select(
-        "session_id", slot.alias("slot"), F.inline("items"), event.alias("cart")
-    )
+        "session_id", _slot().alias("slot"), F.inline("items"), event.alias("cart"), is_new
+    ).withColumn("new_search", F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))))
+    meeting = ["session_id", "slot", "new_search"]
     searched_at, added_at = F.col("search.event_ts"), F.col("cart.event_ts")
     return (
-        join_containing(searches, items, ["session_id", "slot"], "search_term", "name")
+        join_containing(searches, items, meeting, "search_term", "name")
         .where(added_at.between(searched_at, searched_at + timedelta(minutes=ATTRIBUTION_MINUTES)))
-        .where(F.isnotnull("sku") & (F.col("search.is_new") | F.col("cart.is_new")))
+        .where(F.isnotnull("sku"))
         .select(
             F.col("search.event_id").alias("search_event_id"),
             F.col("cart.event_id").alias("cart_event_id"),
@@ -104,16 +106,25 @@ def attribute_carts(activity: DataFrame) -> DataFrame:
     )
 
 
+def _slot() -> Column:
+    return time_slot(F.col("event_ts"), ATTRIBUTION_MINUTES)
+
+
 def _with_stored_neighbours(new_events: DataFrame, activity: StoredTable) -> DataFrame:
-    """The new events, and the stored ones of their sessions that may be near enough in time."""
+    """The new events, and the stored ones of their sessions in the same or an adjacent slot."""
     marked = new_events.withColumn("is_new", F.lit(True))
     if not activity.partitions():
         return marked
     time, reach = F.col("event_ts"), timedelta(minutes=ATTRIBUTION_MINUTES)
-    edges = new_events.select(F.explode(F.array(time - reach, time + reach)).alias("event_ts"))
-    sessions = new_events.select("session_id", F.lit(False).alias("is_new")).distinct()
-    nearby = look_up(activity.read(activity.partitions_of(edges)), sessions, ["session_id"])
-    return marked.unionByName(nearby.where(F.isnotnull("is_new")))
+    near = new_events.withColumn("event_ts", F.explode(F.array(time - reach, time, time + reach)))
+    days, first, last = near.agg(
+        F.collect_set(activity.partition), F.min(time).cast("string"), F.max(time).cast("string")
+    ).first()
+    in_reach = time.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    slots = near.select("session_id", _slot().alias("slot")).distinct()
+    stored = activity.read(days).where(in_reach).withColumn("slot", _slot())
+    nearby = stored.join(slots, slots.columns, "left_semi").drop("slot")
+    return marked.unionByName(nearby.withColumn("is_new", F.lit(False)))
 
 
 def stream_trending_search_terms(
@@ -121,8 +132,9 @@ def stream_trending_search_terms(
 ) -> DataFrame:
     """Count app search terms over sliding six-hour periods as they arrive, to spot peaks."""
     home = f"{output_dir or scratch_folder(spark)}/trending_terms"
-    counted = StoredTable(spark, f"{home}/searches", _SEARCHES, week_start("event_ts"))
-    counts = StoredTable(spark, f"{home}/counts", _TERM_COUNTS, week_start("period_start"))
+    counted = event_log(spark, f"{home}/searches", _SEARCHES)
+    key = ["search_term", "period_start"]
+    counts = KeyedTable(spark, f"{home}/counts", key, _TERM_COUNTS, week_start("period_start"))
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         def update(searches: DataFrame) -> None:
@@ -141,7 +153,7 @@ def stream_search_cart_attribution(
 ) -> DataFrame:
     """Link searches to matching products put in the cart within the session's next half hour."""
     home = f"{output_dir or scratch_folder(spark)}/search_attribution"
-    activity = StoredTable(spark, f"{home}/activity", _ACTIVITY, week_start("event_ts"))
+    activity = event_log(spark, f"{home}/activity", _ACTIVITY)
     links = StoredTable(spark, f"{home}/links", _LINKS, week_start("searched_at"))
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricedesk.functions.dates import time_slot, week_start
+from pricedesk.functions.dates import time_slot
 from pricedesk.plans.search.events import is_event, session_events
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.scratch import scratch_folder
-from pricedesk.sources.stored_table import StoredTable
-from pricedesk.streaming.runner import CATCH_UP, Pace, apply_new_events, run_stream
+from pricedesk.streaming.runner import CATCH_UP, Pace, apply_new_events, event_log, run_stream
 
 # A silence longer than this ends a visit.
 SILENCE_MINUTES = 30
@@ -59,27 +59,17 @@ def unite_visits(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _merge_events(events: DataFrame, visits: StoredTable, batch_id: str) -> None:
-    """Rewrite the weeks in which a visit may end that one of the events can join."""
-    reach = events.select((F.col("event_ts") - _SILENCE).alias("visit_end"))
-    stored = visits.partitions()
-    earliest = min(visits.partitions_of(reach), default=None) if stored else None
-    weeks = {week for week in stored if earliest and week >= earliest}
-    united = unite_visits(visit_fragments(events).unionByName(visits.read(weeks)))
-    visits.replace(united, weeks, batch_id)
-
-
 def stream_app_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Cut sessions into visits at half an hour of silence; a late event may unite two visits."""
     home = f"{output_dir or scratch_folder(spark)}/app_visits"
-    counted = StoredTable(spark, f"{home}/events", _EVENTS, week_start("event_ts"))
-    visits = StoredTable(spark, f"{home}/visits", _VISITS, week_start("visit_end"))
+    counted = event_log(spark, f"{home}/events", _EVENTS)
+    visits = KeyedTable(spark, f"{home}/visits", ["session_id"], _VISITS)
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         def update(events: DataFrame) -> None:
-            _merge_events(events, visits, batch_id)
+            visits.merge(visit_fragments(events), unite_visits, batch_id)
 
         apply_new_events(batch, batch_id, counted, visits, update)
 

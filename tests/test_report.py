@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from pricedesk.plans.report.build import REPORT_COLUMNS, Quirks
 from pricedesk.plans.report.performance import margins
-from pricedesk.plans.report.publish import open_report, price_comparison_report, report_sku_lookup
+from pricedesk.plans.report.publish import (
+    open_report,
+    price_comparison_report,
+    price_comparison_report_basic,
+    publish,
+    report_sku_lookup,
+    report_table,
+)
 from pricedesk.settings import Settings
 from tests.support.compare import plain_rows
+from tests.support.effort import plans_written, rows_scanned
 from tests.support.tables import (
     article,
     component,
@@ -23,6 +31,7 @@ from tests.support.tables import (
 )
 
 DAY = "2022-01-10"
+BARCODE = 7_751_234_567_890
 SETTINGS = Settings(run_date=date(2022, 7, 2))
 LOOKBACK_DAYS = ["2022-01-01", "2022-01-20", "2022-02-20", "2022-03-01", "2022-03-31", "2022-07-01"]
 
@@ -43,16 +52,22 @@ CASES = {
         *(line("gate", f"2022-01-0{n}", 1, 10) for n in range(1, 5)),
         *(line("index", f"2022-01-0{n}", 1, paid) for n, paid in enumerate([9, 9, 10, 7], 1)),
         line("quirks", DAY, 2, 20, net_value=16),
+        line("barcode", DAY, 1, BARCODE),
+        line("c", DAY, 1, 10),
+        line("combo with barcode", DAY, 1, BARCODE + 10),
     ],
     "pack_components": [
         component("combo", "a", 1),
         component("combo", "b", 2),
+        component("combo with barcode", "barcode"),
+        component("combo with barcode", "c"),
         component("combo of strangers", "x"),
         component("combo of strangers", "y"),
     ],
     "cost_changes": [cost("a", DAY, 6), cost("b", DAY, 3), cost("combo", DAY, 10)],
     "promo_calendar": [
         promotion("combo", DAY, 40),
+        promotion("combo with barcode", DAY, 2 * BARCODE + 20),
         *(promotion("promo", f"2022-01-0{n}", 12) for n in (2, 3, 5)),
         *(promotion("index", f"2022-01-0{n}", 10) for n in range(1, 5)),
         promotion("quirks", f"{DAY} 08:00", "12.50"),
@@ -109,6 +124,12 @@ def test_a_combo_is_split_by_the_usual_price_and_cost_of_its_components(sold):
     assert sold("combo", *columns) == [(1, 10, 5, 13.33, 3.33), (2, 20, 5, 26.67, 3.33)]
 
 
+def test_a_barcode_typed_as_an_amount_passes_through_exactly(sold):
+    assert sold("barcode", "allocated_revenue", "list_revenue") == [(BARCODE, BARCODE)]
+    shares = sold("combo with barcode", "allocated_revenue", "list_revenue", "discount")
+    assert shares == [(BARCODE, 2 * BARCODE, BARCODE), (10, 20, 10)]
+
+
 def test_components_that_never_sell_alone_get_no_share(sold):
     assert sold("combo of strangers", "revenue_share", "allocated_revenue") == [(0, 0), (0, 0)]
 
@@ -174,6 +195,30 @@ def test_a_lookup_needs_nothing_but_the_published_report(spark, output_dir):
     assert look_up(" b") == []
 
 
+def test_a_lookup_finds_the_report_just_published_for_the_same_data(spark, data_dir):
+    price_comparison_report(spark, data_dir, SETTINGS)
+    with plans_written() as steps:
+        found = report_sku_lookup(spark, data_dir, SETTINGS, sku="b")
+    assert steps == [] and found.count() == 2
+    assert not any(data_dir in file for file in found.inputFiles())
+
+
+def test_a_lookup_skips_most_files(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(80_000).selectExpr("string(id % 4000) sku", "DATE '2022-01-01' order_day")
+    publish(rows, str(tmp_path))
+    stored = report_table(spark, str(tmp_path)).read()
+    assert len(stored.inputFiles()) == 8
+    assert 20 <= rows_scanned(stored.where("sku = '2880'")) < 80_000 / 5
+
+
+def test_the_lean_report_shows_implausible_prices_and_no_costs(spark, data_dir):
+    lean = price_comparison_report_basic(spark, data_dir, SETTINGS)
+    assert not [name for name in lean.columns if "cost" in name or "searched" in name]
+    gate = plain_rows(lean.where("sku = 'gate'"), "a_current_price")
+    assert gate == [(4.99,), (5,), (20,), (20.01,)]
+
+
 def test_summaries_run_on_the_published_report(spark, output_dir):
     january = margins(open_report(spark, output_dir)).where("month(order_month) = 1")
     assert plain_rows(january, "detail_level", "margin") == [(level, 31) for level in range(4)]

@@ -11,11 +11,13 @@ from pricedesk import Settings, Sources
 from pricedesk.concurrency import run_together
 from pricedesk.sources import stored_table
 from pricedesk.sources.files import create_text, read_text
+from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import read_source, stream_source
 from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import materialize, scratch_scope, shared_folder
 from pricedesk.sources.stored_table import StoredTable
 from tests.support.compare import rows_of
+from tests.support.effort import rows_scanned, rows_written
 from tests.support.tables import frame, line
 
 
@@ -36,6 +38,8 @@ def test_catalog_sources_may_have_extra_and_reordered_columns(spark):
     tiers.createOrReplaceGlobalTempView("leader_tiers")
     sources = Sources.from_catalog(spark, "global_temp")
     assert rows_of(sources.leader_tiers) == [(1, date(2022, 1, 1), "oro")]
+    tiers.createOrReplaceTempView("raw_leader_tiers_v2")
+    assert read_source(spark, "catalog:raw_{}_v2", "leader_tiers").count() == 1
 
 
 def test_rows_that_arrive_at_midnight_are_too_late_for_that_day(spark, folder_with):
@@ -99,25 +103,48 @@ def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark):
         StoredTable(spark, "tables [old]/prices")
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
-    table.replace(spark.range(4))
-    odd_files = table.read(["1"]).inputFiles()
-    table.merge(spark.range(2, 7, 2), lambda rows: rows.distinct(), "evens")
-    assert ids(table.read()) == [0, 1, 2, 3, 4, 6]
-    assert table.read(["1"]).inputFiles() == odd_files
-    assert table.last_change_id() == "evens"
-    [obsolete] = table.obsolete_folders()
-    assert ids(spark.read.parquet(obsolete)) == [0, 2]
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def test_merging_differences_finds_new_changed_and_vanished_partitions(spark, tmp_path):
-    table, columns = StoredTable(spark, str(tmp_path), None, F.col("p")), "p int, a int, b int"
-    table.merge_differences(frame(spark, [(1, 1, 1), (2, 5, None), (3, 1, 1)], columns))
-    unchanged_files = table.read(["1"]).inputFiles()
+@pytest.mark.parametrize("size", [100_000, 400_000])
+def test_a_merge_costs_the_same_however_large_the_table(spark, configure, tmp_path, size):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key bigint, total bigint")
+    table.merge(spark.range(size).selectExpr("id AS key", "1L AS total"), add_up)
+    batch = frame(spark, [(7, 1), (7, 1), (size - 1, 5), (-1, 1)], "key bigint, total bigint")
+    with rows_written(tmp_path) as written:
+        table.merge(batch, add_up, "second")
+    assert written.total() == 3 and table.last_change_id() == "second"
+    assert rows_of(table.read().where("total > 1 OR key < 0")) == [(-1, 1), (7, 3), (size - 1, 6)]
+    assert table.read().count() == size + 1
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert rows_scanned(table.around(batch)) < 41_000
+
+
+def test_only_keys_that_differ_are_written_and_deletions_outlast_compaction(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_LEVEL", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], partition_by=F.col("key") % 2)
+    columns = "key int, a int, b int"
+    table.replace(frame(spark, [(1, 1, 1), (2, 5, None), (2, 6, 6), (3, 1, 1)], columns))
     rows = [(1, 1, 1), (2, None, 5), (4, 1, 1)]
-    table.merge_differences(frame(spark, rows, columns))
-    assert rows_of(table.read()) == rows
-    assert table.read(["1"]).inputFiles() == unchanged_files
+    with rows_written(tmp_path) as written:
+        table.upsert_differences(frame(spark, rows, columns), table.read())
+    assert (rows_of(table.read()), written.total()) == (rows, 3)
+    table.upsert(frame(spark, [(4, 2, 2)], columns))
+    assert rows_of(table.read()) == [*rows[:2], (4, 2, 2)]
+
+
+def test_a_writer_removes_its_own_superseded_files_and_no_others(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 1)
+    StoredTable(spark, table.path, "id bigint").replace(spark.range(100, 101))
+    for number in range(4):
+        table.replace(spark.range(number, number + 1))
+    assert ids(table.read()) == [3]
+    assert ids(spark.read.parquet(*table.obsolete_folders())) == [2, 100]
+    for kind in ("data", "versions"):
+        assert len(list(Path(table.path, kind).glob("[!.]*"))) == 3
 
 
 def test_a_reader_keeps_the_version_it_opened(spark, table):
@@ -136,7 +163,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, table):
 
 
 def test_appends_gather_a_scattered_partition(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_LEVEL", 2)
     for number in range(0, 10, 2):
         table.append(spark.range(number, number + 1))
     assert ids(table.read()) == [0, 2, 4, 6, 8]

@@ -9,9 +9,10 @@ from pricedesk.streaming.runner import Pace
 from pricedesk.streaming.searches import stream_search_cart_attribution
 from pricedesk.streaming.visits import stream_app_visits
 from tests.support.compare import assert_same_table, plain_rows, rows_of, run_sql
+from tests.support.effort import rows_written
 from tests.support.failures import stop_after_batch, stop_before_commit
 from tests.support.messy import messy_tables
-from tests.support.tables import deliver, event
+from tests.support.tables import cost, curated, deliver, event, line, scrape
 
 # Each stream, its source, and the number of tables that a micro-batch commits to.
 STREAMS = [
@@ -66,3 +67,37 @@ def test_a_cart_add_waits_across_a_restart_for_its_late_search(spark, folder_wit
     deliver(data_dir, "app_events", [event("search", 1, "2022-04-03 23:50", "pina")])
     links = stream_search_cart_attribution(spark, data_dir, str(tmp_path))
     assert rows_of(links, "sku", "delay_seconds") == [("7", 1800)]
+
+
+LATE = "2022-04-05 12:10"
+LATE_ROWS = {
+    "order_lines": line("sku 3", LATE, 1, 15),
+    "competitor_scrapes": scrape("page 3", LATE, 11),
+    "cost_changes": cost("sku 3", LATE, 2),
+    "app_events": event("search", 3, LATE, "term 3"),
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "source"), [*(each[:2] for each in STREAMS), ("cost_history_merge", "cost_changes")]
+)
+def test_one_late_row_writes_next_to_nothing(spark, folder_with, tmp_path, name, source):
+    times = [(n, f"2022-04-0{day} 12:20") for n in range(40) for day in (5, 6)]
+    data_dir = folder_with(
+        order_lines=[line(f"sku {n}", time, 1, 15) for n, time in times],
+        curated_links=[curated(f"sku {n}", f"page {n}") for n, _ in times],
+        competitor_scrapes=[scrape(f"page {n}", time, 10) for n, time in times],
+        cost_changes=[cost(f"sku {n}", time, 1) for n, time in times],
+        app_events=[
+            event(kind, n, time, f"term {n}", [("sku", f"term {n}", "1")])
+            for n, time in times
+            for kind in ("search", "add_to_cart")
+        ],
+    )
+    JOBS[name](spark, data_dir, output_dir=str(tmp_path))
+    deliver(data_dir, source, [LATE_ROWS[source]])
+    if name == "cost_history_merge":
+        data_dir = folder_with(cost_changes=[LATE_ROWS[source]])
+    with rows_written(tmp_path) as written:
+        JOBS[name](spark, data_dir, output_dir=str(tmp_path))
+    assert 1 <= written.total() <= 3
