@@ -4,7 +4,11 @@ from pricedesk.loads.cost_history import cost_history_merge
 from pricedesk.loads.order_lines import order_lines_ingest
 from pricedesk.loads.report import report_refresh
 from pricedesk.loads.scrapes import competitor_scrapes_upsert
-from pricedesk.models.cannibalization import campaign_net_uplift, promo_cannibalization
+from pricedesk.models.cannibalization import (
+    campaign_net_uplift,
+    promo_cannibalization,
+    store_campaign_net_uplift,
+)
 from pricedesk.models.categories import category_classifier
 from pricedesk.models.elasticity import price_elasticity
 from pricedesk.models.forecast import weekly_demand_forecast
@@ -43,11 +47,13 @@ from pricedesk.plans.products.nested_packs import nested_pack_costs, nested_pack
 from pricedesk.plans.promotions.calendar import daily_promotions, promo_feed_conflicts
 from pricedesk.plans.promotions.regular_prices import overstated_regular_prices
 from pricedesk.plans.promotions.spells import promo_spells, promo_uplift
+from pricedesk.plans.report.bridge import margin_bridge
 from pricedesk.plans.report.competition import (
     competitor_coverage,
     overpriced_top_searched,
     weekly_price_index,
 )
+from pricedesk.plans.report.editions import report_edition, report_restatements
 from pricedesk.plans.report.performance import (
     abc_class_review,
     campaign_performance,
@@ -70,6 +76,7 @@ from pricedesk.plans.sales.customers import (
 from pricedesk.plans.sales.daily import daily_sku_sales
 from pricedesk.plans.sales.enrichment import enriched_order_lines, pack_expanded_lines
 from pricedesk.plans.sales.estimates import approx_rolling_leader_reach, approx_unit_price_quantiles
+from pricedesk.plans.sales.facilities import facility_price_gap
 from pricedesk.plans.sales.history import price_cost_lookback, simulated_list_prices
 from pricedesk.plans.sales.lines import order_lines_preview
 from pricedesk.plans.search.behaviour import (
@@ -82,6 +89,7 @@ from pricedesk.plans.search.demand import (
     search_demand_estimates,
     top_searched_by_promo,
     top_searched_products,
+    top_searched_products_exact,
 )
 from pricedesk.plans.search.estimates import approx_frequent_terms, approx_term_sessions
 from pricedesk.plans.search.events import cart_add_lines, final_app_searches, latest_app_searches
@@ -100,10 +108,13 @@ SUBJECTS = {
         price_comparison_report_basic,
         price_comparison_report_legacy,
         report_sku_lookup,
+        report_edition,
+        report_restatements,
         weekly_price_index,
         overpriced_top_searched,
         competitor_coverage,
         margin_rollup,
+        margin_bridge,
         weekly_price_cost_inflation,
         abc_class_review,
         campaign_performance,
@@ -119,6 +130,7 @@ SUBJECTS = {
         source_gap_audit,
         coupon_revenue_breakdown,
         wholesale_price_gap,
+        facility_price_gap,
         leader_cluster_transitions,
         allocation_reconciliation,
         approx_unit_price_quantiles,
@@ -157,6 +169,7 @@ SUBJECTS = {
     ),
     "search": (
         top_searched_products,
+        top_searched_products_exact,
         top_searched_by_promo,
         latest_app_searches,
         final_app_searches,
@@ -200,6 +213,7 @@ SUBJECTS = {
         price_recommendation,
         promo_cannibalization,
         campaign_net_uplift,
+        store_campaign_net_uplift,
     ),
 }
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from pricedesk.catalog import JOBS
 from pricedesk.session import build_session
+from pricedesk.settings import Facility
+from pricedesk.sources.reader import CATALOG
 from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import scratch_scope
 
@@ -23,6 +25,9 @@ _HELP = {
     "demand_cut": "share of searches that counts as most searched",
     "exact_shares": "add up searches, not rounded shares; needed for a large assortment",
     "max_variants_per_window": "packs and spellings of a product beyond which histories are split",
+    "facilities": "comma-separated NAME:TRACKING_STATE:OFFERS_STATE:APP_ID[:APP_REGION]",
+    "home_facility": "the facility that is reported on",
+    "old_run_date": "the run date of the older edition",
     "output_dir": "folder of the job's stored tables; without it they go to scratch space",
     "b_card_from_a": "legacy quirk: show competitor A's card price as B's",
     "whole_offer_prices": "legacy quirk: round the shop's regular prices to whole amounts",
@@ -53,14 +58,25 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _facilities(text: str) -> tuple[Facility, ...]:
+    entries = (entry.split(":", 4) for entry in text.split(","))
+    return tuple(
+        Facility(name, tracking, offers, int(app_id), *region)
+        for name, tracking, offers, app_id, *region in entries
+    )
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:
     flag, text = "--" + name.replace("_", "-"), _HELP[name]
     value_type = getattr(annotation, "__args__", [annotation])[0]
     if value_type is bool:
         parser.add_argument(flag, action="store_true", help=text)
         return
-    parse = date.fromisoformat if value_type is date else value_type
-    shown_default = "" if default is None else f" (default: {default})"
+    parse = {date: date.fromisoformat, Facility: _facilities}.get(value_type, value_type)
+    if name.endswith("run_date"):
+        parser.add_argument(flag, type=parse, required=True, help=text)
+        return
+    shown_default = "" if default is None or value_type is Facility else f" (default: {default})"
     parser.add_argument(flag, type=parse, default=default, help=text + shown_default)
 
 
@@ -71,18 +87,28 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.add_argument("--data-dir", required=True, help="folder of the source tables")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data-dir", help="folder of the source tables")
+        source.add_argument(
+            "--database",
+            dest="data_dir",
+            type=lambda name: CATALOG + name,
+            metavar="NAME",
+            help="catalog database of the source tables, or a pattern such as lake.raw_{}",
+        )
         command.add_argument("--result", help="new folder for the result; else some rows are shown")
         command.add_argument("--format", default="parquet", choices=_FORMATS, help="of the result")
         command.add_argument(
             "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
         )
+        options = {}
         for parameter in _parameters(job):
             if is_dataclass(parameter.default):
-                for field in fields(parameter.default):
-                    _add_option(command, field.name, field.type, field.default)
+                options |= {f.name: (f.type, f.default) for f in fields(parameter.default)}
             else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+                options[parameter.name] = parameter.annotation, parameter.default
+        for option, (annotation, default) in options.items():
+            _add_option(command, option, annotation, default)
     return parser
 
 
@@ -91,6 +117,8 @@ def parse_command(words: Sequence[str] | None = None) -> argparse.Namespace:
     parser = build_parser()
     options = parser.parse_args(words)
     given, options.arguments = vars(options), {}
+    if given.get("every") and not given["output_dir"]:
+        parser.error("--every needs --output-dir, or the stream could not resume after a stop")
     for parameter in _parameters(JOBS[options.job]):
         if not is_dataclass(parameter.default):
             options.arguments[parameter.name] = given[parameter.name]

@@ -2,6 +2,7 @@ import pytest
 
 from pricedesk.catalog import JOBS
 from pricedesk.cli import build_parser, parse_command, run_job
+from pricedesk.settings import Facility
 from tests.support.compare import rows_of
 from tests.support.tables import cost, line
 
@@ -17,14 +18,29 @@ def test_every_job_is_a_command_with_help(capsys):
 
 
 @pytest.mark.parametrize(
-    ("wrong", "message"), [("--conf nonsense", "KEY=VALUE"), ("--search-days 0", "at least 1")]
+    ("wrong", "message"),
+    [
+        ("cart_add_lines --run-date 2022-01-01 --conf nonsense", "KEY=VALUE"),
+        ("cart_add_lines --run-date 2022-01-01 --search-days 0", "at least 1"),
+        ("cart_add_lines --run-date 2022-01-01 --facilities CUSCO:C:C:1", "home_facility must"),
+        ("cart_add_lines", "required: --run-date"),
+        ("report_restatements --run-date 2022-01-01", "required: --old-run-date"),
+        ("stream_app_visits --every 1h", "needs --output-dir"),
+    ],
 )
 def test_wrong_options_are_refused_before_spark_starts(capsys, wrong, message):
     with pytest.raises(SystemExit):
-        parse_command(f"cart_add_lines --data-dir anywhere {wrong}".split())
+        parse_command(f"{wrong} --data-dir anywhere".split())
     assert message in capsys.readouterr().err
 
 
+def test_sources_may_be_a_database_and_facilities_any():
+    command = "facility_price_gap --database lake --run-date 2022-01-01 --home-facility CUSCO"
+    options = parse_command(f"{command} --facilities CUSCO:C:CU:1,PUNO:P:PU:2:Puno".split())
+    assert options.data_dir == "catalog:lake"
+    assert options.arguments["settings"].facilities[1] == Facility("PUNO", "P", "PU", 2, "Puno")
+
+
 def test_options_reach_the_job_and_the_result_is_written(spark, folder_with, tmp_path):
     data_dir, result = folder_with(cost_changes=[cost("a", "2022-01-01", 4)]), f"{tmp_path}/result"
     command = f"cost_validity_intervals --data-dir {data_dir} --run-date 2023-02-03"
