@@ -30,7 +30,8 @@ _MOST_CENTRES = 8192
 _CHUNK_SIZE = 20_000
 _COSINES_AT_ONCE = 1 << 21
 _SPACE = ["label", "dimensions"]
-_HOMES = "point long, cell long, away double"
+_HOMES = "point long, rows long, cell long, away double"
+_FOUND = "point long, node long, partners long, root long"
 
 
 def embedding_links(
@@ -94,21 +95,28 @@ def _traversed(points: DataFrame, threshold: float, cell_size: int) -> DataFrame
     points = materialize(points.withColumn("chunks", F.ceil(F.col("size") / _CHUNK_SIZE)))
     chance = F.least(F.lit(1 / cell_size), _MOST_CENTRES / F.col("size"))
     centres = points.where((uniform("point") < chance) | (F.col("point") == F.col("space"))).select(
-        "space", "chunks", F.col("point").alias("cell"), "embedding"
+        "space", "chunks", F.col("point").alias("cell"), "node", "embedding"
     )
     homes = materialize(_beside_centres(points, centres, _homes, _HOMES))
-    radii = homes.groupBy("cell").agg(F.max("away").alias("radius"))
+    points = points.join(homes, "point")
+    cells = homes.groupBy("cell").agg(F.max("away").alias("radius"), F.sum("rows").alias("rows"))
     vector_type = points.schema["embedding"].dataType.simpleString()
-    members = _beside_centres(
-        points.join(homes, "point"),
-        centres.join(radii, "cell"),
-        partial(_residents_and_visitors, threshold),
-        f"point long, node long, copies long, embedding {vector_type}, group long, side int",
+    routed = materialize(
+        _beside_centres(
+            points,
+            centres.join(cells, "cell"),
+            partial(_routed, threshold),
+            f"{_FOUND}, group long, copies long, embedding {vector_type}, side int",
+        )
     )
-    return map_tiles(
-        in_tiles(materialize(members), "point", F.lit(1 / cell_size)),
-        partial(_links_in_tiles, threshold),
-        "point long, node long, partners long, root long",
+    members = routed.where(F.isnotnull("side")).drop("partners", "root")
+    tiles = in_tiles(members, "point", F.lit(1 / cell_size))
+    in_cells = map_tiles(tiles, partial(_links_in_tiles, threshold), _FOUND)
+    to_whole_cells = routed.where(F.isnull("side"))
+    per_cell = to_whole_cells.groupBy("group").sum("partners").toDF("cell", "partners")
+    from_outside = homes.join(measured(per_cell), "cell").select("point", "partners")
+    return in_cells.union(to_whole_cells.select(in_cells.columns)).unionByName(
+        from_outside, allowMissingColumns=True
     )
 
 
@@ -139,29 +147,58 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _homes(points: pa.Table, centres: pa.Table, directions: np.ndarray) -> pa.Table:
     cosines = _unit_vectors(points) @ directions.T
-    cell = centres["cell"].take(cosines.argmax(axis=1))
-    return pa.table({"point": points["point"], "cell": cell, "away": distance(cosines.max(axis=1))})
+    return pa.table(
+        {
+            "point": points["point"],
+            "rows": points["copies"],
+            "cell": centres["cell"].take(cosines.argmax(axis=1)),
+            "away": distance(cosines.max(axis=1)),
+        }
+    )
 
 
-def _residents_and_visitors(
+def _routed(
     threshold: float, points: pa.Table, centres: pa.Table, directions: np.ndarray
 ) -> pa.Table:
-    """Each point in its own cell, and in every later cell where it might have a partner.
+    """Each point in its own cell, and as a visitor in the later cells that remain undecided.
 
-    It cannot if it is out of reach of the cell's covering ball, or of the plane that lies halfway
-    between that cell's centre and its own.
+    A cell is pruned if its covering ball is out of reach, or the plane halfway between its centre
+    and the point's own. It is accepted whole if all of its ball is within reach.
     """
-    reach = distance(threshold) + MARGIN
+    reach, radii = distance(threshold), centres["radius"].to_numpy()
     cosines = _unit_vectors(points) @ directions.T
-    home = np.searchsorted(centres["cell"].to_numpy(), points["cell"].to_numpy())[:, None]
-    near_ball = distance(cosines) <= centres["radius"].to_numpy() + reach
-    lead = np.take_along_axis(cosines, home, axis=1) - cosines
-    near_border = lead <= reach * distance(directions[home.ravel()] @ directions.T) + MARGIN
-    cells = np.arange(len(centres))
-    point, cell = np.nonzero((cells == home) | ((cells > home) & near_ball & near_border))
-    side = np.where(cell == home.ravel()[point], BOTH, LEFT).astype(np.int32)
-    members = points.select(["point", "node", "copies", "embedding"]).take(point)
-    return members.append_column("group", centres["cell"].take(cell)).append_column("side", [side])
+    home = np.searchsorted(centres["cell"].to_numpy(), points["cell"].to_numpy())
+    order = np.sign(np.arange(len(centres)) - home[:, None])
+    lead = np.take_along_axis(cosines, home[:, None], axis=1) - cosines
+    near_border = lead <= reach * distance(directions[home] @ directions.T) + MARGIN
+    away = distance(cosines)
+    whole = (order > 0) & (away + radii <= reach - MARGIN)
+    visits = (order > 0) & (away - radii <= reach + MARGIN) & near_border & ~whole
+    point, cell = np.nonzero((order == 0) | visits)
+    members = (
+        points.select(["point", "node", "copies", "embedding"])
+        .take(point)
+        .append_column("group", centres["cell"].take(cell))
+        .append_column("side", [np.where(cell == home[point], BOTH, LEFT).astype(np.int32)])
+    )
+    accepted = _links_to_whole_cells(points, centres, whole)
+    return pa.concat_tables([accepted, members], promote_options="default")
+
+
+def _links_to_whole_cells(points: pa.Table, centres: pa.Table, whole: np.ndarray) -> pa.Table:
+    """The partners that each point gains, and that every resident of each cell (``group``) does."""
+    point, cell = np.nonzero(whole)
+    ends = [points.select(["point", "node"]), centres.select(["cell", "node"])]
+    ends = pa.concat_tables(ends, promote_options="default")
+    roots = lowest_reachable(len(ends), point, len(points) + cell)
+    partners = np.concatenate(
+        [
+            np.bincount(point, centres["rows"].to_numpy()[cell], len(points)),
+            np.bincount(cell, points["copies"].to_numpy()[point], len(centres)),
+        ]
+    ).astype(np.int64)
+    found = {"partners": partners, "root": ends["node"].take(roots), "group": ends["cell"]}
+    return pa.table({"point": ends["point"], "node": ends["node"], **found}).filter(partners > 0)
 
 
 def _links_in_tiles(threshold: float, tiles: pa.RecordBatch) -> pa.RecordBatch:

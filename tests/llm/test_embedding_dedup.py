@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.llm.cover_tree import CoverTree, linked_nodes
 from pricedesk.llm.embedding_dedup import embedding_duplicates, embedding_links
+from pricedesk.llm.tiles import in_tiles
 from tests.llm.corpus import by_sql, lowest_ids
 from tests.support.compare import assert_same_table, rows_of
 
@@ -63,6 +64,21 @@ def test_links_equal_those_of_all_pairs(spark, dimensions, cell_size):
     assert rows_of(found) == [(n, linked[n].sum() - 1, lowest[n]) for n in range(len(vectors))]
 
 
+def test_a_tight_cluster_is_accepted_cell_by_cell_without_visits(spark, monkeypatch):
+    vectors = 1 + np.random.default_rng(1).normal(0, 1e-3, (2000, 8))
+    placed = []
+
+    def counted(members, *arguments):
+        placed.append(members.count())
+        return in_tiles(members, *arguments)
+
+    monkeypatch.setattr("pricedesk.llm.embedding_dedup.in_tiles", counted)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = embedding_links(spark.createDataFrame(rows, SCHEMA), cell_size=50)
+    assert rows_of(found) == [(n, 1999, 0) for n in range(2000)]
+    assert placed == [2000]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0], 0),
