@@ -79,6 +79,7 @@ def pack_documents(
         int(topics["passages"].to_numpy().sum()),
         int(topics["tokens"].to_numpy().sum()),
     )
+    statistics.idf[end_id] = 0
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, dtype, statistics, window, query_terms)
@@ -219,18 +220,21 @@ def _greedy_order(
     """The passages in the order in which they are laid end to end.
 
     Whichever passage reaches into a new window is its seed, and the best unused neighbours of the
-    seed follow until the window is full.
+    seed follow until the window is full. If they run out, the next passage is a seed as well.
     """
     order = np.empty(index.size, np.int64)
-    barred = np.zeros(index.size)
-    chosen, room = 0, 0
+    used, in_window = np.zeros(index.size), np.zeros(index.size, bool)
+    chosen, room, is_seed = 0, 0, True
     for turn in range(index.size):
-        order[turn], barred[chosen] = chosen, -np.inf
+        order[turn], used[chosen] = chosen, -np.inf
         room -= lengths[chosen]
         if room < 0:
-            room += window
-            scores = index.scores_like(chosen, query_terms) + barred
-        np.minimum(scores, -1, out=scores, where=owners == owners[chosen])
+            room, in_window[:], is_seed = room + window, False, True
+        if is_seed:
+            scores = index.scores_like(chosen, query_terms) + used
+        in_window |= owners == owners[chosen]
+        np.minimum(scores, -1, out=scores, where=in_window)
         scores[chosen] = -np.inf
         chosen = scores.argmax()
+        is_seed = scores[chosen] <= 0
     return order

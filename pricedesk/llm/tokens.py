@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from pricedesk.llm.batches import offsets_of, ranges, split_words
 
-_REMEMBERED_WORDS = 1_000_000
+# The encoder forgets its words once they have this many ids, which is about a million words.
+_REMEMBERED_IDS = 4_000_000
 
 # Marks that end a word without being part of a contraction or of a special token.
 _CLOSING_MARKS = '.,;:!?)"%$&*#'
@@ -60,7 +61,7 @@ class TextEncoder:
 
     def _entries(self, distinct_words: pa.Array) -> np.ndarray:
         """Where the ids of these words are remembered, after encoding the new ones."""
-        if len(self._known) > _REMEMBERED_WORDS:
+        if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         words = distinct_words.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
