@@ -259,7 +259,7 @@ def _sketches(
 def _shingle_owners(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles, and its ``owner`` as one more, so that every text has one of its own."""
+    """Each text's shingles, and its ``owner`` as one more, so that each has one of its own."""
     for docs in in_chunks(batches):
         hashes, offsets = shingle_sets(docs["text"], similarity.shingle_words)
         owners = docs.select(["doc_id", "owner"])
