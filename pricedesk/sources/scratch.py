@@ -5,6 +5,8 @@ size to decide broadcasts by. All of a Spark application's scratch data lies in
 ``<spark.checkpoint.dir>/pricedesk/<application id>``, which is not needed once it has ended.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -27,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricedesk-"))
+    own_folder = tempfile.mkdtemp(prefix="pricedesk-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
