@@ -1,5 +1,8 @@
 """Every job whose result is stated in SQL must return exactly that."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
 
 from pricedesk.catalog import JOBS
@@ -7,12 +10,17 @@ from pricedesk.settings import Settings
 from pricedesk.specs import has_spec, spec_sql
 from tests.support.compare import assert_same_table, run_sql
 
+COLUMNS = ConfigParser()
+COLUMNS.read(Path(__file__).with_name("result_columns.ini"))
+
 
 @pytest.mark.parametrize("name", list(filter(has_spec, JOBS)))
 def test_job_matches_its_sql_on_messy_tables(spark, messy_dir, name):
     expected = run_sql(messy_dir, spec_sql(name))
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, messy_dir).toArrow(), expected)
+    result = JOBS[name](spark, messy_dir)
+    assert ", ".join(map(" ".join, result.dtypes)).split() == COLUMNS["results"][name].split()
+    assert_same_table(result.toArrow(), expected)
 
 
 @pytest.mark.parametrize(
