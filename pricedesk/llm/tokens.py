@@ -1,6 +1,7 @@
 """Token ids for many texts at once."""
 
-from itertools import chain, repeat
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ from tokenizers import Tokenizer
 
 from pricedesk.llm.batches import offsets_of, ranges, split_words
 
-# The encoder forgets its words once they have this many ids, which is about a million words.
-_REMEMBERED_IDS = 4_000_000
+# The encoder forgets its words once they have this many ids, which bounds its memory.
+_REMEMBERED_IDS = 3_000_000
 
 # Marks that end a word without being part of a contraction or of a special token.
 _CLOSING_MARKS = '.,;:!?)"%$&*#'
@@ -44,7 +45,7 @@ class TextEncoder:
         return self._by_words(texts) if self.by_word else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened([self._text_ids(text or "") for text in texts.to_pylist()])
+        return _flattened(self._text_ids(text or "") for text in texts.to_pylist())
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -59,16 +60,19 @@ class TextEncoder:
         first_words = np.searchsorted(words.rows, np.arange(len(texts) + 1))
         return word_ids.flatten().to_numpy(), np.diff(word_ids.offsets.to_numpy()[first_words])
 
-    def _entries(self, distinct_words: pa.Array) -> np.ndarray:
-        """Where the ids of these words are remembered, after encoding the new ones."""
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of these distinct words are remembered, after encoding the new ones."""
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        words = words.cast(self._known.type)
+        asked_for = pc.index_in(self._known, words)
+        entries = np.full(len(words), -1)
+        entries[asked_for.drop_null()] = pc.indices_nonzero(asked_for.is_valid())
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(words[new], entries[new].tolist(), strict=True))
-        ids, lengths = _flattened(list(map(self._word_ids, words[new])))
+        new_words = words.take(new)
+        ids, lengths = _flattened(map(self._word_ids, new_words.to_numpy(zero_copy_only=False)))
+        self._known = pa.concat_arrays([self._known, new_words])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
@@ -83,7 +87,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._model = self._tokenizer.model
-        self._known: dict[str, int] = {}
+        self._known = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
 
@@ -105,6 +109,9 @@ def _marks_set_apart(words: pa.Array) -> pa.Array:
     return pc.if_else(plain, pc.ascii_lower(pc.replace_with_mask(words, marked, apart)), words)
 
 
-def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), np.uint32, lengths.sum()), lengths
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = array("I"), array("q")
+    for each in lists:
+        ids.extend(each)
+        lengths.append(len(each))
+    return np.array(ids, np.uint32), np.array(lengths, np.int64)
