@@ -13,7 +13,9 @@ from pricedesk.llm.batches import offsets_of, ranges, split_words
 # The encoder forgets its words once they have this many ids, which bounds its memory.
 _REMEMBERED_IDS = 3_000_000
 
-# Marks that end a word without being part of a contraction or of a special token.
+# Letters that are sure to stay letters when normalised, and marks that end a word without being
+# part of a contraction or of a special token.
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _CLOSING_MARKS = '.,;:!?)"%$&*#'
 
 _PROBES = [
@@ -94,7 +96,7 @@ class TextEncoder:
 def _marks_set_apart(words: pa.Array) -> pa.Array:
     """Words of letters and closing marks, as ``Yes!!``, become ``yes !!``. Others stay."""
     letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    plain = pc.utf8_is_alpha(letters)
+    plain = pc.match_substring_regex(letters, _LETTERS)
     marked = pc.and_(plain, pc.not_equal(letters, words))
     marks = [
         word[len(head) :]

@@ -65,7 +65,9 @@ def test_banded_distance_and_its_bounds_agree_with_the_full_table(one, other, li
 
 
 @pytest.mark.parametrize(("max_edits", "block_lines"), [(1, 2000), (2, 2000), (2, 6), (3, 20)])
-def test_removed_lines_equal_those_of_all_pairs(spark, max_edits, block_lines):
+def test_removed_lines_equal_those_of_all_pairs(spark, as_at_scale, max_edits, block_lines):
+    if block_lines < 10:
+        as_at_scale()
     rng = random.Random(max_edits)
     originals = [prose(rng, 30)[:length] for length in range(3, 130)] + ["ab" * 20, "=" * 30]
 

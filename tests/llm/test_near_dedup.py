@@ -46,8 +46,11 @@ def tangled_texts() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_documents=12)])
-def test_groups_equal_those_of_all_pairs(spark, similarity):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_groups_equal_those_of_all_pairs(spark, as_at_scale, crowded):
+    similarity = Similarity(block_documents=12) if crowded else Similarity()
+    if crowded:
+        as_at_scale()
     texts = tangled_texts()
     rows = [*odd_rows(), *enumerate(texts, 100), (None, texts[0]), (100, None), (8, texts[1])]
     found = near_duplicates(documents(spark, rows), similarity)

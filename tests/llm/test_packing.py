@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,7 @@ def sequence_lengths(pieces: list) -> list[int]:
 
 
 @settings(max_examples=200, deadline=None)
+@example(["İ!!", "\u0958.", "É!!"])
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     ids, counts = encoder.encode(pa.array(texts))
