@@ -7,10 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Texts are worked on in chunks of about this size, which bounds a task's memory.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts, in order: ``distinct[codes[i]]`` stands in text ``rows[i]``."""
@@ -20,6 +23,15 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have this session hand rows to Python a few chunks at a time, unless it says otherwise.
+
+    A default batch of texts takes several times its 64 MB outside each task's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.batches import from_binary, in_chunks, to_binary
+from pricedesk.llm.batches import from_binary, in_chunks, limit_arrow_batches, to_binary
 from pricedesk.llm.graph import group_roots
 from pricedesk.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from pricedesk.llm.shingles import SHINGLE_WORDS, shingle_sets
@@ -77,6 +77,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     whose ``component_id`` is null. Rows that share an id are one node, with the links of all their
     texts. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     return materialize_result(docs.sparkSession, _Search(docs, similarity).grouped_rows)
 
 

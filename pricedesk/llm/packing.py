@@ -16,7 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.batches import from_binary, in_chunks, offsets_of, ranges, scramble, to_binary
+from pricedesk.llm.batches import (
+    from_binary,
+    in_chunks,
+    limit_arrow_batches,
+    offsets_of,
+    ranges,
+    scramble,
+    to_binary,
+)
 from pricedesk.llm.bm25 import Bm25Index, TermStatistics, term_counts
 from pricedesk.llm.tables import read_documents, uniform
 from pricedesk.llm.tokens import TextEncoder
@@ -59,6 +67,7 @@ def pack_documents(
     whether its ``doc_id`` is null or repeated; ``row_id`` tells such rows apart, and rows with one
     id share a sequence only when their shard has nothing else left. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     vocabulary_size = max(TextEncoder(definition).vocabulary_size, end_id + 1)
     dtype = "<u2" if vocabulary_size <= 1 << 16 else "<u4"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.batches import in_chunks
+from pricedesk.llm.batches import in_chunks, limit_arrow_batches
 from pricedesk.llm.randomness import ENCODINGS, infer_encoding, randomness
 from pricedesk.llm.tables import read_documents
 from pricedesk.sources.scratch import materialize
@@ -79,6 +79,7 @@ def find_secrets(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_scanned(chunk, rules) for chunk in in_chunks(batches))
 
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     scanned = materialize(texts.mapInArrow(scan, _SCANNED))
     histograms: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_LEVELS + 1))

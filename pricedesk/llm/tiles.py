@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricedesk.llm.batches import CHUNK_BYTES, portions, ranges, run_bounds
+from pricedesk.llm.batches import CHUNK_BYTES, limit_arrow_batches, portions, ranges, run_bounds
 from pricedesk.llm.tables import measured
 
 LEFT, BOTH, RIGHT = SIDES = range(3)
@@ -65,6 +65,7 @@ def map_tiles(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(work, _whole_tiles(batches))
 
+    limit_arrow_batches(tiles.sparkSession)
     return (
         tiles.repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "side")

@@ -9,7 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.batches import from_binary, in_chunks, text_chunks, to_binary
+from pricedesk.llm.batches import (
+    from_binary,
+    in_chunks,
+    limit_arrow_batches,
+    text_chunks,
+    to_binary,
+)
 from pricedesk.llm.tables import broadcast_if_small, measured, read_documents, read_labels, uniform
 from pricedesk.llm.toxicity.cues import cue_counts
 from pricedesk.llm.toxicity.label_model import LabelModel, VoteCounts, fit_label_model, sigmoid
@@ -57,6 +63,7 @@ def fit_toxicity_model(
     Labels that are null, contradict each other or belong to no document are ignored. Without any,
     the given lexicons and patterns work alone. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_scope(docs.sparkSession):
         known, known_count = materialize_and_count(_unanimous(labels))
