@@ -38,24 +38,27 @@ def mine_stems(examples: DataFrame) -> list[str]:
     examples = examples.join(measured(_one_of_each_family(examples)), "doc_id", "left_semi")
     candidates = _candidates(examples)
     hits = examples.mapInArrow(partial(_hits, candidates), _HITS).distinct().toArrow()
-    return [candidates[number] for number in _cover(*(column.to_numpy() for column in hits))]
+    return _cover(candidates, hits)
 
 
-def _cover(
-    doc_ids: np.ndarray, toxic: np.ndarray, stems: np.ndarray, strengths: np.ndarray
-) -> list[int]:
-    """Pick stems greedily, by how much they add to explaining toxic examples, less false alarms."""
+def _cover(candidates: list[str], hits: pa.Table) -> list[str]:
+    """Pick stems greedily, by how much they add to explaining toxic examples, less false alarms.
+
+    No stem is the start of another, so that no word counts twice.
+    """
+    doc_ids, toxic, stems, strengths = (column.to_numpy() for column in hits)
     docs = np.unique(doc_ids, return_inverse=True)[1]
-    unexplained = np.ones(len(docs))
-    chosen: list[int] = []
+    unexplained, eligible = np.ones(len(docs)), np.ones(len(candidates), bool)
+    chosen: list[str] = []
     while len(stems) and len(chosen) < MOST_STEMS:
         added = np.minimum(strengths, unexplained[docs])
-        gains = np.bincount(stems, np.where(toxic, added, -(strengths**2))).round(6)
-        gains[chosen] = 0
+        gains = np.bincount(stems, np.where(toxic, added, -(strengths**2)), len(candidates))
+        gains = gains.round(6) * eligible
         best = int(gains.argmax())
         if gains[best] < _LEAST_GAIN:
             break
-        chosen.append(best)
+        chosen.append(stem := candidates[best])
+        eligible &= [not (stem.startswith(each) or each.startswith(stem)) for each in candidates]
         unexplained[docs[stems == best]] -= added[stems == best]
     return chosen
 
