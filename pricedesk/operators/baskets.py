@@ -1,13 +1,13 @@
 """Exact counting of the item pairs that share many baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize
 
-# How many of the largest baskets are counted from masks: the bits of a positive bigint.
-MASKED_BASKETS = 63
+# Baskets of more items than this are thinned out. Smaller ones are cheaper to pair than to look up.
+LARGE_BASKET = 500
 
 # Baskets are cut into slices of about this many items, and a task pairs two slices at a time.
 SLICE_ITEMS = 500
@@ -16,7 +16,7 @@ SLICE_ITEMS = 500
 def frequent_pairs(
     members: DataFrame,
     min_baskets: int,
-    masked_baskets: int = MASKED_BASKETS,
+    large_basket: int = LARGE_BASKET,
     slice_items: int = SLICE_ITEMS,
 ) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
@@ -24,43 +24,56 @@ def frequent_pairs(
     ``members`` holds distinct, non-null ``basket`` and ``item`` and is read several times. The
     result has ``pair_baskets`` and each item's own count, ``a_baskets`` and ``b_baskets``.
 
-    Baskets of any size count in full. Items too rare for any pair leave first, and the largest
-    baskets are counted from bit masks instead of by pairing up their items.
+    Baskets of any size count in full. Items too rare for any pair leave first. Then each item is
+    withheld from the ``min_baskets - 1`` largest of its large baskets (prefix filtering). All items
+    rank baskets alike, so a pair misses no more meetings than either of its items, and a frequent
+    one still meets. The missed baskets are looked up for the pairs that could be frequent.
     """
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
     counts = materialize(counts.where(F.col("baskets") >= min_baskets))
-    listed = _mask_largest(members.join(counts, "item", "left_semi"), masked_baskets, min_baskets)
-    in_masked = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    return (
+    members = members.join(counts, "item", "left_semi")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    members = materialize(look_up(members, sizes, ["basket"]))
+    in_large = members.where(F.col("size") > large_basket)
+    items = materialize(_with_withheld(counts, in_large, min_baskets - 1))
+    listed = (
+        look_up(members.where(F.col("size") > 1), items, ["item"])
+        .where(~F.array_contains("withheld", F.col("basket")))
+        .withColumn("missed", F.size("withheld"))
+    )
+    candidates = (
         _pair_up(listed, slice_items)
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg((F.count_if(~F.col("masked")) + F.max(in_masked)).alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= min_baskets)
-        .join(counts.toDF("item_a", "a_baskets"), "item_a")
-        .join(counts.toDF("item_b", "b_baskets"), "item_b")
+        .agg(F.count("*").alias("met"), F.max(F.least("a.missed", "b.missed")).alias("missed"))
+        .where(F.col("met") + F.col("missed") >= min_baskets)
     )
+    return _counted_in_full(candidates, items, in_large).where(F.col("pair_baskets") >= min_baskets)
 
 
-def _mask_largest(members: DataFrame, masked_baskets: int, min_baskets: int) -> DataFrame:
-    """Give each item a ``mask`` of the largest baskets it is in, and thin those baskets out.
+def _with_withheld(items: DataFrame, members: DataFrame, most: int) -> DataFrame:
+    """Add to each item the list ``withheld`` of its ``most`` largest baskets in ``members``."""
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    largest = (
+        members.withColumn("rank", rank)
+        .where(F.col("rank") <= most)
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("withheld"))
+    )
+    withheld = F.coalesce("withheld", F.array())
+    return items.join(largest, "item", "left").withColumn("withheld", withheld)
 
-    They are needed only to bring up pairs that share no other basket. Such a pair is in
-    ``min_baskets`` of them, so it is found in the smallest even if a basket lists an item only
-    when ``min_baskets - 1`` larger ones hold it too.
-    """
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
-    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").head(masked_baskets)]
-    rank = F.array_position(F.lit(largest), F.col("basket")).cast("int")
-    bit = F.when(rank > 0, F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1))
-    members = members.withColumn("bit", bit).withColumn("masked", F.isnotnull("bit"))
-    masks = members.where("masked").groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    in_larger = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+
+def _counted_in_full(candidates: DataFrame, items: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the baskets in which a pair ``met`` the withheld ones that hold both its items."""
+    holds = members.select("basket", "item", F.lit(True))
     return (
-        look_up(members, masks, ["item"])
-        .fillna({"mask": 0})
-        .where(~F.col("masked") | (in_larger >= min_baskets - 1))
-        .transform(look_up, sizes, ["basket"])
-        .where(F.isnotnull("size"))
+        candidates.join(items.toDF("item_a", "a_baskets", "a_withheld"), "item_a")
+        .join(items.toDF("item_b", "b_baskets", "b_withheld"), "item_b")
+        .withColumn("basket", F.explode_outer(F.array_union("a_withheld", "b_withheld")))
+        .join(holds.toDF("basket", "item_a", "has_a"), ["basket", "item_a"], "left")
+        .join(holds.toDF("basket", "item_b", "has_b"), ["basket", "item_b"], "left")
+        .groupBy("item_a", "item_b", "a_baskets", "b_baskets")
+        .agg((F.max("met") + F.count_if(F.col("has_a") & F.col("has_b"))).alias("pair_baskets"))
     )
 
 
@@ -71,8 +84,8 @@ def _pair_up(members: DataFrame, slice_items: int) -> DataFrame:
     slices = (
         members.withColumn("slices", F.ceil(F.col("size") / slice_items))
         .withColumn("slice", F.pmod(F.xxhash64("item"), F.col("slices")))
-        .groupBy("basket", "masked", "slices", own)
-        .agg(F.collect_list(F.struct("item", "mask")).alias("items"))
+        .groupBy("basket", "slices", own)
+        .agg(F.collect_list(F.struct("item", "missed")).alias("items"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumn("tile", F.struct("basket", F.least(own, partner), F.greatest(own, partner)))
     )
@@ -80,7 +93,7 @@ def _pair_up(members: DataFrame, slice_items: int) -> DataFrame:
     # Tiles are small in bytes and large in work, so their tasks must not be merged by size.
     return (
         slices.repartition(tasks, "tile")
-        .groupBy("tile", "masked", (own != partner).alias("two_slices"))
+        .groupBy("tile", (own != partner).alias("two_slices"))
         .agg(
             F.first(F.when(own <= partner, F.col("items")), ignorenulls=True).alias("ones"),
             F.first(F.when(own >= partner, F.col("items")), ignorenulls=True).alias("others"),
@@ -88,5 +101,5 @@ def _pair_up(members: DataFrame, slice_items: int) -> DataFrame:
         .withColumn("one", F.explode("ones"))
         .withColumn("other", F.explode("others"))
         .where(F.col("two_slices") | (one["item"] < other["item"]))
-        .select("masked", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     )

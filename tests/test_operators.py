@@ -192,15 +192,24 @@ def test_similar_sets_are_exactly_those_over_the_threshold(spark, rng, threshold
     assert [(tuple(a), tuple(b), overlap) for a, b, overlap in found] == sorted(expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "masked", "sliced"), [(1, 3, 500), (5, 2, 4), (5, 9, 7)])
-def test_frequent_pairs_count_huge_baskets_in_full(spark, rng, min_baskets, masked, sliced):
+@pytest.mark.parametrize(("min_baskets", "large", "sliced"), [(1, 3, 500), (5, 2, 4), (5, 9, 7)])
+def test_frequent_pairs_count_huge_baskets_in_full(spark, rng, min_baskets, large, sliced):
     baskets = [rng.sample(range(15), rng.randint(1, 9)) for _ in range(40)]
     baskets += [rng.sample(range(60), 50) for _ in range(6)]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     items = Counter(item for _, item in members)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     table = frame(spark, members, "basket long, item int")
-    found = frequent_pairs(table, min_baskets, masked, sliced)
+    found = frequent_pairs(table, min_baskets, large, sliced)
     assert rows_of(found, "item_a", "item_b", "pair_baskets", "a_baskets", "b_baskets") == sorted(
         (a, b, count, items[a], items[b]) for (a, b), count in pairs.items() if count >= min_baskets
     )
+
+
+def test_hundreds_of_huge_baskets_are_not_paired_up(spark):
+    """Pairing the items of 200 baskets of 10,000 would take ten billion steps."""
+    item, turn = F.floor(F.col("id") / 4), F.col("id") % 4
+    huge = spark.range(2_000_000).select(F.floor(item / 10_000) * 4 + turn, item)
+    alone = spark.range(500_000).select(1000 + F.greatest("id", F.lit(1)), "id")
+    found = frequent_pairs(huge.union(alone).toDF("basket", "item"), 5)
+    assert rows_of(found, "item_a", "item_b", "pair_baskets") == [(0, 1, 5)]
