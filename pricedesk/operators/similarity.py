@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.joins import look_up
+from pricedesk.sources.scratch import materialize
 
 # Sets of up to this many words are matched by their subsets, a few hundred at most per set.
 SHORT_SET_WORDS = 10
@@ -19,30 +20,37 @@ def similar_sets(
 ) -> DataFrame:
     """Every ``left_words`` and ``right_words`` whose Jaccard ``overlap`` reaches ``threshold``.
 
-    Both inputs hold non-empty, sorted arrays of distinct ``words`` and are read several times.
-    Equal sets are handled once. Two short sets meet only on a whole subset of the size they
-    must share, so common words bring up no false candidates. Pairs with a longer set meet on
-    one of their rarest words (prefix filtering).
+    Both inputs hold non-empty, sorted arrays of distinct ``words``. Equal sets are handled once,
+    and travel as a number until they have a candidate. Two short sets meet only on a whole subset
+    of the size they must share, so common words bring up no false candidates. Pairs with a longer
+    set meet on one of their rarest words (prefix filtering).
     """
-    left, right = left.select("words").distinct(), right.select("words").distinct()
+    left, right = _numbered(left), _numbered(right)
     candidates = _meet_on_subsets(left, right, threshold, short_limit).unionByName(
         _meet_on_rare_words(left, right, threshold, short_limit)
     )
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
     return (
-        candidates.where(shared * threshold.denominator >= either * threshold.numerator)
-        .distinct()
-        .withColumn("overlap", shared / either)
+        candidates.distinct()
+        .join(left.toDF("left_words", "left_id"), "left_id")
+        .join(right.toDF("right_words", "right_id"), "right_id")
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("left_words", "right_words", (shared / either).alias("overlap"))
     )
 
 
+def _numbered(sets: DataFrame) -> DataFrame:
+    distinct = sets.select("words").distinct()
+    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+
+
 def _meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     # Spark underestimates exploded rows; the hint keeps it from broadcasting them.
     return (
-        left.withColumnRenamed("words", "left_words")
-        .join(right.withColumnRenamed("words", "right_words").hint("merge"), on)
-        .select("left_words", "right_words")
+        left.withColumnRenamed("id", "left_id")
+        .join(right.withColumnRenamed("id", "right_id").hint("merge"), on)
+        .select("left_id", "right_id")
     )
 
 
@@ -70,8 +78,8 @@ def _meet_on_subsets(
     subset = F.filter("words", lambda _, index: F.bit_get("mask", index) == 1)
 
     def signatures(sets: DataFrame, *sizes: Column) -> DataFrame:
-        chosen = sets.select("words", F.inline(choices))
-        return chosen.select("words", F.xxhash64(*sizes, subset).alias("signature"))
+        chosen = sets.select("id", "words", F.inline(choices))
+        return chosen.select("id", F.xxhash64(*sizes, subset).alias("signature"))
 
     return _meet(
         signatures(left, size, partner_size), signatures(right, partner_size, size), ["signature"]
@@ -81,10 +89,12 @@ def _meet_on_subsets(
 def _meet_on_rare_words(
     left: DataFrame, right: DataFrame, threshold: Fraction, short_limit: int
 ) -> DataFrame:
-    size = F.size("words")
+    size = F.col("size")
     smallest_partner = math.ceil(threshold * (short_limit + 1))
     left, right = (
-        sets.where(size >= smallest_partner).withColumn("word", F.explode("words"))
+        sets.withColumn("size", F.size("words"))
+        .where(size >= smallest_partner)
+        .select("id", size, F.explode("words").alias("word"))
         for sets in (left, right)
     )
     frequency = left.unionByName(right).groupBy("word").count()
@@ -93,9 +103,9 @@ def _meet_on_rare_words(
     def rarest(words: DataFrame) -> DataFrame:
         return (
             look_up(words, frequency, ["word"])
-            .groupBy("words")
+            .groupBy("id", size)
             .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
-            .select("words", F.explode(F.slice("ranked.word", 1, may_miss + 1)).alias("word"))
+            .select("id", size, F.explode(F.slice("ranked.word", 1, may_miss + 1)).alias("word"))
         )
 
     # Short sets have met already: a short one on the left meets only long ones on the right.
