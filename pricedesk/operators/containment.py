@@ -24,24 +24,24 @@ def join_containing(
 ) -> DataFrame:
     """Inner join on equal ``keys`` and on ``text`` containing the non-empty ``term``.
 
-    Groups with few terms are joined directly. Crowded groups, where that would compare every
-    term with every text, go through ``find_terms``. Nothing is capped either way.
-    ``terms`` is read several times.
+    Groups with few terms are joined directly, in a way that lets Spark spread a group's texts over
+    tasks. Crowded groups, where that would compare every term with every text, go through
+    ``find_terms``. Nothing is capped either way. ``terms`` is read several times.
     """
     keys = list(keys)
+    terms, texts = terms.dropna(subset=keys), texts.dropna(subset=keys)
     contains = F.col(text).contains(F.col(term))
     is_crowded = F.col("_crowded")
     sizes = terms.groupBy(*keys).agg((F.count("*") > direct_limit).alias("_crowded"))
     if sizes.where(is_crowded).isEmpty():
-        return terms.join(texts, keys).where(contains)
+        return look_up(texts, terms, keys).where(contains)
 
     terms, texts = (
-        materialize(look_up(side.dropna(subset=keys), sizes.where(is_crowded), keys))
-        for side in (terms, texts)
+        materialize(look_up(side, sizes.where(is_crowded), keys)) for side in (terms, texts)
     )
     few_terms, few_texts = (side.where(is_crowded.isNull()) for side in (terms, texts))
     many_terms, many_texts = (side.where(is_crowded) for side in (terms, texts))
-    direct = few_terms.join(few_texts, keys).where(contains)
+    direct = look_up(few_texts, few_terms, keys).where(contains)
     found = look_up(find_terms(many_terms, many_texts, keys, term, text), many_terms, [*keys, term])
     return direct.drop("_crowded").unionByName(found.drop("_crowded"))
 
