@@ -5,7 +5,7 @@ grows with the assortment. Taking a product's own label back out of the counts g
 leave-one-out prediction for every product in a single pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import word_set
@@ -16,48 +16,64 @@ from pricedesk.sources.scratch import materialize
 # Each word is taken to have been seen this many more times, in the categories' usual shares.
 SMOOTHING = 1.0
 
-# A word that every product has. Its counts are the categories' sizes.
-_ANY_PRODUCT = ""
-
 
 def predict_categories(product_master: DataFrame) -> DataFrame:
-    """The likeliest category of every described product, and that category's probability."""
-    products = product_master.where(F.isnotnull("description")).select(
-        "sku", F.col("category").alias("known_category"), "description"
-    )
-    word = F.explode(F.array_append(word_set("description"), _ANY_PRODUCT)).alias("word")
-    words = materialize(products.select("sku", "known_category", word))
-    counts = words.groupBy("word", F.col("known_category").alias("category")).count().dropna()
+    """The likeliest category of every described product, and that category's probability.
 
-    others = F.col("count") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    is_size = F.col("word") == _ANY_PRODUCT
-    evidence = (
-        look_up(words, counts, ["word"])
-        .where(others > 0)
-        .groupBy("sku", "category")
-        .agg(
-            F.max(F.when(is_size, others)).alias("size"),
-            F.sort_array(F.collect_list(F.when(~is_size, others))).alias("word_counts"),
+    Words only ever raise a category's odds. So a product is scored just for the categories seen
+    with one of its words and for the largest ones; all others count together, by their prior.
+    """
+    products = materialize(
+        product_master.where(F.isnotnull("description")).select(
+            "sku", F.col("category").alias("known_category"), word_set("description").alias("words")
         )
     )
+    sizes = materialize(products.groupBy(_label()).agg(F.count("*").alias("size")).dropna())
+    labelled = sizes.agg(F.sum("size")).first()[0] or 0
+    learnt_from = labelled - F.isnotnull("known_category").cast("int")
 
     # A word multiplies the odds by P(category | word) / P(category); what all categories have
     # in common in that factor is left out, which makes it 1 for those never seen with the word.
-    product, prior, score = Window.partitionBy("sku"), F.col("prior"), F.col("score")
+    prior, score = F.col("size") / learnt_from, F.col("score")
     log_odds = F.aggregate(
         "word_counts", F.log(prior), lambda total, seen: total + F.log1p(seen / (SMOOTHING * prior))
     )
+    unscored = (1 - F.sum("size") / learnt_from) * F.exp(-F.max(score))
     predictions = (
-        evidence.withColumn("prior", F.col("size") / F.sum("size").over(product))
+        _evidence(products, sizes)
         .withColumn("score", log_odds)
-        .withColumn("odds_against_best", F.exp(score - F.max(score).over(product)))
-        .groupBy("sku")
+        .withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy("sku"))))
+        .groupBy("sku", "known_category")
         .agg(
             F.min_by("category", F.struct(-score, "category")).alias("predicted_category"),
-            (1 / F.sum("odds_against_best")).alias("confidence"),
+            (1 / (F.sum("odds") + unscored)).alias("confidence"),
         )
     )
-    return products.drop("description").join(predictions, "sku", "left")
+    return products.drop("words").join(predictions.drop("known_category"), "sku", "left")
+
+
+def _label() -> Column:
+    return F.col("known_category").alias("category")
+
+
+def _evidence(products: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per product and candidate category: its ``size`` and ``word_counts`` without that product."""
+    words = products.select("sku", "known_category", F.explode("words").alias("word"))
+    counts = look_up(words.groupBy("word", _label()).count().dropna(), sizes, ["category"])
+    # Without the product's own label, the runner-up may be the largest category.
+    largest = [
+        F.struct(F.lit(category), F.lit(size))
+        for category, size in sizes.orderBy(F.desc("size"), "category").head(2)
+    ]
+    fallbacks = F.inline(F.array(largest).cast("array<struct<category: string, size: long>>"))
+    own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
+    return (
+        look_up(words, counts, ["word"])
+        .unionByName(products.select("sku", "known_category", fallbacks), allowMissingColumns=True)
+        .where(F.col("size") > own)
+        .groupBy("sku", "known_category", "category", (F.col("size") - own).alias("size"))
+        .agg(F.sort_array(F.collect_list(F.col("count") - own)).alias("word_counts"))
+    )
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

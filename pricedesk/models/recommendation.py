@@ -4,7 +4,8 @@ Demand is modelled with a constant elasticity ``e``, under which margin peaks at
 ``cost * e / (1 + e)``. The recommendation moves towards that peak as far as three rules allow,
 each of which overrides the one before:
 
-1. Stay close to the cheapest competitor, and never above them on a most searched product.
+1. Stay close to the cheapest competitor, and never above them on a product that customers judge
+   the shop by: a most searched one, or one of the key assortment.
 2. Keep a minimum markup on cost.
 3. Change by a limited step per week, since the elasticity is only known near past prices.
 """
@@ -14,7 +15,7 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.concurrency import run_together
@@ -27,8 +28,8 @@ from pricedesk.plans.search.demand import searches_per_sku
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
-# A competitor's price counts if it was seen in this many days up to the run date.
-COMPETITOR_DAYS = 14
+# A competitor's price or a stock row counts if it is from this many days up to the run date.
+RECENT_DAYS = 14
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,14 @@ class PricingRules:
 DEFAULT_RULES = PricingRules()
 
 
+def _is_recent(day: str, settings: Settings) -> Column:
+    return F.col(day).between(settings.run_date - timedelta(RECENT_DAYS - 1), settings.run_date)
+
+
 def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame:
     """Per product, the list ``competitor_prices`` with each competitor's latest recent price."""
-    since = settings.run_date - timedelta(COMPETITOR_DAYS - 1)
     return (
-        current_prices(matrix.where(F.col("effective_day").between(since, settings.run_date)))
+        current_prices(matrix.where(_is_recent("effective_day", settings)))
         .where(F.col("competitor_price") > 0)
         .groupBy("sku", "competitor")
         .agg(F.max_by("competitor_price", "order_day").alias("price"))
@@ -56,19 +60,30 @@ def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame
     )
 
 
+def key_assortment(supply_stock: DataFrame, settings: Settings) -> DataFrame:
+    """Per product, ``is_nbo``: whether its latest recent stock row at home bears the key mark."""
+    at_home = F.col("facility") == settings.home_facility
+    return (
+        supply_stock.where(at_home & _is_recent("calendar_date", settings))
+        .groupBy("sku")
+        .agg(F.max_by(F.isnotnull("nbo").cast("int"), "calendar_date").alias("is_nbo"))
+    )
+
+
 def _exactly(fraction: float) -> Decimal:
     return Decimal(str(fraction))
 
 
 def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
-    """Choose a price for demand models with ``unit_cost``, competitor prices and a search flag.
+    """Choose a price for demand models with costs, competitor prices, search and key flags.
 
     ``decided_by`` names the rule that set the price. Without a believable cost there is no
     margin to seek, so the price only comes down if a competitor demands it.
     """
     price, cost, elasticity = F.col("current_price"), F.col("unit_cost"), F.col("elasticity")
     plausible = F.filter("competitor_prices", lambda p: ~too_low(p, price) & ~too_high(p, price))
-    premium = F.when(F.col("most_searched") == 1, 0).otherwise(_exactly(rules.competitor_premium))
+    watched = (F.col("most_searched") == 1) | (F.col("is_nbo") == 1)
+    premium = F.when(watched, 0).otherwise(_exactly(rules.competitor_premium))
     peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(float("inf"))
     # Each limit is rounded towards the side that it allows, so a price in cents can keep it.
     step = F.floor(price * _exactly(rules.max_step), 2)
@@ -98,6 +113,7 @@ def recommend(offers: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFra
         cost,
         "competitor_price",
         "most_searched",
+        "is_nbo",
         elasticity,
         advised,
         decided_by.alias("decided_by"),
@@ -125,6 +141,8 @@ def price_recommendation(
         models.join(costs, "sku", "left")
         .join(latest_competitor_prices(merged_matrix(sources), settings), "sku", "left")
         .join(searches, "sku", "left")
+        .join(key_assortment(sources.supply_stock, settings), "sku", "left")
+        .fillna({"is_nbo": 0})
         .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
     )
     return recommend(offers, rules)

@@ -1,5 +1,7 @@
 """Models by their accuracy on held-out data, and on made-up sales with a known answer."""
 
+import math
+import random
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -15,11 +17,16 @@ from pricedesk.models.cannibalization import (
     promo_cannibalization,
     store_campaign_net_uplift,
 )
-from pricedesk.models.categories import category_classifier
+from pricedesk.models.categories import SMOOTHING, category_classifier, predict_categories
 from pricedesk.models.demand_response import demand_models
 from pricedesk.models.forecast import weekly_demand_forecast
 from pricedesk.models.matches import match_classifier, score_matches
-from pricedesk.models.recommendation import PricingRules, price_recommendation, recommend
+from pricedesk.models.recommendation import (
+    PricingRules,
+    key_assortment,
+    price_recommendation,
+    recommend,
+)
 from pricedesk.models.segments import sku_pricing_segments
 from pricedesk.plans.promotions.calendar import promoted_days
 from pricedesk.plans.sales.lines import shelf_lines, with_customer_cluster
@@ -105,6 +112,26 @@ def test_a_product_is_never_classified_by_its_own_label(spark, folder_with):
     assert rows_of(alone) == [("1", "Dairy", None, None)]
 
 
+def test_category_confidence_equals_scoring_every_category(spark):
+    rng = random.Random(3)
+    vocabulary = [first + second for first in "ABCDEFGHI" for second in "ABCDEFGHI"]
+    labels = [None, *"aaabbbcdefghij"]
+    products = [(rng.choice(labels), rng.sample(vocabulary, rng.randrange(4))) for _ in range(90)]
+    rows = [(sku, label, " ".join(words)) for sku, (label, words) in enumerate(products)]
+    master = frame(spark, rows, "sku int, category string, description string")
+    for sku, _, category, confidence in rows_of(predict_categories(master)):
+        others = [each for n, each in enumerate(products) if n != sku and each[0]]
+        seen = Counter((label, word) for label, words in others for word in words)
+        sizes = Counter(label for label, _ in others)
+        odds = {}
+        for label, size in sizes.items():
+            prior = size / len(others)
+            factors = (1 + seen[label, word] / (SMOOTHING * prior) for word in products[sku][1])
+            odds[label] = prior * math.prod(factors)
+        assert odds[category] == pytest.approx(max(odds.values()))
+        assert confidence == pytest.approx(odds[category] / sum(odds.values()))
+
+
 def test_segments_are_tight_and_settled(spark, sample_dir):
     products = sku_pricing_segments(spark, sample_dir).toPandas()
     volume = products.total_quantity.astype(float)
@@ -144,6 +171,7 @@ def test_pricing_rules_override_each_other_in_order(spark):
         "inelastic": ((-0.5, 5, [], 0), (11, "max_step")),
         "near rival": ((-2, 6, [10], 0), (10.5, "competitor")),
         "searched": ((-2, 6, [10, 12], 1), (10, "competitor")),
+        "key": ((-2, 6, [10, 12], 0), (10, "competitor")),
         "wrong link": ((-2, 5, [1], 1), (10, "margin_peak")),
         "rival below cost": ((-2, 9, [8], 1), (9.45, "min_markup")),
         "tenfold cost": ((-2, 60, None, 0), (10, "no_cost")),
@@ -156,11 +184,25 @@ def test_pricing_rules_override_each_other_in_order(spark):
     columns = """sku string, customer_cluster string, current_price decimal(28,2),
         price_basis string, weekly_units double, elasticity double, unit_cost decimal(18,4),
         competitor_prices array<decimal(18,2)>, most_searched int"""
-    advice = recommend(frame(spark, rows, columns), PricingRules(max_step=0.1))
+    offers = frame(spark, rows, columns).withColumn("is_nbo", (F.col("sku") == "key").cast("int"))
+    advice = recommend(offers, PricingRules(max_step=0.1))
     expected = sorted((sku, *outcome) for sku, (_, outcome) in cases.items())
     assert plain_rows(advice, "sku", "recommended_price", "decided_by") == expected
 
 
+def test_the_key_mark_is_that_of_the_latest_recent_stock_row_at_home(spark):
+    rows = [
+        ("marked", date(2022, 4, 18), "LIMA", "NBO"),
+        ("marked", date(2022, 5, 2), "LIMA", None),
+        ("unmarked", date(2022, 4, 30), "LIMA", "NBO"),
+        ("unmarked", date(2022, 5, 1), "LIMA", None),
+        ("stale", date(2022, 4, 17), "LIMA", "NBO"),
+        ("elsewhere", date(2022, 5, 1), "TRUJILLO", "NBO"),
+    ]
+    stock = frame(spark, rows, "sku string, calendar_date date, facility string, nbo string")
+    assert rows_of(key_assortment(stock, Settings())) == [("marked", 1), ("unmarked", 0)]
+
+
 def test_products_without_a_recent_plain_sale_get_a_price_too(spark, folder_with):
     sales = [("old", "2022-01-05", 7), ("old", "2022-02-05", "0.91"), ("old", "2022-04-20", 5)]
     sales += [("declared", "2022-04-20", 8), ("bare", "2022-04-20", 6)]
@@ -189,7 +231,7 @@ def test_every_offer_of_the_sample_gets_a_price_within_the_rules(spark, sample_d
         if row.decided_by != "max_step" and row.unit_cost:
             assert row.recommended_price >= row.unit_cost * Decimal("1.05")
         if row.decided_by not in ("max_step", "min_markup") and row.competitor_price:
-            premium = 1 if row.most_searched else Decimal("1.05")
+            premium = 1 if row.most_searched or row.is_nbo else Decimal("1.05")
             assert row.recommended_price <= row.competitor_price * premium
 
 
