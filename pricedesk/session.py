@@ -1,4 +1,4 @@
-"""The Spark settings the jobs are tuned for. Results do not depend on them."""
+"""The Spark settings the jobs are tuned for. The jobs also run without them."""
 
 from collections.abc import Mapping
 
@@ -13,6 +13,9 @@ RECOMMENDED = {
     # Let jobs share compiled stages. The report alone has more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # ICU stalls each new executor for seconds while it builds its case tables. Java's mapping
+    # differs only in letters that are new to Unicode, and in Turkic and Lithuanian locales.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each column expression slows down planning wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark describes the whole plan again after every stage; the short form is enough.
