@@ -112,6 +112,12 @@ def test_a_product_is_never_classified_by_its_own_label(spark, folder_with):
     assert rows_of(alone) == [("1", "Dairy", None, None)]
 
 
+def test_no_category_is_predicted_without_any_label(spark, folder_with):
+    unlabelled = folder_with(product_master=[{"sku": "1", "description": "LECHE"}])
+    assert rows_of(category_classifier(spark, unlabelled)) == [("1", None, None, None)]
+    assert rows_of(category_classifier(spark, folder_with())) == []
+
+
 def test_category_confidence_equals_scoring_every_category(spark):
     rng = random.Random(3)
     vocabulary = [first + second for first in "ABCDEFGHI" for second in "ABCDEFGHI"]
