@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricedesk.sources.schemas import SCHEMAS
-
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
@@ -30,12 +28,11 @@ def plain_rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, with the folder's sources as views."""
+    """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
