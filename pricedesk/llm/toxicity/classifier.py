@@ -16,7 +16,8 @@ from pricedesk.llm.batches import (
     text_chunks,
     to_binary,
 )
-from pricedesk.llm.tables import broadcast_if_small, measured, read_documents, read_labels, uniform
+from pricedesk.llm.labels import held_out, sample, training_labels, unanimous
+from pricedesk.llm.tables import broadcast_if_small, measured, read_documents
 from pricedesk.llm.toxicity.cues import cue_counts
 from pricedesk.llm.toxicity.label_model import LabelModel, VoteCounts, fit_label_model, sigmoid
 from pricedesk.llm.toxicity.mining import mine_stems
@@ -66,8 +67,8 @@ def fit_toxicity_model(
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_scope(docs.sparkSession):
-        known, known_count = materialize_and_count(_unanimous(labels))
-        stems = mine_stems(texts.join(measured(_sample(known, known_count, sample_rows)), "doc_id"))
+        known, known_count = materialize_and_count(unanimous(labels, "toxic"))
+        stems = mine_stems(texts.join(measured(sample(known, known_count, sample_rows)), "doc_id"))
         judged, count = materialize_and_count(
             texts.mapInArrow(partial(_judged, stems), "doc_id long, votes long, cues binary").join(
                 broadcast_if_small(known, known_count), "doc_id", "left"
@@ -75,16 +76,16 @@ def fit_toxicity_model(
         )
         # There are no more patterns than combinations of voters, however large the corpus.
         patterns = judged.groupBy("votes", "toxic").count().toArrow()
-        sample = _sample(judged, count, sample_rows).toArrow()
+        drawn = sample(judged, count, sample_rows).toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     seen = VoteCounts(
         unpacked(patterns["votes"].to_numpy()), patterns["count"].to_numpy(), _known(patterns)
     )
     label_model = fit_label_model(seen, np.array(list(SAYS_TOXIC.values())))
-    known_labels = _known(sample)
-    posteriors = label_model.posterior(unpacked(sample["votes"].to_numpy()))
+    known_labels = _known(drawn)
+    posteriors = label_model.posterior(unpacked(drawn["votes"].to_numpy()))
     width = cue_counts(pa.array([""]), stems).shape[1]
-    cues = from_binary(sample["cues"].combine_chunks(), np.int32)[0].reshape(-1, width)
+    cues = from_binary(drawn["cues"].combine_chunks(), np.int32)[0].reshape(-1, width)
     targets = np.where(np.isnan(known_labels), posteriors, known_labels)
     return ToxicityModel(stems, label_model, fit_logistic(_features(cues), targets))
 
@@ -94,16 +95,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     return docs.where(fit_toxicity_model(docs, labels).score() < threshold)
 
 
-def held_out() -> Column:
-    """True for the fifth of all ids whose labels are kept for evaluation; false for null."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of a data folder that are not held out."""
-    return read_labels(spark, data_dir).where(~held_out())
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, by a model that never saw the held-out labels."""
     docs = read_documents(spark, data_dir)
@@ -139,23 +130,6 @@ def _features(counts: np.ndarray) -> np.ndarray:
     )
 
 
-def _unanimous(labels: DataFrame) -> DataFrame:
-    return (
-        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("mildest"))
-        .where(F.col("toxic") == F.col("mildest"))
-        .drop("mildest")
-    )
-
-
-def _sample(rows: DataFrame, count: int, most: int) -> DataFrame:
-    """At most ``most`` of the ``count`` rows, the same ones and in the same order in every run."""
-    lot = uniform(*rows.columns)
-    return rows.where(lot * count < 2 * most).orderBy(lot).limit(most)
-
-
 def _known(rows: pa.Table) -> np.ndarray:
     return rows["toxic"].cast(pa.float64()).fill_null(np.nan).to_numpy()
 
