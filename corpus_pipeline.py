@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricedesk.llm.labels import training_labels
 from pricedesk.llm.line_dedup import drop_repeated_lines
 from pricedesk.llm.mixing import mix_sources
 from pricedesk.llm.near_dedup import drop_near_duplicates
 from pricedesk.llm.packing import default_tokenizer, pack_documents, piece_manifest
 from pricedesk.llm.tables import read_documents
-from pricedesk.llm.toxicity.classifier import drop_toxic, training_labels
+from pricedesk.llm.toxicity.classifier import drop_toxic
 from pricedesk.sources.scratch import materialize_result
 
 
