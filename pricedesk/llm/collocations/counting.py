@@ -63,7 +63,7 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
 
 
 def _counted_windows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct windows of each chunk of texts, so that copies are summed before the sort."""
+    """Each chunk of texts as a sorted run of distinct windows, which Spark has only to merge."""
     for docs in in_chunks(batches):
         words, rows, left_in_piece = _spaced_words(pc.ascii_lower(docs["text"]))
         sizes = np.minimum(left_in_piece, max_words) + 1
@@ -73,7 +73,8 @@ def _counted_windows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         parts = pa.concat_arrays([words, docs["head"].cast(pa.binary())]).take(picks)
         windows = pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), b"")
         distinct, counts = windows.value_counts().flatten()
-        yield pa.record_batch({"window": distinct.view(pa.string()), "count": counts})
+        run = pa.record_batch({"window": distinct.view(pa.string()), "count": counts})
+        yield run.sort_by("window")
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
