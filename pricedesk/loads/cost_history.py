@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.settings import DEFAULTS, Settings
+from pricedesk.sources.key_filters import hash_bucket
 from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import read_source
 from pricedesk.sources.schemas import check_schema
@@ -23,7 +24,7 @@ _VERSIONS = """
 
 def history_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The cost versions. Those of a product at a facility are replaced together."""
-    return KeyedTable(spark, f"{output_dir}/cost_history", _PRODUCT, _VERSIONS)
+    return KeyedTable(spark, f"{output_dir}/cost_history", _PRODUCT, _VERSIONS, hash_bucket("sku"))
 
 
 def cost_versions(costs: DataFrame) -> DataFrame:

@@ -1,16 +1,6 @@
-"""A partitioned Parquet table whose changes become visible all at once.
-
-Every change writes new files, then a small numbered manifest listing the folders that make up
-each partition. Readers follow the newest manifest, so a writer that stops half way leaves the
-previous version intact, and a DataFrame keeps reading the version it was opened on. A table has
-one writer at a time. A long-running writer removes what it wrote itself once that has been
-superseded for ``KEPT_VERSIONS`` versions; nothing else is ever overwritten or deleted.
-"""
-
-import json
-from collections import deque
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+"""A partitioned Parquet table whose changes become visible all at once."""
+
+from collections.abc import Collection, Sequence
 from itertools import count
 from uuid import uuid4
 
@@ -19,35 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.sources import files
+from pricedesk.sources.key_filters import KEY_HASH, among_keys, key_hash, lookup_options
 from pricedesk.sources.reader import empty_table
+from pricedesk.sources.store import Listing, Store
 
 PARTITION = "part"
 
-# Spark writes to a path with these literally, but reads it as a pattern and finds nothing.
-_GLOB_CHARACTERS = "*?[]{}"
-
 # This many folders of a partition that were gathered equally often are gathered into one. A row is
 # thus rewritten a number of times that is logarithmic in the number of changes.
 FOLDERS_PER_LEVEL = 8
 
-KEPT_VERSIONS = 24
-
-_LISTED_VALUES = 500
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Each partition's folders are listed from old to new."""
+# Sorted partitions are written by up to this many tasks, and by more where Spark splits large ones.
+_WRITERS_PER_PARTITION = 8
 
-    schema: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    version: int = 0
-    change_id: str | None = None
-
-    def listed(self, partitions: Iterable[str] | None = None) -> list[list[str]]:
-        """The folders of all partitions, or of the given ones."""
-        names = self.folders if partitions is None else partitions
-        return [self.folders[name] for name in sorted(names) if name in self.folders]
+Folders = Sequence[Sequence[str]]
 
 
 class StoredTable:
@@ -58,9 +33,10 @@ class StoredTable:
             come, and the table cannot be read before it is first written.
         partition_by: A non-null date or number with a bounded set of values, such as a row's
             day. Partitions are named by its text. Without it there is just one.
-        sort_by: Columns by whose ranges rows are filed, so that filters on them skip most files.
+        sort_by: Columns by which rows are filed. The first can be looked up; see ``around``.
         rebalance: Whether to shuffle unsorted rows into files of even size. It can be spared where
             there are few partitions and every task holds a good share of each.
+        store: The store that ``path`` lies in, if the table changes together with others.
     """
 
     def __init__(
@@ -71,48 +47,53 @@ class StoredTable:
         partition_by: Column | None = None,
         sort_by: Sequence[str] = (),
         rebalance: bool = True,
+        store: Store | None = None,
     ):
-        if set(path) & set(_GLOB_CHARACTERS):
-            raise ValueError(f"a table's path may hold none of {_GLOB_CHARACTERS}, got {path}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = F.lit("all") if partition_by is None else partition_by.cast("string")
         self.sort_by = sort_by
         self.rebalance = rebalance
-        self._written_here: set[str] = set()
-        self._superseded: deque[set[str]] = deque()
+        self.store = store or Store(spark, path)
+        self._data = f"{path}/data".removeprefix(f"{self.store.path}/")
 
     def exists(self) -> bool:
-        """Whether any version has been committed."""
-        return self._manifest().version > 0
+        """Whether the table has been written."""
+        return self._listing().schema is not None
 
     def last_change_id(self) -> str | None:
         """The id given to the latest change, by which a restarted writer sees it is done."""
-        return self._manifest().change_id
+        return self.store.manifest().change_id
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._manifest().folders)
+        return set(self._listing().folders)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        manifest = self._manifest()
-        return self._read(manifest, manifest.listed(partitions))
+        listing = self._listing()
+        return self._visible(self._read(listing, listing.listed(partitions)))
+
+    def read_by_day(self, day: str) -> DataFrame:
+        """The rows of a table of daily partitions, such that filters on ``day`` prune those."""
+        listing = self._listing()
+        rows = self._scan(listing, listing.listed(), with_day=True)
+        return self._visible(rows.withColumn(day, F.col(PARTITION)).drop(PARTITION))
 
-    def around(self, rows: DataFrame) -> DataFrame:
+    def around(self, rows: DataFrame, in_any_partition: bool = False) -> DataFrame:
         """Few stored rows beyond those that match one of ``rows`` in partition and sort column.
 
-        The values of the first sort column, or else their range, are pushed into the scan, so the
-        rows read follow the batch and not the table.
+        The hashes and the range of the first sort column are pushed into the scan, so the rows read
+        follow the batch and not the table.
         """
-        column = F.col(self.sort_by[0])
-        extent = F.collect_set(self.partition), F.min(column), F.max(column)
+        key = self.sort_by[0]
+        extent = F.collect_set(self.partition), F.min(key), F.max(key)
         partitions, lowest, highest = rows.agg(*extent).first()
-        values = [row[0] for row in rows.select(column).distinct().take(_LISTED_VALUES + 1)]
-        listed = len(values) <= _LISTED_VALUES
-        wanted = column.isin(values) if listed else column.between(lowest, highest)
-        return self.read(partitions).where(wanted)
+        wanted = among_keys(rows, key) & F.col(key).between(lowest, highest)
+        listing = self._listing()
+        listed = listing.listed(None if in_any_partition else partitions)
+        return self._visible(self._read(listing, listed, wanted))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose values in the sort columns are not stored yet in their partition."""
@@ -120,91 +101,105 @@ class StoredTable:
             return rows
         return rows.join(self.around(rows), list(self.sort_by), "left_anti")
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote, to be checked before a transaction ends."""
+        listing = self._listing()
+        return self._visible(self._scan(listing, self._writes(listing, f"0-{listing.changes}-")))
+
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Put ``rows`` in the place of the whole table."""
-        base = self._manifest()
-        self._commit(base, self._write(self._as_stored(rows, base)), base.listed(), change_id)
+        with self.store.transaction(change_id):
+            self._write(self._as_stored(rows), replaced=self._listing().listed())
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add ``rows``, after gathering the pieces that earlier changes have left."""
-        base = self._compacted()
-        self._commit(base, self._write(self._as_stored(rows, base)), [], change_id)
+        with self.store.transaction(change_id):
+            self._compact()
+            self._write(self._as_stored(rows))
+
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        """Take whole partitions out of the table, without reading or writing a row."""
+        with self.store.transaction():
+            for name in partitions:
+                self._listing().folders.pop(name, None)
 
     def obsolete_folders(self) -> list[str]:
         """The data folders that the current version does not use, for housekeeping between runs."""
-        used = set().union(*self._manifest().listed())
+        used = set().union(*self._listing().listed())
         written = files.matching_paths(self.spark, f"{self.path}/data/*/{PARTITION}=*")
-        return [path for path in written if path[path.rindex("data/") :] not in used]
-
-    def _manifest(self) -> Manifest:
-        newest = files.last_matching_path(self.spark, f"{self.path}/versions/*.json")
-        if newest is None:
-            return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, newest)))
-
-    def _as_stored(self, rows: DataFrame, base: Manifest) -> DataFrame:
-        return rows if self.schema is None else rows.to(self.schema)
-
-    def _read(self, manifest: Manifest, listed: Sequence[Sequence[str]]) -> DataFrame:
-        if manifest.schema is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been stored at {self.path}")
-            return self._as_stored(empty_table(self.spark, self.schema), manifest)
-        schema = StructType.fromDDL(manifest.schema)
-        paths = [f"{self.path}/{folder}" for folders in listed for folder in folders]
+        return [path for path in written if path[path.rindex(f"{self._data}/") :] not in used]
+
+    def _listing(self) -> Listing:
+        return self.store.manifest().tables.get(self._data, Listing())
+
+    def _writes(self, listing: Listing, beginning: str) -> Folders:
+        """Each partition's folders from the writes named ``<level>-<change>-...``."""
+        prefix = f"{self._data}/write={beginning}"
+        return [[each for each in own if each.startswith(prefix)] for own in listing.listed()]
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._hashed(rows if self.schema is None else rows.to(self.schema))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_HASH, key_hash(self.sort_by[0])) if self.sort_by else rows
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(KEY_HASH)
+
+    def _read(self, listing: Listing, listed: Folders, wanted: Column | None = None) -> DataFrame:
+        rows = self._scan(listing, listed)
+        return rows if wanted is None else rows.where(wanted)
+
+    def _scan(self, listing: Listing, listed: Folders, with_day: bool = False) -> DataFrame:
+        if listing.schema is not None:
+            schema = StructType.fromDDL(listing.schema)
+        elif self.schema is not None:
+            schema = self._as_stored(empty_table(self.spark, self.schema)).schema
+        else:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        reader = self.spark.read
+        if with_day:
+            schema = StructType(list(schema)).add(PARTITION, "date")
+            reader = reader.option("basePath", f"{self.path}/data")
+        paths = [f"{self.store.path}/{folder}" for folders in listed for folder in folders]
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = reader.schema(schema).parquet(*paths)
+        return rows.select(schema.names) if with_day else rows
 
-    def _compacted(self) -> Manifest:
-        base = self._manifest()
+    def _compact(self) -> None:
         for level in count():
-            prefix = f"data/{level}-"
-            runs = [[each for each in own if each.startswith(prefix)] for own in base.listed()]
+            listing = self._listing()
+            runs = self._writes(listing, f"{level}-")
             full = [run for run in runs if len(run) >= FOLDERS_PER_LEVEL]
             if not full:
-                return base
-            gathered = self._write(self._read(base, full), level + 1)
-            base = self._commit(base, gathered, full, base.change_id)
-
-    def _write(self, rows: DataFrame, level: int = 0) -> Manifest:
-        """Write new files, which no reader sees yet, and list them."""
-        folder = f"data/{level}-{uuid4().hex}"
-        placed = rows.withColumn(PARTITION, self.partition)
-        if self.sort_by:
-            placed = placed.repartitionByRange(PARTITION, *self.sort_by)
-        elif self.rebalance:
-            placed = placed.hint("rebalance", PARTITION)
-        in_order = placed.sortWithinPartitions(PARTITION, *self.sort_by)
-        in_order.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-        paths = files.matching_paths(self.spark, f"{self.path}/{folder}/{PARTITION}=*")
-        names = [path.rpartition("=")[2] for path in paths]
-        folders = {name: [f"{folder}/{PARTITION}={name}"] for name in names}
-        self._written_here.update(*folders.values())
-        return Manifest(rows.schema.simpleString(), folders)
-
-    def _commit(
-        self, base: Manifest, written: Manifest, replaced: list[list[str]], change_id: str | None
-    ) -> Manifest:
+                return
+            self._write(self._read(listing, full), full, level + 1)
+
+    def _dealt_to_writers(self, placed: DataFrame) -> DataFrame:
+        """Rows in tasks that each write few files, with a key's rows together."""
+        if not self.sort_by:
+            return placed.hint("rebalance", PARTITION) if self.rebalance else placed
+        if self.spark.conf.get("spark.sql.adaptive.enabled") == "false":
+            return placed.repartition(PARTITION, KEY_HASH)
+        dealt = placed.withColumn("_writer", F.pmod(KEY_HASH, F.lit(_WRITERS_PER_PARTITION)))
+        return dealt.hint("rebalance", PARTITION, "_writer").drop("_writer")
+
+    def _write(self, rows: DataFrame, replaced: Folders = (), level: int = 0) -> None:
+        """Write new files, and list them in the open transaction instead of the ``replaced``."""
+        base = self._listing()
+        folder = f"{self._data}/write={level}-{base.changes + 1}-{uuid4().hex}"
+        placed = self._dealt_to_writers(rows.withColumn(PARTITION, self.partition))
+        writer = placed.sortWithinPartitions(PARTITION, *self.sort_by).write.partitionBy(PARTITION)
+        options = lookup_options(KEY_HASH, self.sort_by[0]) if self.sort_by else {}
+        writer.options(**options).parquet(f"{self.store.path}/{folder}")
+
         dropped = set().union(*replaced)
-        folders = {}
-        for name in {**base.folders, **written.folders}:
-            kept = [each for each in base.folders.get(name, []) if each not in dropped]
-            if own := kept + written.folders.get(name, []):
-                folders[name] = own
-        manifest = Manifest(written.schema, folders, base.version + 1, change_id)
-        previous, newest = (f"versions/{each.version:010d}.json" for each in (base, manifest))
-        files.create_text(self.spark, f"{self.path}/{newest}", json.dumps(asdict(manifest)))
-        self._written_here.add(newest)
-        self._superseded.append({*dropped, previous} & self._written_here)
-        if len(self._superseded) > KEPT_VERSIONS:
-            self._remove(self._superseded.popleft())
-        return manifest
-
-    def _remove(self, own: set[str]) -> None:
-        """Remove files that this object wrote, and the folders of writes with nothing left."""
-        self._written_here -= own
-        writes = {each.rpartition("/")[0] for each in own if each.startswith("data/")}
-        emptied = writes - {each.rpartition("/")[0] for each in self._written_here}
-        for each in own | emptied:
-            files.remove(self.spark, f"{self.path}/{each}")
+        folders = {name: [f for f in own if f not in dropped] for name, own in base.folders.items()}
+        for path in files.matching_paths(self.spark, f"{self.store.path}/{folder}/{PARTITION}=*"):
+            name = path.rpartition("=")[2]
+            folders.setdefault(name, []).append(f"{folder}/{PARTITION}={name}")
+            self.store.written_here.add(folders[name][-1])
+        used = {name: own for name, own in folders.items() if own}
+        listing = Listing(rows.schema.simpleString(), used, base.changes + 1)
+        self.store.manifest().tables[self._data] = listing

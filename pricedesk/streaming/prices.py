@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricedesk.loads.scrapes import READING, has_price, winning_readings
 from pricedesk.operators.ranking import top_per_group
 from pricedesk.plans.competitors.pages import PAGE
+from pricedesk.sources.key_filters import hash_bucket
 from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.schemas import SCHEMAS
@@ -15,8 +16,8 @@ from pricedesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 def board_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The winning readings of each page's two latest days: all that a later one can displace."""
-    page = ["product_link", "site"]
-    return KeyedTable(spark, f"{output_dir}/price_board", page, SCHEMAS["competitor_scrapes"])
+    path, page = f"{output_dir}/price_board", ["product_link", "site"]
+    return KeyedTable(spark, path, page, SCHEMAS["competitor_scrapes"], hash_bucket(page[0]))
 
 
 def two_latest_days(readings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import time_slot
 from pricedesk.plans.search.events import is_event, session_events
+from pricedesk.sources.key_filters import hash_bucket
 from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
 from pricedesk.sources.scratch import scratch_folder
@@ -24,6 +25,12 @@ _VISITS = """
 """
 
 
+def visit_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The visits. Those of a session are replaced together."""
+    path = f"{output_dir}/app_visits/visits"
+    return KeyedTable(spark, path, ["session_id"], _VISITS, hash_bucket("session_id"))
+
+
 def visit_fragments(events: DataFrame) -> DataFrame:
     """Sum a session's events per slot as long as the silence; none can span two visits.
 
@@ -63,9 +70,9 @@ def stream_app_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Cut sessions into visits at half an hour of silence; a late event may unite two visits."""
-    home = f"{output_dir or scratch_folder(spark)}/app_visits"
+    output_dir = output_dir or scratch_folder(spark)
+    home, visits = f"{output_dir}/app_visits", visit_table(spark, output_dir)
     counted = event_log(spark, f"{home}/events", _EVENTS)
-    visits = KeyedTable(spark, f"{home}/visits", ["session_id"], _VISITS)
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         def update(events: DataFrame) -> None:

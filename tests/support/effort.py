@@ -1,7 +1,8 @@
 """Measuring how much a job reads and writes."""
 
+import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -39,6 +40,25 @@ def rows_written(folder: Path) -> Iterator[Counter]:
 
 def rows_scanned(result: DataFrame) -> int:
     """How many rows the files yield for this result. Adaptive execution must be off."""
+    return _scan_total(result, "numOutputRows")
+
+
+def files_opened(result: DataFrame) -> int:
+    """How many files are opened for this result. Adaptive execution must be off."""
+    return _scan_total(result, "numFiles")
+
+
+def spoil(paths: Iterable[Path]) -> int:
+    """Make files unreadable without a trace in their listing, to prove that no one opens them."""
+    paths = list(paths)
+    for path in paths:
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    return len(paths)
+
+
+def _scan_total(result: DataFrame, metric: str) -> int:
     result.collect()
     scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    return sum(scans.apply(n).metrics().apply(metric).value() for n in range(scans.size()))

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from pricedesk import Settings, Sources
 from pricedesk.concurrency import run_together
-from pricedesk.sources import stored_table
+from pricedesk.settings import Competitor
+from pricedesk.sources import store, stored_table
 from pricedesk.sources.files import create_text, read_text
 from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import read_source, stream_source
 from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import materialize, scratch_scope, shared_folder
+from pricedesk.sources.store import Store
 from pricedesk.sources.stored_table import StoredTable
 from tests.support.compare import rows_of
 from tests.support.effort import rows_scanned, rows_written
+from tests.support.failures import Stopped
 from tests.support.tables import frame, line
 
 
@@ -57,7 +60,17 @@ def test_the_search_window_ends_the_day_before_the_run():
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"input_start": date(2023, 1, 1)}, {"search_days": 0}, {"demand_cut": 80}]
+    "wrong",
+    [
+        {"input_start": date(2023, 1, 1)},
+        {"input_end": date(2020, 1, 1)},
+        {"search_days": 0},
+        {"demand_cut": 80},
+        {"price_kinds": ("current", "bulk")},
+        {"competitors": ()},
+        {"competitors": (Competitor("a", "x"), Competitor("A", "y"))},
+        {"competitors": (Competitor("A"), Competitor("B"))},
+    ],
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -121,23 +134,45 @@ def test_a_merge_costs_the_same_however_large_the_table(spark, configure, tmp_pa
     assert rows_scanned(table.around(batch)) < 41_000
 
 
-def test_only_keys_that_differ_are_written_and_deletions_outlast_compaction(
-    spark, tmp_path, monkeypatch
-):
+def test_only_given_keys_are_written_and_deletions_outlast_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "FOLDERS_PER_LEVEL", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"], partition_by=F.col("key") % 2)
     columns = "key int, a int, b int"
     table.replace(frame(spark, [(1, 1, 1), (2, 5, None), (2, 6, 6), (3, 1, 1)], columns))
     rows = [(1, 1, 1), (2, None, 5), (4, 1, 1)]
     with rows_written(tmp_path) as written:
-        table.upsert_differences(frame(spark, rows, columns), table.read())
+        table.upsert(frame(spark, rows[1:], columns), cleared=frame(spark, [(3,)], "key int"))
     assert (rows_of(table.read()), written.total()) == (rows, 3)
-    table.upsert(frame(spark, [(4, 2, 2)], columns))
+    table.upsert(frame(spark, [(4, 2, 2)], columns), cleared=frame(spark, [(4,)], "key int"))
     assert rows_of(table.read()) == [*rows[:2], (4, 2, 2)]
 
 
+def test_the_tables_and_notes_of_a_store_change_together_or_not_at_all(spark, tmp_path):
+    def opened() -> tuple[Store, list[StoredTable]]:
+        shared = Store(spark, str(tmp_path))
+        return shared, [StoredTable(spark, f"{tmp_path}/{name}", store=shared) for name in "ab"]
+
+    def visible() -> tuple:
+        reader, tables = opened()
+        return reader.manifest().notes, *(ids(table.read()) for table in tables)
+
+    writer, (a, b) = opened()
+    with writer.transaction() as manifest:
+        a.replace(spark.range(1))
+        b.replace(a.read())
+        manifest.notes["run"] = 1
+    with pytest.raises(Stopped), writer.transaction() as manifest:
+        a.append(spark.range(5, 6))
+        manifest.notes["run"] = 2
+        assert (ids(a.read()), ids(a.last_written())) == ([0, 5], [5])
+        assert visible() == ({"run": 1}, [0], [0])
+        raise Stopped
+    assert visible() == ({"run": 1}, [0], [0])
+    assert ids(a.read()) == [0]
+
+
 def test_a_writer_removes_its_own_superseded_files_and_no_others(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 1)
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 1)
     StoredTable(spark, table.path, "id bigint").replace(spark.range(100, 101))
     for number in range(4):
         table.replace(spark.range(number, number + 1))
