@@ -3,6 +3,6 @@
 from pricedesk.settings import Settings
 from pricedesk.sources.reader import Sources
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["Settings", "Sources"]

@@ -1,6 +1,7 @@
 """Calendar expressions that do not depend on the session's time zone."""
 
-from datetime import date
+from calendar import monthrange
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def on_days(column: str, first: date, last: date | None = None) -> Column:
+    """Whether a date or zoneless timestamp lies on the days from ``first``, through ``last``."""
+    from_first = F.col(column) >= first
+    return from_first if last is None else from_first & (F.col(column) < last + timedelta(1))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of the week of a date or timestamp."""
     return F.trunc(F.to_date(day), "week")
@@ -21,6 +28,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
+def month_end(day: date) -> date:
+    """The last day of the month of ``day``."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one zoneless timestamp to another."""
     return (later - earlier).cast("long")

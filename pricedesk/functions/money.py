@@ -62,6 +62,11 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
+def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
+    """``ratio``, but 0 if the divisor is zero, whatever the dividend."""
+    return F.when(divisor == 0, 0.0).otherwise(ratio(dividend, divisor))
+
+
 def clamp(value: Column, lowest: Column, highest: Column) -> Column:
     """``value`` moved into a range. A null bound does not bind."""
     return F.least(F.greatest(value, lowest), highest)

@@ -8,14 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Everything that a cleaned text may not hold: all but A-Z, digits, space and double quote.
-_UNWANTED = '[^A-Z0-9 "]+'
+UNWANTED = '[^A-Z0-9 "]+'
+
+# Accents that stand apart from their letter.
+COMBINING_MARKS = r"\p{InCombiningDiacriticalMarks}+"
 
 # No code point beyond the Angstrom sign decomposes canonically into a basic Latin letter.
 _LAST_DECOMPOSABLE = 0x212B
 
 
 @cache
-def _letter_folding() -> tuple[str, str]:
+def letter_folding() -> tuple[str, str]:
     """Every letter whose base is one of a-z or A-Z, and that base in upper case."""
     letters = (chr(code) for code in range(_LAST_DECOMPOSABLE + 1))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
@@ -23,9 +26,23 @@ def _letter_folding() -> tuple[str, str]:
     return "".join(latin), "".join(latin.values()).upper()
 
 
+@cache
+def accent_folding() -> tuple[str, str]:
+    """Every accented Latin, Greek or Cyrillic letter, and its base in the same case."""
+    letters = (chr(code) for code in range(_LAST_DECOMPOSABLE + 1))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    cased = {letter: base for letter, base in bases.items() if letter != base != base.swapcase()}
+    return "".join(cased), "".join(cased.values())
+
+
+def strip_accents(text: Column | str) -> Column:
+    """The text without accents, composed or not, and otherwise as it is."""
+    return F.regexp_replace(F.translate(text, *accent_folding()), COMBINING_MARKS, "")
+
+
 def clean_text(text: Column | str) -> Column:
     """Trim, strip accents, upper-case and drop symbols: ``' Piña 1.5l!'`` gives ``'PINA 15L'``."""
-    return F.regexp_replace(F.translate(F.trim(text), *_letter_folding()), _UNWANTED, "")
+    return F.regexp_replace(F.translate(F.trim(text), *letter_folding()), UNWANTED, "")
 
 
 def word_set(text: Column | str) -> Column:

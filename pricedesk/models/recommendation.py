@@ -51,7 +51,7 @@ def _is_recent(day: str, settings: Settings) -> Column:
 def latest_competitor_prices(matrix: DataFrame, settings: Settings) -> DataFrame:
     """Per product, the list ``competitor_prices`` with each competitor's latest recent price."""
     return (
-        current_prices(matrix.where(_is_recent("effective_day", settings)))
+        current_prices(matrix.where(_is_recent("effective_day", settings)), settings)
         .where(F.col("competitor_price") > 0)
         .groupBy("sku", "competitor")
         .agg(F.max_by("competitor_price", "order_day").alias("price"))
@@ -139,7 +139,7 @@ def price_recommendation(
     )
     offers = (
         models.join(costs, "sku", "left")
-        .join(latest_competitor_prices(merged_matrix(sources), settings), "sku", "left")
+        .join(latest_competitor_prices(merged_matrix(sources, settings), settings), "sku", "left")
         .join(searches, "sku", "left")
         .join(key_assortment(sources.supply_stock, settings), "sku", "left")
         .fillna({"is_nbo": 0})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators.joins import look_up
-from pricedesk.sources.scratch import materialize
+from pricedesk.sources.scratch import defining_views, materialize
 
 BLOCK = "_block"
 
@@ -27,12 +27,20 @@ def with_group_sums(
 
 
 def in_ordered_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    in_views: Column | None = None,
 ) -> DataFrame:
     """Cut the ordered rows into even ranges, numbered in the column ``BLOCK``.
 
-    The ranges come from a sample, so they are written down for all later reads to agree on.
+    The ranges come from a sample, so they are written down for all later reads to agree on. A
+    view cannot do that, and is cut by ``in_views``, a value that never decreases along ``order``.
     """
+    if defining_views():
+        if in_views is None:
+            raise ValueError("ranges that come from a sample cannot be part of a view")
+        return rows.withColumn(BLOCK, in_views)
     ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 

@@ -3,23 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.dates import on_days
 from pricedesk.functions.money import cents, divide_to_cents, valued
 from pricedesk.plans.competitors.matrix import competitor_column, competitor_columns, merged_matrix
 from pricedesk.plans.sales.allocation import allocated_sales
 from pricedesk.plans.sales.daily import SALES_KEY
-from pricedesk.settings import COMPETITORS, DEFAULTS, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 # A competitor price further than this factor from ours is taken to be another product's.
 PLAUSIBLE_FACTOR = 2
 
-# The kinds of price that may lie below the competitor's regular price.
-OFFER_KINDS = ("current", "card")
 
-PRICE_COLUMNS = competitor_columns("price")
-VALUED_COLUMNS = competitor_columns("valued")
-DISCOUNT_COLUMNS = competitor_columns("discount", OFFER_KINDS)
-INDEX_COLUMNS = competitor_columns("index", OFFER_KINDS)
+def offer_kinds(settings: Settings) -> list[str]:
+    """The compared kinds of price that have a regular price to be a discount on."""
+    kinds = settings.price_kinds
+    return [kind for kind in kinds if kind != "regular"] if "regular" in kinds else []
+
+
+def comparison_columns(settings: Settings) -> list[str]:
+    """The columns that ``with_competitor_prices`` adds."""
+    return [
+        *competitor_columns("price", settings),
+        *competitor_columns("valued", settings),
+        *competitor_columns("discount", settings, offer_kinds(settings)),
+        *competitor_columns("index", settings, offer_kinds(settings)),
+    ]
 
 
 def too_low(theirs: Column, ours: Column) -> Column:
@@ -32,9 +41,10 @@ def too_high(theirs: Column, ours: Column) -> Column:
     return theirs > ours * PLAUSIBLE_FACTOR
 
 
-def current_prices(matrix: DataFrame) -> DataFrame:
+def current_prices(matrix: DataFrame, settings: Settings) -> DataFrame:
     """The matrix as rows of ``sku``, ``order_day``, ``competitor`` and ``competitor_price``."""
-    prices = [F.col(competitor_column(who, "current", "price")).alias(who) for who in COMPETITORS]
+    codes = settings.competitor_codes
+    prices = [F.col(competitor_column(code, "current", "price")).alias(code) for code in codes]
     return (
         matrix.withColumnRenamed("effective_day", "order_day")
         .unpivot(["sku", "order_day"], prices, "competitor", "competitor_price")
@@ -43,25 +53,27 @@ def current_prices(matrix: DataFrame) -> DataFrame:
 
 
 def with_competitor_prices(
-    sales: DataFrame, matrix: DataFrame, plausible_only: bool = True
+    sales: DataFrame, matrix: DataFrame, settings: Settings, plausible_only: bool = True
 ) -> DataFrame:
     """Add the day's competitor prices, our units at them, their discounts and the indices.
 
     An index is 1 minus our discount over theirs: 1 if we give none, 0 if we match them,
     negative if ours is deeper, and null if they give none.
     """
-    prices = matrix.select("sku", F.col("effective_day").alias("order_day"), *PRICE_COLUMNS)
+    price_columns = competitor_columns("price", settings)
+    in_input = matrix.where(on_days("effective_day", *settings.input_days))
+    prices = in_input.select("sku", F.col("effective_day").alias("order_day"), *price_columns)
     joined = sales.join(prices, ["sku", "order_day"], "left")
     if plausible_only:
-        joined = joined.withColumns({name: _if_plausible(F.col(name)) for name in PRICE_COLUMNS})
+        joined = joined.withColumns({name: _if_plausible(F.col(name)) for name in price_columns})
 
     derived = {
         name: valued(F.col(price), F.col("units"))
-        for name, price in zip(VALUED_COLUMNS, PRICE_COLUMNS, strict=True)
+        for name, price in zip(competitor_columns("valued", settings), price_columns, strict=True)
     }
-    for competitor in COMPETITORS:
+    for competitor in settings.competitor_codes:
         regular = F.col(competitor_column(competitor, "regular", "price"))
-        for kind in OFFER_KINDS:
+        for kind in offer_kinds(settings):
             discount = regular - F.col(competitor_column(competitor, kind, "price"))
             index = 1 - divide_to_cents(F.col("discount"), discount)
             derived[competitor_column(competitor, kind, "discount")] = cents(discount)
@@ -74,13 +86,13 @@ def _if_plausible(theirs: Column) -> Column:
     return F.when(~too_low(theirs, ours) & ~too_high(theirs, ours), theirs)
 
 
-def rejected_prices(sales: DataFrame, matrix: DataFrame) -> DataFrame:
+def rejected_prices(sales: DataFrame, matrix: DataFrame, settings: Settings) -> DataFrame:
     """Per product and competitor, how often and when the current price was implausible."""
     theirs, ours = F.col("competitor_price"), F.col("unit_price")
     rejected_day = F.when(too_low(theirs, ours) | too_high(theirs, ours), F.col("order_day"))
     return (
         sales.where(ours > 0)
-        .join(current_prices(matrix), ["sku", "order_day"])
+        .join(current_prices(matrix, settings), ["sku", "order_day"])
         .groupBy("sku", "competitor")
         .agg(
             F.count("*").alias("compared_rows"),
@@ -98,9 +110,9 @@ def competitor_comparison(
 ) -> DataFrame:
     """Our daily prices against plausible competitor prices, with discount indices."""
     sources = Sources.from_folder(spark, data_dir).without_costs()
-    compared = with_competitor_prices(allocated_sales(sources, settings), merged_matrix(sources))
-    measures = [*PRICE_COLUMNS, *VALUED_COLUMNS, *DISCOUNT_COLUMNS, *INDEX_COLUMNS]
-    return compared.select(*SALES_KEY, "unit_price", "discount", *measures)
+    sales, matrix = allocated_sales(sources, settings), merged_matrix(sources, settings)
+    compared = with_competitor_prices(sales, matrix, settings)
+    return compared.select(*SALES_KEY, "unit_price", "discount", *comparison_columns(settings))
 
 
 def implausible_competitor_prices(
@@ -108,4 +120,5 @@ def implausible_competitor_prices(
 ) -> DataFrame:
     """Products whose competitor prices fail the plausibility check: links worth repairing."""
     sources = Sources.from_folder(spark, data_dir).without_costs()
-    return rejected_prices(allocated_sales(sources, settings), merged_matrix(sources))
+    sales, matrix = allocated_sales(sources, settings), merged_matrix(sources, settings)
+    return rejected_prices(sales, matrix, settings)

@@ -1,6 +1,6 @@
 """Upkeep of the hand-kept competitor links."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +9,26 @@ from pricedesk.functions.text import bare_link
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.matches import complete_pairs
 from pricedesk.plans.competitors.matrix import hand_kept_spelling
-from pricedesk.settings import COMPETITORS, DEFAULTS, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 # A link that delivered a price this many days before the run date, or since, is fresh.
 FRESH_DAYS = 7
 
 
-def link_states(curated_links: DataFrame, scrapes: DataFrame, run_date: date) -> DataFrame:
+def link_states(curated_links: DataFrame, scrapes: DataFrame, settings: Settings) -> DataFrame:
     """Grade each link as fresh, stale, mistyped (a slip away from a scraped page) or dead."""
     link, page = F.col("product_link"), bare_link("product_link").alias("page")
     priced_day = F.when(F.col("current_price") > 0, F.col("effective_day"))
     delivering = (
-        scrapes.where(F.col("site").isin(*COMPETITORS))
-        .groupBy(hand_kept_spelling(link).alias("product_link"))
+        scrapes.where(F.col("site").isin(settings.competitor_codes))
+        .groupBy(hand_kept_spelling(link, settings).alias("product_link"))
         .agg(F.count_distinct(priced_day).alias("days"), F.max(priced_day).alias("last_priced_day"))
     )
     known_pages = scrapes.select(page, F.lit(True).alias("known"))
     links = complete_pairs(curated_links).select("sku", link, page)
     state = (
-        F.when(F.col("last_priced_day") >= run_date - timedelta(FRESH_DAYS), "fresh")
+        F.when(F.col("last_priced_day") >= settings.run_date - timedelta(FRESH_DAYS), "fresh")
         .when(F.isnotnull("days"), "stale")
         .when(F.col("known"), "mistyped")
         .otherwise("dead")
@@ -48,4 +48,4 @@ def curated_link_health(
 ) -> DataFrame:
     """Which hand-kept links still deliver prices, and which are stale, mistyped or dead."""
     sources = Sources.from_folder(spark, data_dir)
-    return link_states(sources.curated_links, sources.competitor_scrapes, settings.run_date)
+    return link_states(sources.curated_links, sources.competitor_scrapes, settings)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import bare_link, word_set
@@ -11,15 +11,13 @@ from pricedesk.operators.joins import look_up
 from pricedesk.operators.matching import greedy_matching
 from pricedesk.operators.ranking import first_per_group
 from pricedesk.operators.similarity import similar_sets
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources, read_source
 from pricedesk.sources.scratch import materialize
 
 # Master statuses of gifts and packs, which have no like-for-like page at a competitor.
 BUNDLE_STATUSES = ("YAPA", "PACK")
 
-# What tells a link to competitor A; any other link is competitor B's.
-COMPETITOR_A_MARK = "rival-a"
-
 # The similarity scores from which a proposed match may be assigned, and ties products together.
 ASSIGNABLE_SCORE = 0.5
 IDENTITY_SCORE = 0.8
@@ -27,7 +25,15 @@ IDENTITY_SCORE = 0.8
 MIN_WORD_OVERLAP = Fraction(7, 10)
 
 
-def best_matches(sources: Sources, closest_length: bool = False) -> DataFrame:
+def linked_competitor(settings: Settings) -> Column:
+    """The code of the competitor that ``product_link`` leads to, going by their marks."""
+    codes = {competitor.link_mark: competitor.code for competitor in settings.competitors}
+    unmarked = F.lit(codes.pop(None, None))
+    marked = (F.when(F.col("product_link").contains(mark), code) for mark, code in codes.items())
+    return F.coalesce(*marked, unmarked)
+
+
+def best_matches(sources: Sources, settings: Settings, closest_length: bool = False) -> DataFrame:
     """One proposed page per plain product.
 
     It is the one whose name is longest relative to ours, as the report has it, or with
@@ -50,14 +56,13 @@ def best_matches(sources: Sources, closest_length: bool = False) -> DataFrame:
     )
     plain = sources.product_master.where(~F.col("sku_status").isin(*BUNDLE_STATUSES))
     packed = sources.pack_components.where(F.isnotnull("qty"))
-    competitor = F.when(F.col("product_link").contains(COMPETITOR_A_MARK), "A").otherwise("B")
     return (
         best.join(plain, "sku", "left_semi")
         .join(packed.select(F.col("component_sku").alias("sku")).distinct(), "sku", "left_anti")
         .select(
             "sku",
             "description",
-            competitor.alias("competitor"),
+            linked_competitor(settings).alias("competitor"),
             "competitor_sku",
             "competitor_description",
             "product_link",
@@ -128,9 +133,11 @@ def name_candidates(product_master: DataFrame, name_matches: DataFrame) -> DataF
     )
 
 
-def best_name_match(spark: SparkSession, data_dir: str, closest_length: bool = False) -> DataFrame:
+def best_name_match(
+    spark: SparkSession, data_dir: str, closest_length: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One machine-proposed competitor page per product, leaving out packs, gifts and components."""
-    return best_matches(Sources.from_folder(spark, data_dir), closest_length)
+    return best_matches(Sources.from_folder(spark, data_dir), settings, closest_length)
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:

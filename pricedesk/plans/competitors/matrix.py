@@ -1,11 +1,13 @@
 """Competitor prices per product and day, one column per competitor and kind of price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import without_trailing_slashes
 from pricedesk.plans.competitors.matches import best_matches
-from pricedesk.settings import COMPETITORS, PRICE_KINDS
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
 
@@ -14,14 +16,22 @@ def competitor_column(competitor: str, kind: str, measure: str) -> str:
     return f"{competitor.lower()}_{kind}_{measure}"
 
 
-def competitor_columns(measure: str, kinds: tuple[str, ...] = PRICE_KINDS) -> list[str]:
-    """One measure's columns for all competitors and the given kinds of price."""
-    return [competitor_column(name, kind, measure) for name in COMPETITORS for kind in kinds]
+def competitor_columns(
+    measure: str, settings: Settings, kinds: Sequence[str] | None = None
+) -> list[str]:
+    """One measure's columns for all competitors, and all compared kinds of price or the given."""
+    return [
+        competitor_column(code, kind, measure)
+        for code in settings.competitor_codes
+        for kind in (settings.price_kinds if kinds is None else kinds)
+    ]
 
 
-def hand_kept_spelling(scraped_link: Column) -> Column:
-    """A scraped link as the hand-kept list writes it: site B's with a closing slash."""
-    return F.when(F.col("site") == "B", F.concat(scraped_link, F.lit("/"))).otherwise(scraped_link)
+def hand_kept_spelling(scraped_link: Column, settings: Settings) -> Column:
+    """A link that was scraped from ``site`` as the hand-kept list writes it."""
+    site = F.col("site")
+    suffixes = (F.when(site == each.code, each.hand_kept_suffix) for each in settings.competitors)
+    return F.concat(scraped_link, F.coalesce(*suffixes, F.lit("")))
 
 
 def _as_links(rows: DataFrame, hand_kept: bool) -> DataFrame:
@@ -35,32 +45,37 @@ def hand_kept_links(sources: Sources) -> DataFrame:
     return _as_links(sources.curated_links.where(F.isnotnull("sku")), hand_kept=True)
 
 
-def matched_links(sources: Sources) -> DataFrame:
+def matched_links(sources: Sources, settings: Settings) -> DataFrame:
     """Each product's best name match, as input for ``price_matrix``."""
-    return _as_links(best_matches(sources), hand_kept=False)
+    return _as_links(best_matches(sources, settings), hand_kept=False)
+
+
+def all_links(sources: Sources, settings: Settings) -> DataFrame:
+    """Hand-kept links and best name matches together."""
+    return hand_kept_links(sources).unionByName(matched_links(sources, settings))
 
 
-def price_matrix(links: DataFrame, scrapes: DataFrame) -> DataFrame:
+def price_matrix(links: DataFrame, scrapes: DataFrame, settings: Settings) -> DataFrame:
     """Per product and scraped day, the highest of each price over the product's links.
 
     A link without scrapes gives its product a row with a null day. Both sides are made unique
     before the join, so a much-scraped page never multiplies a much-repeated link.
     """
-    prices = [f"{kind}_price" for kind in PRICE_KINDS]
+    prices = [f"{kind}_price" for kind in settings.price_kinds]
     link, page = F.col("product_link"), F.col("page")
     page_days = (
-        scrapes.where(F.col("site").isin(*COMPETITORS))
+        scrapes.where(F.col("site").isin(settings.competitor_codes))
         .groupBy("site", link.alias("page"), "effective_day")
         .agg(*(F.max(price).alias(price) for price in prices))
     )
     # Both spellings share one join key; the second condition picks the exact one.
     leads_to_page = [
         without_trailing_slashes("product_link") == without_trailing_slashes("page"),
-        link == F.when(F.col("hand_kept"), hand_kept_spelling(page)).otherwise(page),
+        link == F.when(F.col("hand_kept"), hand_kept_spelling(page, settings)).otherwise(page),
     ]
     cells = [
-        F.max(F.when(F.col("competitor") == competitor, F.col(price)))
-        for competitor in COMPETITORS
+        F.max(F.when(F.col("competitor") == code, F.col(price)))
+        for code in settings.competitor_codes
         for price in prices
     ]
     return (
@@ -68,32 +83,37 @@ def price_matrix(links: DataFrame, scrapes: DataFrame) -> DataFrame:
         .join(page_days, leads_to_page, "left")
         .groupBy("sku", "effective_day")
         .agg(F.max("description"), *cells)
-        .toDF("sku", "effective_day", "description", *competitor_columns("price"))
+        .toDF("sku", "effective_day", "description", *competitor_columns("price", settings))
     )
 
 
-def curated_matrix(sources: Sources) -> DataFrame:
+def curated_matrix(sources: Sources, settings: Settings) -> DataFrame:
     """The price matrix of the hand-kept links."""
-    return price_matrix(hand_kept_links(sources), sources.competitor_scrapes)
+    return price_matrix(hand_kept_links(sources), sources.competitor_scrapes, settings)
 
 
-def merged_matrix(sources: Sources) -> DataFrame:
+def merged_matrix(sources: Sources, settings: Settings) -> DataFrame:
     """The price matrix of hand-kept links and name matches together, in one pass over scrapes."""
-    links = hand_kept_links(sources).unionByName(matched_links(sources))
-    return price_matrix(links, sources.competitor_scrapes)
+    return price_matrix(all_links(sources, settings), sources.competitor_scrapes, settings)
 
 
-def curated_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both competitors' prices per product and day, through the hand-kept links."""
-    return curated_matrix(Sources.from_folder(spark, data_dir))
+def curated_price_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The competitors' prices per product and day, through the hand-kept links."""
+    return curated_matrix(Sources.from_folder(spark, data_dir), settings)
 
 
-def matched_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_price_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Competitor prices per product and day, through each product's best name match."""
     sources = Sources.from_folder(spark, data_dir)
-    return price_matrix(matched_links(sources), sources.competitor_scrapes)
+    return price_matrix(matched_links(sources, settings), sources.competitor_scrapes, settings)
 
 
-def competitor_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_price_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Curated and name-matched competitor prices merged into one row per product and day."""
-    return merged_matrix(Sources.from_folder(spark, data_dir))
+    return merged_matrix(Sources.from_folder(spark, data_dir), settings)

@@ -23,13 +23,12 @@ def _move(before: Column, after: Column) -> Column:
     return F.when(moved & (after > before), "up").when(moved & (after < before), "down")
 
 
-def competitor_moves(matrix: DataFrame) -> DataFrame:
-    """``sku``, ``order_day``, ``competitor`` and ``direction`` of every move."""
+def competitor_moves(prices: DataFrame) -> DataFrame:
+    """``sku``, ``order_day``, ``competitor`` and ``direction`` of every move in ``prices``."""
     price = F.col("competitor_price")
     previous = F.lag(price).over(Window.partitionBy("sku", "competitor").orderBy("order_day"))
     return (
-        current_prices(matrix)
-        .where(price > 0)
+        prices.where(price > 0)
         .withColumn("previous_price", previous)
         .withColumn("direction", _move(F.col("previous_price"), price))
         .where(F.isnotnull("direction"))
@@ -37,12 +36,12 @@ def competitor_moves(matrix: DataFrame) -> DataFrame:
     )
 
 
-def price_responses(lines: DataFrame, matrix: DataFrame) -> DataFrame:
+def price_responses(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each competitor move with our shelf price before it and our first like move after it.
 
     Moves and shelf prices are laid on one timeline per product, of a few rows a day.
     """
-    timeline = shelf_prices(lines).unionByName(competitor_moves(matrix), allowMissingColumns=True)
+    timeline = shelf_prices(lines).unionByName(competitor_moves(prices), allowMissingColumns=True)
     days = Window.partitionBy("sku").orderBy(F.unix_date(F.col("order_day")))
     earlier = days.rangeBetween(Window.unboundedPreceding, -1)
     upcoming = days.rangeBetween(0, RESPONSE_DAYS)
@@ -74,4 +73,5 @@ def competitor_price_response(
 ) -> DataFrame:
     """Whether and how soon our shelf price follows each competitor move of 5% or more."""
     sources = Sources.from_folder(spark, data_dir)
-    return price_responses(shelf_lines(sources.order_lines, settings), curated_matrix(sources))
+    prices = current_prices(curated_matrix(sources, settings), settings)
+    return price_responses(shelf_lines(sources.order_lines, settings), prices)

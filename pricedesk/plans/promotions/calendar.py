@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import PRICE
-from pricedesk.settings import COUNTRY, DEFAULTS, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import read_source
 
 FEEDS = ("tracking", "offers")
@@ -22,7 +22,7 @@ def usable_entries(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
     tracked_states = [facility.tracking_state for facility in settings.facilities]
     tracked = state.isin(tracked_states) & ~F.col("sku").rlike(PLACEHOLDER_SKU)
     return promo_calendar.where(
-        (F.col("country") == COUNTRY)
+        (F.col("country") == settings.country)
         & (F.isnotnull("sku") & F.isnotnull("effective_at") & state.isNotNull())
         & ((feed == "offers") | ((feed == "tracking") & tracked))
     ).withColumns({"promo_day": F.to_date("effective_at"), "state_code": F.upper(state)})

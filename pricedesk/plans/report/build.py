@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.concurrency import run_together
 from pricedesk.operators.joins import look_up
-from pricedesk.plans.competitors.comparison import (
-    DISCOUNT_COLUMNS,
-    INDEX_COLUMNS,
-    PRICE_COLUMNS,
-    VALUED_COLUMNS,
-    with_competitor_prices,
-)
+from pricedesk.plans.competitors.comparison import comparison_columns, with_competitor_prices
 from pricedesk.plans.competitors.matrix import curated_matrix, merged_matrix
 from pricedesk.plans.products.attributes import completed_master, sku_label
 from pricedesk.plans.sales.allocation import allocate, allocated_sales
@@ -37,21 +31,8 @@ _SALES_COLUMNS = (
 ).split()
 SEARCH_COLUMNS = ["most_searched", "estimated_searches"]
 
-REPORT_COLUMNS = [
-    *SALES_KEY,
-    *_SALES_COLUMNS,
-    *PRICE_COLUMNS,
-    *VALUED_COLUMNS,
-    *DISCOUNT_COLUMNS,
-    *INDEX_COLUMNS,
-    *LOOKBACK_COLUMNS,
-    "month_number",
-    "week_number",
-    *SEARCH_COLUMNS,
-]
-BASIC_REPORT_COLUMNS = [
-    name for name in REPORT_COLUMNS if "cost" not in name and name not in SEARCH_COLUMNS
-]
+# Columns for dashboards that follow from the others, as do the competitors' discounts.
+_DASHBOARD_COLUMNS = ["sku_label", "month_number", "week_number", "list_revenue"]
 
 
 @dataclass(frozen=True)
@@ -73,6 +54,25 @@ NO_QUIRKS = Quirks()
 ALL_QUIRKS = Quirks(b_card_from_a=True, whole_offer_prices=True, discounts_from_net_price=True)
 
 
+def report_columns(settings: Settings) -> list[str]:
+    """The columns of the published report, which has a set for each competitor."""
+    return [
+        *SALES_KEY,
+        *_SALES_COLUMNS,
+        *comparison_columns(settings),
+        *LOOKBACK_COLUMNS,
+        "month_number",
+        "week_number",
+        *SEARCH_COLUMNS,
+    ]
+
+
+def without_dashboard_columns(report: DataFrame) -> DataFrame:
+    """The report as the jobs return it: without the published columns that follow from others."""
+    discounts = [name for name in report.columns if name.endswith("_discount")]
+    return report.drop(*_DASHBOARD_COLUMNS, *discounts)
+
+
 def reported(sales: DataFrame, settings: Settings) -> DataFrame:
     """Drop the warm-up days. Apply it after every step that looks at a product's history."""
     return sales.where(F.col("order_day") >= settings.report_start)
@@ -87,49 +87,58 @@ def reported_allocation(sources: Sources, settings: Settings) -> DataFrame:
     return reported(allocated_sales(sources, replace(settings, input_start=first_needed)), settings)
 
 
-def assemble_report(
-    sales: DataFrame, matrix: DataFrame, searches: DataFrame, settings: Settings
-) -> DataFrame:
-    """Put sales with their history, competitor prices and searches per sku side by side."""
-    compared = with_competitor_prices(reported(sales, settings), matrix)
-    return (
-        look_up(compared, searches, ["sku"])
-        .withColumn("most_searched", F.isnotnull("estimated_searches").cast("int"))
-        .transform(_with_labels)
-        .select(*REPORT_COLUMNS)
-    )
+def with_search_columns(rows: DataFrame, searches: DataFrame) -> DataFrame:
+    """Add ``SEARCH_COLUMNS`` from the estimated searches per most searched ``sku``."""
+    most_searched = F.isnotnull("estimated_searches").cast("int").alias("most_searched")
+    found = look_up(rows, searches, ["sku"])
+    return found.select(*rows.columns, most_searched, "estimated_searches")
+
 
+def full_report(
+    sources: Sources,
+    settings: Settings,
+    quirks: Quirks = NO_QUIRKS,
+    stored_matrix: DataFrame | None = None,
+) -> DataFrame:
+    """The report with all ``report_columns``, one row per row of daily sales.
 
-def full_report(sources: Sources, settings: Settings, quirks: Quirks = NO_QUIRKS) -> DataFrame:
-    """The report with all ``REPORT_COLUMNS``, one row per row of daily sales."""
+    The merged price matrix is computed from the sources, unless a stored one is given.
+    """
 
     def sales() -> DataFrame:
         rows, split = daily_sales(sources, settings, quirks.whole_offer_prices)
         return with_price_history(allocate(rows, quirks.discounts_from_net_price), split)
 
     def matrix() -> DataFrame:
-        shown_for_b = "a_card_price" if quirks.b_card_from_a else "b_card_price"
-        return merged_matrix(sources).withColumn("b_card_price", F.col(shown_for_b))
+        prices = merged_matrix(sources, settings) if stored_matrix is None else stored_matrix
+        swapped = {"b_card_price": F.col("a_card_price")}
+        return prices.withColumns(swapped) if quirks.b_card_from_a else prices
 
     sources.require(*REPORT_SOURCES)
-    searches = partial(searches_per_sku, sources, settings)
-    return assemble_report(*run_together(sources.spark, sales, matrix, searches), settings)
+    rows, prices, searches = run_together(
+        sources.spark, sales, matrix, partial(searches_per_sku, sources, settings)
+    )
+    compared = with_competitor_prices(reported(rows, settings), prices, settings)
+    return with_search_columns(with_labels(compared), searches).select(report_columns(settings))
 
 
 def basic_report(sources: Sources, settings: Settings) -> DataFrame:
-    """The lean edition, with ``BASIC_REPORT_COLUMNS``.
+    """The lean edition, without the columns of costs and searches.
 
     It needs no costs, name matches or app events, fills the product master from the warehouse
     system, and shows the prices of hand-kept links however implausible they are.
     """
-    master = completed_master(sources.product_master, sources.logistics_skus)
+    master = completed_master(sources, settings)
     sources = sources.replace(product_master=master).without_costs()
     sales = reported(sales_with_history(sources, settings), settings)
-    compared = with_competitor_prices(sales, curated_matrix(sources), plausible_only=False)
-    return _with_labels(compared).select(*BASIC_REPORT_COLUMNS)
+    matrix = curated_matrix(sources, settings)
+    compared = with_competitor_prices(sales, matrix, settings, plausible_only=False)
+    columns = [name for name in report_columns(settings) if name not in SEARCH_COLUMNS]
+    return with_labels(compared).select([name for name in columns if "_cost" not in name])
 
 
-def _with_labels(rows: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame) -> DataFrame:
+    """Add the product's label and the numbers of the month and the week."""
     return rows.withColumns(
         {
             "sku_label": sku_label(),

@@ -18,19 +18,17 @@ from pricedesk.plans.competitors.comparison import with_competitor_prices
 from pricedesk.plans.competitors.matrix import competitor_column, competitor_columns, merged_matrix
 from pricedesk.plans.report.build import reported_allocation
 from pricedesk.plans.search.demand import searches_per_sku
-from pricedesk.settings import COMPETITORS, DEFAULTS, PRICE_KINDS, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 
-CURRENT_PRICES = competitor_columns("price", ("current",))
-
 
 def compared_sales(sources: Sources, settings: Settings) -> DataFrame:
     """The report's rows with its sales and competitor columns, but no costs."""
     sales = reported_allocation(sources.without_costs(), settings)
-    return with_competitor_prices(sales, merged_matrix(sources))
+    return with_competitor_prices(sales, merged_matrix(sources, settings), settings)
 
 
-def price_index(report: DataFrame) -> DataFrame:
+def price_index(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Our revenue over that of the same units at a competitor's prices; above 100 is dearer."""
     comparisons = [
         F.struct(
@@ -38,8 +36,8 @@ def price_index(report: DataFrame) -> DataFrame:
             F.lit(kind).alias("price_kind"),
             F.col(competitor_column(competitor, kind, "valued")).alias("at_their_price"),
         )
-        for competitor in COMPETITORS
-        for kind in PRICE_KINDS
+        for competitor in settings.competitor_codes
+        for kind in settings.price_kinds
     ]
     return (
         report.where((F.col("units") > 0) & F.isnotnull("allocated_revenue"))
@@ -56,9 +54,10 @@ def price_index(report: DataFrame) -> DataFrame:
     )
 
 
-def coverage(report: DataFrame) -> DataFrame:
+def coverage(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The products and revenue with a current price of at least one competitor, and of all."""
-    known_prices = sum(F.isnotnull(price).cast("int") for price in CURRENT_PRICES)
+    prices = competitor_columns("price", settings, ["current"])
+    known_prices = sum(F.isnotnull(price).cast("int") for price in prices)
     covered, revenue = known_prices > 0, F.col("allocated_revenue")
     return (
         report.groupBy(month_start("order_day").alias("order_month"), "is_nbo", "abc_class")
@@ -67,7 +66,7 @@ def coverage(report: DataFrame) -> DataFrame:
             F.count_distinct(F.when(covered, F.col("sku"))).alias("covered_skus"),
             sum_or_zero(revenue).alias("revenue"),
             sum_or_zero(F.when(covered, revenue)).alias("covered_revenue"),
-            sum_or_zero(F.when(known_prices == len(CURRENT_PRICES), revenue)).alias("both_revenue"),
+            sum_or_zero(F.when(known_prices == len(prices), revenue)).alias("both_revenue"),
         )
         .withColumn("coverage", ratio(F.col("covered_revenue"), F.col("revenue")))
     )
@@ -75,7 +74,8 @@ def coverage(report: DataFrame) -> DataFrame:
 
 def overpriced(report: DataFrame, settings: Settings) -> DataFrame:
     """Most searched products sold above the cheapest competitor during the search window."""
-    rival_price, day = F.least(*CURRENT_PRICES), F.col("order_day")
+    prices = competitor_columns("price", settings, ["current"])
+    rival_price, day = F.least(*prices), F.col("order_day")
     gap = F.when(F.col("unit_price") > rival_price, F.col("unit_price") - rival_price)
     return (
         report.where(F.isnotnull("estimated_searches") & day.between(*settings.search_window))
@@ -96,14 +96,14 @@ def weekly_price_index(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A weekly sales-weighted index of our prices against each competitor's, by category."""
-    return price_index(compared_sales(Sources.from_folder(spark, data_dir), settings))
+    return price_index(compared_sales(Sources.from_folder(spark, data_dir), settings), settings)
 
 
 def competitor_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How much of our assortment and revenue has a usable competitor price, month by month."""
-    return coverage(compared_sales(Sources.from_folder(spark, data_dir), settings))
+    return coverage(compared_sales(Sources.from_folder(spark, data_dir), settings), settings)
 
 
 def overpriced_top_searched(

@@ -7,7 +7,7 @@ nothing but sums from a line, so they work on single lines and on pre-aggregated
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.dates import midnight
+from pricedesk.functions.dates import on_days
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.costs.validity import line_cost, with_unit_costs
@@ -84,7 +84,7 @@ def with_cost_and_promotion(
     lines: DataFrame, sources: Sources, settings: Settings, whole_offer_prices: bool = False
 ) -> DataFrame:
     """Add the cost and the promotion that applied that day to what was sold."""
-    calendar = sources.promo_calendar.where(F.col("effective_at") >= midnight(settings.input_start))
+    calendar = sources.promo_calendar.where(on_days("effective_at", *settings.input_days))
     promotions = (
         effective_promotions(calendar, settings, whole_offer_prices)
         .withColumnsRenamed({"sku": "offered_sku", "promo_day": "order_day"})
@@ -100,16 +100,20 @@ def with_cost_and_promotion(
 
 
 def with_stock(expanded: DataFrame, supply_stock: DataFrame, settings: Settings) -> DataFrame:
-    """Add the component's key-assortment mark and ABC class of that day."""
+    """Add the component's key-assortment mark and ABC class of that day.
+
+    The join's key is just the product and the day, by which stock may be stored in buckets.
+    """
     at_home = F.col("facility") == settings.home_facility
-    stock = supply_stock.where(at_home & (F.col("calendar_date") >= settings.input_start)).select(
-        "sku",
-        F.col("calendar_date").alias("order_day"),
-        "facility",
+    stock = supply_stock.where(at_home & on_days("calendar_date", *settings.input_days)).select(
+        F.col("sku").alias("stock_sku"),
+        "calendar_date",
         F.isnotnull("nbo").cast("int").alias("is_nbo"),
         "abc_class",
     )
-    return expanded.join(stock, ["sku", "order_day", "facility"], "left").fillna({"is_nbo": 0})
+    stocked = F.expr("sku = stock_sku AND order_day = calendar_date") & at_home
+    joined = expanded.join(stock, stocked, "left").drop("stock_sku", "calendar_date")
+    return joined.fillna({"is_nbo": 0})
 
 
 def enriched_lines(sources: Sources, settings: Settings) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.dates import midnight, month_start
+from pricedesk.functions.dates import month_start, on_days
 from pricedesk.functions.money import PRICE, divide_to_cents
-from pricedesk.settings import COUNTRY, Settings
+from pricedesk.settings import Settings
 from pricedesk.sources.reader import read_source
 
 # Coupon prefixes whose lines are reported at their net value; all others are reported gross.
@@ -18,14 +18,17 @@ RETAIL = "No Mayorista"
 
 
 def market_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
-    """Our market's uncancelled lines from the input start on, with their day and month.
+    """Our market's uncancelled lines of the input days, with their day and month.
 
     Lines delivered twice count twice.
     """
+    if "order_day" in order_lines.columns:
+        # Lines that are partitioned by day are pruned by this condition, not by the one below.
+        order_lines = order_lines.where(on_days("order_day", *settings.input_days))
     return order_lines.where(
-        (F.col("country") == COUNTRY)
+        (F.col("country") == settings.country)
         & (F.col("order_status") != "CANCEL")
-        & (F.col("created_at") >= midnight(settings.input_start))
+        & on_days("created_at", *settings.input_days)
     ).withColumns({"order_day": F.to_date("created_at"), "order_month": month_start("created_at")})
 
 

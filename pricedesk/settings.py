@@ -4,14 +4,28 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
 
-# The market the pricing desk works on, and our company in the warehouse system.
-COUNTRY = "PE"
-COMPANY_ID = "STOREPE"
-
-COMPETITORS = ("A", "B")
+# The prices that a competitor's page may show.
 PRICE_KINDS = ("regular", "current", "card")
 
 
+@dataclass(frozen=True)
+class Competitor:
+    """A shop whose prices the report shows.
+
+    Attributes:
+        code: Its name in scrapes and links. In lower case it begins the names of its columns.
+        link_mark: What its links contain. The competitor without one has all other links.
+        hand_kept_suffix: What the hand-kept list adds to its links.
+    """
+
+    code: str
+    link_mark: str | None = None
+    hand_kept_suffix: str = ""
+
+
+COMPETITORS = (Competitor("A", "rival-a"), Competitor("B", None, "/"))
+
+
 @dataclass(frozen=True)
 class Facility:
     """A distribution centre, under the codes that each source has for it.
@@ -44,6 +58,7 @@ class Settings:
     Attributes:
         run_date: The run's "today". It ends open cost intervals and anchors the search window.
         input_start: The first order day that is read.
+        input_end: The last one, if not all later days are.
         report_start: The first day that is reported. The days between ``input_start`` and this
             one only warm up simulated prices and look-backs.
         search_days: Length of the search window, which ends the day before ``run_date``.
@@ -55,6 +70,11 @@ class Settings:
             histories are processed day by day instead of in one window each. Results are the same.
         facilities: The distribution centres of our market.
         home_facility: The name of the one that is reported on. Lines without a facility are its.
+        country: Our market, as order lines and promotions name it.
+        app_country: Our market, as app events name it.
+        company_id: Our company in the warehouse system.
+        competitors: The competitors that get columns in the price matrix and the report.
+        price_kinds: Which of their ``PRICE_KINDS`` are compared.
     """
 
     run_date: date = date(2022, 5, 1)
@@ -66,6 +86,12 @@ class Settings:
     max_variants_per_window: int = 2000
     facilities: tuple[Facility, ...] = FACILITIES
     home_facility: str = "LIMA"
+    input_end: date | None = None
+    country: str = "PE"
+    app_country: str = "Peru"
+    company_id: str = "STOREPE"
+    competitors: tuple[Competitor, ...] = COMPETITORS
+    price_kinds: tuple[str, ...] = PRICE_KINDS
 
     def __post_init__(self) -> None:
         if self.input_start > self.report_start:
@@ -76,6 +102,27 @@ class Settings:
             raise ValueError("demand_cut must lie between 0 and 1")
         if [facility.name for facility in self.facilities].count(self.home_facility) != 1:
             raise ValueError("home_facility must name exactly one of the facilities")
+        if self.input_end is not None and self.input_end < self.input_start:
+            raise ValueError("input_end must not be earlier than input_start")
+        prefixes = {code.lower() for code in self.competitor_codes if code.isidentifier()}
+        if not 0 < len(prefixes) == len(self.competitors):
+            raise ValueError("competitors need distinct codes that can begin a column name")
+        if len({competitor.link_mark for competitor in self.competitors}) < len(prefixes):
+            raise ValueError("competitors need distinct link marks; only one may have none")
+        if any(competitor.hand_kept_suffix.strip("/") for competitor in self.competitors):
+            raise ValueError("competitors' hand-kept links may add only slashes")
+        if not 0 < len(set(self.price_kinds) & set(PRICE_KINDS)) == len(self.price_kinds):
+            raise ValueError(f"price_kinds must be distinct and among {PRICE_KINDS}")
+
+    @property
+    def competitor_codes(self) -> list[str]:
+        """The codes of the competitors, in the order of their columns."""
+        return [competitor.code for competitor in self.competitors]
+
+    @property
+    def input_days(self) -> tuple[date, date | None]:
+        """First and last day of the sales that are read."""
+        return self.input_start, self.input_end
 
     @property
     def home(self) -> Facility:

@@ -53,11 +53,11 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def undercut_lines(lines: DataFrame, matrix: DataFrame) -> DataFrame:
+def undercut_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each distinct line and competitor whose plausible price of that day is well below ours."""
     ours, theirs = F.col("own_price"), F.col("competitor_price")
     return (
-        look_up(lines, current_prices(matrix), ["sku", "order_day"])
+        look_up(lines, prices, ["sku", "order_day"])
         .withColumn("own_price", divide_to_cents(F.col("gross_value"), F.col("quantity")))
         .where((ours > theirs * ALERT_FACTOR) & ~too_low(theirs, ours))
         .select("line_id", "competitor", "order_day", "sku", ours, theirs)
@@ -66,13 +66,14 @@ def undercut_lines(lines: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def prices_for_lines(lines: DataFrame, sources: Sources) -> DataFrame:
-    """The curated price matrix of just the products and days that occur in ``lines``."""
+def prices_for_lines(lines: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """The curated ``current_prices`` of just the products and days that occur in ``lines``."""
     days = lines.agg(F.collect_set("order_day")).first()[0]
     links = hand_kept_links(sources).join(lines.select("sku").distinct(), "sku", "left_semi")
     stem = without_trailing_slashes("product_link").alias("stem")
     scrapes = sources.competitor_scrapes.where(F.col("effective_day").isin(days)).select("*", stem)
-    return price_matrix(links, scrapes.join(links.select(stem), "stem", "left_semi"))
+    linked = scrapes.join(links.select(stem), "stem", "left_semi")
+    return current_prices(price_matrix(links, linked, settings), settings)
 
 
 def stream_daily_revenue(
@@ -117,8 +118,8 @@ def stream_undercut_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         # Opened anew for every batch, so that a long-running stream sees today's scrapes.
-        matrix = prices_for_lines(batch, Sources.from_folder(spark, data_dir))
-        alerts.append(alerts.unseen(materialize(undercut_lines(batch, matrix))), batch_id)
+        prices = prices_for_lines(batch, Sources.from_folder(spark, data_dir), settings)
+        alerts.append(alerts.unseen(materialize(undercut_lines(batch, prices))), batch_id)
 
     run_stream(lines, apply_batch, alerts.path, pace)
     return alerts.read()
