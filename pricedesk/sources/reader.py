@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.concurrency import run_together
 from pricedesk.functions.dates import midnight
-from pricedesk.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, check_schema
+from pricedesk.sources import files
+from pricedesk.sources.schemas import ARRIVAL_COLUMNS, DAY_COLUMNS, SCHEMAS, check_schema
 
 CATALOG = "catalog:"
 
@@ -32,30 +34,48 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source with its declared schema.
-
-    The stored schema is checked first, because Parquet would read a missing column as nulls.
-    """
-    if data_dir.startswith(CATALOG):
-        return _conformed(name, spark.table(_catalog_name(data_dir, name)))
-    path = source_path(data_dir, name)
-    check_schema(name, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read one source's declared columns, and its business day if it is partitioned by that."""
+    return _conformed(name, _as_stored(spark, data_dir, name))
 
 
 def stream_source(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one source as a stream of the files that arrive in it, with its declared schema."""
-    read_source(spark, data_dir, name)
+    stored = _as_stored(spark, data_dir, name).schema
+    check_schema(name, stored)
     # By default Spark would skip a late file that is dated a week before the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if data_dir.startswith(CATALOG):
-        return _conformed(name, reader.table(_catalog_name(data_dir, name)))
-    # A plain path must be a folder for the file source; a glob may match a single file too.
-    return reader.schema(SCHEMAS[name]).parquet(source_path(data_dir, "{" + name + "}"))
+        rows = reader.table(_catalog_name(data_dir, name))
+    else:
+        # A plain path must be a folder for the file source; a glob may match a single file too.
+        path = source_path(data_dir, name)
+        pattern = path if files.is_folder(spark, path) else source_path(data_dir, "{" + name + "}")
+        rows = reader.schema(stored).parquet(pattern)
+    return as_declared(name, _conformed(name, rows))
+
+
+def as_declared(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of a source with exactly its declared types: semi-structured values become JSON text."""
+    as_text = {column: F.to_json(column) for column, kind in rows.dtypes if kind == "variant"}
+    return rows.withColumns(as_text).select(*SCHEMAS[name].names)
+
+
+def overlay(spark: SparkSession, data_dir: str, **tables: DataFrame) -> str:
+    """A ``data_dir`` for this session in which ``tables`` stand in for the sources of their names.
+
+    With it any batch job runs on stored, cleaned or what-if tables.
+    """
+    prefix = f"overlay_{uuid4().hex}_"
+    for name in SCHEMAS:
+        if name in tables:
+            tables[name].createTempView(prefix + name)
+        elif _exists(spark, data_dir, name):
+            _as_stored(spark, data_dir, name).createTempView(prefix + name)
+    return f"{CATALOG}{prefix}{{}}"
 
 
 class Sources:
@@ -114,6 +134,28 @@ def _catalog_name(data_dir: str, name: str) -> str:
     return pattern.replace("{}", name) if "{}" in pattern else f"{pattern}.{name}"
 
 
+def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if data_dir.startswith(CATALOG):
+        return spark.catalog.tableExists(_catalog_name(data_dir, name))
+    return bool(files.matching_paths(spark, source_path(data_dir, name)))
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(CATALOG):
+        return spark.table(_catalog_name(data_dir, name))
+    return spark.read.parquet(source_path(data_dir, name))
+
+
 def _conformed(name: str, table: DataFrame) -> DataFrame:
+    """The declared columns. Event parameters stay text or VARIANT, and items get their type."""
     check_schema(name, table.schema)
-    return table.select(*SCHEMAS[name].names)
+    declared, types = SCHEMAS[name], dict(table.dtypes)
+    columns: dict[str, Column | str] = {column: column for column in declared.names}
+    if types.get(day := DAY_COLUMNS.get(name)) == "date":
+        columns[day] = day
+    if "event_params" in columns and types["event_params"] not in ("string", "variant"):
+        columns["event_params"] = F.to_variant_object("event_params").alias("event_params")
+    if "cart_items" in columns and types["cart_items"] == "variant":
+        items = declared["cart_items"].dataType.simpleString()
+        columns["cart_items"] = F.try_variant_get("cart_items", "$", items).alias("cart_items")
+    return table.select(*columns.values())

@@ -147,6 +147,18 @@ ARRIVAL_COLUMNS = {
     "app_events": "received_at",
 }
 
+# The business day by which a growing source may be partitioned. Order lines need not have theirs,
+# which is the date of ``created_at``.
+DAY_COLUMNS = {
+    "order_lines": "order_day",
+    "competitor_scrapes": "effective_day",
+    "app_events": "event_date",
+    "supply_stock": "calendar_date",
+}
+
+# The columns that may also be semi-structured, and the kinds of type that they may then have.
+SEMI_STRUCTURED = {"event_params": ("variant", "struct", "map"), "cart_items": ("variant",)}
+
 
 class SchemaError(ValueError):
     """A source lacks a declared column or holds it with another type."""
@@ -160,7 +172,7 @@ def check_schema(name: str, found: StructType) -> None:
         expected, actual = field.dataType.simpleString(), found_types.get(field.name)
         if actual is None:
             problems.append(f"column '{field.name}' ({expected}) is missing")
-        elif actual != expected:
+        elif actual != expected and not actual.startswith(SEMI_STRUCTURED.get(field.name, ())):
             problems.append(f"column '{field.name}' is {actual}, expected {expected}")
     if problems:
         raise SchemaError(f"source '{name}': " + "; ".join(problems))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricedesk.sources import files
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_defining_views: ContextVar[bool] = ContextVar("defining_views", default=False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +44,8 @@ def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read from scratch space."""
+    if defining_views():
+        return rows
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
@@ -52,6 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, counting all rows, or those that meet ``where``, in the same pass."""
+    if defining_views():
+        return rows, (rows if where is None else rows.where(where)).count()
     observation = Observation()
     count = F.count("*") if where is None else F.count_if(where)
     stored = materialize(rows.observe(observation, count.alias("rows")))
@@ -71,6 +76,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+@contextmanager
+def as_views() -> Iterator[None]:
+    """Let ``materialize`` write nothing inside the block, so that plans begin at the sources."""
+    token = _defining_views.set(True)
+    try:
+        yield
+    finally:
+        _defining_views.reset(token)
+
+
+def defining_views() -> bool:
+    """Whether the caller is inside ``as_views``."""
+    return _defining_views.get()
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``build`` returns, and remove the tables it wrote on the way."""
     caller = copy_context()
