@@ -42,7 +42,7 @@ def unmet_terms(sources: Sources, settings: Settings) -> DataFrame:
         .where(F.col("unmet_count") >= MIN_UNMET_SEARCHES)
         .withColumn("unmet_rate", ratio(F.col("unmet_count"), F.col("search_count")))
     )
-    names = materialize(product_names(sources.logistics_skus))
+    names = materialize(product_names(sources.logistics_skus, settings))
     in_catalog = (
         find_terms(terms, names, [], "search_term", "product")
         .groupBy("search_term")

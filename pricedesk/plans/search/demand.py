@@ -24,7 +24,7 @@ from pricedesk.operators.joins import look_up
 from pricedesk.operators.totals import in_ordered_blocks, with_group_sums, with_running_sums
 from pricedesk.plans.promotions.calendar import first_entries
 from pricedesk.plans.search.events import SEARCH_COLUMNS, cart_lines, final_searches
-from pricedesk.settings import COMPANY_ID, DEFAULTS, Settings
+from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import materialize
 
@@ -35,23 +35,31 @@ PROMO_FILTERS = (ALL_MATCHES, "Yes", "No")
 _SHARE = "decimal(18,4)"
 
 
-def product_names(logistics_skus: DataFrame) -> DataFrame:
+def product_names(logistics_skus: DataFrame, settings: Settings) -> DataFrame:
     """Our articles' distinct ``sku`` and cleaned name, ``product``. Renamed ones have two rows."""
-    ours = logistics_skus.where((F.col("company_id") == COMPANY_ID) & F.isnotnull("external_id"))
+    ours = logistics_skus.where(F.col("company_id") == settings.company_id)
     named = ours.select("external_id", clean_text("description")).toDF("sku", "product")
-    return named.distinct()
+    return named.where(F.isnotnull("sku")).distinct()
 
 
-def match_searches(searches: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+def match_carts(
+    searches: DataFrame, carts: DataFrame, logistics_skus: DataFrame, settings: Settings
+) -> DataFrame:
     """Each search with the distinct ``sku``, ``product`` and ``quantity`` that it led to.
 
     ``searches`` is read several times.
     """
-    carts = cart_lines(sources.app_events, settings).select("session_id", "sku", "quantity")
-    named = carts.distinct().join(product_names(sources.logistics_skus), "sku")
+    added = carts.select("session_id", "sku", "quantity").distinct()
+    named = added.join(product_names(logistics_skus, settings), "sku")
     return join_containing(searches, named, ["session_id"], "search_term", "product")
 
 
+def match_searches(searches: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """``match_carts`` with the cart lines of the search window."""
+    carts = cart_lines(sources.app_events, settings)
+    return match_carts(searches, carts, sources.logistics_skus, settings)
+
+
 def search_matches(sources: Sources, settings: Settings) -> DataFrame:
     """``match_searches`` for the final searches of the search window."""
     searches = materialize(final_searches(sources.app_events, settings))
@@ -85,7 +93,8 @@ def demand_estimates(matches: DataFrame, within: Sequence[str] = ()) -> DataFram
             F.count("*").alias("matches"), F.sum("quantity").alias("quantity")
         )
     )
-    weighted = with_group_sums(pairs, product, {"sku_quantity": "quantity"})
+    # A product has no more terms than its names have substrings.
+    weighted = with_group_sums(pairs, product, {"sku_quantity": "quantity"}, split=False)
     term_totals = (
         weighted.groupBy(*term, "facility_id")
         .agg(F.sum("matches").alias("term_matches"), F.sum("sku_quantity").alias("at_facility"))
@@ -125,8 +134,10 @@ def leading_products(estimates: DataFrame, within: Sequence[str], settings: Sett
         added_up = share = divide_and_round(searches, all_searches, 4).cast(_SHARE)
         cumulative_share = so_far.cast(_SHARE)
         within_cut = cumulative_share <= settings.demand_cut
+    # Few products share a high figure, and the many that share a low one differ in their skus.
+    tied_block = F.struct((-searches).alias("figure"), F.substring("sku", 1, 2).alias("start"))
     return (
-        in_ordered_blocks(totals, within, order)
+        in_ordered_blocks(totals, within, order, in_views=tied_block)
         .transform(with_group_sums, within, {"all_searches": searches})
         .transform(with_running_sums, within, order, {"so_far": added_up})
         .where(within_cut)
@@ -152,10 +163,15 @@ def most_searched(
     return leading_products(demand_estimates(filtered, within), within, settings)
 
 
-def searches_per_sku(sources: Sources, settings: Settings) -> DataFrame:
-    """One row per most searched ``sku``, with ``estimated_searches`` over all of its names."""
+def per_sku(leading: DataFrame) -> DataFrame:
+    """One row per leading ``sku``, with ``estimated_searches`` over all of its names."""
     total = F.sum("estimated_searches").cast(AMOUNT).alias("estimated_searches")
-    return most_searched(sources, settings).groupBy("sku").agg(total)
+    return leading.groupBy("sku").agg(total)
+
+
+def searches_per_sku(sources: Sources, settings: Settings) -> DataFrame:
+    """The estimated searches of each most searched ``sku``."""
+    return per_sku(most_searched(sources, settings))
 
 
 def search_cart_matches(

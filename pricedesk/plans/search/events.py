@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import time_slot
+from pricedesk.functions.json_text import parse_members
 from pricedesk.functions.text import clean_text
 from pricedesk.operators.neighbours import with_nearest_values
 from pricedesk.settings import DEFAULTS, Settings
@@ -11,13 +12,9 @@ from pricedesk.sources.reader import read_source
 
 APP_PLATFORMS = ("IOS", "ANDROID")
 
-# Where searches count.
-SERVED_COUNTRY = "Peru"
-
 SEARCH_COLUMNS = ["session_id", "search_term", "event_ts", "facility_id"]
 
-_ENVELOPE = "params struct<session_id: string, search_term: string>, seal long"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MEMBERS = ("session_id", "search_term")
 _NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,3})?\z"
 
 
@@ -37,26 +34,27 @@ def platform_group() -> Column:
 
 
 def with_event_params(events: DataFrame) -> DataFrame:
-    """Add ``session_id`` and the cleaned ``search_term``; null if missing, broken or left empty."""
-    text, seal = F.col("event_params"), F.xxhash64("event_params")
+    """Add ``session_id`` and the cleaned ``search_term``; null if missing, broken or left empty.
 
-    def cleaned(envelope: Column) -> Column:
-        params = F.when(envelope["seal"] == seal, envelope["params"])
+    ``event_params`` may be JSON text or a VARIANT.
+    """
+    params = F.col("event_params")
+    if dict(events.dtypes)["event_params"] == "variant":
+        found = (F.variant_get(params, f"$.{name}", "string").alias(name) for name in _MEMBERS)
+        parsed = F.struct(*found)
+    else:
+        parsed = parse_members(params, *_MEMBERS)
+
+    def cleaned(members: Column) -> Column:
         return F.struct(
-            params["session_id"].alias("session_id"),
-            clean_text(params["search_term"]).alias("search_term"),
+            members["session_id"].alias("session_id"),
+            clean_text(members["search_term"]).alias("search_term"),
         )
 
-    # The parser ignores whatever follows a JSON value. Only a single whole value is valid both in
-    # a list and as a member, and lets the parser reach the seal, which no text can forge.
-    wrapped = F.concat(
-        F.lit('{"listed":['), text, F.lit('],"params":'), text, F.lit(',"seal":'), seal, F.lit("}")
-    )
-    parsed = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
     # Coming from a generator, the columns are computed once. As plain expressions they would be
     # copied into every later filter, which would parse and clean each event again.
-    members = events.select("*", F.inline(F.transform(F.array(parsed), cleaned)))
-    return members.withColumn("search_term", F.nullif("search_term", F.lit("")))
+    widened = events.select("*", F.inline(F.transform(F.array(parsed), cleaned)))
+    return widened.withColumn("search_term", F.nullif("search_term", F.lit("")))
 
 
 def search_events(events: DataFrame) -> DataFrame:
@@ -69,7 +67,8 @@ def session_events(events: DataFrame) -> DataFrame:
     return with_event_params(events).where(F.isnotnull("session_id"))
 
 
-def _in_search_window(events: DataFrame, settings: Settings) -> DataFrame:
+def in_search_window(events: DataFrame, settings: Settings) -> DataFrame:
+    """The events of the days that measure search demand."""
     return events.where(F.col("event_date").between(*settings.search_window))
 
 
@@ -80,15 +79,30 @@ def _serving_facility(settings: Settings) -> Column:
     return F.coalesce(*regional, elsewhere)
 
 
-def latest_searches(events: DataFrame, settings: Settings) -> DataFrame:
-    """The search window's app searches, keeping the latest per session, platform and term."""
-    served = (F.col("geo_country") == SERVED_COUNTRY) & F.isnotnull("geo_region")
-    recency = F.struct("event_ts", (-_serving_facility(settings)).alias("minus_facility_id"))
-    latest = [F.max(F.when(F.col("platform") == name, recency)) for name in APP_PLATFORMS]
+def app_searches(events: DataFrame, settings: Settings) -> DataFrame:
+    """The searches of sessions in our market's app, each with the facility that serves it."""
+    served = (F.col("geo_country") == settings.app_country) & F.isnotnull("geo_region")
+    searches = search_events(events.where(on_app() & served)).where(F.isnotnull("session_id"))
+    return searches.withColumn("facility_id", _serving_facility(settings))
+
+
+def _recency() -> Column:
+    """A search as a value whose maximum is the latest, and then the lowest facility."""
+    return F.struct("event_ts", (-F.col("facility_id")).alias("minus_facility_id"))
+
+
+def latest_per_day(searches: DataFrame) -> DataFrame:
+    """Those ``app_searches`` that ``latest_of`` may choose from any range of days."""
+    keys = ["event_date", "session_id", "platform", "search_term"]
+    latest = searches.groupBy(keys).agg(F.max(_recency()).alias("latest")).select(*keys, "latest.*")
+    return latest.withColumn("facility_id", -F.col("minus_facility_id")).drop("minus_facility_id")
+
+
+def latest_of(searches: DataFrame) -> DataFrame:
+    """The latest of the ``app_searches`` per session, platform and term."""
+    latest = [F.max(F.when(F.col("platform") == name, _recency())) for name in APP_PLATFORMS]
     return (
-        search_events(_in_search_window(events, settings).where(on_app() & served))
-        .where(F.isnotnull("session_id"))
-        .groupBy("session_id", "search_term")
+        searches.groupBy("session_id", "search_term")
         .agg(F.array_distinct(F.array(*latest)).alias("per_platform"))
         .select("session_id", "search_term", F.inline("per_platform"))
         .where(F.isnotnull("event_ts"))
@@ -97,6 +111,11 @@ def latest_searches(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def latest_searches(events: DataFrame, settings: Settings) -> DataFrame:
+    """The search window's app searches, keeping the latest per session, platform and term."""
+    return latest_of(app_searches(in_search_window(events, settings), settings))
+
+
 def with_next_in_session(searches: DataFrame, value: str) -> DataFrame:
     """Add ``next_<value>``, the nearest non-null one among the session's later searches.
 
@@ -119,22 +138,25 @@ def mark_refined(searches: DataFrame) -> DataFrame:
     return followed.withColumn("refined", refined).drop("next_search_term")
 
 
+def without_refined(searches: DataFrame) -> DataFrame:
+    """The searches that the user did not go on to refine."""
+    return mark_refined(searches).where(~F.col("refined")).select(*SEARCH_COLUMNS)
+
+
 def final_searches(events: DataFrame, settings: Settings) -> DataFrame:
-    """The latest searches that the user did not go on to refine."""
-    marked = mark_refined(latest_searches(events, settings))
-    return marked.where(~F.col("refined")).select(*SEARCH_COLUMNS)
+    """The search window's latest searches, without the refined ones."""
+    return without_refined(latest_searches(events, settings))
 
 
-def cart_lines(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per item added to a cart in the search window, from anywhere but the web shop."""
-    added = _in_search_window(events, settings).where(
-        is_event("add_to_cart") & (F.col("platform") != "WEB")
-    )
+def cart_additions(events: DataFrame) -> DataFrame:
+    """One row per item added to a cart, from anywhere but the web shop."""
+    added = events.where(is_event("add_to_cart") & (F.col("platform") != "WEB"))
     quantity = F.trim("quantity")
     return (
         with_event_params(added)
         .select("*", F.inline("cart_items"))
         .select(
+            "event_date",
             "event_id",
             "session_id",
             platform_group().alias("platform"),
@@ -146,6 +168,11 @@ def cart_lines(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def cart_lines(events: DataFrame, settings: Settings) -> DataFrame:
+    """The ``cart_additions`` of the search window."""
+    return cart_additions(in_search_window(events, settings)).drop("event_date")
+
+
 def latest_app_searches(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
