@@ -3,20 +3,20 @@
 A report is stored under ``<output_dir>/<name>`` and offered to SQL as the view ``<name>``.
 Without an ``output_dir`` it goes to scratch space, in a folder that follows from its sources and
 settings, and lasts as long as that space does.
+
+Nothing is published unless the keys of the sources and of the report are unique. A refusal raises
+``RepeatedKeysError``, lists the keys in ``<output_dir>/key_violations`` and leaves the last report.
 """
 
-import hashlib
+from contextlib import suppress
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk import __version__
 from pricedesk.concurrency import run_together
-from pricedesk.functions.dates import month_start
-from pricedesk.functions.hashing import row_checksum
-from pricedesk.plans.competitors.comparison import DISCOUNT_COLUMNS
+from pricedesk.functions.money import AMOUNT
+from pricedesk.plans.competitors.product_days import product_days
 from pricedesk.plans.report.build import (
     ALL_QUIRKS,
     NO_QUIRKS,
@@ -24,78 +24,86 @@ from pricedesk.plans.report.build import (
     Quirks,
     basic_report,
     full_report,
+    without_dashboard_columns,
 )
+from pricedesk.plans.report.stored import REPORT, StoredReport
 from pricedesk.settings import DEFAULTS, Settings
-from pricedesk.sources.keyed_table import KeyedTable
-from pricedesk.sources.reader import CATALOG, Sources, source_path
+from pricedesk.sources.arrivals import run_id
+from pricedesk.sources.constraints import (
+    RepeatedKeysError,
+    clear_violations,
+    enforce_source_keys,
+    violations_table,
+)
+from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import scratch_folder, scratch_scope
 
-REPORT = "price_comparison_report"
 BASIC_REPORT = "price_comparison_report_basic"
 LEGACY_REPORT = "price_comparison_report_legacy"
 
-# Columns for dashboards that follow from the others: published, but not returned by the jobs.
-DASHBOARD_COLUMNS = ["sku_label", "month_number", "week_number", "list_revenue", *DISCOUNT_COLUMNS]
-
-
-def report_table(spark: SparkSession, output_dir: str, name: str = REPORT) -> KeyedTable:
-    """A stored report: split by month for date ranges, and filed by product for lookups."""
-    month = month_start("order_day")
-    return KeyedTable(spark, f"{output_dir}/{name}", ["sku"], None, month, sort_by=["order_day"])
-
-
-def run_id(spark: SparkSession, data_dir: str, *parameters: object) -> str:
-    """The same for two runs only if they have the same parameters and the same source files.
-
-    Catalog tables may change without a trace, so no two runs over them are the same.
-    """
-    if data_dir.startswith(CATALOG):
-        return uuid4().hex
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load([source_path(data_dir, name) for name in REPORT_SOURCES])
-    checksum = files.agg(F.sum(row_checksum("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((__version__, checksum, parameters)).encode()).hexdigest()
-
 
 def _folder(spark: SparkSession, data_dir: str, settings: Settings, given: str | None) -> str:
-    return given or scratch_folder(spark, run_id(spark, data_dir, settings))
+    return given or scratch_folder(spark, run_id(spark, data_dir, REPORT_SOURCES, settings))
 
 
 def open_report(spark: SparkSession, output_dir: str, name: str = REPORT) -> DataFrame:
     """Register the newest version of a stored report as a view, in order of day and product."""
-    rows = report_table(spark, output_dir, name).read().orderBy("order_day", "sku")
+    rows = StoredReport(spark, output_dir, name).read().orderBy("order_day", "sku")
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def publish(rows: DataFrame, output_dir: str | None, name: str = REPORT) -> DataFrame:
-    """Replace a stored report with ``rows`` in one step, and open it."""
+def publish(rows: DataFrame, output_dir: str, name: str = REPORT) -> DataFrame:
+    """Replace a stored report with ``rows`` in one step if their key is unique, and open it."""
     spark = rows.sparkSession
-    output_dir = output_dir or scratch_folder(spark)
-    report_table(spark, output_dir, name).replace(rows)
+    report = StoredReport(spark, output_dir, name)
+    with report.store.transaction() as manifest:
+        manifest.clear()
+        report.rows.replace(rows)
+        report.check_written_keys()
+    clear_violations(spark, output_dir)
     return open_report(spark, output_dir, name)
 
 
+def published_report(
+    spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None
+) -> StoredReport:
+    """The published report, which is built first if there is none."""
+    report = StoredReport(spark, _folder(spark, data_dir, settings, output_dir))
+    if not report.exists():
+        price_comparison_report(spark, data_dir, settings, report.output_dir)
+    return report
+
+
 def price_comparison_report(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     quirks: Quirks = NO_QUIRKS,
+    bucket_dir: str | None = None,
 ) -> DataFrame:
     """Publish the daily report: our sales, costs and promotions beside competitors' prices.
 
     ``settings`` holds the run date, the input start and the report start. With any of the
     ``quirks`` on, the result is published as the legacy edition and leaves the real one alone.
+    With a ``bucket_dir``, stock and competitor prices are joined from the ``product_days`` there.
     """
-    name = REPORT if quirks == NO_QUIRKS else LEGACY_REPORT
+    sources, matrix = Sources.from_folder(spark, data_dir), None
+    if bucket_dir:
+        stock, matrix = product_days(spark, data_dir, settings, bucket_dir)
+        sources = sources.replace(supply_stock=stock)
+
+    def checked_folder() -> str:
+        folder = _folder(spark, data_dir, settings, output_dir)
+        enforce_source_keys(sources, settings, folder)
+        return folder
+
     with scratch_scope(spark):
-        rows, folder = run_together(
-            spark,
-            partial(full_report, Sources.from_folder(spark, data_dir), settings, quirks),
-            partial(_folder, spark, data_dir, settings, output_dir),
-        )
-        return publish(rows, folder, name).drop(*DASHBOARD_COLUMNS)
+        build = partial(full_report, sources, settings, quirks, matrix)
+        rows, folder = run_together(spark, build, checked_folder)
+        published = publish(rows, folder, REPORT if quirks == NO_QUIRKS else LEGACY_REPORT)
+    return without_dashboard_columns(published)
 
 
 def price_comparison_report_legacy(
@@ -109,11 +117,36 @@ def price_comparison_report_basic(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the lean report: hand-kept links only, no costs, plausibility check or searches."""
+    sources, output_dir = Sources.from_folder(spark, data_dir), output_dir or scratch_folder(spark)
     with scratch_scope(spark):
-        rows = basic_report(Sources.from_folder(spark, data_dir), settings)
+        check = partial(enforce_source_keys, sources, settings, output_dir)
+        rows, _ = run_together(spark, partial(basic_report, sources, settings), check)
         return publish(rows, output_dir, BASIC_REPORT)
 
 
+def report_publish_gate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Try to publish the report, and list the repeated keys for which it was refused, if any.
+
+    Each row also has the size and revenue of the report that readers now see.
+    """
+    output_dir = _folder(spark, data_dir, settings, output_dir)
+    with suppress(RepeatedKeysError):
+        price_comparison_report(spark, data_dir, settings, output_dir)
+    report, rows, revenue = StoredReport(spark, output_dir), 0, None
+    if report.exists():
+        rows, revenue = report.read().agg(F.count("*"), F.sum("allocated_revenue")).first()
+    violations = violations_table(spark, output_dir).read()
+    return violations.select(
+        "source_table",
+        *(F.get("key", place).alias(f"key_{place + 1}") for place in range(3)),
+        "copies",
+        F.lit(rows).cast("bigint").alias("published_rows"),
+        F.lit(revenue).cast(AMOUNT).alias("published_revenue"),
+    )
+
+
 def report_sku_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -126,7 +159,6 @@ def report_sku_lookup(
     A product's rows depend on the other components of its packs and on all products' searches,
     so they cannot be computed from that product's inputs alone.
     """
-    output_dir = _folder(spark, data_dir, settings, output_dir)
-    if not report_table(spark, output_dir).exists():
-        price_comparison_report(spark, data_dir, settings, output_dir)
-    return open_report(spark, output_dir).where(F.col("sku") == sku).drop(*DASHBOARD_COLUMNS)
+    report = published_report(spark, data_dir, settings, output_dir)
+    history = open_report(spark, report.output_dir).where(F.col("sku") == sku)
+    return without_dashboard_columns(history)

@@ -5,16 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pricedesk.plans.report.build import REPORT_COLUMNS, Quirks
+from pricedesk.plans.report.build import Quirks, report_columns
 from pricedesk.plans.report.performance import margins
 from pricedesk.plans.report.publish import (
     open_report,
     price_comparison_report,
     price_comparison_report_basic,
-    publish,
     report_sku_lookup,
-    report_table,
 )
+from pricedesk.plans.report.stored import StoredReport
 from pricedesk.settings import Settings
 from tests.support.compare import plain_rows
 from tests.support.effort import plans_written, rows_scanned
@@ -181,7 +180,7 @@ def test_quirks_switch_separately_and_leave_the_real_report_alone(
 def test_the_view_has_every_column_in_order_of_day_and_product(spark, output_dir):
     open_report(spark, output_dir)
     view = spark.sql("SELECT * FROM price_comparison_report")
-    assert view.columns == REPORT_COLUMNS
+    assert view.columns == report_columns(SETTINGS)
     keys = [(row.order_day, row.sku) for row in view.collect()]
     assert keys == sorted(keys)
 
@@ -206,8 +205,8 @@ def test_a_lookup_finds_the_report_just_published_for_the_same_data(spark, data_
 def test_a_lookup_skips_most_files(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(80_000).selectExpr("string(id % 4000) sku", "DATE '2022-01-01' order_day")
-    publish(rows, str(tmp_path))
-    stored = report_table(spark, str(tmp_path)).read()
+    StoredReport(spark, str(tmp_path)).rows.replace(rows)
+    stored = StoredReport(spark, str(tmp_path)).read()
     assert len(stored.inputFiles()) == 8
     assert 20 <= rows_scanned(stored.where("sku = '2880'")) < 80_000 / 5
 
