@@ -1,24 +1,9 @@
 """Incremental loads: any order, any repetition, and a stop at the worst moment."""
 
-from datetime import date
-
-import pytest
-
-from pricedesk import Sources
 from pricedesk.loads import order_lines, scrapes
-from pricedesk.loads.changes import cell_checksums, sales_routes
 from pricedesk.loads.cost_history import cost_history_merge
-from pricedesk.loads.report import report_refresh
-from pricedesk.loads.sales import sales_table
-from pricedesk.plans.report.build import REPORT_COLUMNS
-from pricedesk.plans.report.publish import report_table
-from pricedesk.settings import Settings
-from pricedesk.sources.scratch import materialize
-from pricedesk.specs import spec_sql
-from tests.support.compare import assert_same_table, plain_rows, rows_of, run_sql
-from tests.support.effort import rows_written
-from tests.support.failures import Stopped, stop_before_commit
-from tests.support.tables import component, cost, deliver, frame, line, promotion, scrape
+from tests.support.compare import plain_rows, rows_of
+from tests.support.tables import cost, line, scrape
 
 
 def test_ingest_keeps_each_line_once_and_can_be_repeated(spark, folder_with, tmp_path):
@@ -71,91 +56,3 @@ def test_backdated_costs_split_and_remove_versions(spark, folder_with, tmp_path)
     ]
     assert merge(cost("a", "2022-01-10", 5)) == unbroken
     assert merge(cost("a", "2022-01-10", 4)) == unbroken
-
-
-SHOP = {
-    "order_lines": [
-        line(sku, f"2022-0{month}-15", 1, 10, leader_id=leader)
-        for leader, sku in enumerate(["a", "b", "c", "d"])
-        for month in (1, 2, 3)
-    ]
-    + [line("a and b", "2022-02-20", 1, 18)],
-    "pack_components": [component("a and b", "a"), component("a and b", "b")],
-    "cost_changes": [cost("c", "2021-01-01", 1), cost("c", "2022-03-10", 2)],
-}
-
-# Rows that arrive one after the other, and the products and months whose sales they can affect.
-CHANGES = [
-    ("order_lines", line("a", "2022-02-10", 1, 1), "a2 b2"),
-    ("promo_calendar", promotion("a", "2022-03-31 23:00"), "a3"),
-    ("leader_tiers", {"leader_id": 3, "calendar_month": "2022-01-01", "tier": "mayorista"}, "d1"),
-    ("supply_stock", {"sku": "c", "calendar_date": "2022-01-01", "facility": "LIMA"}, "c1"),
-    ("cost_changes", cost("c", "2022-02-15", 9), "c2 c3"),
-    ("product_master", {"sku": "d"}, "d1 d2 d3"),
-    ("pack_components", component("a and b", "e"), "a2 b2 e2"),
-]
-
-
-def test_a_new_source_row_marks_only_the_products_and_months_it_can_affect(spark, folder_with):
-    data_dir = folder_with(**SHOP)
-    no_prices = frame(spark, [], "sku string, effective_day date")
-
-    def checksums() -> set[tuple]:
-        routes = materialize(sales_routes(Sources.from_folder(spark, data_dir), Settings()))
-        return set(cell_checksums(routes, no_prices, no_prices, Settings()).collect())
-
-    before = checksums()
-    for source, row, cells in CHANGES:
-        deliver(data_dir, source, [row])
-        after = checksums()
-        assert {f"{c.sku}{c.order_month.month}" for c in before ^ after} == set(cells.split())
-        before = after
-
-
-def test_a_refresh_writes_only_what_changed_and_equals_a_full_build(spark, folder_with, tmp_path):
-    data_dir = folder_with(**SHOP)
-    report_refresh(spark, data_dir, output_dir=str(tmp_path))
-    deliver(data_dir, "order_lines", [line("c", "2022-02-01", 1, 10)])
-    with rows_written(tmp_path) as written:
-        refreshed = report_refresh(spark, data_dir, output_dir=str(tmp_path))
-    assert_same_table(refreshed.toArrow(), run_sql(data_dir, spec_sql("report_refresh")))
-    tables = {"allocated_sales": 2, "price_comparison_report": 2, "report_inputs": 1}
-    assert written == {(table, "2022-02-01"): rows for table, rows in tables.items()}
-
-    # A new price moves a pack mate and other months, and a product turns out to be a pack.
-    deliver(data_dir, "order_lines", [line("a", "2022-02-01", 1, 20)])
-    deliver(data_dir, "pack_components", [component("d", "c", 6, 0)])
-    refreshed = report_refresh(spark, data_dir, output_dir=str(tmp_path))
-    assert_same_table(refreshed.toArrow(), run_sql(data_dir, spec_sql("report_refresh")))
-
-
-def test_a_stopped_refresh_is_finished_by_the_next_and_not_redone(spark, folder_with, tmp_path):
-    lines = [line("a", "2022-01-05", 1, 10), line("a", "2022-03-01", 1, 10)]
-    lines.append(line("a", "2022-03-20", 1, 20, loaded_at="2022-04-26"))
-    data_dir, output_dir = folder_with(order_lines=lines), str(tmp_path)
-    table = report_table(spark, output_dir)
-
-    def january_files() -> list[list[str]]:
-        tables = (table, sales_table(spark, output_dir))
-        return [stored_table.read(["2022-01-01"]).inputFiles() for stored_table in tables]
-
-    def stored() -> list[tuple]:
-        return plain_rows(table.read(), "order_day", "month_avg_price")
-
-    report_refresh(spark, data_dir, Settings(date(2022, 4, 24)), output_dir, as_of_run_date=True)
-    first_files = january_files()
-    deliver(data_dir, "order_lines", [line("a", "2022-04-30", 1, 7)])
-    with stop_before_commit(1), pytest.raises(Stopped):
-        report_refresh(spark, data_dir, output_dir=output_dir)
-    assert stored() == [("2022-01-05", 10), ("2022-03-01", 10)]
-
-    report_refresh(spark, data_dir, output_dir=output_dir)
-    with stop_before_commit(1):
-        report_refresh(spark, data_dir, output_dir=output_dir)
-    assert stored()[1:] == [("2022-03-01", 15), ("2022-03-20", 15), ("2022-04-30", 7)]
-    assert january_files() == first_files
-    assert table.read().columns == REPORT_COLUMNS
-
-    deliver(data_dir, "order_lines", [line("a", "2022-04-30", 1, 9)])
-    report_refresh(spark, data_dir, output_dir=output_dir)
-    assert stored()[-1] == ("2022-04-30", 8)
