@@ -1,9 +1,12 @@
 """Every job by subject. A job takes ``(spark, data_dir)`` and returns a DataFrame."""
 
+from pricedesk.loads.archive import daily_source_archive
 from pricedesk.loads.cost_history import cost_history_merge
+from pricedesk.loads.events import event_payload_catalog
 from pricedesk.loads.order_lines import order_lines_ingest
 from pricedesk.loads.report import report_refresh
 from pricedesk.loads.scrapes import competitor_scrapes_upsert
+from pricedesk.loads.search_window import top_searched_turnover
 from pricedesk.models.cannibalization import (
     campaign_net_uplift,
     promo_cannibalization,
@@ -37,6 +40,8 @@ from pricedesk.plans.competitors.pages import (
     competitor_prices_filled,
     scrape_price_outliers,
 )
+from pricedesk.plans.competitors.position import market_price_position
+from pricedesk.plans.competitors.product_days import key_product_price_watch
 from pricedesk.plans.competitors.response import competitor_price_response
 from pricedesk.plans.costs.margins import cost_pass_through, top_loss_makers
 from pricedesk.plans.costs.outliers import suspect_costs
@@ -64,8 +69,11 @@ from pricedesk.plans.report.publish import (
     price_comparison_report,
     price_comparison_report_basic,
     price_comparison_report_legacy,
+    report_publish_gate,
     report_sku_lookup,
 )
+from pricedesk.plans.report.quotes import cart_price_quotes
+from pricedesk.plans.report.steps import report_steps_in_sql
 from pricedesk.plans.sales.allocation import allocation_reconciliation, pack_revenue_allocation
 from pricedesk.plans.sales.audit import source_gap_audit
 from pricedesk.plans.sales.customers import (
@@ -107,7 +115,10 @@ SUBJECTS = {
         price_comparison_report,
         price_comparison_report_basic,
         price_comparison_report_legacy,
+        report_publish_gate,
         report_sku_lookup,
+        cart_price_quotes,
+        report_steps_in_sql,
         report_edition,
         report_restatements,
         weekly_price_index,
@@ -156,6 +167,8 @@ SUBJECTS = {
         matched_price_matrix,
         competitor_price_matrix,
         competitor_comparison,
+        market_price_position,
+        key_product_price_watch,
         implausible_competitor_prices,
         competitor_price_changes,
         competitor_discount_depth,
@@ -191,6 +204,9 @@ SUBJECTS = {
     ),
     "loads": (
         report_refresh,
+        daily_source_archive,
+        top_searched_turnover,
+        event_payload_catalog,
         order_lines_ingest,
         competitor_scrapes_upsert,
         cost_history_merge,

@@ -9,9 +9,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from pricedesk.catalog import JOBS
+from pricedesk.loads.archive import Archive
+from pricedesk.loads.events import stored_events
 from pricedesk.session import build_session
-from pricedesk.settings import Facility
-from pricedesk.sources.reader import CATALOG
+from pricedesk.settings import Competitor, Facility
+from pricedesk.sources.constraints import RepeatedKeysError
+from pricedesk.sources.reader import CATALOG, overlay
 from pricedesk.sources.schemas import SchemaError
 from pricedesk.sources.scratch import scratch_scope
 
@@ -27,6 +30,16 @@ _HELP = {
     "max_variants_per_window": "packs and spellings of a product beyond which histories are split",
     "facilities": "comma-separated NAME:TRACKING_STATE:OFFERS_STATE:APP_ID[:APP_REGION]",
     "home_facility": "the facility that is reported on",
+    "input_end": "last order day that is read",
+    "country": "our market, as order lines and promotions name it",
+    "app_country": "our market, as app events name it",
+    "company_id": "our company in the warehouse system",
+    "competitors": "comma-separated CODE[:LINK_MARK[:HAND_KEPT_SUFFIX]]",
+    "price_kinds": "comma-separated, of regular, current and card; without it all three",
+    "sites": "comma-separated competitors to rank against; without it all scraped sites",
+    "bucket_dir": "folder that keeps stock and competitor prices in buckets between jobs",
+    "arrived_before": "ignore rows that arrived after this day began",
+    "statement": "a query on the steps, such as 'SELECT * FROM daily_sku_sales'",
     "old_run_date": "the run date of the older edition",
     "output_dir": "folder of the job's stored tables; without it they go to scratch space",
     "b_card_from_a": "legacy quirk: show competitor A's card price as B's",
@@ -66,17 +79,30 @@ def _facilities(text: str) -> tuple[Facility, ...]:
     )
 
 
+def _competitors(text: str) -> tuple[Competitor, ...]:
+    entries = (f"{entry}::".split(":") for entry in text.split(","))
+    return tuple(Competitor(code, mark or None, suffix) for code, mark, suffix, *_ in entries)
+
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:
     flag, text = "--" + name.replace("_", "-"), _HELP[name]
     value_type = getattr(annotation, "__args__", [annotation])[0]
     if value_type is bool:
         parser.add_argument(flag, action="store_true", help=text)
         return
-    parse = {date: date.fromisoformat, Facility: _facilities}.get(value_type, value_type)
+    if isinstance(default, tuple):
+        parse = {Facility: _facilities, Competitor: _competitors, str: _names}[value_type]
+        parser.add_argument(flag, type=parse, default=default, help=text)
+        return
+    parse = date.fromisoformat if value_type is date else value_type
     if name.endswith("run_date"):
         parser.add_argument(flag, type=parse, required=True, help=text)
         return
-    shown_default = "" if default is None or value_type is Facility else f" (default: {default})"
+    shown_default = "" if default is None else f" (default: {default})"
     parser.add_argument(flag, type=parse, default=default, help=text + shown_default)
 
 
@@ -96,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="NAME",
             help="catalog database of the source tables, or a pattern such as lake.raw_{}",
         )
+        command.add_argument("--archive", help="read sources that daily_source_archive put here")
+        command.add_argument("--events", help="read events that event_payload_catalog put here")
         command.add_argument("--result", help="new folder for the result; else some rows are shown")
         command.add_argument("--format", default="parquet", choices=_FORMATS, help="of the result")
         command.add_argument(
@@ -119,6 +147,8 @@ def parse_command(words: Sequence[str] | None = None) -> argparse.Namespace:
     given, options.arguments = vars(options), {}
     if given.get("every") and not given["output_dir"]:
         parser.error("--every needs --output-dir, or the stream could not resume after a stop")
+    if "every" in given and (options.archive or options.events):
+        parser.error("a stream follows the raw sources, not --archive or --events")
     for parameter in _parameters(JOBS[options.job]):
         if not is_dataclass(parameter.default):
             options.arguments[parameter.name] = given[parameter.name]
@@ -133,8 +163,12 @@ def parse_command(words: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, write or show its result, and clear away its intermediate tables."""
+    stored = Archive(spark, options.archive).sources() if options.archive else {}
+    if options.events:
+        stored["app_events"] = stored_events(spark, options.events)
+    data_dir = overlay(spark, options.data_dir, **stored) if stored else options.data_dir
     with scratch_scope(spark):
-        result = JOBS[options.job](spark, options.data_dir, **options.arguments)
+        result = JOBS[options.job](spark, data_dir, **options.arguments)
         if options.result:
             result.write.format(options.format).option("header", True).save(options.result)
         else:
@@ -147,5 +181,5 @@ def main(words: Sequence[str] | None = None) -> None:
     with build_session(f"pricedesk {options.job}", dict(options.conf)) as spark:
         try:
             run_job(spark, options)
-        except SchemaError as error:
+        except (SchemaError, RepeatedKeysError) as error:
             raise SystemExit(f"pricedesk: error: {error}") from None

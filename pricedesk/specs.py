@@ -23,9 +23,12 @@ def has_spec(name: str) -> bool:
     return name in _spec_files()
 
 
-def spec_sql(name: str) -> str:
-    """One statement over the source tables, with the files it builds on as its ``WITH`` steps."""
-    files = _spec_files()
+def spec_sql(name: str, *own_files: Path) -> str:
+    """One statement over the source tables, with the files it builds on as its ``WITH`` steps.
+
+    ``own_files`` are statements from outside the package, which may build on those inside.
+    """
+    files = _spec_files() | {path.stem: path for path in own_files}
     stand_ins = dict(re.findall(r"^-- using (\w+) = (\w+)$", files[name].read_text(), re.MULTILINE))
     steps: dict[str, str] = {}
 
