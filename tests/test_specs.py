@@ -46,6 +46,12 @@ def test_report_is_the_same_when_histories_are_split_by_day(spark, messy_dir):
         "one_to_one_matches",
         "approx_frequent_terms",
         "cost_history_merge",
+        "report_refresh",
+        "daily_source_archive",
+        "top_searched_turnover",
+        "event_payload_catalog",
+        "cart_price_quotes",
+        "key_product_price_watch",
         "stream_undercut_alerts",
         "stream_app_visits",
         "weekly_demand_forecast",
