@@ -1,9 +1,9 @@
-"""Hand-given labels: which may be learnt from, and bounded samples of them."""
+"""Hand-given labels: which of them may be learnt from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.tables import read_labels, uniform
+from pricedesk.llm.tables import read_labels
 
 
 def held_out() -> Column:
@@ -26,9 +26,3 @@ def unanimous(labels: DataFrame, mark: str) -> DataFrame:
         .where(F.col(mark) == F.col("lowest"))
         .drop("lowest")
     )
-
-
-def sample(rows: DataFrame, count: int, most: int) -> DataFrame:
-    """At most ``most`` of the ``count`` rows, the same ones and in the same order in every run."""
-    lot = uniform(*rows.columns)
-    return rows.where(lot * count < 2 * most).orderBy(lot).limit(most)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.llm.batches import from_binary, limit_arrow_batches, to_binary
-from pricedesk.llm.labels import held_out, sample, training_labels, unanimous
+from pricedesk.llm.labels import held_out, training_labels, unanimous
 from pricedesk.llm.quality.latent import DIMENSIONS, LatentSpace, fit_latent_space, term_rarity
-from pricedesk.llm.tables import measured, read_documents
+from pricedesk.llm.tables import measured, read_documents, sample
 from pricedesk.sources.scratch import materialize, materialize_and_count, scratch_scope
 
 SAMPLE_ROWS = 20_000

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.llm.batches import limit_arrow_batches
-from pricedesk.llm.labels import sample
 from pricedesk.llm.spelling.kd_tree import (
     KdTree,
     Letters,
@@ -27,6 +26,7 @@ from pricedesk.llm.spelling.kd_tree import (
     letters_of,
     range_search,
 )
+from pricedesk.llm.tables import sample
 from pricedesk.llm.tiles import BOTH, LEFT, RIGHT, in_tiles, map_tiles, tile_bounds
 from pricedesk.sources.scratch import materialize
 

@@ -16,8 +16,8 @@ from pricedesk.llm.batches import (
     text_chunks,
     to_binary,
 )
-from pricedesk.llm.labels import held_out, sample, training_labels, unanimous
-from pricedesk.llm.tables import broadcast_if_small, measured, read_documents
+from pricedesk.llm.labels import held_out, training_labels, unanimous
+from pricedesk.llm.tables import broadcast_if_small, measured, read_documents, sample
 from pricedesk.llm.toxicity.cues import cue_counts
 from pricedesk.llm.toxicity.label_model import LabelModel, VoteCounts, fit_label_model, sigmoid
 from pricedesk.llm.toxicity.mining import mine_stems
@@ -62,7 +62,9 @@ def fit_toxicity_model(
     posterior labels of at most ``sample_rows`` documents, labelled or not.
 
     Labels that are null, contradict each other or belong to no document are ignored. Without any,
-    the given lexicons and patterns work alone. Other columns are ignored.
+    the given lexicons and patterns work alone. Other columns are ignored. Texts are read whole
+    however long, repeated rows vote each time, and an empty table gives a model that calls nothing
+    toxic.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -91,7 +93,10 @@ def fit_toxicity_model(
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that a model fitted to them scores below ``threshold``."""
+    """The rows of ``docs`` that a model fitted to them scores below ``threshold``.
+
+    A score on the threshold is toxic. Equal texts get equal scores, so repeated rows share a fate.
+    """
     return docs.where(fit_toxicity_model(docs, labels).score() < threshold)
 
 
