@@ -35,6 +35,9 @@ PATTERNS = {
 STEM_LENGTHS = range(3, 10)
 WORD_END = " "
 
+# Mined stems are counted in at most this many columns, which any further ones share in turn.
+MINED_COLUMNS = 96
+
 _MARKS_TO_SPACES = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 _OTHER_MARKS = "«»„“”‘’¡¿…"
 
@@ -72,7 +75,7 @@ def stem_counts(words: Words, stems: Sequence[str]) -> tuple[np.ndarray, np.ndar
 
 
 def cue_counts(texts: pa.Array, mined_stems: Sequence[str]) -> np.ndarray:
-    """A row per text: its words, then its hits of each lexicon, pattern and mined stem."""
+    """A row per text: its words, then its hits of each lexicon, pattern and mined column."""
     words = plain_words(texts)
     entries = [
         (word + WORD_END, number)
@@ -84,8 +87,8 @@ def cue_counts(texts: pa.Array, mined_stems: Sequence[str]) -> np.ndarray:
     row, word, count = stem_counts(words, listed)
     np.add.at(in_lexicons, (row, np.array(lexicon_of)[word]), count)
     patterns = [pc.count_substring_regex(texts, each).fill_null(0) for each in PATTERNS.values()]
-    mined = np.zeros((len(texts), len(mined_stems)), np.int32)
+    mined = np.zeros((len(texts), min(len(mined_stems), MINED_COLUMNS)), np.int32)
     row, stem, count = stem_counts(words, mined_stems)
-    mined[row, stem] = count
+    np.add.at(mined, (row, stem % MINED_COLUMNS), count)
     sizes = np.bincount(words.rows, minlength=len(texts))
     return np.column_stack([sizes, in_lexicons, *patterns, mined]).astype(np.int32)

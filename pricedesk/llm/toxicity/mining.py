@@ -17,12 +17,13 @@ from pricedesk.llm.tables import measured
 from pricedesk.llm.toxicity.cues import plain_words, stem_counts, stems_of
 from pricedesk.llm.toxicity.voters import DENSE
 
-MOST_STEMS = 128
-
-_CANDIDATES = 1000
 _LEAST_SUPPORT = 2
 _LEAST_PRECISION = 0.3
 
+# Clean examples are weighed as if at least this many stood against each toxic one, as in a real
+# corpus. In a more even sample, ordinary words would pass for marks by chance.
+_CLEAN_PER_TOXIC = 8
+
 # So many hits, if they are also dense, explain a toxic example; a stem must explain this many more.
 _ENOUGH_HITS = 2
 _LEAST_GAIN = 1.5
@@ -31,17 +32,20 @@ _HITS = "doc_id long, toxic boolean, stem long, strength double"
 
 
 def mine_stems(examples: DataFrame) -> list[str]:
-    """A few stems that together occur in most ``toxic`` examples and in few of the others.
+    """The stems that together occur in most ``toxic`` examples and in few of the others.
 
     ``examples`` is a sample of bounded size, with ``doc_id``, ``text`` and a boolean ``toxic``.
+    Stems are added for as long as one explains more toxic examples, however many that takes.
     """
     examples = examples.join(measured(_one_of_each_family(examples)), "doc_id", "left_semi")
-    candidates = _candidates(examples)
+    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    clean_weight = max(1.0, _CLEAN_PER_TOXIC * toxic / max(clean, 1))
+    candidates = _candidates(examples, clean_weight)
     hits = examples.mapInArrow(partial(_hits, candidates), _HITS).distinct().toArrow()
-    return _cover(candidates, hits)
+    return _cover(candidates, hits, clean_weight)
 
 
-def _cover(candidates: list[str], hits: pa.Table) -> list[str]:
+def _cover(candidates: list[str], hits: pa.Table, clean_weight: float) -> list[str]:
     """Pick stems greedily, by how much they add to explaining toxic examples, less false alarms.
 
     No stem is the start of another, so that no word counts twice.
@@ -49,10 +53,11 @@ def _cover(candidates: list[str], hits: pa.Table) -> list[str]:
     doc_ids, toxic, stems, strengths = (column.to_numpy() for column in hits)
     docs = np.unique(doc_ids, return_inverse=True)[1]
     unexplained, eligible = np.ones(len(docs)), np.ones(len(candidates), bool)
+    alarms = clean_weight * strengths**2
     chosen: list[str] = []
-    while len(stems) and len(chosen) < MOST_STEMS:
+    while len(stems):
         added = np.minimum(strengths, unexplained[docs])
-        gains = np.bincount(stems, np.where(toxic, added, -(strengths**2)), len(candidates))
+        gains = np.bincount(stems, np.where(toxic, added, -alarms), len(candidates))
         gains = gains.round(6) * eligible
         best = int(gains.argmax())
         if gains[best] < _LEAST_GAIN:
@@ -84,17 +89,16 @@ def _one_of_each_family(examples: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(examples: DataFrame) -> list[str]:
-    """The stems that are most frequent in toxic examples while being rare in the others."""
+def _candidates(examples: DataFrame, clean_weight: float) -> list[str]:
+    """All stems that recur in toxic examples and are rare in the others, the best first."""
     toxic = F.col("toxic")
-    precision = toxic / (toxic + F.col("clean") + 1)
+    precision = toxic / (toxic + clean_weight * F.col("clean") + 1)
     best = (
         examples.mapInArrow(_examples_per_stem, "stem string, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= _LEAST_SUPPORT) & (precision >= _LEAST_PRECISION))
         .orderBy(F.desc(toxic * precision**4), F.desc(F.length("stem")), "stem")
-        .limit(_CANDIDATES)
     )
     return [row.stem for row in best.collect()]
 

@@ -1,19 +1,23 @@
 """The abuse in these texts is made up for the tests."""
 
+import math
 import random
+import re
 import zlib
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from pricedesk.llm.toxicity.classifier import (
+    ToxicityModel,
     drop_toxic,
     fit_logistic,
     fit_toxicity_model,
     toxicity_scores,
 )
-from pricedesk.llm.toxicity.cues import LEXICONS, PATTERNS, cue_counts
+from pricedesk.llm.toxicity.cues import LEXICONS, MINED_COLUMNS, PATTERNS, cue_counts
 from pricedesk.llm.toxicity.label_model import VoteCounts, fit_label_model, sigmoid
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words
 from tests.support.compare import rows_of
@@ -73,6 +77,32 @@ def test_abuse_in_an_unknown_language_is_learnt_from_labels(spark):
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(400, 800, 8)]
 
 
+def plain_score(model: ToxicityModel, text: str) -> float:
+    """The score from counting one cue at a time."""
+    own = re.sub(f"[{re.escape(punctuation)}]", " ", text.lower()).split()
+    lexicons = [sum(word in lexicon.split() for word in own) for lexicon in LEXICONS.values()]
+    patterns = [len(re.findall(pattern, text)) for pattern in PATTERNS.values()]
+    stems = [sum(f"{word} ".startswith(stem) for word in own) for stem in model.stems]
+    mined = [sum(stems[first::MINED_COLUMNS]) for first in range(len(stems))[:MINED_COLUMNS]]
+    abuse = sum(lexicons + stems)
+    density = math.log1p(1000 * abuse / max(len(own), 100))
+    features = [1, *map(math.log1p, lexicons + patterns + mined), abuse > 0, abuse > 1, density]
+    return 1 / (1 + math.exp(-np.dot(features, model.weights)))
+
+
+def test_hundreds_of_unrelated_words_are_all_learnt_and_scored_as_plain_counts(spark):
+    rng = random.Random(5)
+    abuse = [f"q{one}{two}rrg" for one in ascii_lowercase for two in ascii_lowercase][:300]
+    rows = [(n, with_abuse(rng, [abuse[n // 3 % 300]] * 2 * (n % 3 == 0))) for n in range(5400)]
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(4500)], LABELS)
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    assert all(f"{word} ".startswith(tuple(model.stems)) for word in abuse)
+    unseen = documents(spark, rows[4500:]).select("doc_id", "text", model.score().alias("score"))
+    for doc_id, text, score in unseen.collect():
+        assert score == pytest.approx(plain_score(model, text))
+        assert (score >= 0.5) == (doc_id % 3 == 0)
+
+
 def test_lexicons_work_without_usable_labels_and_odd_rows_stay(spark):
     rng = random.Random(4)
     insults = ["idiot", "Loser!", "scum", "disgusting", "shut up", "bastard"]
