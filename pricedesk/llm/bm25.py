@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricedesk.llm.batches import count_values, offsets_of
+from pricedesk.llm.batches import count_values, offsets_of, ranges
 
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
 
+# The postings of a term in more than this share of the documents are kept as one row of weights for
+# all of them, which is far quicker to add up.
+_DENSE_SHARE = 1 / 8
+
 
 class TermStatistics(NamedTuple):
     """Each term's inverse document frequency, and the mean number of terms in a document."""
@@ -44,23 +48,23 @@ class Bm25Index:
         damping = (K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)).astype(np.float32)
         saturation = frequencies * (K1 + 1) / (frequencies + damping[documents])
         weights = statistics.idf[terms] * saturation
-        self._terms, self._weights = terms, weights
+        self._terms = terms
         self._document_starts = np.searchsorted(documents, np.arange(self.size + 1, dtype=np.int32))
-        self._posting_counts = np.bincount(terms, minlength=len(statistics.idf))
-        self._posting_starts = offsets_of(self._posting_counts).tolist()
-        by_term = np.argsort(terms, kind="stable")
-        self._posted, self._posted_weights = documents[by_term], weights[by_term]
+        holders = np.bincount(terms, minlength=len(statistics.idf))
+        common = holders > _DENSE_SHARE * self.size
+        dense = common[terms]
+        self._dense_row = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
+        self._dense = np.zeros((common.sum(), self.size), np.float32)
+        self._dense[self._dense_row[terms[dense]], documents[dense]] = weights[dense]
+        self._posting_counts = holders * ~common
+        self._posting_starts = offsets_of(self._posting_counts)
+        by_term = np.argsort(terms[~dense], kind="stable")
+        self._posted, self._posted_weights = documents[~dense][by_term], weights[~dense][by_term]
 
-    def scores_like(self, document: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the weightiest terms that this one shares."""
-        own = slice(*self._document_starts[document : document + 2])
-        terms = self._terms[own]
-        if len(terms) > query_terms:
-            weights = self._weights[own] * (self._posting_counts[terms] > 1)
-            terms = terms[np.argpartition(weights, -query_terms)[-query_terms:]]
-        postings = [slice(*self._posting_starts[term : term + 2]) for term in terms.tolist()]
-        return np.bincount(
-            np.concatenate([self._posted[posting] for posting in postings]),
-            np.concatenate([self._posted_weights[posting] for posting in postings]),
-            self.size,
-        )
+    def scores_like(self, document: int) -> np.ndarray:
+        """Every document's score for a query of all of this one's distinct terms."""
+        terms = self._terms[slice(*self._document_starts[document : document + 2])]
+        postings = ranges(self._posting_starts[terms], self._posting_counts[terms])
+        of_rare = np.bincount(self._posted[postings], self._posted_weights[postings], self.size)
+        rows = self._dense_row[terms]
+        return of_rare + self._dense[rows[rows >= 0]].sum(axis=0)

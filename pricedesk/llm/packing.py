@@ -49,7 +49,6 @@ def pack_documents(
     window: int = WINDOW,
     end_id: int = END_ID,
     shard_tokens: int = 2_000_000,
-    query_terms: int = 24,
 ) -> DataFrame:
     """Cut the token ids of ``docs`` into pieces and lay these into sequences of ``window`` ids.
 
@@ -60,12 +59,14 @@ def pack_documents(
 
     Documents are tokenised once and dealt into shards of about ``shard_tokens`` ids by a MinHash
     of their vocabulary, so that similar ones tend to share a shard. Each shard has its own
-    inverted index, weighted by counts over the whole corpus. A seed's query is its
-    ``query_terms`` weightiest terms. What overflows a sequence seeds the next.
+    inverted index, weighted by counts over the whole corpus. A seed's query is all of its terms,
+    and of neighbours with equal scores the earlier row wins. What overflows a sequence seeds the
+    next.
 
     Each document ends in ``end_id``, so a null or empty text is that one id. Every row is packed,
     whether its ``doc_id`` is null or repeated; ``row_id`` tells such rows apart, and rows with one
     id share a sequence only when their shard has nothing else left. Other columns are ignored.
+    A text of any length is packed whole, window by window. An empty table gives no pieces.
     """
     limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -91,7 +92,7 @@ def pack_documents(
     statistics.idf[end_id] = 0
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, dtype, statistics, window, query_terms)
+        return _pack_shard(shard, dtype, statistics, window)
 
     return _in_shards(passages, topics, shard_tokens).groupBy("shard").applyInArrow(pack, _PIECES)
 
@@ -196,14 +197,12 @@ def _in_shards(passages: DataFrame, topics: pa.Table, shard_tokens: int) -> Data
     )
 
 
-def _pack_shard(
-    shard: pa.Table, dtype: str, statistics: TermStatistics, window: int, query_terms: int
-) -> pa.Table:
+def _pack_shard(shard: pa.Table, dtype: str, statistics: TermStatistics, window: int) -> pa.Table:
     shard = shard.sort_by([("row_id", "ascending"), ("start", "ascending")])
     ids, offsets = from_binary(shard["ids"].combine_chunks(), dtype)
     owners = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
     index = Bm25Index(ids, offsets, statistics)
-    order = _greedy_order(index, np.diff(offsets), owners, window, query_terms)
+    order = _greedy_order(index, np.diff(offsets), owners, window)
     stream = np.concatenate([ids[offsets[at] : offsets[at + 1]] for at in order], dtype="<u4")
     passage_starts = offsets_of(np.diff(offsets)[order])
     cuts = np.union1d(passage_starts, np.arange(0, len(stream), window))
@@ -224,7 +223,7 @@ def _pack_shard(
 
 
 def _greedy_order(
-    index: Bm25Index, lengths: np.ndarray, owners: np.ndarray, window: int, query_terms: int
+    index: Bm25Index, lengths: np.ndarray, owners: np.ndarray, window: int
 ) -> np.ndarray:
     """The passages in the order in which they are laid end to end.
 
@@ -240,7 +239,7 @@ def _greedy_order(
         if room < 0:
             room, in_window[:], is_seed = room + window, False, True
         if is_seed:
-            scores = index.scores_like(chosen, query_terms) + used
+            scores = index.scores_like(chosen) + used
         in_window |= owners == owners[chosen]
         np.minimum(scores, -1, out=scores, where=in_window)
         scores[chosen] = -np.inf

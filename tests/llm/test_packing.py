@@ -64,7 +64,7 @@ def test_a_tokenizer_that_minds_spaces_is_given_whole_texts():
 
 def test_index_scores_follow_the_bm25_formula():
     rng = random.Random(1)
-    docs = [rng.choices(range(30), k=rng.randint(1, 25)) for _ in range(40)]
+    docs = [rng.choices(range(30), range(1, 31), k=rng.randint(1, 25)) for _ in range(40)]
     holding = np.array([sum(term in doc for doc in docs) for term in range(30)])
     mean = sum(map(len, docs)) / len(docs)
 
@@ -77,7 +77,7 @@ def test_index_scores_follow_the_bm25_formula():
     terms = np.array(sum(docs, []), np.uint16)
     index = Bm25Index(terms, offsets_of([len(doc) for doc in docs]), statistics)
     expected = [sum(weight(term, doc) for term in set(docs[3])) for doc in docs]
-    assert index.scores_like(3, query_terms=30) == pytest.approx(expected, rel=1e-5)
+    assert index.scores_like(3) == pytest.approx(expected, rel=1e-5)
 
 
 def test_pieces_give_back_every_row_even_odd_ones(spark, tokenizer):
@@ -103,6 +103,41 @@ def test_pieces_give_back_every_row_even_odd_ones(spark, tokenizer):
         assert sequence.ids == b"".join(ids for _, ids in own) + padding
 
 
+def plain_order(docs: list[list[int]], window: int) -> list[int]:
+    """Fill windows greedily, scoring every unused document against the whole seed."""
+    holding = Counter(term for doc in docs for term in set(doc))
+    mean = sum(map(len, docs)) / len(docs)
+
+    def score(seed: list[int], doc: list[int]) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(doc) / mean)
+        return sum(
+            math.log((len(docs) + 1) / (holding[term] + 0.5)) * 2.2 * count / (count + damping)
+            for term, count in Counter(doc[:-1]).items()
+            if term in seed
+        )
+
+    order, seed, unused = [0], docs[0], list(range(1, len(docs)))
+    while unused:
+        filled = sum(len(docs[number]) for number in order)
+        best = max(unused, key=lambda number: score(seed, docs[number]))
+        opens_a_window = (filled + len(docs[best]) - 1) // window > (filled - 1) // window
+        if opens_a_window or not score(seed, docs[best]):
+            seed = docs[best]
+        order.append(best)
+        unused.remove(best)
+    return order
+
+
+def test_the_order_is_that_of_a_plain_greedy_fill_ties_included(spark, tokenizer):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(1, 40)) for _ in range(60)]
+    texts += texts[:10] * 2 + ["", ""]
+    pieces = pack_documents(documents(spark, enumerate(texts)), default_tokenizer(), 400).collect()
+    starts = sorted((p.sequence_id, p.offset, p.doc_id) for p in pieces if p.start == 0)
+    expected = plain_order([[*ids_of(tokenizer, text), 2] for text in texts], 400)
+    assert [doc_id for _, _, doc_id in starts] == expected
+
+
 def test_neighbours_in_a_sequence_share_their_topic(spark):
     rng = random.Random(2)
     topics = [
