@@ -48,8 +48,8 @@ class EditBounds:
     """
 
     def __init__(self, lines: list[str]):
-        self._lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        starts = offsets_of(self._lengths)[:-1]
+        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        starts = offsets_of(self.lengths)[:-1]
         chars = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
         before = np.roll(chars, 1)
         before[starts] = 0
@@ -58,10 +58,10 @@ class EditBounds:
         self._chars = np.bitwise_xor.reduceat(one << (chars & last_bit), starts)
         self._pairs = np.bitwise_xor.reduceat(one << (pairs & last_bit), starts)
 
-    def allow(self, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
+    def allow(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """False for the pairs of line numbers that are certainly over ``limit`` edits apart."""
         return (
-            (np.abs(self._lengths[a] - self._lengths[b]) <= limit)
+            (np.abs(self.lengths[a] - self.lengths[b]) <= limit)
             & (np.bitwise_count(self._chars[a] ^ self._chars[b]) <= 2 * limit)
             & (np.bitwise_count(self._pairs[a] ^ self._pairs[b]) <= 4 * limit)
         )

@@ -18,7 +18,7 @@ from pricedesk.operators.ranking import first_per_group
 from pricedesk.sources.scratch import materialize, materialize_and_count, materialize_result
 
 MAX_EDITS = 2
-MIN_CHARS = 20
+CHARS_PER_EDIT = 10
 BLOCK_LINES = 2000
 
 # Where a line stands. The order of these columns is the order of the corpus.
@@ -30,24 +30,26 @@ _REFINEMENTS = 2
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Per row: the whole input as ``row``, its ``text`` without repeats, and the lines ``removed``.
 
     Lines end at line feeds, are numbered from 0, and are compared without the blanks around them.
-    A line goes if an earlier one, by ``doc_id`` and then line number, is equal to it, or if both
-    have ``min_chars`` characters and are within ``max_edits`` edits. The earlier line need not
-    survive itself. Blank lines always stay. ``block_lines`` bounds a task and changes no result.
+    A line goes if an earlier one, by ``doc_id`` and then line number, is close to it: within one
+    edit for every ``chars_per_edit`` characters of the longer of the two, and within ``max_edits``.
+    So "Yes." and "Yet." both stay. The earlier line need not survive itself. Blank lines always
+    stay. ``block_lines`` bounds a task and changes no result.
 
     A null text stays null. Null ids come last, and texts that share an id are ordered by a hash.
-    Rows that agree in id and text are one document, and all get its result.
+    Rows that agree in id and text are one document, and all get its result. Texts and lines are
+    compared whole however long, and an empty table gives no rows.
     """
     lines = _lines(docs)
 
     def removals() -> DataFrame:
-        long_lines = lines.where(F.length("line") >= min_chars)
-        repeats = _exact_repeats(lines).union(_near_repeats(long_lines, max_edits, block_lines))
+        near = _near_repeats(lines, max_edits, chars_per_edit, block_lines)
+        repeats = _exact_repeats(lines).union(near)
         return repeats.groupBy(F.struct("id", "content").alias("row_key")).agg(
             F.sort_array(F.collect_set("number")).alias("removed")
         )
@@ -117,25 +119,40 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return hashed.join(measured(repeated), list(digest)).where(later).select(_PLACE)
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """The first places of the lines that are within ``max_edits`` of a different, earlier line.
+def _near_repeats(
+    lines: DataFrame, max_edits: int, chars_per_edit: int, block_lines: int
+) -> DataFrame:
+    """The first places of the lines that are close to a different, earlier line.
 
     Only hashes are shuffled until it is known which lines share a segment with another.
     """
-    lines = lines.withColumns(
-        {"hash": F.xxhash64("line"), "rest": F.col("line"), "group": F.lit(0).cast("long")}
-    )
-    postings = _postings(lines, max_edits)
+    lines = lines.withColumn("hash", F.xxhash64("line"))
+    postings = _postings(_by_edit_limit(lines, max_edits, chars_per_edit), max_edits)
     shared = measured(_shared_groups(postings))
     suspects = measured(postings.join(shared, "group", "left_semi").select("hash").distinct())
-    suspect_lines = lines.drop("rest").join(suspects, "hash", "left_semi")
+    suspect_lines = lines.join(suspects, "hash", "left_semi")
     distinct = materialize(first_per_group(suspect_lines, ["line"], _PLACE))
-    distinct = distinct.withColumn("rest", F.col("line"))
+    distinct = _by_edit_limit(distinct, max_edits, chars_per_edit)
     members = _postings(distinct, max_edits).join(shared, "group", "left_semi")
     members = _refined(members, max_edits, 2 * block_lines, _REFINEMENTS)
     load = F.greatest(F.lit(1 / block_lines), F.octet_length("line") / _BLOCK_CHARS)
     tiles = in_tiles(members.select("group", "side", "line", *_PLACE), F.struct(*_PLACE), load)
-    return map_tiles(tiles, partial(_later_lines, max_edits), "id long, content long, number int")
+    verify = partial(_later_lines, max_edits, chars_per_edit)
+    return map_tiles(tiles, verify, "id long, content long, number int")
+
+
+def _by_edit_limit(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """Each line once for every limit of ``edits`` that it may have with a partner, as its group."""
+    edits, length = F.col("edits"), F.col("length")
+    long_enough = length + edits >= edits * chars_per_edit
+    short_enough = (edits == max_edits) | (length < (edits + 1) * chars_per_edit)
+    limits = F.lit(list(range(1, max_edits + 1))).cast("array<int>")
+    return (
+        lines.withColumn("length", F.length("line"))
+        .withColumn("edits", F.explode(limits))
+        .where(long_enough & short_enough)
+        .withColumns({"rest": F.col("line"), "group": edits.cast("long")})
+    )
 
 
 def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -143,10 +160,10 @@ def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
 
     Segments have a width that follows from the length, and the first half of them is counted from
     the start, the second from the end. A line indexes its own segments (side ``BOTH``), and probes
-    (``LEFT``) for those of lines as long or up to ``max_edits`` shorter. Some intact segment i has
-    at most i edits before it and ``max_edits`` - i after it, which limits the shifts to try.
+    (``LEFT``) for those of lines as long or up to ``edits`` shorter. Some intact segment i has
+    at most i edits before it and ``edits`` - i after it, which limits the shifts to try.
     """
-    length, width = F.col("length"), F.col("width")
+    length, width, edits = F.col("length"), F.col("width"), F.col("edits")
     number, shift = F.col("probe.segment"), F.col("probe.shift")
     probes = [
         F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
@@ -154,21 +171,23 @@ def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(shift) <= max_edits - segment
     ]
-    own_and_shorter = (_width(length - less, max_edits) for less in (0, max_edits))
+    own_and_shorter = (_width(length - less, edits) for less in (0, edits))
     widths = F.array_distinct(F.array(*own_and_shorter))
-    from_end = length - (max_edits + 1 - number) * width
-    start = F.when(2 * number <= max_edits, number * width).otherwise(from_end) + shift
+    from_end = length - (edits + 1 - number) * width
+    start = F.when(2 * number <= edits, number * width).otherwise(from_end) + shift
     at = F.col("at")
     return (
         lines.withColumn("length", F.length("rest"))
         .select("*", F.posexplode_outer(widths).alias("for_shorter", "width"))
         .withColumn("probe", F.explode(F.array(probes)))
+        .where(F.abs(shift) <= edits - number)
         .withColumn("at", start + 1)
         .where((at >= 1) & (at + width <= length + 1) & ((width > 0) | (number == 0)))
         .select(
             F.xxhash64("group", width, number, F.substring("rest", at, width)).alias("group"),
             F.when((F.col("for_shorter") == 0) & (shift == 0), BOTH).otherwise(LEFT).alias("side"),
             F.overlay("rest", F.lit(""), at, width).alias("rest"),
+            "edits",
             "hash",
             "line",
             *_PLACE,
@@ -176,9 +195,9 @@ def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _width(length: Column, max_edits: int) -> Column:
+def _width(length: Column, edits: Column) -> Column:
     """An even share of the length, cut to three binary digits so that near lengths agree."""
-    share = F.floor(F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int")
+    share = F.floor(F.greatest(length, F.lit(0)) / (edits + 1)).cast("int")
     step = F.pow(2, F.greatest(F.floor(F.log2(share + 0.5)) - 2, F.lit(0))).cast("int")
     return share - share % step
 
@@ -224,17 +243,19 @@ def _common_start(one: Column, other: Column) -> Column:
     return F.least(first_difference - 1, F.length(one))
 
 
-def _later_lines(max_edits: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
-    """The places of the lines that have an earlier one within ``max_edits`` in their tile."""
+def _later_lines(max_edits: int, chars_per_edit: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """The places of the lines that have a close earlier one in their tile."""
     encoded = tiles["line"].dictionary_encode()
     lines, codes = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
     bounds = EditBounds(lines)
+    allowed = np.minimum(bounds.lengths // chars_per_edit, max_edits)
     rank = np.argsort(np.lexsort([tiles[name].to_numpy() for name in reversed(_PLACE)]))
     repeats: set[int] = set()
     for a, b in tile_pairs(tiles):
         earlier, later = codes[np.where(rank[a] < rank[b], (a, b), (b, a))]
-        possible = (earlier != later) & bounds.allow(earlier, later, max_edits)
-        for first, second in zip(earlier[possible].tolist(), later[possible].tolist(), strict=True):
-            if second not in repeats and within_edits(lines[first], lines[second], max_edits):
+        limits = np.maximum(allowed[earlier], allowed[later])
+        possible = (earlier != later) & bounds.allow(earlier, later, limits)
+        for first, second, limit in np.column_stack([earlier, later, limits])[possible].tolist():
+            if second not in repeats and within_edits(lines[first], lines[second], limit):
                 repeats.add(second)
     return tiles.select(_PLACE).filter(np.isin(codes, list(repeats)))

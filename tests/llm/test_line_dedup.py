@@ -26,7 +26,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def by_all_pairs(texts: dict[int, str], max_edits: int, min_chars: int) -> dict[int, list[int]]:
+def by_all_pairs(texts: dict[int, str], max_edits: int, per_edit: int) -> dict[int, list[int]]:
     """The numbers of each document's lines that any earlier line is close to."""
     # DuckDB counts edits in bytes, so each character becomes one.
     as_bytes = {ord(char): number for number, char in enumerate(set("".join(texts.values())), 1)}
@@ -43,8 +43,8 @@ def by_all_pairs(texts: dict[int, str], max_edits: int, min_chars: int) -> dict[
             FROM lines AS a JOIN lines AS b
               ON abs(length(a.line) - length(b.line)) <= {max_edits}
             WHERE CASE WHEN (a.doc, a.number) >= (b.doc, b.number) THEN false
-                       WHEN least(length(a.line), length(b.line)) < {min_chars} THEN a.line = b.line
-                       ELSE levenshtein(a.line, b.line) <= {max_edits} END
+                       ELSE levenshtein(a.line, b.line) <= least(
+                           {max_edits}, greatest(length(a.line), length(b.line)) // {per_edit}) END
             GROUP BY b.doc""").fetchall()
     return dict.fromkeys(texts, []) | dict(removed)
 
@@ -64,12 +64,15 @@ def test_banded_distance_and_its_bounds_agree_with_the_full_table(one, other, li
     assert EditBounds([one, other]).allow(np.array([0]), np.array([1]), limit)[0] or not close
 
 
-@pytest.mark.parametrize(("max_edits", "block_lines"), [(1, 2000), (2, 2000), (2, 6), (3, 20)])
-def test_removed_lines_equal_those_of_all_pairs(spark, as_at_scale, max_edits, block_lines):
+@pytest.mark.parametrize(
+    ("rule", "block_lines"), [((1, 8), 2000), ((2, 10), 2000), ((2, 1), 6), ((3, 4), 20)]
+)
+def test_removed_lines_equal_those_of_all_pairs(spark, as_at_scale, rule, block_lines):
     if block_lines < 10:
         as_at_scale()
-    rng = random.Random(max_edits)
-    originals = [prose(rng, 30)[:length] for length in range(3, 130)] + ["ab" * 20, "=" * 30]
+    rng = random.Random(rule[0])
+    originals = [prose(rng, 30)[:length] for length in [*range(1, 25), *range(1, 130)]]
+    originals += ["ab" * 20, "=" * 30]
 
     def line() -> str:
         if rng.random() < 0.25:
@@ -77,13 +80,18 @@ def test_removed_lines_equal_those_of_all_pairs(spark, as_at_scale, max_edits, b
         return mistyped(rng, rng.choice(originals), rng.randint(0, 4)) + rng.choice(["", " \r"])
 
     texts = {doc_id: "\n".join(line() for _ in range(6)) for doc_id in range(150)}
-    cleaned = dedup_lines(documents(spark, texts.items()), max_edits, 8, block_lines).collect()
-    assert {row.row.doc_id: row.removed for row in cleaned} == by_all_pairs(texts, max_edits, 8)
+    cleaned = dedup_lines(documents(spark, texts.items()), *rule, block_lines).collect()
+    assert {row.row.doc_id: row.removed for row in cleaned} == by_all_pairs(texts, *rule)
     for row in cleaned:
         lines = enumerate(row.row.text.split("\n"))
         assert row.text == "\n".join(line for number, line in lines if number not in row.removed)
 
 
+def test_short_lines_follow_the_same_rule(spark):
+    lines = ["Accept all cookies", "Accept all cookies.", "Read more", "Read more!", "Yes.", "Yet."]
+    assert dedup_lines(documents(spark, [(1, "\n".join(lines))])).first().removed == [1, 3]
+
+
 def test_odd_rows_pass_and_emptied_documents_go(spark):
     footer = "Subscribe to our weekly letter"
     rows = [
