@@ -7,9 +7,10 @@ versioned map, so balancing or adding shards edits the map and moves only the sl
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ SHARDS = 16
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot. Records that hash to a ``spread`` slot are hashed again by id."""
+    """The shard of each slot. Copies of the texts whose hashes are ``spread`` go by their ids."""
 
     version: int
     shards: int
@@ -60,9 +61,10 @@ def assign_shards(
     mean, as far as whole slots allow, and stored as the next version if it changed. ``slots``
     matters for the first version only.
 
-    Records are hashed by text, which keeps copies in one shard. A slot with more bytes than a whole
-    shard should have is spread over all slots by ``doc_id`` instead; rows that agree in both stay
-    together.
+    Records are hashed by text, which keeps copies in one shard. Balance comes first, though: where
+    whole groups of copies cannot be balanced, the heaviest are spread over all slots by ``doc_id``,
+    about as few as it takes. Rows that agree in id and text always stay together, and no text is
+    cut, however long. Ties in load go to the lowest slot and shard.
 
     Returns one row per row: ``doc_id``, ``size`` (UTF-8 bytes plus one for a separator),
     ``text_crc32``, ``virtual_slot``, ``shard``, ``position`` in the shard from 0, and
@@ -171,7 +173,7 @@ def _content() -> Column:
 
 def _slot(content: Column, slots: int, spread: list[int]) -> Column:
     by_text, by_id = F.pmod(content, slots), F.pmod(F.xxhash64(content, "doc_id"), slots)
-    return F.when(by_text.isin(spread), by_id).otherwise(by_text).cast("int")
+    return F.when(content.isin(spread), by_id).otherwise(by_text).cast("int")
 
 
 def _bytes_per_slot(records: DataFrame, slots: int, spread: list[int]) -> list[int]:
@@ -187,17 +189,47 @@ def _next_map(
     slots = len(old.shard_of_slot)
     if not 0 < shards <= slots:
         raise ValueError(f"there can be 1 to {slots} shards, not {shards}")
-    loads = _bytes_per_slot(records, slots, [])
-    fair_share = sum(loads) / shards
-    spread = sorted({*old.spread, *(slot for slot in range(slots) if loads[slot] > fair_share)})
-    if spread:
+    attempts = []
+    for spread in _ever_wider_spreads(records, old.spread, slots):
         loads = _bytes_per_slot(records, slots, spread)
-    edited = balanced(loads, old.shard_of_slot, shards, tolerance)
+        edited = balanced(loads, old.shard_of_slot, shards, tolerance)
+        attempts.append((_imbalance(loads, edited, shards), spread, edited))
+        if attempts[-1][0] <= tolerance:
+            break
+    # Where single texts are too large for any balance, no group is spread for a negligible gain.
+    least = min(attempts)[0]
+    acceptable = tolerance if least <= tolerance else least + tolerance
+    _, spread, edited = next(attempt for attempt in attempts if attempt[0] <= acceptable)
     if (shards, edited, spread) == (old.shards, old.shard_of_slot, old.spread):
         return old
     return SlotMap(old.version + 1, shards, edited, spread)
 
 
+def _ever_wider_spreads(records: DataFrame, spread: list[int], slots: int) -> Iterator[list[int]]:
+    """``spread``, and then with the heaviest 1, 2, 4 and so on of the other groups of copies.
+
+    Fewer than ``slots`` groups can weigh more than a slot does on average.
+    """
+    yield spread
+    heaviest = (
+        records.where(~F.col("content").isin(spread))
+        .groupBy("content")
+        .agg(F.sum("size").alias("size"), (F.min("doc_id") < F.max("doc_id")).alias("divisible"))
+        .where("divisible")
+        .orderBy(F.desc("size"), "content")
+    )
+    groups, count = [row.content for row in heaviest.take(slots)], 0
+    while count < len(groups):
+        count = max(2 * count, 1)
+        yield sorted(spread + groups[:count])
+
+
+def _imbalance(loads: Sequence[int], shard_of_slot: Sequence[int], shards: int) -> float:
+    """How far the furthest shard is from the mean, as a share of the mean."""
+    totals = np.bincount(shard_of_slot, loads, shards)
+    return np.abs(totals - totals.mean()).max() / (totals.mean() or 1)
+
+
 def _best_move(
     loads: Sequence[int], held: list[set[int]], totals: list[int], taker: int, mean: float
 ) -> tuple[int, int] | None:

@@ -1,8 +1,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
+import xxhash
 
 from pricedesk.llm.sharding import SlotMap, assign_shards, balanced, shard_assignment, write_shards
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
@@ -61,6 +63,42 @@ def test_a_huge_group_of_copies_is_spread_and_written_as_assigned(spark, rows, t
     assert sorted(map(tuple, written)) == sorted((row.doc_id, row.shard) for row in placed)
 
 
+@pytest.mark.parametrize(("groups", "split"), [(15, 15), (16, 0), (17, 1)])
+def test_equal_groups_are_split_only_as_far_as_balance_needs(spark, tmp_path, groups, split):
+    docs = documents(spark, [(n, f"text {n % groups:02}") for n in range(400 * groups)])
+    placed = assign_shards(docs, str(tmp_path)).collect()
+    totals = bytes_per_shard(placed)
+    assert len(totals) == 16 and max(totals) < 1.02 * min(totals)
+    homes = Counter(group for group, _ in {(row.doc_id % groups, row.shard) for row in placed})
+    assert sum(count > 1 for count in homes.values()) == split
+
+
+def test_places_are_those_of_a_plain_heaviest_first_deal_ties_included(spark, rows, tmp_path):
+    slot_of = {doc_id: xxhash.xxh64_intdigest(text.encode(), 42) % 4096 for doc_id, text in rows}
+    loads, totals, shard_of = Counter(), [0] * 16, {}
+    for doc_id, text in rows:
+        loads[slot_of[doc_id]] += len(text.encode()) + 1
+    assert len(set(loads.values())) < len(loads)
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        shard_of[slot] = totals.index(min(totals))
+        totals[shard_of[slot]] += loads[slot]
+    placed = assign_shards(documents(spark, rows), str(tmp_path)).collect()
+    expected = {doc_id: (slot, shard_of[slot]) for doc_id, slot in slot_of.items()}
+    assert {row.doc_id: (row.virtual_slot, row.shard) for row in placed} == expected
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_heaviest_shard_is_near_the_best_of_all_maps(seed):
+    loads = random.Random(seed).choices(range(1, 50), k=8)
+
+    def heaviest(shard_of_slot) -> int:
+        pairs = list(zip(loads, shard_of_slot, strict=True))
+        return max(sum(load for load, own in pairs if own == shard) for shard in range(3))
+
+    best = min(map(heaviest, product(range(3), repeat=8)))
+    assert heaviest(balanced(loads, [None] * 8, 3, 0)) <= best * 11 / 9
+
+
 @pytest.mark.parametrize("odd", [odd_rows(), []])
 def test_every_odd_row_gets_a_place(spark, odd, tmp_path):
     placed = assign_shards(documents(spark, odd), str(tmp_path), shards=3).collect()
