@@ -6,18 +6,21 @@ terms of the smaller weight, divided by the sum of the larger.
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.llm.tables import text_or_empty, words_of
+from pricedesk.llm.tables import broadcast_if_small, text_or_empty, words_of
+from pricedesk.sources.scratch import materialize, materialize_and_count
 
 SAMPLES = 64
 
 _DIGITS = 4
 
-# The lowest draw of a text is exponential, with a rate of at least its number of terms. Draws
-# beyond this many times the mean are not worked out, which leaves under 1 in 8,000 samples blank.
+# The lowest draw of a text is exponential, with a rate of at least its number of terms. A first
+# pass skips draws beyond this many times the mean. Under 1% of texts then lack a sample, and a
+# second pass works out all of their draws.
 _REACH = 9.0
 
 
@@ -29,20 +32,24 @@ def fingerprints(
     Terms are the lower-cased words, weighted by the square root of their counts. Equal texts have
     equal fingerprints; null and blank texts share one that is like no other. Rows that agree in
     keys and text give one row, null keys included. Other columns are ignored. Terms are counted
-    within the row and samples are combined before any shuffle, so only fingerprints move.
+    within the row and samples are combined before any shuffle, so only fingerprints move. Texts
+    are read whole however long, and an empty table gives no rows. ``docs`` is read twice.
     """
     inner_keys = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*keys, text_or_empty()).toDF(*inner_keys, "text")
-    owner = [*inner_keys, "content"]
-    terms = _weighted_terms(texts.withColumn("content", F.xxhash64("text")), owner)
-    lowest = [F.min(F.when(F.col("sample") == each, F.col("draw"))) for each in range(samples)]
-    return (
-        _draws(terms, owner, samples)
-        .groupBy(*owner)
-        .agg(F.array(*lowest).alias("lowest"))
-        .select(*inner_keys, F.lower(F.array_join(F.transform("lowest", _digits), "")))
-        .toDF(*keys, "fingerprint")
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    unsettled = F.isnull("fingerprint")
+    printed, count = materialize_and_count(
+        _printed(texts, [*inner_keys, "content"], samples, _REACH), unsettled
     )
+    if count:
+        missing = broadcast_if_small(printed.where(unsettled).select("content"), count)
+        in_full = _printed(texts.join(missing, "content", "left_semi"), ["content"], samples, inf)
+        # A fingerprint takes about as much room as one narrow row per four samples.
+        mended = broadcast_if_small(materialize(in_full), count * samples // 4)
+        printed = printed.join(mended.toDF("content", "in_full"), "content", "left")
+        printed = printed.withColumn("fingerprint", F.coalesce("fingerprint", "in_full"))
+    return printed.select(*inner_keys, F.lower(F.hex("fingerprint"))).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -52,12 +59,25 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return agreeing / (F.length(one) / _DIGITS)
 
 
+def _printed(texts: DataFrame, owner: list[str], samples: int, reach: float) -> DataFrame:
+    """Per ``owner`` its binary ``fingerprint``, or null if a sample has no draw within reach."""
+    lowest = [F.min(F.when(F.col("sample") == each, F.col("draw"))) for each in range(samples)]
+    digits = F.unhex(F.array_join(F.transform("lowest", _digits), ""))
+    complete = F.forall("lowest", lambda draw: draw.isNotNull())
+    return (
+        _draws(_weighted_terms(texts, owner, reach), owner, samples)
+        .groupBy(*owner)
+        .agg(F.array(*lowest).alias("lowest"))
+        .select(*owner, F.when(complete, digits).alias("fingerprint"))
+    )
+
+
 def _digits(draw: Column) -> Column:
     """A draw follows from its term and step alone, so its hash stands for both."""
     return F.lpad(F.hex(F.pmod(F.xxhash64(draw), 16**_DIGITS)), _DIGITS, "0")
 
 
-def _weighted_terms(texts: DataFrame, owner: list[str]) -> DataFrame:
+def _weighted_terms(texts: DataFrame, owner: list[str], reach: float) -> DataFrame:
     """One row per distinct ``term``, with its ``weight`` and the ``reach`` of its text's draws."""
     words, hashes, ends = F.col("words"), F.col("hashes"), F.col("ends")
     some_word = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
@@ -76,7 +96,8 @@ def _weighted_terms(texts: DataFrame, owner: list[str]) -> DataFrame:
             *owner,
             hashes[F.col("end")].alias("term"),
             F.sqrt(occurrences).alias("weight"),
-            (_REACH / F.size(ends)).alias("reach"),
+            (reach / F.size(ends)).alias("reach"),
+            "run",
         )
     )
 
@@ -87,7 +108,8 @@ def _draws(terms: DataFrame, owner: list[str], samples: int) -> DataFrame:
     Term and sample fix r and c from Gamma(2, 1) and a uniform beta, here the share of r that the
     second of its two exponentials makes up. The weight falls on step t = floor(ln(weight) / r +
     beta), and the draw is c / exp(r (t - beta + 1)). On step 0, that is c times u1. A lower bound
-    that takes no logarithm rules out most draws beforehand.
+    that takes no logarithm rules out most draws beforehand. A text's very first row always stays,
+    if need be without a draw, so that no text is lost.
     """
     noise = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
     # A long text's lowest draw has a tiny u1, which therefore gets the most bits.
@@ -99,10 +121,11 @@ def _draws(terms: DataFrame, owner: list[str], samples: int) -> DataFrame:
     on_first_step = weight * u1 < 1
     draw = c * F.when(on_first_step, u1).otherwise(u1 * F.exp(-r * step))
     lower_bound = (1 - u3 * u4) * F.when(on_first_step, u1).otherwise(u1 * u2 / weight)
+    first_row = (F.col("run") == 0) & (F.col("sample") == 0)
     return (
         terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .where(F.when(lower_bound < reach, draw < reach).otherwise(False))
-        .select(*owner, "sample", draw.alias("draw"))
+        .where(F.when(lower_bound < reach, draw < reach).otherwise(False) | first_row)
+        .select(*owner, "sample", F.when(draw < reach, draw).alias("draw"))
     )
 
 

@@ -1,12 +1,16 @@
 import math
 import random
+import struct
 from collections import Counter
+from itertools import combinations
 from statistics import mean
 
 import pytest
+import xxhash
 
 from pricedesk.llm.fingerprints import fingerprints, likeness
 from tests.llm.corpus import documents, odd_rows, runs_python, words
+from tests.support.compare import rows_of
 
 
 def generalised_jaccard(one: str, other: str) -> float:
@@ -40,6 +44,38 @@ def test_samples_collide_as_often_as_the_weights_overlap(spark, terms, shared, m
     assert mean(error**2 for error in errors) < 1.3 * 0.25 / 64
 
 
+def plain_samples(text: str) -> list[tuple[str, int]]:
+    """The term and step of each sample, by the textbook formulas over all terms."""
+
+    def draw(term: str, count: int, sample: int) -> tuple[float, str, int]:
+        seed = xxhash.xxh64_intdigest(term.encode(), 42) ^ sample
+        noise = xxhash.xxh64_intdigest(struct.pack("<Q", seed), 42)
+        fields = [(0, 28), (28, 12), (40, 12), (52, 12)]
+        u1, u2, u3, u4 = (((noise >> at) % 2**bits + 0.5) / 2**bits for at, bits in fields)
+        r, c = -math.log(u1 * u2), -math.log(u3 * u4)
+        beta = -math.log(u2) / r
+        step = math.floor(math.log(math.sqrt(count)) / r + beta)
+        return c / math.exp(r * (step - beta + 1)), term, step
+
+    counts = Counter(text.split()).items()
+    return [min(draw(*each, sample) for each in counts)[1:] for sample in range(64)]
+
+
+@pytest.mark.parametrize("reach", [9.0, 3.0, 0.001])
+def test_samples_agree_where_plain_ones_do_however_few_draws_come_first(spark, monkeypatch, reach):
+    monkeypatch.setattr("pricedesk.llm.fingerprints._REACH", reach)
+    rng = random.Random(7)
+    vocabulary = words(rng, 30)
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 120))) for _ in range(20)]
+    printed = [digits for _, digits in rows_of(fingerprints(documents(spark, enumerate(texts))))]
+    plain = list(map(plain_samples, texts))
+    for one, other in combinations(range(len(texts)), 2):
+        for sample in range(64):
+            digits = slice(4 * sample, 4 * sample + 4)
+            agree = printed[one][digits] == printed[other][digits]
+            assert agree == (plain[one][sample] == plain[other][sample])
+
+
 def test_case_spacing_and_order_do_not_count(spark):
     pairs = [("Ça va  bien\n", "bien ça VA"), (None, " "), ("", "word"), ("one", "other")]
     assert likeness_of_pairs(spark, pairs) == [1.0, 1.0, 0.0, 0.0]
