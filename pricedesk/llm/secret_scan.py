@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.batches import in_chunks, limit_arrow_batches
+from pricedesk.llm.batches import in_chunks, limit_arrow_batches, offsets_of
+from pricedesk.llm.ordinary_tokens import ordinary_bits, pair_evidence
 from pricedesk.llm.randomness import ENCODINGS, infer_encoding, randomness
 from pricedesk.llm.tables import read_documents
 from pricedesk.sources.scratch import materialize
@@ -44,13 +46,16 @@ _PART = re.compile(r"[A-Za-z0-9]{16,}")
 # first levels, and practically none on the last, which also holds all below.
 _SURE_LEVELS, _LEVELS = 4, 14
 
+# Tokens that the battery puts on this level or a later one show what ordinary tokens look like.
+_ORDINARY_LEVEL = 10
+
 _SPAN = pa.struct({"start": pa.int64(), "rule": pa.int32(), "end": pa.int64()})
 _TESTED = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "stratum": pa.string(), "level": pa.int32()}
+    {"start": pa.int64(), "token": pa.string(), "encoding": pa.string(), "level": pa.int32()}
 )
 _SCANNED = """doc_id long,
     known array<struct<start: long, rule: int, end: long>>,
-    tested array<struct<start: long, end: long, stratum: string, level: int>>"""
+    tested array<struct<start: long, token: string, encoding: string, level: int>>"""
 
 
 class _Token(NamedTuple):
@@ -67,13 +72,15 @@ def find_secrets(
     """Per row of ``docs``: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     Every match of a rule is a span. Besides, each token of 16 or more key characters is put to a
-    battery of randomness tests for its inferred encoding. Tokens are compared with all others of
-    the corpus that have the same encoding and about the same length, and become spans of the kind
-    ``random`` down to the p-value at which the estimated share of false finds would exceed
-    ``false_discovery_rate``. A token inside a rule's span is not reported again.
+    battery of randomness tests for its inferred encoding, and its p-value is lowered as far as it
+    resembles the tokens of that encoding that clearly fail. Tokens are compared with all other
+    distinct ones of the corpus that have the same encoding and about the same length, and become
+    spans of the kind ``random`` down to the p-value at which the estimated share of false finds
+    would exceed ``false_discovery_rate``. A token inside a rule's span is not reported again.
 
     Positions are code points, ends exclusive; spans are ordered by start and then by rule. A null
-    text is empty. Null and repeated ids are passed through, and other columns are ignored.
+    text is empty. Null and repeated ids are passed through, and other columns are ignored. Texts
+    are read whole however long, and an empty table gives no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +89,12 @@ def find_secrets(
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     scanned = materialize(texts.mapInArrow(scan, _SCANNED))
+    tokens = scanned.select(F.inline("tested")).drop("start")
+    evidence = pair_evidence(tokens.where(F.col("level") >= _ORDINARY_LEVEL).distinct())
+    scanned = scanned.mapInArrow(partial(_calibrated, evidence), _SCANNED)
     histograms: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_LEVELS + 1))
-    counts = scanned.select(F.inline("tested")).groupBy("stratum", "level").count()
+    distinct = scanned.select(F.inline("tested")).drop("start").distinct()
+    counts = distinct.groupBy(_stratum(F.struct("encoding", "token")), "level").count()
     for stratum, level, count in counts.collect():
         histograms[stratum][level] = count
     accepted = [
@@ -92,8 +103,12 @@ def find_secrets(
         for level in range(accepted_levels(histogram, false_discovery_rate))
     ]
     found = F.transform(
-        F.filter("tested", lambda t: F.concat_ws(" ", t["stratum"], t["level"]).isin(accepted)),
-        lambda t: F.struct(t["start"], F.lit(len(rules)).alias("rule"), t["end"]),
+        F.filter("tested", lambda t: F.concat_ws(" ", _stratum(t), t["level"]).isin(accepted)),
+        lambda t: F.struct(
+            t["start"],
+            F.lit(len(rules)).alias("rule"),
+            (t["start"] + F.length(t["token"])).alias("end"),
+        ),
     )
     kinds = F.lit([*(rule.kind for rule in rules), RANDOM])
     spans = F.transform(
@@ -140,6 +155,25 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stratum(tested: Column) -> Column:
+    """A token's encoding and band of lengths. The bands double."""
+    return F.concat_ws("/", tested["encoding"], F.length(F.bin(F.length(tested["token"]))))
+
+
+def _calibrated(
+    evidence: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Scanned documents with each token on the level of its ``ordinary_bits``, if that is later."""
+    for docs in batches:
+        starts, tokens, encodings, levels = docs["tested"].flatten().flatten()
+        bits = np.minimum(ordinary_bits(evidence, encodings, tokens), _LEVELS).astype(np.int32)
+        later = np.maximum(levels.to_numpy(), bits)
+        entries = pa.StructArray.from_arrays([starts, tokens, encodings, later], type=_TESTED)
+        offsets = offsets_of(docs["tested"].value_lengths().to_numpy())
+        tested = pa.ListArray.from_arrays(offsets, entries)
+        yield docs.drop_columns("tested").append_column("tested", tested)
+
+
 def _scanned(docs: pa.RecordBatch, rules: Sequence[Rule]) -> pa.RecordBatch:
     known: list[list[tuple]] = [[] for _ in range(len(docs))]
     tested: list[list[tuple]] = [[] for _ in range(len(docs))]
@@ -152,10 +186,10 @@ def _scanned(docs: pa.RecordBatch, rules: Sequence[Rule]) -> pa.RecordBatch:
                     covered[row] = bytearray(len(match.string))
                 covered[row][slice(*match.span())] = b"\1" * len(match[0])
     tokens = [_Token(row, match.start(), match[0]) for row, match in _matches(docs["text"], _TOKEN)]
-    for (row, start, text), stratum, level in _tested_or_their_parts(tokens):
+    for (row, start, text), encoding, level in _tested_or_their_parts(tokens):
         end = start + len(text)
         if row not in covered or 0 in covered[row][start:end]:
-            tested[row].append((start, end, stratum, level))
+            tested[row].append((start, text, encoding, level))
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
@@ -175,7 +209,7 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
 
 def _tested_or_their_parts(tokens: list[_Token]) -> list[tuple[_Token, str, int]]:
     """A token that has separators and is not clearly random, as a path, gives way to its parts."""
-    results = {token: (token, stratum, level) for token, stratum, level in _tested(tokens)}
+    results = {token: (token, encoding, level) for token, encoding, level in _tested(tokens)}
     parts = []
     for token in tokens:
         if not token.text.isalnum() and results.get(token, [_LEVELS])[-1] >= _SURE_LEVELS:
@@ -186,7 +220,7 @@ def _tested_or_their_parts(tokens: list[_Token]) -> list[tuple[_Token, str, int]
 
 
 def _tested(tokens: list[_Token]) -> Iterator[tuple[_Token, str, int]]:
-    """Each token that has an encoding, with its stratum and level. Length bands double."""
+    """Each token that has an encoding, with that and its level."""
     by_encoding = defaultdict(list)
     for token in tokens:
         by_encoding[infer_encoding(token.text)].append(token)
@@ -195,4 +229,4 @@ def _tested(tokens: list[_Token]) -> Iterator[tuple[_Token, str, int]]:
         p_values = randomness([token.text for token in own], ENCODINGS[encoding])
         levels = -np.log2(np.maximum(p_values, 0.5**_LEVELS))
         for token, level in zip(own, levels.astype(int).tolist(), strict=True):
-            yield token, f"{encoding}/{len(token.text).bit_length()}", level
+            yield token, encoding, level
