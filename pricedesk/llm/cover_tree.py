@@ -98,17 +98,46 @@ def linked_nodes(
     reach = distance(threshold)
     a = b = np.zeros(1, np.int64)
     for left, right in zip(one.levels, other.levels, strict=True):
-        a, b = _children(left, a, b)
-        b, a = _children(right, b, a)
-        cosines = _cosines(one.vectors[left.centres], a, other.vectors[right.centres], b)
+        furthest = reach + left.radii.max() + right.radii.max() + 2 * MARGIN
+        a, b, cosines = _child_pairs(one, left, a, other, right, b, furthest)
         apart, radii = distance(cosines), left.radii[a] + right.radii[b]
         near = np.flatnonzero(apart - radii <= reach + MARGIN)
         a, b = a[near], b[near]
         points = (left.sizes[a] == 1) & (right.sizes[b] == 1)
         inside = apart[near] + radii[near] <= reach - MARGIN
         accepted = np.where(points, cosines[near] >= threshold, inside)
-        yield left, a[accepted], right, b[accepted]
+        if accepted.any():
+            yield left, a[accepted], right, b[accepted]
         a, b = a[~points & ~accepted], b[~points & ~accepted]
+        if not len(a):
+            return
+
+
+def _child_pairs(
+    one: CoverTree,
+    left: Level,
+    a: np.ndarray,
+    other: CoverTree,
+    right: Level,
+    b: np.ndarray,
+    furthest: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of children of the node pairs ``a`` and ``b``, and their centres' cosines.
+
+    Where those are many of all pairs, one matrix product rules out the ones beyond ``furthest``.
+    """
+    ones, others = one.vectors[left.centres], other.vectors[right.centres]
+    left_broods, right_broods = np.bincount(left.parents), np.bincount(right.parents)
+    if 16 * left_broods[a] @ right_broods[b] < len(ones) * len(others):
+        a, b = _children(left, a, b)
+        b, a = _children(right, b, a)
+        return a, b, _cosines(ones, a, others, b)
+    is_open = np.zeros((len(left_broods), len(right_broods)), bool)
+    is_open[a, b] = True
+    cosines = ones @ others.T
+    a, b = np.divmod(np.flatnonzero(cosines >= 1 - furthest**2 / 2), len(others))
+    wanted = is_open[left.parents[a], right.parents[b]]
+    return a[wanted], b[wanted], cosines[a[wanted], b[wanted]]
 
 
 def _children(
@@ -121,8 +150,5 @@ def _children(
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """By one matrix product where many of all pairs are wanted, and else pair by pair."""
-    if len(a) * 16 > len(left) * len(right):
-        return (left @ right.T)[a, b]
     parts = np.array_split(np.arange(len(a)), 1 + len(a) * left.shape[1] // _VALUES_AT_ONCE)
     return np.concatenate([np.einsum("ij,ij->i", left[a[some]], right[b[some]]) for some in parts])

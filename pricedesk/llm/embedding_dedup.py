@@ -2,12 +2,13 @@
 
 The top of the tree is laid out by Spark: the vectors of a label fall into cells around sampled
 centres, and a vector visits only the cells that their covering radius and border leave in reach.
-Inside a cell, residents and visitors form cover trees that are traversed against each other.
+Cells are as large as a task's memory allows, because where bounds prune little, a vector is copied
+once per cell. Inside one, residents and visitors form cover trees that are traversed in pairs.
 """
 
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,13 @@ from pricedesk.operators.joins import look_up
 from pricedesk.sources.scratch import materialize, materialize_result
 
 THRESHOLD = 0.98
-CELL_SIZE = 1000
+
+# A cell has about this many vectors of up to 64 dimensions, and fewer in proportion of longer ones.
+CELL_SIZE = 20_000
+_CELL_DIMENSIONS = 64
+
+# The vectors of one tree. Its square bounds the pairs of nodes that a traversal holds.
+TREE_SIZE = 1000
 
 # Every task that places vectors holds the centres of their label. Beyond this many, cells grow.
 _MOST_CENTRES = 8192
@@ -45,7 +52,8 @@ def embedding_links(
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
-    other, and rows that share an id share a component. Other columns are ignored.
+    other, and rows that share an id share a component. Other columns are ignored, and an empty
+    table gives no rows.
     """
     vector = F.col("embedding")
     usable = (
@@ -91,9 +99,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _traversed(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     """Per tile and linked ``point``: its ``partners`` there, and a ``root`` that it reaches."""
     spaces = points.groupBy(_SPACE).agg(F.min("point").alias("space"), F.count("*").alias("size"))
-    points = look_up(points, spaces, _SPACE).drop(*_SPACE)
+    load = F.greatest(F.col("dimensions") / _CELL_DIMENSIONS, F.lit(1)) / cell_size
+    points = look_up(points, spaces, _SPACE).drop("label")
     points = materialize(points.withColumn("chunks", F.ceil(F.col("size") / _CHUNK_SIZE)))
-    chance = F.least(F.lit(1 / cell_size), _MOST_CENTRES / F.col("size"))
+    chance = F.least(load, _MOST_CENTRES / F.col("size"))
     centres = points.where((uniform("point") < chance) | (F.col("point") == F.col("space"))).select(
         "space", "chunks", F.col("point").alias("cell"), "node", "embedding"
     )
@@ -110,7 +119,7 @@ def _traversed(points: DataFrame, threshold: float, cell_size: int) -> DataFrame
         )
     )
     members = routed.where(F.isnotnull("side")).drop("partners", "root")
-    tiles = in_tiles(members, "point", F.lit(1 / cell_size))
+    tiles = in_tiles(members.withColumn("dimensions", F.size("embedding")), "point", load)
     in_cells = map_tiles(tiles, partial(_links_in_tiles, threshold), _FOUND)
     to_whole_cells = routed.where(F.isnull("side"))
     per_cell = to_whole_cells.groupBy("group").sum("partners").toDF("cell", "partners")
@@ -215,10 +224,13 @@ def _links_in_tiles(threshold: float, tiles: pa.RecordBatch) -> pa.RecordBatch:
 def _links_in_tile(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the rows of other points it links with, and the first of its component."""
     vectors, copies, sides = _unit_vectors(tile), tile["copies"].to_numpy(), tile["side"].to_numpy()
-    rows = {side: np.flatnonzero(sides == side) for side in np.unique(sides)}
-    trees = {side: CoverTree(vectors[own], finest_radius(threshold)) for side, own in rows.items()}
+    of_sides = (np.flatnonzero(sides == side) for side in np.unique(sides))
+    rows = [part for own in of_sides for part in _neighbourhoods(vectors, own)]
+    trees = [CoverTree(vectors[own], finest_radius(threshold)) for own in rows]
     partners, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for one, other in ((s, t) for s in rows for t in rows if s < t or s == t == BOTH):
+    for one, other in combinations_with_replacement(range(len(rows)), 2):
+        if sides[rows[one][0]] == sides[rows[other][0]] != BOTH:
+            continue
         for left, a, right, b in linked_nodes(trees[one], trees[other], threshold):
             ends = [_Nodes(rows[one], left, a), _Nodes(rows[other], right, b)]
             for near, far in [ends] if one == other else [ends, ends[::-1]]:
@@ -230,6 +242,15 @@ def _links_in_tile(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray,
     return partners, roots
 
 
+def _neighbourhoods(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """The ``rows`` in parts of at most ``TREE_SIZE``, halved along their widest axis each time."""
+    if len(rows) <= TREE_SIZE:
+        return [rows]
+    along = vectors[rows, vectors[rows].var(axis=0).argmax()]
+    halves = np.array_split(rows[np.argsort(along)], 2)
+    return [part for half in halves for part in _neighbourhoods(vectors, half)]
+
+
 class _Nodes(NamedTuple):
     """One end of some accepted node pairs, in a tree over these ``rows`` of a tile."""
 

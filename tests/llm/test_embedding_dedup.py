@@ -12,6 +12,7 @@ from tests.llm.corpus import by_sql, lowest_ids
 from tests.support.compare import assert_same_table, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
+X = [1.0, 0.0, 0.0, 0.0]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -52,8 +53,9 @@ def test_the_traversal_covers_each_close_pair_once(dimensions):
     assert node_pairs < covered.sum()
 
 
-@pytest.mark.parametrize(("dimensions", "cell_size"), [(3, 25), (48, 40), (48, 1000)])
-def test_links_equal_those_of_all_pairs(spark, dimensions, cell_size):
+@pytest.mark.parametrize(("dimensions", "cell_size"), [(3, 25), (48, 40), (48, 1000), (200, 300)])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, dimensions, cell_size):
+    monkeypatch.setattr("pricedesk.llm.embedding_dedup.TREE_SIZE", 30)
     vectors = clustered(dimensions, 900)
     labels = np.random.default_rng(0).choice([0, 0, 0, 1, 2], len(vectors))
     directions = unit(vectors.astype(float))
@@ -79,6 +81,17 @@ def test_a_tight_cluster_is_accepted_cell_by_cell_without_visits(spark, monkeypa
     assert placed == [2000]
 
 
+def test_a_cosine_on_the_threshold_links_and_one_just_below_does_not(spark):
+    def linked(threshold: float, vectors: list[list[float]]) -> list[int]:
+        pairs = [(2 * n + k, v, n) for n, own in enumerate(vectors) for k, v in enumerate([X, own])]
+        rows = spark.createDataFrame(pairs, SCHEMA.replace("float", "double"))
+        return [count for _, count, _ in rows_of(embedding_links(rows, threshold))][::2]
+
+    around = [[cos, math.sqrt(1 - cos**2), 0.0, 0.0] for cos in (0.98 + 1e-12, 0.98 - 1e-12)]
+    assert linked(0.98, around) == [1, 0]
+    assert linked(0.5, [[1.0, 1.0, 1.0, 1.0], [1.0 - 1e-12, 1.0, 1.0, 1.0]]) == [1, 0]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0], 0),
