@@ -35,7 +35,8 @@ def find_licenses(
     A match has the template's ``label``, the ``template``'s number, the ``start`` of its first key
     phrase in words from 0, and a ``score``: the share of the template's words, weighted by inverse
     document frequency, that stand near it. Case and punctuation do not count. A null text is
-    empty. Null and repeated ids are passed through, and other columns are ignored.
+    empty. Null and repeated ids are passed through, and other columns are ignored. Texts are read
+    whole however long, and an empty table gives no rows.
     """
     # Lowering would turn the Kelvin sign into the letter k.
     lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("�")))

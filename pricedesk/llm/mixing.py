@@ -45,7 +45,9 @@ def plan_mix(
     Returns one row per row of ``docs``, repeated ones included: ``doc_id``, ``source``,
     ``row_key``, ``size`` in words, ``source_size``, ``target`` and ``copies``. Null is a source of
     its own. A null or blank text has size 0, and is taken in complete epochs only. A null or
-    vanishing quality counts as 0.01. The outcome follows from the rows and ``seed`` alone.
+    vanishing quality counts as 0.01. The outcome follows from the rows and ``seed`` alone:
+    equal keys are ordered by id and content. Texts are counted whole however long, other columns
+    are ignored, and an empty table gives no rows.
     """
     keyed = materialize(_with_keys(docs, quality, seed))
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))

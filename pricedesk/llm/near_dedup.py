@@ -75,7 +75,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or blank text has no shingles and links with nothing. Nor does a row with a null id,
     whose ``component_id`` is null. Rows that share an id are one node, with the links of all their
-    texts. Other columns are ignored.
+    texts. Other columns are ignored. Texts are compared whole however long, and an empty table
+    gives no rows.
     """
     limit_arrow_batches(docs.sparkSession)
     return materialize_result(docs.sparkSession, _Search(docs, similarity).grouped_rows)

@@ -1,7 +1,10 @@
+import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pricedesk.llm.mixing import mix_sources, plan_mix, prose_quality, source_mix
@@ -92,3 +95,21 @@ def test_no_documents_give_an_empty_mix(spark):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         plan_mix(documents(spark, []), weights=[1, -1])
+
+
+def test_the_selection_is_that_of_a_plain_walk_along_the_keys(spark):
+    rng = random.Random(6)
+    rows = [(n, prose(rng, rng.randint(1, 50)), rng.choice("aabcd")) for n in range(400)]
+    plan = plan_mix(documents(spark, rows), quality=(F.col("doc_id") % 5 + 1) / 5, seed=3).collect()
+
+    def key(row) -> float:
+        state = 42
+        for layout, value in zip(("<q", "<q", "<i"), (*row.row_key, 3), strict=True):
+            state = xxhash.xxh64_intdigest(struct.pack(layout, value), state)
+        return -math.log(((state >> 12) + 0.5) / 2**52) / ((row.doc_id % 5 + 1) / 5)
+
+    taken = Counter()
+    for row in sorted(plan, key=key):
+        epochs, rest = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (taken[row.source] + row.size / 2 <= rest)
+        taken[row.source] += row.size
