@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns they were given, and an empty table passes through all of them.
+the last return the columns they were given, and an empty table passes through all of them. Each
+reads texts whole however long, and treats repeated rows alike unless it says otherwise.
 """
 
 from functools import partial
