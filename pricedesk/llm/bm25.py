@@ -1,10 +1,11 @@
 """An inverted index over one shard of a corpus, scored by BM25 with the whole corpus's counts."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from pricedesk.llm.batches import count_values, offsets_of, ranges
+from pricedesk.llm.batches import count_values, offsets_of, portions, ranges
 
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
@@ -13,6 +14,8 @@ K1, B = 1.2, 0.75
 # all of them, which is far quicker to add up.
 _DENSE_SHARE = 1 / 8
 
+_TERMS_AT_ONCE = 100_000
+
 
 class TermStatistics(NamedTuple):
     """Each term's inverse document frequency, and the mean number of terms in a document."""
@@ -38,32 +41,44 @@ def term_counts(
     return (keys >> bits).astype(np.int32), (keys % (1 << bits)).astype(terms.dtype), frequencies
 
 
+def _weighted_terms(
+    terms: np.ndarray, offsets: np.ndarray, statistics: TermStatistics
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, term and BM25 weight for each distinct term of a few documents at a time."""
+    lengths = np.diff(offsets)
+    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+    for some in portions(lengths, _TERMS_AT_ONCE):
+        own = offsets[some.start : some.stop + 1]
+        documents, found, counts = term_counts(terms[own[0] : own[-1]], own, len(statistics.idf))
+        documents += some.start
+        saturation = counts * (K1 + 1) / (counts + damping[documents])
+        yield documents, found, (statistics.idf[found] * saturation).astype(np.float32)
+
+
 class Bm25Index:
     """Postings for the documents ``terms[offsets[i]:offsets[i + 1]]``."""
 
     def __init__(self, terms: np.ndarray, offsets: np.ndarray, statistics: TermStatistics):
         self.size = len(offsets) - 1
-        documents, terms, frequencies = term_counts(terms, offsets, len(statistics.idf))
-        frequencies = frequencies.astype(np.float32)
-        damping = (K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)).astype(np.float32)
-        saturation = frequencies * (K1 + 1) / (frequencies + damping[documents])
-        weights = statistics.idf[terms] * saturation
-        self._terms = terms
-        self._document_starts = np.searchsorted(documents, np.arange(self.size + 1, dtype=np.int32))
-        holders = np.bincount(terms, minlength=len(statistics.idf))
+        self._terms, self._offsets = terms, offsets
+        parts = list(_weighted_terms(terms, offsets, statistics))
+        holders = sum(np.bincount(found, minlength=len(statistics.idf)) for _, found, _ in parts)
         common = holders > _DENSE_SHARE * self.size
-        dense = common[terms]
         self._dense_row = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
         self._dense = np.zeros((common.sum(), self.size), np.float32)
-        self._dense[self._dense_row[terms[dense]], documents[dense]] = weights[dense]
+        for number, (documents, found, weights) in enumerate(parts):
+            dense = common[found]
+            self._dense[self._dense_row[found[dense]], documents[dense]] = weights[dense]
+            parts[number] = documents[~dense], found[~dense], weights[~dense]
+        documents, found, weights = map(np.concatenate, zip(*parts, strict=True))
+        by_term = np.argsort(found, kind="stable")
+        self._posted, self._posted_weights = documents[by_term], weights[by_term]
         self._posting_counts = holders * ~common
         self._posting_starts = offsets_of(self._posting_counts)
-        by_term = np.argsort(terms[~dense], kind="stable")
-        self._posted, self._posted_weights = documents[~dense][by_term], weights[~dense][by_term]
 
     def scores_like(self, document: int) -> np.ndarray:
         """Every document's score for a query of all of this one's distinct terms."""
-        terms = self._terms[slice(*self._document_starts[document : document + 2])]
+        terms, _ = count_values(self._terms[slice(*self._offsets[document : document + 2])])
         postings = ranges(self._posting_starts[terms], self._posting_counts[terms])
         of_rare = np.bincount(self._posted[postings], self._posted_weights[postings], self.size)
         rows = self._dense_row[terms]
