@@ -150,6 +150,20 @@ def _online_spell_days(sources: Sources, settings: Settings) -> DataFrame:
     return _spell_days(lines.where(F.isnull("item_pack_sku")), traffic, sources, settings)
 
 
+def _store_traffic(sales: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Each day's unpromoted quantity, scaled up for the products that are promoted that day."""
+    days, is_promoted = materialize(product_days(sales, promoted)), F.col("promoted")
+    plain = F.sum(F.when(~is_promoted, F.col("quantity")))
+    open_days = days.where(F.col("quantity") > 0).select("day").distinct()
+    days = days.join(open_days, "day", "left_semi")
+    plain_days = open_days.count() - F.count_if(is_promoted)
+    usual = materialize(days.groupBy("sku").agg(ratio(plain, plain_days).alias("usual")))
+    missing = sum_or_zero(F.when(is_promoted, F.col("usual")), "double")
+    resting_share = 1 - ratio(missing, F.lit(usual.agg(F.sum("usual")).first()[0]))
+    traffic = F.round(ratio(plain, resting_share), 3).alias("orders")
+    return days.join(usual, "sku").groupBy("day").agg(traffic)
+
+
 def _in_spell() -> Column:
     return F.col("day").between(F.col("start_day"), F.col("end_day"))
 
@@ -283,13 +297,13 @@ def store_campaign_net_uplift(
     """Each campaign's extra quantity in the walk-in stores, and what it displaced there.
 
     On a shelf, the related products are those of the same family and brand. Tills record no
-    orders, so a day's traffic is the number of products that sold, summed over the stores.
+    orders, so a day's traffic is measured by how well the unpromoted products sold.
     """
     sources = Sources.from_folder(spark, data_dir)
     sales = sources.store_sales.withColumnRenamed("sale_day", "order_day").where(
         (F.col("order_day") >= settings.input_start) & (F.col("quantity") > 0)
     )
-    traffic = sales.groupBy("order_day").count().toDF("day", "orders")
+    traffic = _store_traffic(sales, promoted_days(sources.promo_calendar, settings))
     shelf = F.concat("product_family", F.lit("\n"), "brand")
     shelved = sources.product_master.withColumn("product_family", shelf)
     spell_days = _spell_days(sales, traffic, sources.replace(product_master=shelved), settings)

@@ -336,6 +336,33 @@ def test_store_promotions_displace_related_and_later_sales(spark, sample_dir):
     assert 0.05 < campaigns.taken_from_later_weeks / campaigns.extra_quantity < 0.35
 
 
+def test_planted_shares_are_recovered_from_noisy_growing_store_sales(spark, folder_with):
+    rng = np.random.default_rng(2)
+    days = [date(2021, 11, 1) + timedelta(offset) for offset in range(180)]
+    busyness = np.linspace(1, 1.6, 180) * np.resize([0.8, 0.8, 0.9, 1, 1.1, 1.4, 1], 180)
+    sales, calendar, master, packs = [], [], [], []
+    for shelf, start in enumerate(range(30, 160, 2)):
+        # Of 40 extra units a day, 30% are a sibling's, 20% a twin pack's and 25% the next days'.
+        means = {"own": np.full(180, 20), "sibling": np.full(180, 30), "twin": np.full(180, 10)}
+        for role, change in {"own": 40, "sibling": -12, "twin": -4}.items():
+            means[role][start : start + 5] += change
+        means["own"][start + 5 : start + 10] -= 10
+        calendar += [promotion(f"own {shelf}", day) for day in days[start : start + 5]]
+        packs.append(component(f"twin {shelf}", f"own {shelf}", 2, 0))
+        for role, mean in means.items():
+            sku = f"{role} {shelf}"
+            master.append({"sku": sku, "product_family": "Milk", "brand": str(shelf)})
+            sold = zip(days, rng.poisson(mean * busyness).tolist(), strict=True)
+            sales += [{"store_id": 1, "sale_day": on, "sku": sku, "quantity": n} for on, n in sold]
+    data_dir = folder_with(
+        store_sales=sales, promo_calendar=calendar, product_master=master, pack_components=packs
+    )
+    [campaign] = store_campaign_net_uplift(spark, data_dir).collect()
+    taken = [campaign.taken_from_family, campaign.taken_from_packs, campaign.taken_from_later_weeks]
+    assert campaign.extra_quantity == pytest.approx(65 * 5 * 40 * 1.32, rel=0.04)
+    assert np.divide(taken, campaign.extra_quantity) == pytest.approx([0.3, 0.2, 0.25], abs=0.04)
+
+
 def test_campaigns_pool_the_spells_that_have_a_baseline(spark):
     spells = [
         ("Sale", Decimal(9), 4.0, 2.0, 0.0, 1.0, 3.0),
