@@ -5,7 +5,7 @@ agree in a sample with a probability equal to their generalised Jaccard similari
 terms of the smaller weight, divided by the sum of the larger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,10 @@ _REACH = 9.0
 
 
 def fingerprints(
-    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    samples: int = SAMPLES,
+    reread: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``keys`` and a ``fingerprint`` of ``text``: four hexadecimal digits per sample.
 
@@ -33,16 +36,21 @@ def fingerprints(
     equal fingerprints; null and blank texts share one that is like no other. Rows that agree in
     keys and text give one row, null keys included. Other columns are ignored. Terms are counted
     within the row and samples are combined before any shuffle, so only fingerprints move. Texts
-    are read whole however long, and an empty table gives no rows. ``docs`` is read twice.
+    are read whole however long, and an empty table gives no rows.
+
+    ``docs`` is read again for the few texts of the second pass. Where it is costly to compute,
+    ``reread`` may instead return a smaller table that has the ``text`` of all keys it is given.
     """
     inner_keys = [f"key_{number}" for number in range(len(keys))]
-    texts = docs.select(*keys, text_or_empty()).toDF(*inner_keys, "text")
-    texts = texts.withColumn("content", F.xxhash64("text"))
+    hashed = text_or_empty().alias("text"), F.xxhash64(text_or_empty()).alias("content")
+    texts = docs.select(*keys, *hashed).toDF(*inner_keys, "text", "content")
     unsettled = F.isnull("fingerprint")
     printed, count = materialize_and_count(
         _printed(texts, [*inner_keys, "content"], samples, _REACH), unsettled
     )
     if count:
+        if reread:
+            texts = reread(printed.where(unsettled).select(inner_keys).toDF(*keys)).select(*hashed)
         missing = broadcast_if_small(printed.where(unsettled).select("content"), count)
         in_full = _printed(texts.join(missing, "content", "left_semi"), ["content"], samples, inf)
         # A fingerprint takes about as much room as one narrow row per four samples.
