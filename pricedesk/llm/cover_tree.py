@@ -98,8 +98,7 @@ def linked_nodes(
     reach = distance(threshold)
     a = b = np.zeros(1, np.int64)
     for left, right in zip(one.levels, other.levels, strict=True):
-        furthest = reach + left.radii.max() + right.radii.max() + 2 * MARGIN
-        a, b, cosines = _child_pairs(one, left, a, other, right, b, furthest)
+        a, b, cosines = _child_pairs(one, left, a, other, right, b, reach + 2 * MARGIN)
         apart, radii = distance(cosines), left.radii[a] + right.radii[b]
         near = np.flatnonzero(apart - radii <= reach + MARGIN)
         a, b = a[near], b[near]
@@ -120,11 +119,11 @@ def _child_pairs(
     other: CoverTree,
     right: Level,
     b: np.ndarray,
-    furthest: float,
+    reach: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of children of the node pairs ``a`` and ``b``, and their centres' cosines.
 
-    Where those are many of all pairs, one matrix product rules out the ones beyond ``furthest``.
+    Where those are many of all pairs, one matrix product rules out the ones out of ``reach``.
     """
     ones, others = one.vectors[left.centres], other.vectors[right.centres]
     left_broods, right_broods = np.bincount(left.parents), np.bincount(right.parents)
@@ -134,10 +133,13 @@ def _child_pairs(
         return a, b, _cosines(ones, a, others, b)
     is_open = np.zeros((len(left_broods), len(right_broods)), bool)
     is_open[a, b] = True
-    cosines = ones @ others.T
-    a, b = np.divmod(np.flatnonzero(cosines >= 1 - furthest**2 / 2), len(others))
+    # Two balls meet if cosine + (r + s)^2 / 2 >= 1. Three more axes put that sum in the product.
+    r, s = left.radii + reach, right.radii
+    ones_with_radii = np.column_stack([ones, r, r**2 / 2, np.ones(len(r))])
+    others_with_radii = np.column_stack([others, s, np.ones(len(s)), s**2 / 2])
+    a, b = np.divmod(np.flatnonzero(ones_with_radii @ others_with_radii.T >= 1), len(others))
     wanted = is_open[left.parents[a], right.parents[b]]
-    return a[wanted], b[wanted], cosines[a[wanted], b[wanted]]
+    return a[wanted], b[wanted], _cosines(ones, a[wanted], others, b[wanted])
 
 
 def _children(
@@ -150,5 +152,8 @@ def _children(
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By one matrix product where many of all pairs are wanted, and else pair by pair."""
+    if len(a) * 16 > len(left) * len(right):
+        return (left @ right.T)[a, b]
     parts = np.array_split(np.arange(len(a)), 1 + len(a) * left.shape[1] // _VALUES_AT_ONCE)
     return np.concatenate([np.einsum("ij,ij->i", left[a[some]], right[b[some]]) for some in parts])
