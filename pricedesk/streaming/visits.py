@@ -10,13 +10,14 @@ from pricedesk.plans.search.events import is_event, session_events
 from pricedesk.sources.key_filters import hash_bucket
 from pricedesk.sources.keyed_table import KeyedTable
 from pricedesk.sources.reader import stream_source
-from pricedesk.sources.scratch import scratch_folder
+from pricedesk.sources.scratch import materialize, scratch_folder, scratch_scope
 from pricedesk.streaming.runner import CATCH_UP, Pace, apply_new_events, event_log, run_stream
 
 # A silence longer than this ends a visit.
 SILENCE_MINUTES = 30
 
 _SILENCE = timedelta(minutes=SILENCE_MINUTES)
+_KEY = ["session_id", "visit_start"]
 _COUNTS = ("event_count", "search_count", "cart_count")
 _EVENTS = "event_id bigint, event_ts timestamp_ntz"
 _VISITS = """
@@ -26,9 +27,9 @@ _VISITS = """
 
 
 def visit_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The visits. Those of a session are replaced together."""
+    """The visits, each under its session and its start."""
     path = f"{output_dir}/app_visits/visits"
-    return KeyedTable(spark, path, ["session_id"], _VISITS, hash_bucket("session_id"))
+    return KeyedTable(spark, path, _KEY, _VISITS, hash_bucket("session_id"))
 
 
 def visit_fragments(events: DataFrame) -> DataFrame:
@@ -66,6 +67,29 @@ def unite_visits(fragments: DataFrame) -> DataFrame:
     )
 
 
+def add_fragments(visits: KeyedTable, fragments: DataFrame, change_id: str | None = None) -> None:
+    """Write only the visits that ``fragments`` open, lengthen or unite.
+
+    A session's other visits stay as they are, so a batch costs no more for a session that has
+    lasted for years, such as a kiosk's.
+    """
+    if not visits.partitions():
+        visits.upsert(unite_visits(fragments), change_id)
+        return
+    with scratch_scope(visits.spark):
+        new = materialize(unite_visits(fragments))
+        reach = new.select(
+            F.col("session_id").alias("session"),
+            (F.col("visit_start") - _SILENCE).alias("since"),
+            (F.col("visit_end") + _SILENCE).alias("until"),
+        )
+        in_reach = F.expr("session_id = session AND visit_end >= since AND visit_start <= until")
+        touched = materialize(visits.around(new).join(reach, in_reach, "left_semi"))
+        united = unite_visits(new.unionByName(touched))
+        absorbed = touched.select(_KEY).join(united, _KEY, "left_anti")
+        visits.upsert(united, change_id, cleared=absorbed)
+
+
 def stream_app_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -76,7 +100,7 @@ def stream_app_visits(
 
     def apply_batch(batch: DataFrame, batch_id: str) -> None:
         def update(events: DataFrame) -> None:
-            visits.merge(visit_fragments(events), unite_visits, batch_id)
+            add_fragments(visits, visit_fragments(events), batch_id)
 
         apply_new_events(batch, batch_id, counted, visits, update)
 

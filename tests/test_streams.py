@@ -57,6 +57,32 @@ def test_a_late_event_unites_two_visits_across_a_week_boundary(spark, folder_wit
     ]
 
 
+def test_a_long_lived_session_has_only_its_touched_visits_written(spark, folder_with, tmp_path):
+    times = [f"2022-04-{day:02d} {hour:02d}:00" for day in range(1, 11) for hour in range(24)]
+    data_dir = folder_with(app_events=[event("view_item", 1, time) for time in times])
+    stream_app_visits(spark, data_dir, str(tmp_path))
+    # These lengthen a visit, move one's start, unite two, and open a new one.
+    late = ["2022-04-02 08:10", "2022-04-04 07:50", "2022-04-06 08:30", "2022-04-20 08:00"]
+    deliver(data_dir, "app_events", [event("search", 1, time) for time in late])
+    with rows_written(tmp_path / "app_visits" / "visits") as written:
+        visits = stream_app_visits(spark, data_dir, str(tmp_path))
+    ended_keys = 2
+    assert written.total() == len(late) + ended_keys
+    assert_same_table(visits.toArrow(), run_sql(data_dir, spec_sql("stream_app_visits")))
+
+
+def test_absorbed_visits_stay_gone_when_files_are_gathered(
+    spark, folder_with, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("pricedesk.sources.stored_table.FOLDERS_PER_LEVEL", 2)
+    data_dir = folder_with(app_events=[event("view_item", 1, "2022-04-04 12:50")])
+    for minute in (40, 30, 20, 10):
+        stream_app_visits(spark, data_dir, str(tmp_path))
+        deliver(data_dir, "app_events", [event("view_item", 1, f"2022-04-04 12:{minute}")])
+    visits = stream_app_visits(spark, data_dir, str(tmp_path))
+    assert plain_rows(visits, "visit_start", "event_count") == [("2022-04-04 12:10:00", 5)]
+
+
 def test_a_cart_add_waits_across_a_restart_for_its_late_search(spark, folder_with, tmp_path):
     carts = [
         event("add_to_cart", 1, "2022-04-04 00:20", items=[(" 7 ", "Piña dulce", "1")]),
