@@ -56,14 +56,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def swap_in(spark: SparkSession, draft: str, path: str, archive: str) -> str:
-    """Move ``draft`` to ``path``, keeping what was there as ``archive``. Returns the full path."""
-    file_system, target = locate(spark, path)
-    moves = [(path, archive), (draft, path)] if file_system.exists(target) else [(draft, path)]
-    for old, new in moves:
-        if not file_system.rename(locate(spark, old)[1], locate(spark, new)[1]):
-            raise OSError(f"could not move {old} to {new}")
-    return file_system.makeQualified(target).toString()
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same in every session."""
+    file_system, file = locate(spark, path)
+    return file_system.makeQualified(file).toString()
+
+
+def move(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    file_system, target = locate(spark, new)
+    if file_system.exists(target) or not file_system.rename(locate(spark, old)[1], target):
+        raise OSError(f"could not move {old} to {new}")
 
 
 def remove(spark: SparkSession, path: str) -> None:

@@ -28,6 +28,22 @@ def stop_before_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stop_at_rename(number: int, done: bool) -> Iterator[None]:
+    """Fail at the ``number``-th renaming of a folder, either once it is ``done`` or just before."""
+    renames, move = count(1), files.move
+
+    def move_or_stop(*arguments) -> None:
+        stops = next(renames) == number
+        if done or not stops:
+            move(*arguments)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(files, "move", move_or_stop):
+        yield
+
+
 @contextmanager
 def stop_after_batch(number: int) -> Iterator[None]:
     """Fail a stream once micro-batch ``number`` is applied, before Spark records it as done."""
