@@ -23,6 +23,7 @@ from pricedesk.llm.batches import (
     ranges,
     to_binary,
 )
+from pricedesk.llm.collocations.borders import range_borders
 from pricedesk.llm.tables import text_or_empty
 
 # What ends a piece, which no phrase crosses, and what only ends a word.
@@ -41,15 +42,9 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
     Phrases have up to ``max_words`` words, with A to Z lowered. The phrase of no words counts all
     words of its language. Every part of a returned phrase is thus returned too.
     """
-    limit_arrow_batches(docs.sparkSession)
-    # A window is written as its language and its words, each followed by one space.
-    head = F.concat(F.url_encode(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))), F.lit(" "))
     parts = F.split("window", " ")
     return (
-        docs.select(head.alias("head"), F.concat(text_or_empty(), F.lit(".")).alias("text"))
-        .mapInArrow(partial(_counted_windows, max_words), "window string, count long")
-        .repartitionByRange("window")
-        .sortWithinPartitions("window")
+        sorted_windows(docs, max_words)
         .mapInArrow(partial(_counted_runs, min_count), "window string, count long")
         .groupBy("window")
         .agg(F.sum("count").alias("count"))
@@ -62,7 +57,25 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
     )
 
 
-def _counted_windows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sorted_windows(docs: DataFrame, max_words: int) -> DataFrame:
+    """Each ``window`` with its ``count`` in a chunk of texts. A partition is one sorted range."""
+    limit_arrow_batches(docs.sparkSession)
+    # A window is written as its language and its words, each followed by one space.
+    head = F.concat(F.url_encode(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))), F.lit(" "))
+    texts = docs.select(head.alias("head"), F.concat(text_or_empty(), F.lit(".")).alias("text"))
+    borders = range_borders(texts, PIECE_ENDS.decode(), WORD_ENDS.decode())
+    count_windows = partial(_counted_windows, max_words, borders)
+    return (
+        texts.mapInArrow(count_windows, "window string, count long, range int")
+        .repartitionById(len(borders) + 1, "range")
+        .drop("range")
+        .sortWithinPartitions("window")
+    )
+
+
+def _counted_windows(
+    max_words: int, borders: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each chunk of texts as a sorted run of distinct windows, which Spark has only to merge."""
     for docs in in_chunks(batches):
         words, rows, left_in_piece = _spaced_words(pc.ascii_lower(docs["text"]))
@@ -74,7 +87,11 @@ def _counted_windows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         windows = pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), b"")
         distinct, counts = windows.value_counts().flatten()
         run = pa.record_batch({"window": distinct.view(pa.string()), "count": counts})
-        yield run.sort_by("window")
+        # Sorted in among the windows, the borders that precede one give the number of its range.
+        order = pc.sort_indices(pa.concat_arrays([distinct, borders])).to_numpy()
+        is_border = order >= len(distinct)
+        numbers = np.cumsum(is_border, dtype=np.int32)[~is_border]
+        yield run.take(order[~is_border]).append_column("range", pa.array(numbers))
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

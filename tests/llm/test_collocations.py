@@ -3,16 +3,17 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricedesk.llm.collocations import counting, mining
+from pricedesk.llm.collocations import borders, counting, mining
 from pricedesk.llm.collocations.mining import best_per_language, collocations, top_collocations
 from pricedesk.llm.collocations.streams import with_neighbour_counts
 from pricedesk.sources.scratch import materialize
-from tests.llm.corpus import by_sql, documents, odd_rows
+from tests.llm.corpus import by_sql, documents, odd_rows, prose
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.effort import plan_of
 from tests.support.tables import frame
@@ -96,6 +97,24 @@ def test_runs_that_cross_many_tasks_and_batches_are_counted_whole(spark, configu
     assert rows_of(found) == plain_collocations(rows, 12)
 
 
+@pytest.mark.parametrize(("texts", "words"), [(6000, 1), (300, 20), (1, 6000)])
+def test_ranges_follow_the_corpus_and_share_out_a_hot_word(spark, monkeypatch, texts, words):
+    rng = random.Random(texts)
+    rows = [" ".join(f"The {prose(rng, 2)}" for _ in range(words)) for _ in range(texts)]
+    monkeypatch.setattr(borders, "RANGE_CHARS", sum(map(len, rows)) // 20)
+    docs = documents(spark, enumerate(rows)).withColumn("lang", F.lit("en"))
+    ranges = (
+        counting.sorted_windows(docs, 5)
+        .groupBy(F.spark_partition_id().alias("range"))
+        .agg(F.min("window").alias("low"), F.max("window").alias("high"), F.sum("count").alias("n"))
+        .orderBy("range")
+        .collect()
+    )
+    assert len(ranges) >= 20
+    assert all(one.high < other.low for one, other in pairwise(ranges))
+    assert max(each.n for each in ranges) < 3 * sum(each.n for each in ranges) / len(ranges)
+
+
 def test_odd_rows_and_overlaps(spark):
     rows = [*odd_rows(), (9, "ha " * 50_000, "web")]
     found = rows_of(collocations(in_languages(spark, rows), 2))
