@@ -1,11 +1,20 @@
 """Deciding whether two lines are within a few edits of each other."""
 
 from os.path import commonprefix
+from typing import TypeVar
 
 import numpy as np
 
 from pricedesk.llm.batches import offsets_of, scramble
 
+# Below this many pairs, a step on arrays takes longer than one step for each pair.
+FEW_PAIRS = 32
+
+# The largest limit whose band, with a carry, fits a signed 64-bit word.
+_WIDEST_LIMIT = 30
+
+Bits = TypeVar("Bits", int, np.ndarray)
+
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
@@ -31,17 +40,21 @@ def within_edits(one: str, other: str, limit: int) -> bool:
         top = max(column - limit, 0)
         rows = enumerate(long[top : column + limit + 1], top - column + limit)
         equal = sum(1 << bit for bit, each in rows if each == char)
-        level = ((((equal & rises_down) + rises_down) ^ rises_down) | equal | falls_down) & band
-        rises_across = falls_down | ~(level | rises_down)
-        falls_across = level & rises_down
+        level, rises_down, falls_down = _next_column(equal, rises_down, falls_down, band)
         distance += not level & final_diagonal
-        rises_down = (falls_across | ~(level >> 1 | rises_across)) & band
-        falls_down = level >> 1 & rises_across
     return distance <= limit
 
 
+def _next_column(equal: Bits, rises_down: Bits, falls_down: Bits, band: int) -> tuple[Bits, ...]:
+    """The diagonals that stay level in a column, and where distances rise and fall down it."""
+    level = ((((equal & rises_down) + rises_down) ^ rises_down) | equal | falls_down) & band
+    rises_across = falls_down | ~(level | rises_down)
+    falls_across = level & rises_down
+    return level, (falls_across | ~(level >> 1 | rises_across)) & band, level >> 1 & rises_across
+
+
 class EditBounds:
-    """Cheap lower bounds on the edit distances among some non-empty lines.
+    """Cheap lower bounds on the edit distances among some non-empty lines, and the exact test.
 
     Each line has one word of parity bits for its characters and one for its pairs of neighbours.
     An edit flips at most two bits of the first and four of the second.
@@ -49,8 +62,10 @@ class EditBounds:
 
     def __init__(self, lines: list[str]):
         self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        starts = offsets_of(self.lengths)[:-1]
-        chars = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+        self._lines = lines
+        self._starts = starts = offsets_of(self.lengths)[:-1]
+        self._points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+        chars = self._points.astype(np.uint64)
         before = np.roll(chars, 1)
         before[starts] = 0
         one, last_bit = np.uint64(1), np.uint64(63)
@@ -65,3 +80,39 @@ class EditBounds:
             & (np.bitwise_count(self._chars[a] ^ self._chars[b]) <= 2 * limit)
             & (np.bitwise_count(self._pairs[a] ^ self._pairs[b]) <= 4 * limit)
         )
+
+    def confirm(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """``within_edits`` for many pairs of line numbers, whose bit vectors advance together.
+
+        A pair leaves once it is decided. The last few, often very long ones, are finished singly.
+        """
+        short, long = np.where(self.lengths[a] <= self.lengths[b], (a, b), (b, a))
+        gaps, reach = self.lengths[long] - self.lengths[short], int(limits.max(initial=0))
+        close, undecided = np.zeros(len(a), bool), np.flatnonzero(gaps <= limits)
+        if reach <= _WIDEST_LIMIT:
+            band, spare, column = (1 << 2 * reach + 1) - 1, (limits - gaps)[undecided], 0
+            falls = np.full(len(undecided), (1 << reach) - 1)
+            rises = band ^ falls
+            while len(undecided) >= FEW_PAIRS:
+                equal = self._matches(short[undecided], long[undecided], column, reach)
+                level, rises, falls = _next_column(equal, rises, falls, band)
+                spare -= ~level >> reach + gaps[undecided] & 1
+                column += 1
+                ended = self.lengths[short[undecided]] == column
+                close[undecided[ended & (spare >= 0)]] = True
+                stay = np.flatnonzero(~ended & (spare >= 0))
+                undecided, spare = undecided[stay], spare[stay]
+                rises, falls = rises[stay], falls[stay]
+        for pair, limit in zip(undecided, limits[undecided].tolist(), strict=True):
+            close[pair] = within_edits(self._lines[a[pair]], self._lines[b[pair]], limit)
+        return close
+
+    def _matches(self, short: np.ndarray, long: np.ndarray, column: int, reach: int) -> np.ndarray:
+        """A bit for each row in the band at which ``long`` has the character of ``short``."""
+        char = self._points[self._starts[short] + column]
+        starts, lengths = self._starts[long], self.lengths[long]
+        return sum(
+            ((self._points.take(starts + row, mode="clip") == char) & (row < lengths)) * (1 << bit)
+            for bit, row in enumerate(range(column - reach, column + reach + 1))
+            if row >= 0
+        )

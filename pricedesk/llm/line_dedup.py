@@ -250,12 +250,11 @@ def _later_lines(max_edits: int, chars_per_edit: int, tiles: pa.RecordBatch) ->
     bounds = EditBounds(lines)
     allowed = np.minimum(bounds.lengths // chars_per_edit, max_edits)
     rank = np.argsort(np.lexsort([tiles[name].to_numpy() for name in reversed(_PLACE)]))
-    repeats: set[int] = set()
+    repeats = np.zeros(len(lines), bool)
     for a, b in tile_pairs(tiles):
         earlier, later = codes[np.where(rank[a] < rank[b], (a, b), (b, a))]
         limits = np.maximum(allowed[earlier], allowed[later])
-        possible = (earlier != later) & bounds.allow(earlier, later, limits)
-        for first, second, limit in np.column_stack([earlier, later, limits])[possible].tolist():
-            if second not in repeats and within_edits(lines[first], lines[second], limit):
-                repeats.add(second)
-    return tiles.select(_PLACE).filter(np.isin(codes, list(repeats)))
+        possible = (earlier != later) & ~repeats[later] & bounds.allow(earlier, later, limits)
+        earlier, later, limits = earlier[possible], later[possible], limits[possible]
+        repeats[later[bounds.confirm(earlier, later, limits)]] = True
+    return tiles.select(_PLACE).filter(repeats[codes])

@@ -64,6 +64,19 @@ def test_banded_distance_and_its_bounds_agree_with_the_full_table(one, other, li
     assert EditBounds([one, other]).allow(np.array([0]), np.array([1]), limit)[0] or not close
 
 
+@pytest.mark.parametrize("few_pairs", [1, 32])
+@pytest.mark.parametrize("most_edits", [0, 1, 2, 5, 30, 40])
+def test_many_pairs_at_once_agree_with_the_full_table(monkeypatch, most_edits, few_pairs):
+    monkeypatch.setattr("pricedesk.llm.edit_distance.FEW_PAIRS", few_pairs)
+    rng = random.Random(most_edits)
+    originals = ["".join(rng.choices("abé😀", k=length)) for length in (1, 3, 8, 20, 45)]
+    lines = [mistyped(rng, line, rng.randint(0, 3)) or "a" for line in originals * 8]
+    a, b = np.divmod(np.arange(len(lines) ** 2), len(lines))
+    limits = np.array([rng.randint(most_edits // 2, most_edits) for _ in a])
+    distances = np.array([edit_distance(one, other) for one in lines for other in lines])
+    assert EditBounds(lines).confirm(a, b, limits).tolist() == (distances <= limits).tolist()
+
+
 @pytest.mark.parametrize(
     ("rule", "block_lines"), [((1, 8), 2000), ((2, 10), 2000), ((2, 1), 6), ((3, 4), 20)]
 )
