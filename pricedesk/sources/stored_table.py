@@ -174,7 +174,10 @@ class StoredTable:
             full = [run for run in runs if len(run) >= FOLDERS_PER_LEVEL]
             if not full:
                 return
-            self._write(self._read(listing, full), full, level + 1)
+            self._write(self._gathered(self._read(listing, full)), full, level + 1)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _dealt_to_writers(self, placed: DataFrame) -> DataFrame:
         """Rows in tasks that each write few files, with a key's rows together."""
