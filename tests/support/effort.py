@@ -48,6 +48,20 @@ def files_opened(result: DataFrame) -> int:
     return _scan_total(result, "numFiles")
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows all shuffles write for this result. Adaptive execution must be off."""
+
+    def total(node) -> int:
+        children = node.children()
+        below = sum(total(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def spoil(paths: Iterable[Path]) -> int:
     """Make files unreadable without a trace in their listing, to prove that no one opens them."""
     paths = list(paths)
