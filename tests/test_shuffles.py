@@ -73,3 +73,20 @@ def test_only_products_that_differ_are_compared_between_editions(spark, configur
     restated = restated_rows(old.drop("id"), new.drop("id"), DAYS[1])
     assert rows_shuffled(restated) == 3
     assert set(rows_of(restated, "sku", "change_type")) == {(None, "removed"), ("7", "changed")}
+
+
+def test_tracing_the_steps_leaves_no_shuffle_files(spark, shop_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "true"})
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    JOBS["report_steps_in_sql"](spark, shop_dir, statement="SELECT 1")
+    before = shuffle_files()
+    with mock.patch("pricedesk.plans.report.steps.register_steps"):
+        JOBS["report_steps_in_sql"](spark, shop_dir)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffle_files() - before) == 0
