@@ -52,6 +52,21 @@ def shop_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "report_refresh",
+    ],
+)
+def test_a_report_is_written_by_the_tasks_that_compute_it(spark, shop_dir, tmp_path, job):
+    with plans_written() as plans:
+        JOBS[job](spark, shop_dir, output_dir=str(tmp_path))
+    (plan,) = [plan for plan in plans if "plain_price" in plan]
+    after_the_history = plan[: plan.index("Window")]
+    assert "Exchange" not in after_the_history
+    assert not re.search(r"hashpartitioning\(sku#\d+, (customer_cluster|order_)", plan)
+
+
 def test_lookups_by_product_and_by_day_agree_on_repeated_keys(spark, messy_dir):
     sources = Sources.from_folder(spark, messy_dir)
     names = ("product_master", "pack_components", "supply_stock")
