@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.concurrency import run_together
 from pricedesk.functions.money import AMOUNT
+from pricedesk.operators.partitions import in_order
 from pricedesk.plans.competitors.product_days import product_days
 from pricedesk.plans.report.build import (
     ALL_QUIRKS,
@@ -48,18 +49,21 @@ def _folder(spark: SparkSession, data_dir: str, settings: Settings, given: str |
 
 def open_report(spark: SparkSession, output_dir: str, name: str = REPORT) -> DataFrame:
     """Register the newest version of a stored report as a view, in order of day and product."""
-    rows = StoredReport(spark, output_dir, name).read().orderBy("order_day", "sku")
+    rows = in_order(StoredReport(spark, output_dir, name).read(), ["order_day", "sku"])
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def publish(rows: DataFrame, output_dir: str, name: str = REPORT) -> DataFrame:
-    """Replace a stored report with ``rows`` in one step if their key is unique, and open it."""
+def publish(rows: DataFrame, output_dir: str, name: str = REPORT, dealt: bool = False) -> DataFrame:
+    """Replace a stored report with ``rows`` in one step if their key is unique, and open it.
+
+    Rows that are ``dealt`` to their tasks by product already are written from there.
+    """
     spark = rows.sparkSession
     report = StoredReport(spark, output_dir, name)
     with report.store.transaction() as manifest:
         manifest.clear()
-        report.rows.replace(rows)
+        report.rows.replace(rows, dealt=dealt)
         report.check_written_keys()
     clear_violations(spark, output_dir)
     return open_report(spark, output_dir, name)
@@ -102,7 +106,8 @@ def price_comparison_report(
     with scratch_scope(spark):
         build = partial(full_report, sources, settings, quirks, matrix)
         rows, folder = run_together(spark, build, checked_folder)
-        published = publish(rows, folder, REPORT if quirks == NO_QUIRKS else LEGACY_REPORT)
+        name = REPORT if quirks == NO_QUIRKS else LEGACY_REPORT
+        published = publish(rows, folder, name, dealt=True)
     return without_dashboard_columns(published)
 
 

@@ -56,6 +56,7 @@ def shop_dir(tmp_path_factory) -> str:
     "job",
     [
         "report_refresh",
+        "price_comparison_report_legacy",
     ],
 )
 def test_a_report_is_written_by_the_tasks_that_compute_it(spark, shop_dir, tmp_path, job):
@@ -78,6 +79,14 @@ def test_lookups_by_product_and_by_day_agree_on_repeated_keys(spark, messy_dir):
     assert_same_table(allocate(by_product).toArrow(), allocate(by_day).toArrow())
 
 
+def test_tasks_multiply_with_the_rows_and_keep_an_order(spark):
+    assert [tasks_for(spark, rows) for rows in (0, 1000 * ROWS_PER_TASK)] == [2, 1000]
+    with mock.patch("pricedesk.operators.partitions.ROWS_PER_TASK", 10):
+        ordered = in_order(spark.range(100).select((-F.col("id")).alias("n")), ["n"])
+    assert ordered.rdd.getNumPartitions() == 10
+    assert [row.n for row in ordered.collect()] == list(range(-99, 1))
+
+
 def test_only_products_that_differ_are_compared_between_editions(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
     key = {**dict.fromkeys(SALES_KEY, F.lit("x")), "order_day": F.lit(DAYS[0])}
