@@ -60,6 +60,7 @@ def shop_dir(tmp_path_factory) -> str:
         "price_comparison_report_legacy",
         "report_publish_gate",
         "cart_price_quotes",
+        "report_sku_lookup",
     ],
 )
 def test_a_report_is_written_by_the_tasks_that_compute_it(spark, shop_dir, tmp_path, job):
