@@ -190,16 +190,33 @@ def with_stock(
 
 
 def enriched_lines(sources: Sources, settings: Settings) -> DataFrame:
-    """Every counted line, expanded and with all lookups."""
+    """Every counted line, expanded and with all lookups.
+
+    Most lines are shuffled once, by product. Those of packs, and of best sellers that would
+    overfill a task, take a shuffle per lookup, which spreads them over their days.
+    """
+
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        expanded = with_products(with_cost_and_promotion(rows, sources, settings), sources)
+        return with_stock(expanded, sources.supply_stock, settings).drop("offered_sku")
+
     sources.require(*SALES_SOURCES)
-    return (
-        sold_lines(sources.order_lines, settings)
-        .transform(with_customer_cluster, sources.leader_tiers)
-        .transform(with_cost_and_promotion, sources, settings)
-        .transform(with_products, sources)
-        .transform(with_stock, sources.supply_stock, settings)
-        .transform(with_units)
-    )
+    sold = sold_lines(sources.order_lines, settings)
+    lines = with_customer_cluster(sold, sources.leader_tiers)
+    if spans_many_days(settings):
+        return with_units(by_lookup(lines))
+
+    # Each best seller has more than a task's worth of lines, so there are fewer than tasks.
+    best_sellers = sold.groupBy("sold_sku").count().where(F.col("count") > ROWS_PER_TASK).dropna()
+    is_best_seller = F.col("sold_sku").isin([row.sold_sku for row in best_sellers.collect()])
+    marked = with_pack_mark(lines, sources.pack_components)
+    ordinary = sold_singly() & ~is_best_seller
+    others = by_lookup(marked.where(~ordinary))
+    tasks = tasks_for(sources.spark, sold.count())
+    none = empty_table(sources.spark, others.drop("is_nbo", "abc_class").schema)
+    singles = enrich_by_product(marked.where(ordinary), none, tasks, sources, settings)
+    stocked = with_stock(singles, sources.supply_stock, settings, in_place=True)
+    return with_units(stocked.unionByName(others)).drop("sold_as_pack")
 
 
 def pack_expanded_lines(

@@ -52,6 +52,16 @@ def shop_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "times"),
+    [
+        ("enriched_order_lines", 2),
+    ],
+)
+def test_lookups_and_windows_share_one_shuffle_of_the_sales(spark, shop_dir, job, times):
+    assert rows_shuffled(JOBS[job](spark, shop_dir)) < (times + 0.2) * LINES
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -118,3 +128,9 @@ def test_tracing_the_steps_leaves_no_shuffle_files(spark, shop_dir, configure):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert len(shuffle_files() - before) == 0
+
+
+def test_the_lines_of_best_sellers_are_enriched_like_all_others(spark, messy_dir):
+    with mock.patch("pricedesk.plans.sales.enrichment.ROWS_PER_TASK", 20):
+        lines = JOBS["enriched_order_lines"](spark, messy_dir)
+    assert_same_table(lines.toArrow(), run_sql(messy_dir, spec_sql("enriched_order_lines")))
