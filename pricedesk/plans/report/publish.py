@@ -126,7 +126,7 @@ def price_comparison_report_basic(
     with scratch_scope(spark):
         check = partial(enforce_source_keys, sources, settings, output_dir)
         rows, _ = run_together(spark, partial(basic_report, sources, settings), check)
-        return publish(rows, output_dir, BASIC_REPORT)
+        return publish(rows, output_dir, BASIC_REPORT, dealt=True)
 
 
 def report_publish_gate(
