@@ -56,6 +56,7 @@ def shop_dir(tmp_path_factory) -> str:
     ("job", "times"),
     [
         ("enriched_order_lines", 2),
+        ("price_cost_lookback", 1),
     ],
 )
 def test_lookups_and_windows_share_one_shuffle_of_the_sales(spark, shop_dir, job, times):
