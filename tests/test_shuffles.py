@@ -55,6 +55,7 @@ def shop_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     ("job", "times"),
     [
+        ("daily_sku_sales", 1),
         ("enriched_order_lines", 2),
         ("price_cost_lookback", 1),
         ("campaign_performance", 1),
