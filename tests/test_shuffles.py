@@ -56,6 +56,7 @@ def shop_dir(tmp_path_factory) -> str:
     ("job", "times"),
     [
         ("daily_sku_sales", 1),
+        ("pack_revenue_allocation", 1),
         ("enriched_order_lines", 2),
         ("price_cost_lookback", 1),
         ("campaign_performance", 1),
