@@ -123,7 +123,7 @@ def competitor_comparison(
     """Our daily prices against plausible competitor prices, with discount indices."""
     sources = Sources.from_folder(spark, data_dir).without_costs()
     sales, matrix = daily_sales(sources, settings), merged_matrix(sources, settings)
-    compared = with_competitor_prices(allocate(sales), matrix, settings)
+    compared = with_competitor_prices(allocate(sales), matrix, settings, in_place=sales.by_product)
     return compared.select(*SALES_KEY, "unit_price", "discount", *comparison_columns(settings))
 
 
