@@ -98,13 +98,17 @@ def _if_plausible(theirs: Column) -> Column:
     return F.when(~too_low(theirs, ours) & ~too_high(theirs, ours), theirs)
 
 
-def rejected_prices(sales: DataFrame, matrix: DataFrame, settings: Settings) -> DataFrame:
+def rejected_prices(
+    sales: DataFrame, matrix: DataFrame, settings: Settings, in_place: bool = False
+) -> DataFrame:
     """Per product and competitor, how often and when the current price was implausible."""
     theirs, ours = F.col("competitor_price"), F.col("unit_price")
     rejected_day = F.when(too_low(theirs, ours) | too_high(theirs, ours), F.col("order_day"))
+    # Sales without a price drop out at the end. An inner join would filter the sales of packs and
+    # the others differently, so that they no longer shared their shuffle.
     return (
         sales.where(ours > 0)
-        .join(current_prices(matrix, settings), ["sku", "order_day"])
+        .transform(join_days, current_prices(matrix, settings), in_place)
         .groupBy("sku", "competitor")
         .agg(
             F.count("*").alias("compared_rows"),
@@ -133,4 +137,4 @@ def implausible_competitor_prices(
     """Products whose competitor prices fail the plausibility check: links worth repairing."""
     sources = Sources.from_folder(spark, data_dir).without_costs()
     sales, matrix = daily_sales(sources, settings), merged_matrix(sources, settings)
-    return rejected_prices(allocate(sales), matrix, settings)
+    return rejected_prices(allocate(sales), matrix, settings, sales.by_product)
