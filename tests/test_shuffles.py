@@ -63,6 +63,7 @@ def shop_dir(tmp_path_factory) -> str:
         ("weekly_price_cost_inflation", 1),
         ("competitor_comparison", 1),
         ("implausible_competitor_prices", 1),
+        ("simulated_list_prices", 1),
     ],
 )
 def test_lookups_and_windows_share_one_shuffle_of_the_sales(spark, shop_dir, job, times):
