@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.money import QUANTITY, ratio, sum_or_zero
 from pricedesk.operators.joins import look_up
+from pricedesk.operators.partitions import tasks_for
 from pricedesk.plans.promotions.calendar import promoted_days
 from pricedesk.plans.promotions.spells import BASELINE_DAYS, SPELL, product_days, spells
 from pricedesk.plans.sales.lines import counted_lines
@@ -42,44 +43,44 @@ def _normal_rates(days: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
-def _with_circle(
-    spell_days: DataFrame, circle: str, key: str, members: DataFrame, days: DataFrame
-) -> DataFrame:
-    """Add what the unpromoted ``members`` sharing ``key`` sold that day, and would normally sell.
+def _circle(
+    circle: str, key: str, members: DataFrame, days: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The normal rate of all ``members`` sharing ``key``, and per day what the unpromoted sold.
 
     ``members`` has ``key``, ``member``, its normal ``rate`` and the ``units`` one of it stands
     for. They are summed per day before they meet a spell, so products are never paired up.
     """
     promoted, normal = F.col("promoted"), F.col("rate") * F.col("units")
-    whole = members.groupBy(key).agg(F.sum(normal).alias("whole_rate"))
+    whole = members.groupBy(key).agg(F.sum(normal).alias(f"{circle}_rate"))
     daily = (
         days.withColumnRenamed("sku", "member")
         .join(members, "member")
         .groupBy(key, "day")
         .agg(
             F.sum(F.when(~promoted, F.col("quantity") * F.col("units"))).alias(f"{circle}_sold"),
-            F.sum(F.when(promoted, normal)).alias("promoted_rate"),
+            F.sum(F.when(promoted, normal)).alias(f"{circle}_promoted_rate"),
             F.count_if(promoted).alias(f"{circle}_promoted"),
         )
     )
-    resting_rate = F.col("whole_rate") - F.coalesce("promoted_rate", F.lit(0))
-    return (
-        spell_days.transform(look_up, whole, [key])
-        .transform(look_up, daily, [key, "day"])
-        .withColumn(f"{circle}_normal", resting_rate * F.col("orders"))
-        .drop("whole_rate", "promoted_rate")
-    )
+    return whole, daily
+
 
+def _with_normal_sales(spell_days: DataFrame, circle: str) -> DataFrame:
+    """Turn the rates of a ``_circle`` into what its unpromoted members would normally sell."""
+    whole, promoted = f"{circle}_rate", f"{circle}_promoted_rate"
+    normal = (F.col(whole) - F.coalesce(promoted, F.lit(0))) * F.col("orders")
+    return spell_days.withColumn(f"{circle}_normal", normal).drop(whole, promoted)
 
-def _without_own_share(spell_days: DataFrame, siblings: DataFrame) -> DataFrame:
+
+def _without_own_share(spell_days: DataFrame) -> DataFrame:
     """Take the product itself out of its family's figures, where it is counted in them."""
-    own_rates = siblings.select(F.col("member").alias("sku"), "rate")
     counted = F.isnotnull("rate") & ~F.col("promoted")
 
     def without(figure: str, own: Column) -> Column:
         return F.col(figure) - F.coalesce(F.when(counted, own), F.lit(0))
 
-    return spell_days.join(own_rates, "sku", "left").withColumns(
+    return spell_days.withColumns(
         {
             "family_sold": without("family_sold", F.col("quantity")),
             "family_normal": without("family_normal", F.col("rate") * F.col("orders")),
@@ -108,6 +109,7 @@ def _spell_days(
     """Each spell's days with its baseline and aftermath, as far as they lie within the input.
 
     ``traffic`` has the ``orders`` of each ``day``, or another measure of how busy it was.
+    Whatever holds for a whole spell is looked up before the spell is opened into its many days.
     """
     promoted = materialize(promoted_days(sources.promo_calendar, settings))
     days, traffic = materialize(product_days(sales, promoted)), materialize(traffic)
@@ -128,18 +130,32 @@ def _spell_days(
     last_day = F.least(F.col("end_day") + AFTERMATH_DAYS, F.lit(settings.run_date))
     first_day = F.greatest(F.col("start_day") - BASELINE_DAYS, F.lit(settings.input_start))
     campaigns = promoted.select("sku", "promo_day", "campaign").toDF("sku", "day", "day_campaign")
-    return (
+    family_rates, family_days = _circle("family", "product_family", siblings, days)
+    pack_rates, pack_days = _circle("packs", "sku", look_up(packs, rates, ["member"]), days)
+    rated = materialize(
         spells(promoted)
         .where(F.col("start_day") <= settings.run_date)
         .where(F.col("end_day") >= settings.input_start)
         .join(families, "sku", "left")
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .join(days.join(campaigns, ["sku", "day"], "left"), ["sku", "day"], "left")
+        .join(siblings.select(F.col("member").alias("sku"), "rate"), "sku", "left")
+        .join(pack_rates, "sku", "left")
+        .transform(look_up, family_rates, ["product_family"])
+    )
+    rows = rated.agg(sum_or_zero(F.datediff(last_day, first_day) + 1, "long")).first()[0]
+    tasks = tasks_for(sources.spark, rows)
+    return (
+        rated.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .repartition(tasks, "sku", "day")
+        .join(days, ["sku", "day"], "left")
+        .join(campaigns, ["sku", "day"], "left")
+        .join(pack_days, ["sku", "day"], "left")
         .fillna({"promoted": False})
+        .transform(look_up, family_days, ["product_family", "day"])
         .transform(look_up, traffic, ["day"])
-        .transform(_with_circle, "family", "product_family", siblings, days)
-        .transform(_without_own_share, siblings)
-        .transform(_with_circle, "packs", "sku", look_up(packs, rates, ["member"]), days)
+        .transform(_with_normal_sales, "family")
+        .transform(_without_own_share)
+        .transform(_with_normal_sales, "packs")
+        .repartition(tasks, "sku", "start_day")
     )
 
 

@@ -143,3 +143,8 @@ def test_the_lines_of_best_sellers_are_enriched_like_all_others(spark, messy_dir
     with mock.patch("pricedesk.plans.sales.enrichment.ROWS_PER_TASK", 20):
         lines = JOBS["enriched_order_lines"](spark, messy_dir)
     assert_same_table(lines.toArrow(), run_sql(messy_dir, spec_sql("enriched_order_lines")))
+
+
+def test_a_spell_is_opened_into_days_after_the_lookups_that_hold_for_all_of_it(spark, shop_dir):
+    plan = plan_of(JOBS["store_campaign_net_uplift"](spark, shop_dir))
+    assert plan[: plan.index("Generate explode(sequence")].count("Exchange") <= 5
