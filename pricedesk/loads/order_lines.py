@@ -29,6 +29,16 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=month_start("created_at"))
 
 
+def _with_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct line and its ``copies``. Only lines that share an id are compared in full."""
+    ids = lines.groupBy(F.col("line_id").alias("repeated_id")).count()
+    repeated = materialize(ids.where(F.col("count") > 1).drop("count"))
+    same_id = F.col("line_id").eqNullSafe(F.col("repeated_id"))
+    alone = lines.join(repeated, same_id, "left_anti").withColumn("copies", F.lit(1))
+    others = lines.join(repeated, same_id, "left_semi").groupBy(*lines.columns)
+    return alone.unionByName(others.agg(F.count("*").alias("copies")))
+
+
 def classify_lines(sources: Sources) -> DataFrame:
     """Each distinct line with the number of its ``copies`` and the ``outcome`` of the first."""
     lines = sources.order_lines
@@ -42,7 +52,7 @@ def classify_lines(sources: Sources) -> DataFrame:
         .when(F.isnull("known"), "unknown_sku")
         .otherwise(ACCEPTED)
     )
-    counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    counted = _with_copies(lines)
     looked_up = look_up(counted, known.distinct().withColumn("known", F.lit(True)), ["sku"])
     return looked_up.select(*counted.columns, outcome.alias("outcome"))
 

@@ -148,3 +148,13 @@ def test_the_lines_of_best_sellers_are_enriched_like_all_others(spark, messy_dir
 def test_a_spell_is_opened_into_days_after_the_lookups_that_hold_for_all_of_it(spark, shop_dir):
     plan = plan_of(JOBS["store_campaign_net_uplift"](spark, shop_dir))
     assert plan[: plan.index("Generate explode(sequence")].count("Exchange") <= 5
+
+
+def test_only_lines_that_share_an_id_are_shuffled_whole(spark, folder_with, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    lines = [line("a", DAYS[0], 1, 5) for _ in range(LINES)]
+    nameless = {**lines[2], "line_id": None}
+    lines += [lines[0], {**lines[1], "quantity": 2}, nameless, nameless]
+    classified = classify_lines(Sources.from_folder(spark, folder_with(order_lines=lines)))
+    assert rows_shuffled(classified) == 4
+    assert sorted(row.copies for row in classified.collect()) == [1] * LINES + [2, 2]
