@@ -65,6 +65,7 @@ def shop_dir(tmp_path_factory) -> str:
         ("implausible_competitor_prices", 1),
         ("simulated_list_prices", 1),
         ("allocation_reconciliation", 3),
+        ("market_price_position", 2),
     ],
 )
 def test_lookups_and_windows_share_one_shuffle_of_the_sales(spark, shop_dir, job, times):
