@@ -5,9 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.sources.scratch import defining_views
+
+# So many keys with a few values each take up a few hundred MB in an executor.
+MOST_BROADCAST_ROWS = 2_000_000
+
 _BIN_DAYS = 32
 
 
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow table, by its count, can be sent to every executor to spare a shuffle.
+
+    Never in a session that has broadcasts switched off, nor in a view, whose tables may yet grow.
+    """
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if threshold.startswith("-") or defining_views():
+        return False
+    return table.count() <= MOST_BROADCAST_ROWS
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on ``keys`` that may be hot in ``rows``.
 

@@ -98,14 +98,11 @@ def price_comparison_report(
         stock, matrix = product_days(spark, data_dir, settings, bucket_dir)
         sources = sources.replace(supply_stock=stock)
 
-    def checked_folder() -> str:
-        folder = _folder(spark, data_dir, settings, output_dir)
-        enforce_source_keys(sources, settings, folder)
-        return folder
-
+    sources.require(*REPORT_SOURCES)
+    folder = _folder(spark, data_dir, settings, output_dir)
+    enforce_source_keys(sources, settings, folder)
     with scratch_scope(spark):
-        build = partial(full_report, sources, settings, quirks, matrix)
-        rows, folder = run_together(spark, build, checked_folder)
+        rows = full_report(sources, settings, quirks, matrix)
         name = REPORT if quirks == NO_QUIRKS else LEGACY_REPORT
         published = publish(rows, folder, name, dealt=True)
     return without_dashboard_columns(published)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.dates import month_start
 from pricedesk.functions.money import AMOUNT, COST, UNITS, cents, divide_to_cents
 from pricedesk.operators.joins import look_up
 from pricedesk.operators.partitions import tasks_for
@@ -14,6 +15,7 @@ from pricedesk.plans.sales.enrichment import (
     SALES_SOURCES,
     VARIANT,
     enrich_by_product,
+    narrowed_to,
     sold_singly,
     spans_many_days,
     with_cost_and_promotion,
@@ -21,8 +23,9 @@ from pricedesk.plans.sales.enrichment import (
     with_products,
     with_stock,
     with_units,
+    without_unused_texts,
 )
-from pricedesk.plans.sales.lines import sold_lines, with_customer_cluster
+from pricedesk.plans.sales.lines import sold_lines, with_cluster_in_place
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
 from pricedesk.sources.scratch import defining_views, materialize
@@ -73,18 +76,19 @@ def daily_sales(
     summed = materialize(with_pack_mark(_summed_lines(sources, settings), sources.pack_components))
     variants = materialize(with_products(summed.select(*VARIANT).distinct(), sources))
 
-    def expand(sums: DataFrame) -> DataFrame:
-        promoted = with_cost_and_promotion(sums, sources, settings, whole_offer_prices)
+    def expand(sums: DataFrame, lookups: Sources) -> DataFrame:
+        promoted = with_cost_and_promotion(sums, lookups, settings, whole_offer_prices)
         return look_up(promoted, variants, VARIANT)
 
     sprawls, split, tasks = _sprawls(variants, settings), False, None
     if sprawls or by_day or spans_many_days(settings):
-        expanded = expand(summed)
+        expanded = expand(summed, sources)
     else:
         # A view's sums are not stored, and counting the lines behind them takes no shuffle.
         counted = sold_lines(sources.order_lines, settings) if defining_views() else summed
         tasks = tasks_for(sources.spark, counted.count())
-        singles, packed = summed.where(sold_singly()), expand(summed.where(~sold_singly()))
+        singles, packed = summed.where(sold_singly()), summed.where(~sold_singly())
+        packed = expand(packed, narrowed_to(packed, sources))
         expanded = enrich_by_product(singles, packed, tasks, sources, settings, whole_offer_prices)
     enriched = with_stock(with_units(expanded), sources.supply_stock, settings, bool(tasks))
     if sprawls:
@@ -111,10 +115,12 @@ def daily_sales(
 
 def _summed_lines(sources: Sources, settings: Settings) -> DataFrame:
     amounts = ("quantity", "revenue", "gross_value", "net_value")
+    lines = without_unused_texts(sold_lines(sources.order_lines, settings), sources)
     return (
-        with_customer_cluster(sold_lines(sources.order_lines, settings), sources.leader_tiers)
-        .groupBy(*VARIANT, "order_day", "order_month", "facility", "customer_cluster")
+        with_cluster_in_place(lines, sources.leader_tiers)
+        .groupBy(*VARIANT, "order_day", "facility", "customer_cluster")
         .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumn("order_month", month_start("order_day"))
     )
 
 

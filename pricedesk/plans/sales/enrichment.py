@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import on_days
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
-from pricedesk.operators.joins import look_up
+from pricedesk.operators.joins import look_up, may_broadcast
 from pricedesk.operators.partitions import ROWS_PER_TASK, overwrite_from, same_day, tasks_for
 from pricedesk.plans.costs.validity import cost_periods, line_cost, with_unit_costs
 from pricedesk.plans.promotions.calendar import effective_promotions
@@ -77,6 +77,31 @@ def with_products(lines: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
+def _described_skus(sources: Sources) -> DataFrame:
+    """Each ``sold_sku`` for all of whose products the master has a category and a description."""
+    complete = F.every(F.isnotnull("category") & F.isnotnull("description")).alias("complete")
+    products = sources.product_master.groupBy("sku").agg(complete).where("complete").select("sku")
+    packs = sources.pack_components.select("pack_sku", F.col("component_sku").alias("sku"))
+    with_gaps = packs.join(products, "sku", "left_anti").select("pack_sku")
+    return products.union(packs.select("pack_sku")).subtract(with_gaps).toDF("sold_sku")
+
+
+def without_unused_texts(lines: DataFrame, sources: Sources) -> DataFrame:
+    """Blank what the shop showed where ``with_products`` has no gap to fill with it.
+
+    Those texts are most of a line's size. They stay if blanking them would itself take a shuffle.
+    """
+    described = _described_skus(sources).withColumn("_described", F.lit(True))
+    if not may_broadcast(described):
+        return lines
+    texts = ("shop_category", "shop_description")
+    return (
+        lines.join(F.broadcast(described), "sold_sku", "left")
+        .withColumns({name: F.when(F.isnull("_described"), F.col(name)) for name in texts})
+        .drop("_described")
+    )
+
+
 def with_units(expanded: DataFrame) -> DataFrame:
     """Add the component's ``units``, and give ``revenue`` the type of an amount."""
     units = F.col("quantity").cast(QUANTITY_FACTOR) * F.col("units_each")
@@ -107,9 +132,22 @@ def with_cost_and_promotion(
     )
 
 
+def narrowed_to(lines: DataFrame, sources: Sources) -> Sources:
+    """The sources with only the costs and promotions that ``lines`` can find, if those are few."""
+    skus = lines.select(F.explode(F.array("sold_sku", "item_pack_sku")).alias("sku")).distinct()
+    if not may_broadcast(skus):
+        return sources
+    return sources.replace(
+        cost_changes=sources.cost_changes.join(F.broadcast(skus), "sku", "left_semi"),
+        promo_calendar=sources.promo_calendar.join(F.broadcast(skus), "sku", "left_semi"),
+    )
+
+
 def with_pack_mark(lines: DataFrame, pack_components: DataFrame) -> DataFrame:
     """Add ``sold_as_pack``: whether ``sold_sku`` has components."""
     packs = pack_components.selectExpr("pack_sku AS sold_sku", "true AS sold_as_pack").distinct()
+    if may_broadcast(packs):
+        packs = F.broadcast(packs)
     return lines.join(packs, "sold_sku", "left").fillna({"sold_as_pack": False})
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import month_start, on_days
 from pricedesk.functions.money import PRICE, divide_to_cents
+from pricedesk.operators.joins import may_broadcast
 from pricedesk.settings import Settings
 from pricedesk.sources.reader import read_source
 
@@ -81,17 +82,40 @@ def offered_sku() -> Column:
     return F.coalesce("item_pack_sku", "sold_sku")
 
 
-def with_customer_cluster(rows: DataFrame, leader_tiers: DataFrame) -> DataFrame:
-    """Add ``customer_cluster`` from the tier that ``leader_id`` had in ``order_month``."""
-    wholesalers = leader_tiers.where(F.col("tier").startswith(WHOLESALE_TIER)).select(
+def _wholesale_months(leader_tiers: DataFrame) -> DataFrame:
+    return leader_tiers.where(F.col("tier").startswith(WHOLESALE_TIER)).select(
         "leader_id",
         F.col("calendar_month").alias("order_month"),
         F.lit(WHOLESALE).alias("customer_cluster"),
     )
-    joined = rows.join(wholesalers, ["leader_id", "order_month"], "left")
+
+
+def with_customer_cluster(rows: DataFrame, leader_tiers: DataFrame) -> DataFrame:
+    """Add ``customer_cluster`` from the tier that ``leader_id`` had in ``order_month``."""
+    joined = rows.join(_wholesale_months(leader_tiers), ["leader_id", "order_month"], "left")
     return joined.fillna({"customer_cluster": RETAIL})
 
 
+def with_cluster_in_place(rows: DataFrame, leader_tiers: DataFrame) -> DataFrame:
+    """``with_customer_cluster`` without shuffling ``rows``, unless wholesalers are too many."""
+    months = F.col("_months")
+    wholesalers = (
+        _wholesale_months(leader_tiers)
+        .groupBy("leader_id")
+        .agg(F.collect_list("order_month").alias("_months"))
+    )
+    if not may_broadcast(wholesalers):
+        return with_customer_cluster(rows, leader_tiers)
+    # As in the join by leader and month, a repeated tier repeats the row.
+    tiers = F.size(months) - F.size(F.array_remove(months, F.col("order_month")))
+    return (
+        rows.join(F.broadcast(wholesalers), "leader_id", "left")
+        .withColumn("customer_cluster", F.explode_outer(F.array_repeat(F.lit(WHOLESALE), tiers)))
+        .drop("_months")
+        .fillna({"customer_cluster": RETAIL})
+    )
+
+
 def order_lines_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A few raw order lines, to see what the source looks like."""
     return read_source(spark, data_dir, "order_lines").limit(rows)
