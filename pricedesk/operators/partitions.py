@@ -1,9 +1,10 @@
 """Shuffling rows once, into tasks of bounded size, and joining other tables to them there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Even of the report, whose rows are the widest, so many can be sorted in a few hundred MB.
 ROWS_PER_TASK = 150_000
@@ -11,6 +12,11 @@ ROWS_PER_TASK = 150_000
 # Once every core has a task, more of them pay off only if each gets this many rows.
 _FEWEST_ROWS_PER_TASK = 5_000
 
+# Spark keeps a decimal of up to this many digits in eight bytes, and a wider one in 24.
+_NARROW_DIGITS = 18
+
+Shuffle = Callable[[DataFrame], DataFrame]
+
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -22,12 +28,32 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(min(_shuffle_partitions(spark), worthwhile), -(-rows // ROWS_PER_TASK))
 
 
+def _compactly(rows: DataFrame, keys: Sequence[str], shuffle: Shuffle) -> DataFrame:
+    """``shuffle`` rows by ``keys`` in a form that compresses better, and restore them afterwards.
+
+    Wide decimals travel as narrow ones. The rare value that does not fit travels as exact text.
+    """
+    packed, spare, restored = {}, {}, {}
+    for field in rows.schema:
+        name, kind = field.name, field.dataType
+        wide = isinstance(kind, DecimalType) and kind.scale < _NARROW_DIGITS < kind.precision
+        if wide and name not in keys:
+            packed[name] = F.col(name).try_cast(DecimalType(_NARROW_DIGITS, kind.scale))
+            spare[f"_wide_{name}"] = F.when(packed[name].isNull(), F.col(name).cast("string"))
+            restored[name] = F.coalesce(F.col(name).cast(kind), F.col(f"_wide_{name}").cast(kind))
+    return shuffle(rows.withColumns(packed | spare)).withColumns(restored).drop(*spare)
+
+
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``orderBy`` in ranges that can be sorted in memory. ``rows`` should be cheap to count."""
     tasks = tasks_for(rows.sparkSession, rows.count())
-    if tasks <= _shuffle_partitions(rows.sparkSession):
-        return rows.orderBy(*order)
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def sort(packed: DataFrame) -> DataFrame:
+        if tasks <= _shuffle_partitions(rows.sparkSession):
+            return packed.orderBy(*order)
+        return packed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    return _compactly(rows, order, sort)
 
 
 def same_day(day: str, other: str, in_place: bool) -> Column:

@@ -1,6 +1,7 @@
 """What sales carry through their shuffles once Spark takes no lookup table for small by itself."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pricedesk import Settings, Sources
 from pricedesk.catalog import JOBS
+from pricedesk.operators.partitions import in_order
 from pricedesk.plans.sales.daily import daily_sales
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.effort import plan_of, plans_written, rows_shuffled
-from tests.support.tables import component, line, promotion, write_sources
+from tests.support.tables import component, frame, line, promotion, write_sources
 
 DAY = date(2022, 1, 1)
 LINES = 1000
@@ -50,6 +52,7 @@ def busy_day(tmp_path_factory) -> str:
     "job",
     [
         "report_publish_gate",
+        "price_comparison_report",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
@@ -119,3 +122,16 @@ def test_nothing_is_built_from_a_delivery_that_is_refused(spark, folder_with, tm
         refused = JOBS["report_publish_gate"](spark, data_dir, output_dir=str(tmp_path))
     assert rows_of(refused, "source_table", "key_1", "copies") == [("product_master", "a", 2)]
     assert len(plans) == 1
+
+
+def test_amounts_are_put_in_order_as_narrow_decimals_and_lose_no_digit(spark):
+    amounts = [None, "0.00", "-1.25", "9" * 16 + ".99", "1" + "0" * 16, "-" + "9" * 26 + ".99"]
+    expected = [(n, amount and Decimal(amount)) for n, amount in enumerate(amounts)]
+    rows = frame(spark, expected[::-1], "n int, amount decimal(28,2)")
+    ordered = in_order(rows, ["n"])
+    assert ordered.schema == rows.schema
+    assert list(map(tuple, ordered.collect())) == expected
+    step = ordered._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert "decimal(28" not in step.schema().catalogString()
