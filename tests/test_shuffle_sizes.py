@@ -56,6 +56,7 @@ def busy_day(tmp_path_factory) -> str:
         "cart_price_quotes",
         "report_sku_lookup",
         "price_cost_lookback",
+        "campaign_performance",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
