@@ -57,6 +57,7 @@ def busy_day(tmp_path_factory) -> str:
         "report_sku_lookup",
         "price_cost_lookback",
         "campaign_performance",
+        "daily_sku_sales",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
