@@ -58,6 +58,7 @@ def busy_day(tmp_path_factory) -> str:
         "price_cost_lookback",
         "campaign_performance",
         "daily_sku_sales",
+        "weekly_price_cost_inflation",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
