@@ -61,6 +61,7 @@ def busy_day(tmp_path_factory) -> str:
         "weekly_price_cost_inflation",
         "pack_revenue_allocation",
         "simulated_list_prices",
+        "allocation_reconciliation",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
