@@ -25,6 +25,8 @@ def site_prices(links: DataFrame, scrapes: DataFrame, kinds: Sequence[str]) -> D
         scrapes.groupBy("site", page, F.col("effective_day").alias("order_day"))
         .agg(*(F.max(f"{kind}_price").alias(kind) for kind in kinds))
         .join(links.select("sku", page).distinct(), "page")
+        # One shuffle serves both this grouping and the join with our prices.
+        .repartition("sku", "order_day")
         .groupBy("sku", "order_day", "site")
         .agg(*(F.max(kind).alias(kind) for kind in kinds))
     )

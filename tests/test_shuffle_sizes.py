@@ -1,5 +1,6 @@
 """What sales carry through their shuffles once Spark takes no lookup table for small by itself."""
 
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 from unittest import mock
@@ -62,6 +63,7 @@ def busy_day(tmp_path_factory) -> str:
         "pack_revenue_allocation",
         "simulated_list_prices",
         "allocation_reconciliation",
+        "market_price_position",
     ],
 )
 def test_order_lines_are_summed_before_their_first_shuffle(spark, busy_day, job):
@@ -144,3 +146,8 @@ def test_amounts_are_put_in_order_as_narrow_decimals_and_lose_no_digit(spark):
     while step.nodeName() != "Exchange":
         step = step.children().head()
     assert "decimal(28" not in step.schema().catalogString()
+
+
+def test_competitors_prices_are_grouped_and_ranked_on_one_shuffle(spark, busy_day):
+    plan = plan_of(JOBS["market_price_position"](spark, busy_day))
+    assert len(re.findall(r"hashpartitioning\(sku#\d+, order_day", plan)) == 2
