@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from pricedesk.sources.scratch import defining_views
+
 # Even of the report, whose rows are the widest, so many can be sorted in a few hundred MB.
 ROWS_PER_TASK = 150_000
 
@@ -28,6 +30,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(min(_shuffle_partitions(spark), worthwhile), -(-rows // ROWS_PER_TASK))
 
 
+def dealt_if_even(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Shuffle ``rows`` by ``key``, so that later groupings, windows and joins on it need not.
+
+    If that would overfill a task, they are left to those steps, which reduce a hot key before they
+    shuffle it. So are the rows of a view, whose tables may yet grow.
+    """
+    if defining_views():
+        return rows
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(tasks))).count()
+    even = sizes.where(F.col("count") > 2 * ROWS_PER_TASK).isEmpty()
+    return rows.repartition(tasks, key) if even else rows
+
+
 def _compactly(rows: DataFrame, keys: Sequence[str], shuffle: Shuffle) -> DataFrame:
     """``shuffle`` rows by ``keys`` in a form that compresses better, and restore them afterwards.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.text import without_trailing_slashes
+from pricedesk.operators.partitions import dealt_if_even, tasks_for
 from pricedesk.plans.competitors.matches import best_matches
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources
@@ -55,22 +56,30 @@ def all_links(sources: Sources, settings: Settings) -> DataFrame:
     return hand_kept_links(sources).unionByName(matched_links(sources, settings))
 
 
-def price_matrix(links: DataFrame, scrapes: DataFrame, settings: Settings) -> DataFrame:
+def price_matrix(
+    links: DataFrame, scrapes: DataFrame, settings: Settings, by_page: bool = False
+) -> DataFrame:
     """Per product and scraped day, the highest of each price over the product's links.
 
     A link without scrapes gives its product a row with a null day. Both sides are made unique
     before the join, so a much-scraped page never multiplies a much-repeated link.
+    ``by_page`` counts all ``scrapes`` now, to group and join them on one shuffle instead of two.
     """
     prices = [f"{kind}_price" for kind in settings.price_kinds]
-    link, page = F.col("product_link"), F.col("page")
-    page_days = (
-        scrapes.where(F.col("site").isin(settings.competitor_codes))
-        .groupBy("site", link.alias("page"), "effective_day")
-        .agg(*(F.max(price).alias(price) for price in prices))
+    link, stem = F.col("product_link"), without_trailing_slashes("product_link")
+    usable = scrapes.where(F.col("site").isin(settings.competitor_codes) & link.isNotNull())
+    slashes = F.octet_length(link) - F.octet_length(stem)
+    readings = usable.withColumns({"page_stem": stem, "page_slashes": slashes})
+    if by_page:
+        tasks = tasks_for(scrapes.sparkSession, usable.count())
+        readings = dealt_if_even(readings, "page_stem", tasks)
+    page_days = readings.groupBy("site", "page_stem", "page_slashes", "effective_day").agg(
+        *(F.max(price).alias(price) for price in prices)
     )
+    page = F.concat("page_stem", F.repeat(F.lit("/"), F.col("page_slashes")))
     # Both spellings share one join key; the second condition picks the exact one.
     leads_to_page = [
-        without_trailing_slashes("product_link") == without_trailing_slashes("page"),
+        stem == F.col("page_stem"),
         link == F.when(F.col("hand_kept"), hand_kept_spelling(page, settings)).otherwise(page),
     ]
     cells = [
@@ -92,9 +101,9 @@ def curated_matrix(sources: Sources, settings: Settings) -> DataFrame:
     return price_matrix(hand_kept_links(sources), sources.competitor_scrapes, settings)
 
 
-def merged_matrix(sources: Sources, settings: Settings) -> DataFrame:
+def merged_matrix(sources: Sources, settings: Settings, by_page: bool = False) -> DataFrame:
     """The price matrix of hand-kept links and name matches together, in one pass over scrapes."""
-    return price_matrix(all_links(sources, settings), sources.competitor_scrapes, settings)
+    return price_matrix(all_links(sources, settings), sources.competitor_scrapes, settings, by_page)
 
 
 def curated_price_matrix(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.concurrency import run_together
-from pricedesk.functions.dates import month_start
+from pricedesk.functions.dates import month_start, on_days
 from pricedesk.operators.joins import look_up
 from pricedesk.plans.competitors.comparison import comparison_columns, with_competitor_prices
 from pricedesk.plans.competitors.matrix import curated_matrix, merged_matrix
@@ -102,6 +102,12 @@ def _reported_prices(matrix: DataFrame, settings: Settings) -> DataFrame:
     return matrix.where(F.col("effective_day") >= settings.report_start)
 
 
+def _reported_matrix(sources: Sources, settings: Settings) -> DataFrame:
+    in_input = sources.competitor_scrapes.where(on_days("effective_day", *settings.input_days))
+    narrowed = sources.replace(competitor_scrapes=_reported_prices(in_input, settings))
+    return merged_matrix(narrowed, settings, by_page=True)
+
+
 def _filed(rows: DataFrame, sales: DailySales) -> DataFrame:
     """Rows made from ``sales`` with each product's months kept together, ready to be written."""
     if sales.by_product:
@@ -129,7 +135,7 @@ def full_report(
         return daily._replace(rows=with_price_history(allocated, daily.split))
 
     def matrix() -> DataFrame:
-        prices = merged_matrix(sources, settings) if stored_matrix is None else stored_matrix
+        prices = _reported_matrix(sources, settings) if stored_matrix is None else stored_matrix
         prices = _reported_prices(prices, settings)
         swapped = {"b_card_price": F.col("a_card_price")}
         return prices.withColumns(swapped) if quirks.b_card_from_a else prices
