@@ -11,6 +11,7 @@ from pricedesk import Settings, Sources
 from pricedesk.operators.partitions import dealt_if_even
 from pricedesk.plans.competitors.matrix import merged_matrix
 from pricedesk.plans.report.build import full_report
+from pricedesk.sources.constraints import RepeatedKeysError, enforce_source_keys
 from tests.support.compare import rows_of
 from tests.support.effort import rows_shuffled
 from tests.support.tables import curated, line, scrape
@@ -31,6 +32,10 @@ def nothing_looks_small(configure):
     )
 
 
+def stock(sku: str | None, day: date | None, **columns) -> dict:
+    return {"sku": sku, "calendar_date": day, "facility": "LIMA", **columns}
+
+
 def test_the_report_shuffles_scrapes_once(spark, folder_with):
     data_dir = folder_with(
         order_lines=[line("a", DAYS[-1], 1, 5)],
@@ -62,3 +67,25 @@ def test_a_hot_key_is_not_dealt_to_one_task(spark):
     with mock.patch("pricedesk.operators.partitions.ROWS_PER_TASK", 50):
         assert largest_task(spark.range(ROWS, numPartitions=1).toDF("key")) <= 100
         assert largest_task(spark.range(ROWS, numPartitions=10).selectExpr("id % 2 key")) <= 100
+
+
+def test_sound_stock_is_checked_without_shuffling_every_day(spark, folder_with, tmp_path):
+    rows = [stock(sku, day) for sku in SKUS for day in [*DAYS, None]]
+    sources = Sources.from_folder(spark, folder_with(supply_stock=rows))
+    shuffled = []
+
+    def measure(checked: DataFrame) -> bool:
+        shuffled.append(rows_shuffled(checked))
+        return not checked.collect()
+
+    with mock.patch.object(type(sources.supply_stock), "isEmpty", measure):
+        enforce_source_keys(sources, Settings(), str(tmp_path))
+    assert 0 < sum(shuffled) < ROWS / 10
+
+
+@pytest.mark.parametrize("key", [("a", date(1969, 12, 31)), ("a", None), (None, DAYS[0])])
+def test_repeated_stock_is_refused_whatever_its_key(spark, folder_with, tmp_path, key):
+    rows = [stock(*key, abc_class="A"), stock(*key, abc_class="B"), stock("a", DAYS[1])]
+    sources = Sources.from_folder(spark, folder_with(supply_stock=rows))
+    with pytest.raises(RepeatedKeysError, match="1 in supply_stock"):
+        enforce_source_keys(sources, Settings(), str(tmp_path), ["supply_stock"])
