@@ -1,6 +1,6 @@
 """Daily rows folded into sets of days, for tables whose other values seldom change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A set has one bit of a long for each day of its span.
@@ -19,3 +19,9 @@ def as_day_sets(rows: DataFrame, day: str) -> DataFrame:
 def has_repeats(day_sets: DataFrame) -> bool:
     """Whether any row went into ``as_day_sets`` more than once. Nulls equal each other."""
     return not day_sets.where("_repeats").isEmpty()
+
+
+def in_day_set(day: str) -> Column:
+    """The join condition that a row of ``as_day_sets`` holds ``day``. It adds no join key."""
+    place = F.unix_date(day) - F.col("_first_day")
+    return F.when(place.between(0, _SPAN_DAYS - 1), F.bit_get("_days", place)) == 1

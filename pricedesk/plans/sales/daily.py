@@ -19,6 +19,7 @@ from pricedesk.plans.sales.enrichment import (
     sold_singly,
     spans_many_days,
     with_cost_and_promotion,
+    with_folded_stock,
     with_pack_mark,
     with_products,
     with_stock,
@@ -90,7 +91,8 @@ def daily_sales(
         singles, packed = summed.where(sold_singly()), summed.where(~sold_singly())
         packed = expand(packed, narrowed_to(packed, sources))
         expanded = enrich_by_product(singles, packed, tasks, sources, settings, whole_offer_prices)
-    enriched = with_stock(with_units(expanded), sources.supply_stock, settings, bool(tasks))
+    add_stock = with_folded_stock if tasks else with_stock
+    enriched = add_stock(with_units(expanded), sources.supply_stock, settings)
     if sprawls:
         # The master's spelling replaces the shop's, which may merge most of the variants.
         split = _sprawls(variants.drop("shop_category", "shop_description").distinct(), settings)

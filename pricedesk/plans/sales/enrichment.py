@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import on_days
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
+from pricedesk.operators.day_sets import as_day_sets, has_repeats, in_day_set
 from pricedesk.operators.joins import look_up, may_broadcast
 from pricedesk.operators.partitions import ROWS_PER_TASK, overwrite_from, same_day, tasks_for
 from pricedesk.plans.costs.validity import cost_periods, line_cost, with_unit_costs
@@ -16,6 +17,7 @@ from pricedesk.plans.promotions.calendar import effective_promotions
 from pricedesk.plans.sales.lines import offered_sku, sold_lines, with_customer_cluster
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources, empty_table
+from pricedesk.sources.scratch import defining_views, materialize
 
 # The campaign shown for sales outside any promotion.
 NO_CAMPAIGN = "sin_promo"
@@ -207,6 +209,16 @@ def enrich_by_product(
     )
 
 
+def _home_stock(supply_stock: DataFrame, settings: Settings) -> DataFrame:
+    at_home = F.col("facility") == settings.home_facility
+    return supply_stock.where(at_home & on_days("calendar_date", *settings.input_days)).select(
+        F.col("sku").alias("stock_sku"),
+        "calendar_date",
+        F.isnotnull("nbo").cast("int").alias("is_nbo"),
+        "abc_class",
+    )
+
+
 def with_stock(
     expanded: DataFrame, supply_stock: DataFrame, settings: Settings, in_place: bool = False
 ) -> DataFrame:
@@ -216,17 +228,29 @@ def with_stock(
     With ``in_place``, rows that are partitioned by ``sku`` are not shuffled.
     """
     at_home = F.col("facility") == settings.home_facility
-    stock = supply_stock.where(at_home & on_days("calendar_date", *settings.input_days)).select(
-        F.col("sku").alias("stock_sku"),
-        "calendar_date",
-        F.isnotnull("nbo").cast("int").alias("is_nbo"),
-        "abc_class",
-    )
+    stock = _home_stock(supply_stock, settings)
     stocked = F.expr("sku = stock_sku") & same_day("order_day", "calendar_date", in_place) & at_home
     joined = expanded.join(stock, stocked, "left").drop("stock_sku", "calendar_date")
     return joined.fillna({"is_nbo": 0})
 
 
+def with_folded_stock(
+    expanded: DataFrame, supply_stock: DataFrame, settings: Settings
+) -> DataFrame:
+    """``with_stock`` in place, with a product's days of equal attributes folded into a few rows.
+
+    A set of days cannot hold one twice, so stock that has repeated rows is joined day by day. So
+    is that of a view, which may yet get some.
+    """
+    folded = materialize(as_day_sets(_home_stock(supply_stock, settings), "calendar_date"))
+    if defining_views() or has_repeats(folded):
+        return with_stock(expanded, supply_stock, settings, in_place=True)
+    at_home = F.col("facility") == settings.home_facility
+    stocked = F.expr("sku = stock_sku") & in_day_set("order_day") & at_home
+    joined = expanded.join(folded, stocked, "left")
+    return joined.select(*expanded.columns, "is_nbo", "abc_class").fillna({"is_nbo": 0})
+
+
 def enriched_lines(sources: Sources, settings: Settings) -> DataFrame:
     """Every counted line, expanded and with all lookups.
 

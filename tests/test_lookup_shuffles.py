@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk import Settings, Sources
+from pricedesk.catalog import JOBS
 from pricedesk.operators.partitions import dealt_if_even
 from pricedesk.plans.competitors.matrix import merged_matrix
 from pricedesk.plans.report.build import full_report
@@ -89,3 +90,14 @@ def test_repeated_stock_is_refused_whatever_its_key(spark, folder_with, tmp_path
     sources = Sources.from_folder(spark, folder_with(supply_stock=rows))
     with pytest.raises(RepeatedKeysError, match="1 in supply_stock"):
         enforce_source_keys(sources, Settings(), str(tmp_path), ["supply_stock"])
+
+
+def test_stock_reaches_the_sales_in_a_few_rows_per_product(spark, folder_with):
+    grades = {day: ("A", "B", None)[n % 3] for n, day in enumerate(DAYS) if n % 7}
+    rows = [stock(sku, day, abc_class="C") for sku in SKUS for day in DAYS]
+    rows += [stock("a", day, abc_class=grade, nbo="") for day, grade in grades.items()]
+    data_dir = folder_with(order_lines=[line("a", day, 1, 5) for day in DAYS], supply_stock=rows)
+    sales = JOBS["price_cost_lookback"](spark, data_dir)
+    assert rows_shuffled(sales) < len(DAYS) + ROWS / 10
+    found = sorted((row.order_day, row.is_nbo, row.abc_class) for row in sales.collect())
+    assert found == [(day, int(day in grades), grades.get(day)) for day in DAYS]
