@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.money import PRICE
+from pricedesk.operators.partitions import dealt_if_even
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import read_source
 
@@ -54,16 +55,22 @@ def first_entries(promo_calendar: DataFrame, settings: Settings) -> DataFrame:
 
 
 def effective_promotions(
-    promo_calendar: DataFrame, settings: Settings, whole_offer_prices: bool = False
+    promo_calendar: DataFrame,
+    settings: Settings,
+    whole_offer_prices: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per day and product, the campaign and regular price that hold at the home facility.
 
     Each is the hand-kept value if there is one, else the shop's. ``whole_offer_prices`` rounds
-    the shop's prices to whole amounts.
+    the shop's prices to whole amounts. ``tasks`` spares a shuffle where the result is joined to
+    rows that are partitioned by ``sku`` into so many parts.
     """
     home = settings.home
     state = F.when(F.col("feed") == "tracking", home.tracking_state).otherwise(home.offers_state)
     entries = usable_entries(promo_calendar, settings).where(F.col("state_code") == state)
+    if tasks:
+        entries = dealt_if_even(entries, "sku", tasks)
     offer_price = F.col("offers.regular_price")
     if whole_offer_prices:
         offer_price = F.round(offer_price).cast(PRICE)

@@ -111,9 +111,11 @@ def with_units(expanded: DataFrame) -> DataFrame:
     return expanded.withColumns({"units": units.cast(UNITS), "revenue": revenue.cast(AMOUNT)})
 
 
-def _promotions(sources: Sources, settings: Settings, whole_offer_prices: bool) -> DataFrame:
+def _promotions(
+    sources: Sources, settings: Settings, whole_offer_prices: bool, tasks: int | None = None
+) -> DataFrame:
     calendar = sources.promo_calendar.where(on_days("effective_at", *settings.input_days))
-    return effective_promotions(calendar, settings, whole_offer_prices)
+    return effective_promotions(calendar, settings, whole_offer_prices, tasks)
 
 
 def with_cost_and_promotion(
@@ -139,9 +141,14 @@ def narrowed_to(lines: DataFrame, sources: Sources) -> Sources:
     skus = lines.select(F.explode(F.array("sold_sku", "item_pack_sku")).alias("sku")).distinct()
     if not may_broadcast(skus):
         return sources
+
+    def found_by(table: DataFrame, sku: Column) -> DataFrame:
+        wanted = lines.select(sku.alias("sku")).distinct()
+        return table.join(F.broadcast(wanted), "sku", "left_semi")
+
     return sources.replace(
-        cost_changes=sources.cost_changes.join(F.broadcast(skus), "sku", "left_semi"),
-        promo_calendar=sources.promo_calendar.join(F.broadcast(skus), "sku", "left_semi"),
+        cost_changes=found_by(sources.cost_changes, F.col("sold_sku")),
+        promo_calendar=found_by(sources.promo_calendar, offered_sku()),
     )
 
 
@@ -192,7 +199,7 @@ def enrich_by_product(
         F.col("valid_to") >= settings.input_start
     )
     costed = F.col("order_day").between(F.col("valid_from"), F.col("valid_to"))
-    promotions = _promotions(sources, settings, whole_offer_prices).withColumn(
+    promotions = _promotions(sources, settings, whole_offer_prices, tasks).withColumn(
         "in_promo", F.isnotnull("campaign").cast("int")
     )
     at_home = F.col("facility") == settings.home_facility

@@ -15,7 +15,7 @@ from pricedesk.plans.report.build import full_report
 from pricedesk.sources.constraints import RepeatedKeysError, enforce_source_keys
 from tests.support.compare import rows_of
 from tests.support.effort import rows_shuffled
-from tests.support.tables import curated, line, scrape
+from tests.support.tables import curated, line, promotion, scrape
 
 DAYS = [date(2022, 1, 1) + timedelta(n) for n in range(100)]
 SKUS = [f"s{n}" for n in range(10)]
@@ -101,3 +101,16 @@ def test_stock_reaches_the_sales_in_a_few_rows_per_product(spark, folder_with):
     assert rows_shuffled(sales) < len(DAYS) + ROWS / 10
     found = sorted((row.order_day, row.is_nbo, row.abc_class) for row in sales.collect())
     assert found == [(day, int(day in grades), grades.get(day)) for day in DAYS]
+
+
+def test_promotions_are_shuffled_once_even_for_products_booked_out_of_packs(spark, folder_with):
+    booked = [line(sku, DAYS[-1], 1, 5, item_pack_sku="box") for sku in SKUS]
+    entries = [promotion(sku, day, 6) for sku in SKUS for day in DAYS]
+    data_dir = folder_with(
+        order_lines=[*booked, line("s0", DAYS[-1], 1, 5)],
+        promo_calendar=[*entries, promotion("box", DAYS[-1], 60, campaign="Boxes")],
+    )
+    campaigns = JOBS["campaign_performance"](spark, data_dir)
+    assert rows_shuffled(campaigns) < 1.2 * ROWS
+    found = {row.campaign: row.sku_count for row in campaigns.collect()}
+    assert found == {"Boxes": len(SKUS), "Sale": 1}
