@@ -59,6 +59,11 @@ def _compactly(rows: DataFrame, keys: Sequence[str], shuffle: Shuffle) -> DataFr
     return shuffle(rows.withColumns(packed | spare)).withColumns(restored).drop(*spare)
 
 
+def dealt_compactly(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``repartition`` for rows with sums, whose wide types would take up much of the shuffle."""
+    return _compactly(rows, keys, lambda packed: packed.repartition(tasks, *keys))
+
+
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``orderBy`` in ranges that can be sorted in memory. ``rows`` should be cheap to count."""
     tasks = tasks_for(rows.sparkSession, rows.count())

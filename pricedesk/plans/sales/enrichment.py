@@ -7,11 +7,17 @@ nothing but sums from a line, so they work on single lines and on pre-aggregated
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.dates import on_days
+from pricedesk.functions.dates import month_start, on_days
 from pricedesk.functions.money import AMOUNT, QUANTITY_FACTOR, UNITS
 from pricedesk.operators.day_sets import as_day_sets, has_repeats, in_day_set
 from pricedesk.operators.joins import look_up, may_broadcast
-from pricedesk.operators.partitions import ROWS_PER_TASK, overwrite_from, same_day, tasks_for
+from pricedesk.operators.partitions import (
+    ROWS_PER_TASK,
+    dealt_compactly,
+    overwrite_from,
+    same_day,
+    tasks_for,
+)
 from pricedesk.plans.costs.validity import cost_periods, line_cost, with_unit_costs
 from pricedesk.plans.promotions.calendar import effective_promotions
 from pricedesk.plans.sales.lines import offered_sku, sold_lines, with_customer_cluster
@@ -207,7 +213,9 @@ def enrich_by_product(
     return (
         singles.withColumns({**defaults, "_single": F.lit(True)})
         .unionByName(finished, allowMissingColumns=True)
-        .repartition(tasks, "sku")
+        .transform(dealt_compactly, tasks, "sku")
+        # The month is cheaper to work out again than to carry through the shuffle.
+        .withColumn("order_month", month_start("order_day"))
         .transform(overwrite_from, sources.product_master, "sku", single)
         .transform(overwrite_from, costs, "sku", single & costed)
         .transform(overwrite_from, promotions, "sku", single & promoted)

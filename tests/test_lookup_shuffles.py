@@ -1,6 +1,7 @@
 """How much of the lookup tables is shuffled when none of them is small."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -37,6 +38,17 @@ def stock(sku: str | None, day: date | None, **columns) -> dict:
     return {"sku": sku, "calendar_date": day, "facility": "LIMA", **columns}
 
 
+def shuffled_with(result: DataFrame, column: str) -> list[str]:
+    """The schemas of those shuffles that carry ``column``."""
+    steps, schemas = [result._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange" and column in list(step.schema().fieldNames()):
+            schemas.append(step.schema().catalogString())
+    return schemas
+
+
 def test_the_report_shuffles_scrapes_once(spark, folder_with):
     data_dir = folder_with(
         order_lines=[line("a", DAYS[-1], 1, 5)],
@@ -114,3 +126,12 @@ def test_promotions_are_shuffled_once_even_for_products_booked_out_of_packs(spar
     assert rows_shuffled(campaigns) < 1.2 * ROWS
     found = {row.campaign: row.sku_count for row in campaigns.collect()}
     assert found == {"Boxes": len(SKUS), "Sale": 1}
+
+
+def test_sums_go_to_their_product_as_narrow_decimals_and_lose_no_digit(spark, folder_with):
+    largest = Decimal("9" * 16 + ".99")
+    lines = [line("a", DAYS[0], 1000, largest) for _ in range(2)] + [line("b", DAYS[0], 1, 5)]
+    sales = JOBS["daily_sku_sales"](spark, folder_with(order_lines=lines))
+    (schema,) = shuffled_with(sales, "_single")
+    assert "decimal(28" not in schema and "order_month" not in schema
+    assert {row.sku: row.revenue for row in sales.collect()} == {"a": 2 * largest, "b": 5}
