@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions.money import COST, QUANTITY_FACTOR
 from pricedesk.operators.copies import repeat_rows
 from pricedesk.operators.joins import join_date_ranges
+from pricedesk.operators.partitions import dealt_if_even
 from pricedesk.plans.sales.lines import sold_lines
 from pricedesk.settings import DEFAULTS, Settings
 from pricedesk.sources.reader import Sources, read_source
@@ -63,9 +64,18 @@ def _deciding_records(records: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def cost_periods(cost_changes: DataFrame, settings: Settings) -> DataFrame:
-    """The intervals that cover at least one day. Those of one product never overlap."""
-    deciding = _deciding_records(_records(cost_changes, settings.home_facility), settings.run_date)
+def cost_periods(
+    cost_changes: DataFrame, settings: Settings, tasks: int | None = None
+) -> DataFrame:
+    """The intervals that cover at least one day. Those of one product never overlap.
+
+    ``tasks`` spares shuffles where they are joined to rows that are partitioned by ``sku`` into so
+    many parts.
+    """
+    records = _records(cost_changes, settings.home_facility)
+    if tasks:
+        records = dealt_if_even(records, "sku", tasks)
+    deciding = _deciding_records(records, settings.run_date)
     return deciding.where(F.col("valid_from") <= F.col("valid_to"))
 
 

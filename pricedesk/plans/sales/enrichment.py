@@ -201,7 +201,7 @@ def enrich_by_product(
         **dict.fromkeys(("pack_qty", "units_each"), F.lit(1)),
     }
     single = F.col("_single")
-    costs = cost_periods(sources.cost_changes, settings).where(
+    costs = cost_periods(sources.cost_changes, settings, tasks).where(
         F.col("valid_to") >= settings.input_start
     )
     costed = F.col("order_day").between(F.col("valid_from"), F.col("valid_to"))

@@ -16,7 +16,7 @@ from pricedesk.plans.report.build import full_report
 from pricedesk.sources.constraints import RepeatedKeysError, enforce_source_keys
 from tests.support.compare import rows_of
 from tests.support.effort import rows_shuffled
-from tests.support.tables import curated, line, promotion, scrape
+from tests.support.tables import cost, curated, line, promotion, scrape
 
 DAYS = [date(2022, 1, 1) + timedelta(n) for n in range(100)]
 SKUS = [f"s{n}" for n in range(10)]
@@ -135,3 +135,13 @@ def test_sums_go_to_their_product_as_narrow_decimals_and_lose_no_digit(spark, fo
     (schema,) = shuffled_with(sales, "_single")
     assert "decimal(28" not in schema and "order_month" not in schema
     assert {row.sku: row.revenue for row in sales.collect()} == {"a": 2 * largest, "b": 5}
+
+
+def test_the_cost_log_is_shuffled_once(spark, folder_with):
+    data_dir = folder_with(
+        order_lines=[line("s0", DAYS[n], 1, 500) for n in (90, 97)],
+        cost_changes=[cost(sku, day, n) for sku in SKUS for n, day in enumerate(DAYS)],
+    )
+    inflation = JOBS["weekly_price_cost_inflation"](spark, data_dir)
+    assert rows_shuffled(inflation) < 1.1 * ROWS
+    assert {row.metric: row.effect for row in inflation.collect()} == {"cost": 7, "price": 0}
