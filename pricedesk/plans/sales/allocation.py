@@ -19,6 +19,7 @@ from pricedesk.functions.money import (
     sum_or_zero,
     valued,
 )
+from pricedesk.operators.partitions import dealt_compactly
 from pricedesk.operators.totals import with_group_sums
 from pricedesk.plans.sales.daily import SALES_KEY, DailySales, daily_sales
 from pricedesk.plans.sales.lines import sold_lines
@@ -65,8 +66,10 @@ def _with_sale_sums(sales: DailySales, sums: dict[str, Column]) -> DataFrame:
     # Only a pack's sale spans several products, so only its rows leave their task and come back.
     # A union keeps the partitioning that its parts have in common.
     staying = with_group_sums(sales.rows.where(~packed), ["sku", *sale], sums, split=False)
-    moved = with_group_sums(sales.rows.where(packed), sale, sums, split=False)
-    return staying.unionByName(moved.repartition(sales.tasks, "sku"))
+    # A pack's month travels together, so its repeated texts compress however many tasks there are.
+    leaving = dealt_compactly(sales.rows.where(packed), sales.tasks, "sold_sku", "order_month")
+    moved = with_group_sums(leaving, ["order_month", *sale], sums, split=False)
+    return staying.unionByName(dealt_compactly(moved, sales.tasks, "sku"))
 
 
 def _with_shares(sales: DailySales) -> DataFrame:

@@ -16,7 +16,7 @@ from pricedesk.plans.report.build import full_report
 from pricedesk.sources.constraints import RepeatedKeysError, enforce_source_keys
 from tests.support.compare import rows_of
 from tests.support.effort import rows_shuffled
-from tests.support.tables import cost, curated, line, promotion, scrape
+from tests.support.tables import component, cost, curated, line, promotion, scrape
 
 DAYS = [date(2022, 1, 1) + timedelta(n) for n in range(100)]
 SKUS = [f"s{n}" for n in range(10)]
@@ -145,3 +145,16 @@ def test_the_cost_log_is_shuffled_once(spark, folder_with):
     inflation = JOBS["weekly_price_cost_inflation"](spark, data_dir)
     assert rows_shuffled(inflation) < 1.1 * ROWS
     assert {row.metric: row.effect for row in inflation.collect()} == {"cost": 7, "price": 0}
+
+
+def test_a_packs_rows_leave_and_return_with_narrow_decimals(spark, folder_with):
+    prices = {"a": 3, "b": 9, "duo": 8}
+    data_dir = folder_with(
+        order_lines=[line(sku, day, 1, price) for sku, price in prices.items() for day in DAYS[:2]],
+        pack_components=[component("duo", "a"), component("duo", "b")],
+    )
+    allocated = JOBS["pack_revenue_allocation"](spark, data_dir)
+    there, back = shuffled_with(allocated, "month_avg_price")
+    assert "decimal(28" not in there + back
+    shares = sorted((row.sku, row.allocated_revenue) for row in allocated.collect() if row.is_pack)
+    assert shares == [("a", 2), ("a", 2), ("b", 6), ("b", 6)]
