@@ -141,7 +141,7 @@ def weekly_price_cost_inflation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Weekly like-for-like inflation of our prices and costs, by category."""
-    sales = sales_with_history(Sources.from_folder(spark, data_dir), settings)
+    sales = sales_with_history(Sources.from_folder(spark, data_dir), settings, gross_and_net=False)
     return inflation(reported(sales, settings))
 
 
@@ -158,5 +158,5 @@ def campaign_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each campaign's results, with its discount against declared and simulated list prices."""
-    sales = sales_with_history(Sources.from_folder(spark, data_dir), settings)
+    sales = sales_with_history(Sources.from_folder(spark, data_dir), settings, gross_and_net=False)
     return campaigns(reported(sales, settings))

@@ -15,7 +15,7 @@ from pricedesk.plans.competitors.matrix import merged_matrix
 from pricedesk.plans.report.build import full_report
 from pricedesk.sources.constraints import RepeatedKeysError, enforce_source_keys
 from tests.support.compare import rows_of
-from tests.support.effort import rows_shuffled
+from tests.support.effort import plans_written, rows_shuffled
 from tests.support.tables import component, cost, curated, line, promotion, scrape
 
 DAYS = [date(2022, 1, 1) + timedelta(n) for n in range(100)]
@@ -158,3 +158,11 @@ def test_a_packs_rows_leave_and_return_with_narrow_decimals(spark, folder_with):
     assert "decimal(28" not in there + back
     shares = sorted((row.sku, row.allocated_revenue) for row in allocated.collect() if row.is_pack)
     assert shares == [("a", 2), ("a", 2), ("b", 6), ("b", 6)]
+
+
+@pytest.mark.parametrize("job", ["simulated_list_prices"])
+def test_only_the_amounts_that_a_job_uses_are_summed_and_stored(spark, folder_with, job):
+    with plans_written() as plans:
+        JOBS[job](spark, folder_with(order_lines=[line("a", DAYS[0], 1, 5)]))
+    (plan,) = [plan for plan in plans if "partial_sum(quantity" in plan]
+    assert plan.count("partial_sum(") == 2
