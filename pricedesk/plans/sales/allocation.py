@@ -128,9 +128,9 @@ def _with_list_price_and_discount(allocated: DataFrame, from_net_price: bool) ->
     )
 
 
-def allocated_sales(sources: Sources, settings: Settings) -> DataFrame:
-    """Daily sales with the columns of ``allocate``."""
-    return allocate(daily_sales(sources, settings))
+def allocated_sales(sources: Sources, settings: Settings, gross_and_net: bool = True) -> DataFrame:
+    """``daily_sales`` with the columns of ``allocate``."""
+    return allocate(daily_sales(sources, settings, gross_and_net=gross_and_net))
 
 
 def pack_revenue_allocation(
@@ -141,7 +141,7 @@ def pack_revenue_allocation(
         "units revenue_share cost_share allocated_revenue allocated_cost unit_price unit_cost "
         "list_price list_revenue discount discount_valued"
     ).split()
-    sales = allocated_sales(Sources.from_folder(spark, data_dir), settings)
+    sales = allocated_sales(Sources.from_folder(spark, data_dir), settings, gross_and_net=False)
     return sales.select(*SALES_KEY, *measures)
 
 
@@ -156,7 +156,7 @@ def allocation_reconciliation(
         .agg(sum_or_zero("revenue").alias("booked_revenue"))
     )
     return (
-        allocated_sales(sources, settings)
+        allocated_sales(sources, settings, gross_and_net=False)
         .groupBy("order_day", "sold_sku")
         .agg(
             F.count_distinct("sku").alias("component_count"),

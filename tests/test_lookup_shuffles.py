@@ -160,7 +160,7 @@ def test_a_packs_rows_leave_and_return_with_narrow_decimals(spark, folder_with):
     assert shares == [("a", 2), ("a", 2), ("b", 6), ("b", 6)]
 
 
-@pytest.mark.parametrize("job", ["simulated_list_prices"])
+@pytest.mark.parametrize("job", ["simulated_list_prices", "allocation_reconciliation"])
 def test_only_the_amounts_that_a_job_uses_are_summed_and_stored(spark, folder_with, job):
     with plans_written() as plans:
         JOBS[job](spark, folder_with(order_lines=[line("a", DAYS[0], 1, 5)]))
